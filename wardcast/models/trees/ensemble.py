@@ -1,0 +1,261 @@
+"""The passes that train many tree ensembles at once, and the model that they produce."""
+
+from __future__ import annotations
+
+import time
+from abc import abstractmethod
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardcast.models.arrays import from_matrix, to_matrix
+from wardcast.models.training import Fit, Fitted, Learner, Model, Targets, Task, TrainingData
+from wardcast.models.trees.growth import Binned, Trees, grow_tree, join_trees
+from wardcast.models.trees.shards import Shard, Shards
+from wardcast.operators.preprocess import balanced_weights
+
+# Models are collected and broadcast, so those trained together may have at most this many nodes in all.
+MAX_NODES = 12_000_000
+
+
+@dataclass(frozen=True, kw_only=True)
+class TreeLearner(Learner):
+    """Settings common to forests and boosting. ``shard_rows`` bounds the rows that a split is searched in."""
+
+    task: Task
+    trees: int
+    max_depth: int
+    min_leaf_rows: int
+    balanced: bool = False
+    seed: int = 42
+    shard_rows: int = 8_192
+
+    @abstractmethod
+    def stages(self) -> list[range]:
+        """The numbers of the trees that each pair of passes adds."""
+
+    @abstractmethod
+    def searchers(self, n_shards: int) -> int:
+        """How many shards search splits side by side in one stage."""
+
+    @abstractmethod
+    def initial_scores(self, means: np.ndarray) -> np.ndarray:
+        """The scores before the first tree, given the weighted mean of the targets."""
+
+    @abstractmethod
+    def draw_rows(self, random: np.random.Generator, n_rows: int) -> np.ndarray:
+        """How often each row counts for one tree."""
+
+    @abstractmethod
+    def draw_features(self, random: np.random.Generator, n_features: int) -> Callable[[], np.ndarray]:
+        """A function that gives the features eligible at each level of one tree."""
+
+    @abstractmethod
+    def derivatives(self, targets: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What the next tree should fit, and the loss's curvature there."""
+
+    @abstractmethod
+    def leaf_values(self, residuals: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
+        """What each leaf adds to the scores, from the summed derivatives of its rows."""
+
+    @abstractmethod
+    def outputs(self, scores: np.ndarray) -> np.ndarray:
+        """Lengths or probabilities from summed scores."""
+
+    def max_nodes(self) -> int:
+        """An upper limit on the size of a fitted model, whatever the size of the data."""
+        return 2 * self.trees * min(2**self.max_depth, self.shard_rows // self.min_leaf_rows + 1)
+
+    @classmethod
+    def fit_all(cls, data: TrainingData, fits: Sequence[Fit]) -> list[Fitted]:
+        if sum(fit.learner.max_nodes() for fit in fits) > MAX_NODES or len({f.learner.shard_rows for f in fits}) > 1:
+            if len(fits) == 1:
+                raise ValueError(f"{fits[0].learner} could grow past {MAX_NODES} nodes; use fewer or smaller trees")
+            half = len(fits) // 2
+            return cls.fit_all(data, fits[:half]) + cls.fit_all(data, fits[half:])
+        return _train_together(data, fits)
+
+
+class Stage(NamedTuple):
+    """Some trees of an ensemble and the value of each of their nodes."""
+
+    trees: Trees
+    values: np.ndarray
+
+
+@dataclass(frozen=True)
+class TreeModel(Model):
+    """A tree ensemble with the medians that fill its features."""
+
+    learner: TreeLearner
+    positions: tuple[int, ...]
+    medians: np.ndarray
+    initial_scores: np.ndarray
+    stages: tuple[Stage, ...] = ()
+
+    def fill(self, features: np.ndarray) -> np.ndarray:
+        """The model's own columns of a feature matrix, without gaps."""
+        own = features.take(np.array(self.positions, np.intp), axis=1)
+        return np.where(np.isnan(own), self.medians, own)
+
+    def scores(self, filled: np.ndarray) -> np.ndarray:
+        """The summed scores of all trees so far, as rows by outputs."""
+        scores = np.tile(self.initial_scores, (len(filled), 1))
+        for trees, values in self.stages:
+            scores += values.take(trees.leaves(filled), axis=0).sum(axis=0, dtype=np.float64)
+        return scores
+
+    def importances(self) -> dict[int, float]:
+        gains = sum(np.bincount(trees.feature, trees.gain, len(self.positions)) for trees, _ in self.stages)
+        return dict(zip(self.positions, gains.tolist()))
+
+    @classmethod
+    def apply_all(cls, rows: DataFrame, models: Mapping[int, TreeModel]) -> DataFrame:
+        @F.arrow_udf("array<double>")
+        def output(model_no: pa.Array, features: pa.Array) -> pa.Array:
+            numbers, matrix = model_no.to_numpy(), to_matrix(features, np.float32)
+            outputs = np.empty((len(numbers), len(models[numbers[0]].initial_scores)))
+            for number in np.unique(numbers):
+                model, own = models[number], numbers == number
+                outputs[own] = model.learner.outputs(model.scores(model.fill(matrix[own])))
+            return from_matrix(outputs)
+
+        return rows.withColumn("output", output("model_no", "features"))
+
+
+class _Pupil(NamedTuple):
+    """A model in training, as yet without trees, and the rows that it learns from."""
+
+    model: TreeModel
+    held_out: int | None
+    class_weights: np.ndarray
+
+
+class _Lesson:
+    """One model's rows within one shard, and their scores as trees are added."""
+
+    def __init__(self, pupil: _Pupil, stages: Sequence[Stage], shard: Shard) -> None:
+        self.learner, self.shard_number = pupil.model.learner, shard.number
+        own = shard.folds != pupil.held_out
+        self.features = pupil.model.fill(shard.features[own])
+        self.scores = replace(pupil.model, stages=tuple(stages)).scores(self.features)
+        self.weights = pupil.class_weights[shard.codes[own]]
+        if self.learner.task is Task.REGRESSION:
+            self.targets = shard.days[own, None]
+        else:
+            self.targets = np.eye(len(pupil.class_weights))[shard.codes[own]]
+
+    def search(self, numbers: range) -> Iterator[tuple[int, Trees]]:
+        """Grow the given trees. Each also stands in for the trees that other shards grow before the next."""
+        binned = Binned.from_features(self.features)
+        for number in numbers:
+            residuals, _ = self.learner.derivatives(self.targets, self.scores)
+            random, weights = self._draw(number)
+            eligible = self.learner.draw_features(random, self.features.shape[1])
+            tree = grow_tree(binned, residuals, weights, eligible, self.learner.max_depth, self.learner.min_leaf_rows)
+            self._advance(tree.leaves(self.features)[0], len(tree.gain), weights, numbers.step)
+            yield number, tree
+
+    def measure(self, numbers: range, trees: Trees) -> np.ndarray:
+        """The derivatives summed per leaf, with the shard's own leaf values carrying it from tree to tree."""
+        sizes = np.diff(trees.roots, append=len(trees.gain))
+        steps = zip(trees.leaves(self.features) - trees.roots[:, None], sizes, numbers)
+        return np.hstack([self._advance(leaves, size, self._draw(number)[1], 1) for leaves, size, number in steps])
+
+    def _draw(self, number: int) -> tuple[np.random.Generator, np.ndarray]:
+        random = np.random.default_rng([self.learner.seed, number, self.shard_number])
+        return random, self.weights * self.learner.draw_rows(random, len(self.weights))
+
+    def _advance(self, leaves: np.ndarray, n_nodes: int, weights: np.ndarray, pace: int) -> np.ndarray:
+        derivatives = self.learner.derivatives(self.targets, self.scores)
+        sums = np.array([[np.bincount(leaves, weights * output, n_nodes) for output in part.T] for part in derivatives])
+        sums = sums.transpose(0, 2, 1).astype(np.float64)
+        self.scores += pace * self.learner.leaf_values(*sums).take(leaves, axis=0)
+        return sums
+
+
+@dataclass(frozen=True)
+class _Course:
+    """Models that are trained together. Tasks keep no state: all they need is here or in the pinned shards."""
+
+    pupils: tuple[_Pupil, ...]
+    n_shards: int
+    lanes: int
+    finished: tuple[Broadcast, ...] = ()
+
+    def search(self, shard: Shard) -> Iterator[tuple[int, tuple[float, dict[int, tuple]]]]:
+        """The first pass of a stage: grow the trees whose turn falls to this shard."""
+        for index, pupil, numbers in self._enrolled(shard):
+            searchers = pupil.model.learner.searchers(self.n_shards)
+            turn = (shard.number - len(self.finished) * searchers) % self.n_shards
+            if turn < searchers:
+                started = time.perf_counter()
+                grown = _Lesson(pupil, self.stages_of(index), shard).search(numbers[turn::searchers])
+                trees = {number: tuple(tree) for number, tree in grown}
+                yield index, (time.perf_counter() - started, trees)
+
+    def measure(self, proposed: Broadcast, shard: Shard) -> Iterator[tuple[int, np.ndarray]]:
+        """The second pass of a stage: this shard's share of the sums that decide the leaf values."""
+        for index, pupil, numbers in self._enrolled(shard):
+            yield index, _Lesson(pupil, self.stages_of(index), shard).measure(numbers, Trees(*proposed.value[index]))
+
+    def stages_of(self, index: int) -> list[Stage]:
+        """A model's finished stages."""
+        parts = [stage.value[index] for stage in self.finished if index in stage.value]
+        return [Stage(Trees(*trees), values) for trees, values in parts]
+
+    def _enrolled(self, shard: Shard) -> Iterator[tuple[int, _Pupil, range]]:
+        stage = len(self.finished)
+        schedules = ((index, pupil, pupil.model.learner.stages()) for index, pupil in enumerate(self.pupils))
+        active = [(index, pupil, stages[stage]) for index, pupil, stages in schedules if stage < len(stages)]
+        return iter(active[shard.lane :: self.lanes])
+
+
+def _enrol(data: TrainingData, fit: Fit) -> _Pupil:
+    learner, scaling, targets = fit.learner, data.scaling(fit.held_out), data.targets(fit.held_out)
+    positions = scaling.usable(fit.positions)
+    medians = np.array([scaling.scales[position].median for position in positions], np.float32)
+    counts = targets.class_counts
+    weights = np.array(balanced_weights(counts)) if learner.balanced else np.ones(len(counts))
+    start = learner.initial_scores(_target_means(learner.task, targets, weights))
+    return _Pupil(TreeModel(learner, positions, medians, start), fit.held_out, weights)
+
+
+def _target_means(task: Task, targets: Targets, class_weights: np.ndarray) -> np.ndarray:
+    totals = class_weights * targets.class_counts
+    return np.array([targets.mean_days]) if task is Task.REGRESSION else totals / totals.sum()
+
+
+def _train_together(data: TrainingData, fits: Sequence[Fit]) -> list[Fitted]:
+    """Train the models in shared passes. The time taken is divided by their shares of the search."""
+    pupils = tuple(_enrol(data, fit) for fit in fits)
+    started, context = time.perf_counter(), data.rows.sparkSession.sparkContext
+    learners = [fit.learner for fit in fits]
+    shards = Shards.cut(data.rows, data.targets(None).n, learners[0].shard_rows, len(fits))
+    searching = shards.first(max(len(learner.stages()) * learner.searchers(shards.count) for learner in learners))
+    course, effort = _Course(pupils, shards.count, shards.lanes), np.zeros(len(fits))
+
+    for _ in range(max(len(learner.stages()) for learner in learners)):
+        grown: dict[int, dict[int, tuple]] = defaultdict(dict)
+        for index, (seconds, trees) in searching.gather(course.search):
+            grown[index] |= trees
+            effort[index] += seconds
+        joined = {index: tuple(join_trees([Trees(*own[n]) for n in sorted(own)])) for index, own in grown.items()}
+        proposed = context.broadcast(joined)
+        sums = shards.total(partial(course.measure, proposed))
+        proposed.unpersist()
+        stage = {index: (trees, learners[index].leaf_values(*sums[index])) for index, trees in joined.items()}
+        course = replace(course, finished=(*course.finished, context.broadcast(stage)))
+
+    models = [replace(pupil.model, stages=tuple(course.stages_of(index))) for index, pupil in enumerate(pupils)]
+    for stage in course.finished:
+        stage.unpersist()
+    return list(map(Fitted, models, (effort / effort.sum() * (time.perf_counter() - started)).tolist()))

@@ -1,0 +1,128 @@
+"""Forests and boosting: what each fits, samples and predicts."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from math import isqrt
+
+import numpy as np
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+
+from wardcast.models.mllib import MLlibLearner
+from wardcast.models.training import Task
+from wardcast.models.trees.ensemble import TreeLearner
+
+TREES_PER_STAGE = 50
+# Boosted trees that are searched side by side start from the same scores, so their joint step is kept small.
+MAX_BOOSTING_SEARCHERS = 4
+MAX_JOINT_STEP = 0.5
+# Stands in for the share of a class that training never saw.
+TINY_SHARE = 1e-12
+
+
+@dataclass(frozen=True, kw_only=True)
+class Forest(TreeLearner):
+    """The average of deep trees on bootstrap samples.
+
+    Rows are drawn with Poisson weights, the bootstrap's distributed form. Regression trees may split on
+    any feature; classification trees on a square root of them, drawn afresh at every level.
+    """
+
+    trees: int = 300
+    max_depth: int = 30
+    min_leaf_rows: int = 4
+
+    def stages(self) -> list[range]:
+        return [range(self.trees)]
+
+    def searchers(self, n_shards: int) -> int:
+        return min(n_shards, self.trees)
+
+    def initial_scores(self, means: np.ndarray) -> np.ndarray:
+        return np.zeros_like(means)
+
+    def draw_rows(self, random: np.random.Generator, n_rows: int) -> np.ndarray:
+        draws = random.poisson(size=n_rows)
+        return draws if draws.any() else np.ones(n_rows)
+
+    def draw_features(self, random: np.random.Generator, n_features: int) -> Callable[[], np.ndarray]:
+        if self.task is Task.CLASSIFICATION:
+            return lambda: random.permutation(n_features)[: isqrt(n_features)]
+        every = random.permutation(n_features)
+        return lambda: every
+
+    def derivatives(self, targets: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return targets, np.ones_like(targets)
+
+    def leaf_values(self, residuals: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
+        return np.divide(residuals, curvatures, out=np.zeros_like(residuals), where=curvatures > 0)
+
+    def outputs(self, scores: np.ndarray) -> np.ndarray:
+        return scores / self.trees
+
+
+@dataclass(frozen=True, kw_only=True)
+class Boosting(TreeLearner):
+    """Gradient boosting with Newton leaf values, of squared error or of the multinomial log loss.
+
+    Each round adds one tree; a classification tree holds a score per class in every leaf.
+    """
+
+    trees: int = 300
+    max_depth: int = 5
+    min_leaf_rows: int = 20
+    learning_rate: float = 0.05
+    row_share: float = 1.0
+    feature_share: float = 1.0
+    leaf_penalty: float = 1.0
+
+    def stages(self) -> list[range]:
+        return [range(self.trees)[first : first + TREES_PER_STAGE] for first in range(0, self.trees, TREES_PER_STAGE)]
+
+    def searchers(self, n_shards: int) -> int:
+        return max(1, min(n_shards, MAX_BOOSTING_SEARCHERS, int(MAX_JOINT_STEP / self.learning_rate)))
+
+    def initial_scores(self, means: np.ndarray) -> np.ndarray:
+        return means if self.task is Task.REGRESSION else np.log(np.maximum(means, TINY_SHARE))
+
+    def draw_rows(self, random: np.random.Generator, n_rows: int) -> np.ndarray:
+        return random.random(n_rows) < self.row_share
+
+    def draw_features(self, random: np.random.Generator, n_features: int) -> Callable[[], np.ndarray]:
+        drawn = random.permutation(n_features)[: max(1, round(self.feature_share * n_features))]
+        return lambda: drawn
+
+    def derivatives(self, targets: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        predicted = self.outputs(scores)
+        curvatures = np.ones_like(targets) if self.task is Task.REGRESSION else predicted * (1 - predicted)
+        return targets - predicted, curvatures
+
+    def leaf_values(self, residuals: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
+        """Single precision hides the order in which shards were added up, so reruns grow the same trees."""
+        return (self.learning_rate * residuals / (curvatures + self.leaf_penalty)).astype(np.float32)
+
+    def outputs(self, scores: np.ndarray) -> np.ndarray:
+        if self.task is Task.REGRESSION:
+            return scores
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+        return odds / odds.sum(axis=1, keepdims=True)
+
+
+def on_mllib(learner: Forest | Boosting) -> MLlibLearner:
+    """The same settings on MLlib's trees. Its boosted classifier is binary, so one is fitted per class."""
+    regression = learner.task is Task.REGRESSION
+    shape = {"maxDepth": learner.max_depth, "minInstancesPerNode": learner.min_leaf_rows, "seed": learner.seed}
+    if isinstance(learner, Forest):
+        kind, features = (RandomForestRegressor, "all") if regression else (RandomForestClassifier, "sqrt")
+        estimator = kind(numTrees=learner.trees, featureSubsetStrategy=features, **shape)
+        return MLlibLearner(estimator, learner.task, balanced=learner.balanced)
+    estimator = (GBTRegressor if regression else GBTClassifier)(
+        maxIter=learner.trees,
+        stepSize=learner.learning_rate,
+        subsamplingRate=learner.row_share,
+        featureSubsetStrategy=str(float(learner.feature_share)),
+        **shape,
+    )
+    return MLlibLearner(estimator, learner.task, balanced=learner.balanced, one_vs_rest=not regression)
