@@ -1,8 +1,8 @@
 """Supervised and unsupervised models, and the choice between them."""
 
-import sys
-
 from pyspark import cloudpickle
 
+import wardcast
+
 # Task code travels with each job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(wardcast)
