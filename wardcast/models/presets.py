@@ -11,7 +11,7 @@ from typing import NamedTuple
 from wardcast.models.baselines import MajorityBaseline, MeanBaseline
 from wardcast.models.linear import Logistic, Ridge
 from wardcast.models.training import Learner, Task
-from wardcast.models.trees import Boosting, Forest, on_mllib
+from wardcast.models.trees import Boosting, Forest, TreeLearner, on_mllib
 
 # The values that the search draws each setting of the boosted regressor from.
 SEARCH_SPACE = {
@@ -70,7 +70,7 @@ class Lineup:
         """The same lineup with every forest and boosted model run by MLlib."""
 
         def moved(learners: Mapping) -> dict:
-            return {key: on_mllib(old) if isinstance(old, (Forest, Boosting)) else old for key, old in learners.items()}
+            return {key: on_mllib(old) if isinstance(old, TreeLearner) else old for key, old in learners.items()}
 
         return Lineup(moved(self.learners), moved(self.search))
 

@@ -33,6 +33,11 @@ class Task(Enum):
     REGRESSION = "regression"
     CLASSIFICATION = "classification"
 
+    @property
+    def n_outputs(self) -> int:
+        """How many numbers a model gives for each stay."""
+        return 1 if self is Task.REGRESSION else len(PROBABILITY_COLUMNS)
+
 
 class Targets(NamedTuple):
     """A summary of the lengths of some training stays."""

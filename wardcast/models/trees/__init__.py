@@ -1,17 +1,16 @@
 """Random forests and boosted trees that are trained in a few passes over the data.
 
 MLlib scans the training rows once per level of every boosted tree: 2,400 passes for one 400-tree model
-of depth 6, and a study needs about 120 such models. Here the two halves of growing a tree are separated:
+of depth 6, and a study needs about 120 such models. Here the two halves of growing a tree are separate jobs:
 
-* Splits are searched in shards, which are random, bounded parts of the training rows. Trees take
-  turns among the shards.
-* Leaf values are then fitted to the rows of all shards, for fifty boosted trees or a whole forest at
-  a time, and for all models and folds in the same pass.
+* The stays are hashed into bounded shards, and the trees take turns among the shards to find their splits.
+* The leaves are then fitted to the stays of all shards by one aggregation, which serves many trees of
+  every model and fold at once.
 
-``on_mllib`` gives the same settings on MLlib's trees, which search every split over all rows, for when
+``on_mllib`` gives the same settings on MLlib's trees, which search every split over all stays, for when
 that is worth the passes.
 """
 
-from wardcast.models.trees.learners import Boosting, Forest, on_mllib
+from wardcast.models.trees.learners import Boosting, Forest, TreeLearner, on_mllib
 
-__all__ = ["Boosting", "Forest", "on_mllib"]
+__all__ = ["Boosting", "Forest", "TreeLearner", "on_mllib"]

@@ -1,149 +1,101 @@
-"""What a task does with one shard of rows: find a tree's splits, and send rows down trees."""
+"""Finding the splits of one tree within one shard of stays."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import deque
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
 BINS = 32
-# A split must remove more than this share of the tree's squared residuals, which rules out rounding noise.
+# A split must remove more than this share of its node's squared targets, which rules out rounding noise.
 MIN_RELATIVE_GAIN = 1e-7
 
 
-class Trees(NamedTuple):
-    """The nodes of one or more trees. A row goes to ``children[node, 1]`` if its feature exceeds the threshold.
-
-    A leaf is its own child and has no gain.
-    """
-
-    roots: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    gain: np.ndarray
-    children: np.ndarray
-
-    def leaves(self, features: np.ndarray) -> np.ndarray:
-        """The leaf that each row reaches in each tree, as trees by rows."""
-        values, steps = features.ravel(), self.children.ravel()
-        starts = np.arange(len(features)) * features.shape[1]
-        nodes = np.repeat(self.roots[:, None], len(features), axis=1)
-        while self.gain.take(nodes).any():
-            above = values.take(starts + self.feature.take(nodes)) > self.threshold.take(nodes)
-            nodes = steps.take(2 * nodes + above)
-        return nodes
-
-
-def join_trees(parts: Sequence[Trees]) -> Trees:
-    """Several sets of trees as one, with their nodes in the same order."""
-    starts = np.cumsum([0, *[len(part.gain) for part in parts]]).tolist()
-    moved = [part._replace(roots=part.roots + at, children=part.children + at) for part, at in zip(parts, starts)]
-    return Trees(*map(np.concatenate, zip(*moved)))
-
-
-class Binned(NamedTuple):
-    """A shard's features as bin numbers, and the upper edge of each bin."""
+class Bins(NamedTuple):
+    """Some feature ``columns`` of a shard as bin numbers, and the upper edge of each bin but the last."""
 
+    columns: np.ndarray
     codes: np.ndarray
     edges: np.ndarray
 
     @classmethod
-    def from_features(cls, features: np.ndarray) -> Binned:
+    def of(cls, features: np.ndarray) -> Bins:
         """Cut every feature into bins of about equally many rows. No edge is wasted on a feature's maximum."""
-        codes = np.zeros(features.shape, np.uint8)
+        columns, codes = np.arange(features.shape[1]), np.zeros(features.shape, np.uint8)
         if not len(features):
-            return cls(codes, features)
+            return cls(columns, codes, features)
         ordered = np.sort(features, axis=0)
         runner_up = np.where(ordered < ordered[-1], ordered, ordered[0]).max(axis=0)
-        edges = np.minimum(ordered[np.arange(BINS) * len(features) // BINS], runner_up)
+        edges = np.minimum(ordered[np.arange(1, BINS) * len(features) // BINS], runner_up)
         for edge in edges:
             codes += features > edge
-        return cls(codes, edges)
+        return cls(columns, codes, edges)
+
+    def select(self, columns: np.ndarray) -> Bins:
+        """The same rows with fewer features."""
+        return Bins(self.columns[columns], self.codes.take(columns, axis=1), self.edges[:, columns])
 
 
 def grow_tree(
-    binned: Binned,
-    residuals: np.ndarray,
+    bins: Bins,
+    targets: np.ndarray,
     weights: np.ndarray,
-    eligible: Callable[[], np.ndarray],
     max_depth: int,
     min_leaf_rows: int,
-) -> Trees:
-    """Grow a least-squares tree for ``residuals`` (rows by outputs), level by level, on the rows with weight.
+    draw_columns: Callable[[], np.ndarray] | None = None,
+) -> dict[str, object]:
+    """A least-squares tree for ``targets`` (rows by outputs) on the rows with weight, as a row of ``TREE_COLUMNS``.
 
-    ``eligible`` gives the features that the next level may split on. While it returns the same array,
-    a node's larger child takes its histograms from its parent's, less those of its sibling.
+    ``draw_columns`` picks the features that a split may use. Without it all may, and a node's larger
+    child gets its histogram by subtracting its sibling's from their parent's.
     """
-    rows = np.flatnonzero(weights)
-    amounts = np.vstack([weights, weights * residuals.T])
-    min_gain = MIN_RELATIVE_GAIN * np.sum(weights * residuals.T**2)
-    node, width, n_nodes, levels = np.zeros(len(rows), np.intp), 1, 0, []
-    columns = sums = None
-    for depth in range(max_depth + 1):
-        own = n_nodes + np.arange(width, dtype=np.int32)
-        feature, (threshold, gain) = np.zeros(width, np.int32), np.zeros((2, width), np.float32)
-        children = np.column_stack([own, own])
-        levels.append((feature, threshold, gain, children))
-        n_nodes += width
-        roomy = np.flatnonzero(np.bincount(node, minlength=width) >= 2 * min_leaf_rows)
-        previous, columns = columns, eligible()
-        if depth == max_depth or not len(roomy) or not len(columns):
-            break
-
-        if columns is previous:
-            smaller = node < width // 2
-            part = _cumulative_sums(binned, rows[smaller], columns, node[smaller], width // 2, amounts)
-            sums = np.concatenate([part, sums - part])
-        else:
-            sums = _cumulative_sums(binned, rows, columns, node, width, amounts)
-        best, cut, column = _best_splits(sums[roomy], min_leaf_rows)
-        worthwhile = best > min_gain
-        split, cut, column = roomy[worthwhile], cut[worthwhile], column[worthwhile]
-        if not len(split):
-            break
-        feature[split], gain[split] = columns[column], best[worthwhile]
-        threshold[split] = binned.edges[cut, columns[column]]
-
-        # The next level lists all smaller children first, then the larger ones in the same order.
-        left_is_larger = 2 * sums[split, 0, cut, column] > sums[split, 0, -1, 0]
-        place = np.arange(len(split))[:, None] + len(split) * np.column_stack([left_is_larger, ~left_is_larger])
-        children[split] = n_nodes + place
-        cuts = np.zeros(width, np.uint8)
-        cuts[split] = cut
-        moving = gain[node] > 0
-        rows, node = rows[moving], node[moving]
-        node = children.take(2 * node + (binned.codes[rows, feature[node]] > cuts[node])) - n_nodes
-        sums, width = sums[split], 2 * len(split)
-    return Trees(np.zeros(1, np.int32), *map(np.concatenate, zip(*levels)))
-
-
-def _cumulative_sums(
-    binned: Binned, rows: np.ndarray, columns: np.ndarray, node: np.ndarray, width: int, amounts: np.ndarray
-) -> np.ndarray:
-    """Row count, weight and weighted residuals up to each bin, as nodes by amounts by bins by columns."""
-    shape = (width, BINS + 1, len(columns))
-    cells = binned.codes.take(rows, axis=0).take(columns, axis=1) + (node * shape[1])[:, None].astype(np.intp)
-    cells = (cells * len(columns) + np.arange(len(columns))).ravel()
-    sums = np.empty((width, 1 + len(amounts), *shape[1:]), np.float32)
-    sums[:, 0] = np.bincount(cells, minlength=sums[:, 0].size).reshape(shape)
-    for channel, amount in enumerate(amounts[:, rows], start=1):
-        if (amount == 1).all():
-            sums[:, channel] = sums[:, 0]
-        else:
-            sums[:, channel] = np.bincount(cells, amount.repeat(len(columns)), sums[:, 0].size).reshape(shape)
-    for upper in range(1, BINS + 1):
-        sums[:, :, upper] += sums[:, :, upper - 1]
-    return sums
-
-
-def _best_splits(sums: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node, the largest fall in weighted squared error, and the bin and column that give it."""
-    left = sums.reshape(*sums.shape[:2], -1)
-    total = left[:, :, -1:]
-    excess = left[:, 2:] - left[:, 1:2] * (total[:, 2:] / total[:, 1:2])
-    allowed = (left[:, 0] >= min_leaf_rows) & (left[:, 0] <= total[:, 0] - min_leaf_rows)
-    balance = np.maximum(left[:, 1] * (total[:, 1] - left[:, 1]), np.float32(1e-12))
-    gains = np.einsum("noc,noc->nc", excess, excess) * allowed / balance
-    best = gains.argmax(axis=1)
-    return gains[np.arange(len(best)), best] * total[:, 1, 0], *np.divmod(best, sums.shape[3])
+    every, in_bag = np.arange(len(bins.columns)), np.flatnonzero(weights)
+    squares, amounts = weights * np.square(targets).sum(axis=1), weights * targets.T
+    if (weights[in_bag] != 1).any():
+        amounts = np.vstack([weights, amounts])
+
+    nodes, waiting = [], deque([(in_bag, 0, None)])
+    while waiting:
+        rows, depth, sums = waiting.popleft()
+        nodes.append((0, np.inf, len(nodes), 0.0))
+        if depth == max_depth or len(rows) < 2 * min_leaf_rows or not len(every):
+            continue
+        columns = draw_columns() if draw_columns else every
+        if sums is None:
+            codes = bins.codes.take(rows, axis=0)
+            sums = _running_sums(codes.take(columns, axis=1) if draw_columns else codes, amounts.take(rows, axis=1))
+        gain, cut, column = _best_split(sums, targets.shape[1], min_leaf_rows)
+        if gain <= MIN_RELATIVE_GAIN * squares.take(rows).sum():
+            continue
+        column = columns[column]
+        nodes[-1] = (bins.columns[column], bins.edges[cut, column], len(nodes) + len(waiting), gain)
+        above = bins.codes[rows, column] > cut
+        sides, side_sums = (rows[~above], rows[above]), [None, None]
+        small = int(len(sides[1]) < len(sides[0]))
+        if not draw_columns and depth + 1 < max_depth and len(sides[1 - small]) >= 2 * min_leaf_rows:
+            side_sums[small] = _running_sums(bins.codes.take(sides[small], axis=0), amounts.take(sides[small], axis=1))
+            side_sums[1 - small] = sums - side_sums[small]
+        waiting.extend(zip(sides, (depth + 1, depth + 1), side_sums))
+    return {"depth": depth, **dict(zip(("feature", "threshold", "left", "gain"), zip(*nodes)))}
+
+
+def _running_sums(codes: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """The row count and then each amount, summed up to every bin of every column."""
+    width = codes.shape[1]
+    cells = (codes * np.int32(width) + np.arange(width, dtype=np.int32)).astype(np.intp).ravel()
+    weights = (None, *(amount.repeat(width) for amount in amounts))
+    counts = np.array([np.bincount(cells, weight, BINS * width) for weight in weights], np.float32)
+    return counts.reshape(-1, BINS, width).cumsum(axis=1)
+
+
+def _best_split(sums: np.ndarray, n_outputs: int, min_leaf_rows: int) -> tuple[float, int, int]:
+    """The largest fall in weighted squared error, and the bin and column that give it."""
+    left = sums.reshape(len(sums), -1)
+    count, weight, targets = left[0], left[-n_outputs - 1], left[-n_outputs:]
+    gains = np.square(targets - weight * (targets[:, -1:] / weight[-1])).sum(axis=0)
+    gains *= (count >= min_leaf_rows) & (count <= count[-1] - min_leaf_rows)
+    gains /= np.maximum(weight * (weight[-1] - weight), np.float32(1e-12))
+    best = int(gains.argmax())
+    return float(gains[best] * weight[-1]), *divmod(best, sums.shape[2])

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from abc import abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import isqrt
 
@@ -11,34 +12,109 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from wardcast.models.mllib import MLlibLearner
-from wardcast.models.training import Task
-from wardcast.models.trees.ensemble import TreeLearner
+from wardcast.models.training import Fit, Fitted, Learner, Task, TrainingData
+from wardcast.models.trees.growth import Bins, grow_tree
+from wardcast.models.trees.passes import train_ensembles
 
-TREES_PER_STAGE = 50
+# Models are collected and broadcast, so those trained together may have at most this many nodes in all.
+MAX_NODES = 12_500_000
+
+TREES_PER_STAGE = 100
 # Boosted trees that are searched side by side start from the same scores, so their joint step is kept small.
-MAX_BOOSTING_SEARCHERS = 4
-MAX_JOINT_STEP = 0.5
+MAX_BOOSTING_SEARCHERS = 8
+MAX_JOINT_STEP = 0.4
 # Stands in for the share of a class that training never saw.
 TINY_SHARE = 1e-12
 
 
+@dataclass(frozen=True, kw_only=True)
+class TreeLearner(Learner):
+    """Settings common to forests and boosting.
+
+    A leaf adds ``step`` times its stays' summed residuals over their summed curvatures plus ``leaf_penalty``.
+    """
+
+    task: Task
+    trees: int
+    max_depth: int
+    min_leaf_rows: int
+    max_shard_rows: int
+    leaf_penalty: float
+    balanced: bool = False
+    seed: int = 42
+
+    @property
+    @abstractmethod
+    def step(self) -> float:
+        """The weight of one tree."""
+
+    @abstractmethod
+    def stages(self) -> list[range]:
+        """The numbers of the trees that each pair of passes adds."""
+
+    @abstractmethod
+    def searchers(self) -> int:
+        """How many shards may search splits side by side in one stage."""
+
+    @abstractmethod
+    def initial_scores(self, means: np.ndarray) -> np.ndarray:
+        """The scores before the first tree, given the weighted mean of the targets."""
+
+    @abstractmethod
+    def draw_rows(self, random: np.random.Generator, n_rows: int) -> np.ndarray:
+        """How often each row counts for one tree."""
+
+    @abstractmethod
+    def derivatives(self, targets: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The residuals that the next tree should fit, and the loss's curvature there."""
+
+    @abstractmethod
+    def grow(self, bins: Bins, residuals: np.ndarray, weights: np.ndarray, random: np.random.Generator) -> dict:
+        """The splits of one tree."""
+
+    @abstractmethod
+    def outputs(self, scores: np.ndarray) -> np.ndarray:
+        """Lengths or probabilities from summed scores."""
+
+    def max_nodes(self) -> int:
+        """An upper limit on the size of a fitted model, whatever the size of the data."""
+        return 2 * self.trees * min(2**self.max_depth, self.max_shard_rows // self.min_leaf_rows + 1)
+
+    @classmethod
+    def fit_all(cls, data: TrainingData, fits: Sequence[Fit]) -> list[Fitted]:
+        learners = [fit.learner for fit in fits]
+        same_shards = len({learner.max_shard_rows for learner in learners}) == 1
+        if same_shards and sum(learner.max_nodes() for learner in learners) <= MAX_NODES:
+            return train_ensembles(data, fits)
+        if len(fits) == 1:
+            raise ValueError(f"{learners[0]} could grow past {MAX_NODES} nodes; use fewer or smaller trees")
+        half = len(fits) // 2
+        return cls.fit_all(data, fits[:half]) + cls.fit_all(data, fits[half:])
+
+
 @dataclass(frozen=True, kw_only=True)
 class Forest(TreeLearner):
     """The average of deep trees on bootstrap samples.
 
     Rows are drawn with Poisson weights, the bootstrap's distributed form. Regression trees may split on
-    any feature; classification trees on a square root of them, drawn afresh at every level.
+    any feature; classification trees on a square root of them, drawn afresh for every split.
     """
 
     trees: int = 300
     max_depth: int = 30
     min_leaf_rows: int = 4
+    max_shard_rows: int = 8_192
+    leaf_penalty: float = 0.0
+
+    @property
+    def step(self) -> float:
+        return 1 / self.trees
 
     def stages(self) -> list[range]:
         return [range(self.trees)]
 
-    def searchers(self, n_shards: int) -> int:
-        return min(n_shards, self.trees)
+    def searchers(self) -> int:
+        return self.trees
 
     def initial_scores(self, means: np.ndarray) -> np.ndarray:
         return np.zeros_like(means)
@@ -47,42 +123,46 @@ class Forest(TreeLearner):
         draws = random.poisson(size=n_rows)
         return draws if draws.any() else np.ones(n_rows)
 
-    def draw_features(self, random: np.random.Generator, n_features: int) -> Callable[[], np.ndarray]:
-        if self.task is Task.CLASSIFICATION:
-            return lambda: random.permutation(n_features)[: isqrt(n_features)]
-        every = random.permutation(n_features)
-        return lambda: every
-
     def derivatives(self, targets: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return targets, np.ones_like(targets)
 
-    def leaf_values(self, residuals: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
-        return np.divide(residuals, curvatures, out=np.zeros_like(residuals), where=curvatures > 0)
+    def grow(self, bins: Bins, residuals: np.ndarray, weights: np.ndarray, random: np.random.Generator) -> dict:
+        def draw_columns() -> np.ndarray:
+            return random.permutation(len(bins.columns))[: isqrt(len(bins.columns))]
+
+        draw = draw_columns if self.task is Task.CLASSIFICATION else None
+        return grow_tree(bins, residuals, weights, self.max_depth, self.min_leaf_rows, draw)
 
     def outputs(self, scores: np.ndarray) -> np.ndarray:
-        return scores / self.trees
+        return scores if self.task is Task.REGRESSION else scores / scores.sum(axis=1, keepdims=True)
 
 
 @dataclass(frozen=True, kw_only=True)
 class Boosting(TreeLearner):
-    """Gradient boosting with Newton leaf values, of squared error or of the multinomial log loss.
+    """Gradient boosting of squared error or of the multinomial log loss (Friedman, 2001).
 
-    Each round adds one tree; a classification tree holds a score per class in every leaf.
+    Each round fits one tree to the gradient by least squares and gives its leaves a Newton step. A
+    classification tree holds a score per class in every leaf.
     """
 
     trees: int = 300
     max_depth: int = 5
     min_leaf_rows: int = 20
+    max_shard_rows: int = 32_768
+    leaf_penalty: float = 1.0
     learning_rate: float = 0.05
     row_share: float = 1.0
     feature_share: float = 1.0
-    leaf_penalty: float = 1.0
+
+    @property
+    def step(self) -> float:
+        return self.learning_rate
 
     def stages(self) -> list[range]:
         return [range(self.trees)[first : first + TREES_PER_STAGE] for first in range(0, self.trees, TREES_PER_STAGE)]
 
-    def searchers(self, n_shards: int) -> int:
-        return max(1, min(n_shards, MAX_BOOSTING_SEARCHERS, int(MAX_JOINT_STEP / self.learning_rate)))
+    def searchers(self) -> int:
+        return max(1, min(MAX_BOOSTING_SEARCHERS, round(MAX_JOINT_STEP / self.learning_rate)))
 
     def initial_scores(self, means: np.ndarray) -> np.ndarray:
         return means if self.task is Task.REGRESSION else np.log(np.maximum(means, TINY_SHARE))
@@ -90,18 +170,16 @@ class Boosting(TreeLearner):
     def draw_rows(self, random: np.random.Generator, n_rows: int) -> np.ndarray:
         return random.random(n_rows) < self.row_share
 
-    def draw_features(self, random: np.random.Generator, n_features: int) -> Callable[[], np.ndarray]:
-        drawn = random.permutation(n_features)[: max(1, round(self.feature_share * n_features))]
-        return lambda: drawn
-
     def derivatives(self, targets: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         predicted = self.outputs(scores)
         curvatures = np.ones_like(targets) if self.task is Task.REGRESSION else predicted * (1 - predicted)
         return targets - predicted, curvatures
 
-    def leaf_values(self, residuals: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
-        """Single precision hides the order in which shards were added up, so reruns grow the same trees."""
-        return (self.learning_rate * residuals / (curvatures + self.leaf_penalty)).astype(np.float32)
+    def grow(self, bins: Bins, residuals: np.ndarray, weights: np.ndarray, random: np.random.Generator) -> dict:
+        if self.feature_share < 1:
+            width = len(bins.columns)
+            bins = bins.select(random.permutation(width)[: max(1, round(self.feature_share * width))])
+        return grow_tree(bins, weights[:, None] * residuals, np.sign(weights), self.max_depth, self.min_leaf_rows)
 
     def outputs(self, scores: np.ndarray) -> np.ndarray:
         if self.task is Task.REGRESSION:

@@ -1,0 +1,100 @@
+"""Fitted tree ensembles, and prediction with them."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from typing import TYPE_CHECKING, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardcast.models.arrays import from_matrix, to_matrix
+from wardcast.models.training import Model
+
+if TYPE_CHECKING:
+    from wardcast.models.trees.learners import TreeLearner
+
+# One tree, with an array entry per node. A row moves on to node ``left``, or to the one after it if its
+# feature is above the threshold. A leaf is its own ``left`` and has an infinite threshold.
+TREE_COLUMNS = "depth int, feature array<int>, threshold array<float>, left array<int>, gain array<float>"
+
+# Rows times trees that are routed together, few enough to stay in the processor's cache.
+ROUTING_CELLS = 16_384
+
+
+class Trees(NamedTuple):
+    """The nodes of several trees, end to end. Once fitted, ``values`` holds what each adds to every output."""
+
+    roots: np.ndarray
+    depths: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    gain: np.ndarray
+    values: np.ndarray | None = None
+
+    @classmethod
+    def from_table(cls, table: pa.Table) -> Trees:
+        """Join the rows of a table with ``TREE_COLUMNS``."""
+        nodes = {name: pc.list_flatten(table[name]).to_numpy() for name in ("feature", "threshold", "left", "gain")}
+        sizes = pc.list_value_length(table["left"]).to_numpy()
+        roots = sizes.cumsum(dtype=np.int32) - sizes
+        return cls(roots, table["depth"].to_numpy(), **nodes | {"left": nodes["left"] + roots.repeat(sizes)})
+
+    def leaves(self, features: np.ndarray) -> Iterator[np.ndarray]:
+        """The leaf that each row reaches, as trees by rows, for a few trees at a time."""
+        n_rows = len(features)
+        values, rows = features.ravel("F"), np.arange(n_rows)
+        starts, left = self.feature.astype(np.intp) * n_rows, self.left.astype(np.intp)
+        step = ROUTING_CELLS // (n_rows + 1) + 1
+        for first in range(0, len(self.roots), step):
+            nodes = self.roots[first : first + step, None].astype(np.intp).repeat(n_rows, axis=1)
+            for _ in range(self.depths[first : first + step].max()):
+                nodes = left[nodes] + (values[starts[nodes] + rows] > self.threshold[nodes])
+            yield nodes
+
+
+@dataclass(frozen=True)
+class TreeModel(Model):
+    """A tree ensemble with the medians that fill its features."""
+
+    learner: TreeLearner
+    positions: tuple[int, ...]
+    medians: np.ndarray
+    initial_scores: np.ndarray
+    stages: tuple[Trees, ...] = ()
+
+    def fill(self, features: np.ndarray) -> np.ndarray:
+        """The model's own columns of a feature matrix, without gaps and stored column by column."""
+        own = np.asfortranarray(features[:, list(self.positions)])
+        np.copyto(own, self.medians, where=np.isnan(own))
+        return own
+
+    def scores(self, filled: np.ndarray) -> np.ndarray:
+        """The summed scores of all trees, as rows by outputs."""
+        scores = np.tile(self.initial_scores, (len(filled), 1))
+        for trees in self.stages:
+            for leaves in trees.leaves(filled):
+                scores += trees.values.take(leaves, axis=0).sum(axis=0, dtype=np.float64)
+        return scores
+
+    def importances(self) -> dict[int, float]:
+        gains = sum(np.bincount(trees.feature, trees.gain, len(self.positions)) for trees in self.stages)
+        return dict(zip(self.positions, gains.tolist()))
+
+    @classmethod
+    def apply_all(cls, rows: DataFrame, models: Mapping[int, TreeModel]) -> DataFrame:
+        @F.arrow_udf("array<double>")
+        def output(model_no: pa.Array, features: pa.Array) -> pa.Array:
+            numbers, matrix = model_no.to_numpy(), to_matrix(features, np.float32)
+            outputs = np.empty((len(numbers), len(models[numbers[0]].initial_scores)))
+            for number in np.unique(numbers):
+                model, own = models[number], numbers == number
+                outputs[own] = model.learner.outputs(model.scores(model.fill(matrix[own])))
+            return from_matrix(outputs)
+
+        return rows.withColumn("output", output("model_no", "features"))

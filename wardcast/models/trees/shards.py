@@ -1,11 +1,9 @@
-"""Training rows shuffled into bounded blocks, and the passes that Spark makes over them."""
+"""Training stays hashed into bounded shards, each stored as one row that a task can read without conversion."""
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
-from math import ceil
+from collections.abc import Iterable, Iterator
+from math import ceil, log
 from typing import NamedTuple
 
 import numpy as np
@@ -17,95 +15,58 @@ from wardcast.functions.lengths import class_code
 from wardcast.models.arrays import to_matrix
 from wardcast.runtime import pin
 
-# Small tables are still cut into a few shards, as long as each has enough rows to search splits in.
-FEW_SHARDS = 4
-MIN_SHARD_ROWS = 200
-ROWS_PER_TASK = 250_000
-# At most this many partial sums of one model meet in one place.
-FAN_IN = 16
+MIN_SHARD_ROWS = 100
+# Stays times features in one shard, which makes 32 MB.
+MAX_SHARD_CELLS = 2**23
+MAX_SHARDS_PER_TASK = 8
 
-_BLOCK_SCHEMA = "shard int, lane int, features binary, days binary, codes binary, folds binary"
-_RESULT_SCHEMA = "model int, payload binary"
+_PACKED_COLUMNS = "shard int, lane int, lanes int, features binary, days binary, codes binary, folds binary"
 
 
 class Shard(NamedTuple):
-    """A random part of the training rows, in order of stay id. Gaps in ``features`` are NaN."""
+    """A random part of the training stays, in order of id, and the models that this copy of it serves."""
 
     number: int
-    lane: int
+    models: slice
     features: np.ndarray
     days: np.ndarray
     codes: np.ndarray
     folds: np.ndarray
 
 
-ShardJob = Callable[[Shard], Iterable[tuple[int, object]]]
+def count_shards(n_rows: int, n_features: int, max_rows: int) -> int:
+    """Four times the stays make twice the shards of twice the size, until the size reaches its limit."""
+    largest = min(max_rows, MAX_SHARD_CELLS // max(n_features, 1))
+    return max(ceil(n_rows / largest), 2 ** int(log(max(n_rows / MIN_SHARD_ROWS, 1), 4)))
 
 
-@dataclass(frozen=True)
-class Shards:
-    """A pinned table with one row per shard and lane.
+def with_shard(rows: DataFrame, n_shards: int) -> DataFrame:
+    """Add each stay's ``shard``. Stay ids are unique, so no shard runs hot."""
+    return rows.withColumn("shard", F.pmod(F.xxhash64("icustay_id"), F.lit(n_shards)).cast("int"))
 
-    With fewer shards than cores, each shard is repeated in several lanes, which share the models out
-    between them. Results do not depend on the number of lanes.
-    """
 
-    blocks: DataFrame
-    count: int
-    lanes: int
-    tasks: int
-
-    @classmethod
-    def cut(cls, rows: DataFrame, n_rows: int, shard_rows: int, n_models: int) -> Shards:
-        """Hash stays into shards of about ``shard_rows`` at most. Stay ids are unique, so no shard runs hot."""
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        count = max(ceil(n_rows / shard_rows), min(FEW_SHARDS, n_rows // MIN_SHARD_ROWS))
-        lanes = min(n_models, ceil(cores / count))
-        tasks = min(count * lanes, max(2 * cores, ceil(n_rows / ROWS_PER_TASK)))
-        placed = rows.select(
-            "icustay_id",
-            "features",
-            "los_icu_days",
-            "fold",
-            class_code("los_icu_days").alias("code"),
-            F.pmod(F.xxhash64("icustay_id"), F.lit(count)).cast("int").alias("shard"),
-            F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
-        )
-        blocks = _spread(placed, lanes, tasks).groupBy("task", "shard", "lane").applyInArrow(_pack, _BLOCK_SCHEMA)
-        return cls(pin(blocks), count, lanes, tasks)
-
-    def first(self, count: int) -> Shards:
-        """The first ``count`` shards as a table of their own, so that a pass over them reads no others."""
-        if count >= self.count:
-            return self
-        tasks = count * self.lanes
-        blocks = _spread(self.blocks.where(F.col("shard") < count), self.lanes, tasks).drop("task")
-        return replace(self, blocks=pin(blocks), count=count, tasks=tasks)
-
-    def gather(self, job: ShardJob) -> list[tuple[int, object]]:
-        """Run ``job`` on every shard and collect the ``(model, result)`` pairs that it yields."""
-        return _collect(self._run(job))
-
-    def total(self, job: ShardJob) -> dict[int, np.ndarray]:
-        """Run ``job`` on every shard and add up its arrays per model: in each task, then in a tree of shuffles."""
-        sums, partials = self._run(job, _add_up), ceil(self.tasks / self.lanes)
-        while partials > FAN_IN:
-            partials = ceil(partials / FAN_IN)
-            neighbours = sums.withColumn("group", F.spark_partition_id() % partials).repartitionById(partials, "group")
-            sums = neighbours.mapInArrow(lambda batches: _encode(_add_up(_decode(batches))), _RESULT_SCHEMA)
-        return dict(_add_up(_collect(sums)))
-
-    def _run(self, job: ShardJob, reduce: Callable[[Iterable], Iterable] = iter) -> DataFrame:
-        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shards = (_unpack(**block) for batch in batches for block in batch.to_pylist())
-            return _encode(reduce(result for shard in shards for result in job(shard)))
-
-        return self.blocks.mapInArrow(task, _RESULT_SCHEMA)
-
-
-def _spread(rows: DataFrame, lanes: int, tasks: int) -> DataFrame:
-    """Deal shards out to tasks in turn; hashing so few keys would leave some tasks with twice the work."""
-    return rows.withColumn("task", (F.col("shard") * lanes + F.col("lane")) % tasks).repartitionById(tasks, "task")
+def pack_shards(rows: DataFrame, n_shards: int, n_busy: int, n_models: int) -> DataFrame:
+    """Pin the rows as one row per shard and lane, for passes that work on ``n_busy`` shards at a time.
+
+    If those are fewer than the cores, each shard is repeated in several lanes that share the models out
+    between them. Results do not depend on the number of lanes. Shards are dealt to tasks in turn, since
+    hashing so few keys would leave some tasks with twice the work.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    lanes = min(n_models, ceil(cores / n_busy))
+    tasks = max(min(n_busy * lanes, cores), ceil(n_shards / MAX_SHARDS_PER_TASK))
+    copies = rows.select(
+        "shard",
+        F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
+        F.lit(lanes).alias("lanes"),
+        "icustay_id",
+        "features",
+        "los_icu_days",
+        class_code("los_icu_days").alias("code"),
+        "fold",
+    )
+    dealt = copies.withColumn("task", (F.col("shard") * lanes + F.col("lane")) % tasks).repartitionById(tasks, "task")
+    return pin(dealt.groupBy("task", "shard", "lane").applyInArrow(_pack, _PACKED_COLUMNS))
 
 
 def _pack(rows: pa.Table) -> pa.Table:
@@ -116,31 +77,20 @@ def _pack(rows: pa.Table) -> pa.Table:
         "codes": rows["code"].to_numpy().astype(np.int32),
         "folds": rows["fold"].to_numpy().astype(np.int32),
     }
-    packed = {name: [array.tobytes()] for name, array in arrays.items()}
-    return pa.table({"shard": rows["shard"][:1], "lane": rows["lane"][:1], **packed})
-
-
-def _unpack(shard: int, lane: int, features: bytes, days: bytes, codes: bytes, folds: bytes) -> Shard:
-    lengths = np.frombuffer(days, np.float64)
-    matrix = np.frombuffer(features, np.float32).reshape(len(lengths), -1)
-    return Shard(shard, lane, matrix, lengths, np.frombuffer(codes, np.int32), np.frombuffer(folds, np.int32))
-
-
-def _add_up(results: Iterable[tuple[int, np.ndarray]]) -> Iterable[tuple[int, np.ndarray]]:
-    totals: dict[int, np.ndarray] = {}
-    for model, array in results:
-        totals[model] = totals.get(model, 0) + array
-    return totals.items()
-
-
-def _encode(results: Iterable[tuple[int, object]]) -> Iterator[pa.RecordBatch]:
-    for model, result in results:
-        yield pa.record_batch({"model": pa.array([model], pa.int32()), "payload": [pickle.dumps(result)]})
-
-
-def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, object]]:
-    return ((row["model"], pickle.loads(row["payload"])) for batch in batches for row in batch.to_pylist())
-
-
-def _collect(results: DataFrame) -> list[tuple[int, object]]:
-    return list(_decode(results.toArrow().to_batches()))
+    labels = {name: rows[name][:1] for name in ("shard", "lane", "lanes")}
+    return pa.table(labels | {name: [array.tobytes()] for name, array in arrays.items()})
+
+
+def unpack_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[Shard]:
+    """The shards in one task's part of a packed table."""
+    for batch in batches:
+        for row in batch.to_struct_array():
+            days = np.frombuffer(row["days"].as_buffer(), np.float64)
+            yield Shard(
+                row["shard"].as_py(),
+                slice(row["lane"].as_py(), None, row["lanes"].as_py()),
+                np.frombuffer(row["features"].as_buffer(), np.float32).reshape(len(days), -1),
+                days,
+                np.frombuffer(row["codes"].as_buffer(), np.int32),
+                np.frombuffer(row["folds"].as_buffer(), np.int32),
+            )
