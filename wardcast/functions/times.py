@@ -23,6 +23,11 @@ def hours_after(start: str, hours: int) -> Column:
     return F.col(start) + F.expr(f"INTERVAL '{int(hours)}' HOUR")
 
 
+def start_of_day(time: str) -> Column:
+    """Midnight before a time, or the epoch for null. A tumbling window finds it much faster than a cast to date."""
+    return F.window(F.coalesce(time, F.expr("TIMESTAMP_NTZ '1970-01-01'")), "1 day")["start"]
+
+
 def age_in_years(birth: str, at: str) -> Column:
     """Whole 24-hour days from ``birth`` to ``at``, cut toward zero, as years."""
     return (elapsed_seconds(birth, at) / SECONDS_PER_DAY).cast("long") / DAYS_PER_YEAR

@@ -18,11 +18,14 @@ from wardcast.functions.arrays import array_sum
 from wardcast.functions.lengths import MEDIUM_MAX_DAYS
 from wardcast.models.arrays import to_matrix
 from wardcast.models.components import Points
+from wardcast.models.training import solver_input, solvers_at_once
 from wardcast.operators.quantiles import MEDIAN, exact_quantiles
 from wardcast.operators.splits import sample_stays
 from wardcast.runtime import pin, run_concurrently
 
 MAX_ITERATIONS = 300
+# A start has converged once no centre moves further than this, in standard deviations.
+SETTLED_SHIFT = 0.01
 
 # The silhouette's sample is broadcast, so its stays times features may not pass this.
 MAX_SAMPLE_CELLS = 25_000_000
@@ -129,16 +132,15 @@ def _assign_clusters(points: Points, seed: int, counts: Sequence[int], starts: i
     assigned = points.vectors()
     if not points.positions:
         return assigned.withColumns({f"cluster_{k}": F.lit(0) for k in counts})
-    vectors = assigned.select("features").persist()
+    vectors = solver_input(pin(assigned.select("features")), points.count)
 
     def fit(run: tuple[int, int]) -> KMeansModel:
         k, start = run
-        return KMeans(k=k, seed=seed + start, maxIter=MAX_ITERATIONS, predictionCol=f"cluster_{k}").fit(vectors)
+        solver = KMeans(k=k, seed=seed + start, maxIter=MAX_ITERATIONS, tol=SETTLED_SHIFT, predictionCol=f"cluster_{k}")
+        return solver.fit(vectors)
 
-    try:
-        models = run_concurrently(vectors.sparkSession, fit, [(k, start) for k in counts for start in range(starts)])
-    finally:
-        vectors.unpersist()
+    runs = [(k, start) for k in counts for start in range(starts)]
+    models = run_concurrently(vectors.sparkSession, fit, runs, solvers_at_once(vectors, points.count))
     for first in range(0, len(models), starts):
         assigned = min(models[first : first + starts], key=lambda model: model.summary.trainingCost).transform(assigned)
     return assigned

@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column
@@ -19,9 +21,13 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.arrays import dot, evaluate_once, softmax
 from wardcast.functions.lengths import class_code
-from wardcast.models.training import ConstantModel, FormulaModel, SoloLearner, Task, TrainingData
+from wardcast.models.training import ConstantModel, FormulaModel, SoloLearner, Task, TrainingData, solver_input
 from wardcast.operators.preprocess import Scaling, balanced_weights
 
+# An axis with less variance holds only the rounding noise of single-precision features.
+NO_VARIANCE = 1e-10
+MIN_VARIANCE_PER_PENALTY = 0.1
+
 
 class LinearScore(NamedTuple):
     """An intercept and one coefficient per standardised feature."""
@@ -87,7 +93,7 @@ class Logistic(SoloLearner):
 
     penalty: float = 1.0
     max_iterations: int = 2_000
-    tolerance: float = 1e-8
+    tolerance: float = 1e-7
     task = Task.CLASSIFICATION
 
     def fit(self, data: TrainingData, positions: Sequence[int], held_out: int | None) -> FormulaModel:
@@ -102,6 +108,7 @@ class Logistic(SoloLearner):
             (F.array_position(F.lit(seen), code) - 1).alias("label"),
             F.lit(balanced_weights(targets.class_counts))[code].alias("weight"),
         )
+        examples, axes = _decorrelated(solver_input(examples, targets.n), len(varying), self.penalty / targets.n)
         solved = LogisticRegression(
             family="multinomial",
             weightCol="weight",
@@ -110,6 +117,21 @@ class Logistic(SoloLearner):
             maxIter=self.max_iterations,
             tol=self.tolerance,
         ).fit(examples)
-        lines = zip(solved.interceptVector.toArray().tolist(), solved.coefficientMatrix.toArray().tolist())
+        lines = zip(solved.interceptVector.toArray().tolist(), (solved.coefficientMatrix.toArray() @ axes.T).tolist())
         scores = {known: LinearScore(intercept, tuple(weights)) for known, (intercept, weights) in zip(seen, lines)}
         return LogisticModel(scaling, varying, tuple(map(scores.get, range(len(targets.class_counts)))))
+
+
+def _decorrelated(examples: DataFrame, width: int, penalty: float) -> tuple[DataFrame, np.ndarray]:
+    """Standardised ``features`` turned onto their principal axes, and those axes as columns.
+
+    A rotation changes neither the penalty nor the optimum, but L-BFGS then needs a fifth of the passes.
+    It backfires where the penalty dwarfs an axis's variance, so such features are left as they are.
+    """
+    components = PCA(k=width, inputCol="features", outputCol="turned").fit(examples)
+    variances = components.explainedVariance.toArray() * width
+    rank = int(np.count_nonzero(variances > NO_VARIANCE))
+    if variances[rank - 1] < MIN_VARIANCE_PER_PENALTY * penalty:
+        return examples, np.eye(width)
+    leading = VectorSlicer(inputCol="turned", outputCol="features", indices=list(range(rank)))
+    return leading.transform(components.transform(examples).drop("features")), components.pc.toArray()[:, :rank]

@@ -22,10 +22,13 @@ from wardcast.functions.lengths import PROBABILITY_COLUMNS, class_code, class_na
 from wardcast.functions.literals import array_literal
 from wardcast.operators.joins import union_all
 from wardcast.operators.preprocess import Scaling, class_counts, fit_scalings
-from wardcast.runtime import run_concurrently
+from wardcast.runtime import MAX_CONCURRENT_JOBS, run_concurrently
 
 Member = TypeVar("Member")
 
+# MLlib's iterative solvers run a job per step, so a task is not worth starting for fewer stays than this.
+MIN_SOLVER_TASK_ROWS = 20_000
+
 
 class Task(Enum):
     """Whether a model predicts the length in days or the length class."""
@@ -167,7 +170,18 @@ class SoloLearner(Learner):
             started = time.perf_counter()
             return Fitted(fit.learner.fit(data, fit.positions, fit.held_out), time.perf_counter() - started)
 
-        return run_concurrently(data.rows.sparkSession, timed, fits)
+        return run_concurrently(data.rows.sparkSession, timed, fits, solvers_at_once(data.rows, data.targets(None).n))
+
+
+def solver_input(rows: DataFrame, n_rows: int) -> DataFrame:
+    """The rows in no more partitions than an iterative solver can keep busy."""
+    return rows.coalesce(n_rows // MIN_SOLVER_TASK_ROWS + 1)
+
+
+def solvers_at_once(rows: DataFrame, n_rows: int) -> int:
+    """How many solvers run side by side: enough to fill the cores and no more, as each caches its own input."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(MAX_CONCURRENT_JOBS, 2 + cores * MIN_SOLVER_TASK_ROWS // max(n_rows, 1))
 
 
 def train(data: TrainingData, fits: Sequence[Fit]) -> list[Fitted]:

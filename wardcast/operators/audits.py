@@ -10,7 +10,7 @@ from wardcast.functions.literals import array_literal
 from wardcast.functions.numeric import has_number
 from wardcast.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR
 from wardcast.operators.cohort import stay_seconds
-from wardcast.operators.events import is_in_window, is_plausible, not_withdrawn, window_days, with_day
+from wardcast.operators.events import is_in_window, is_plausible, keyed_events, keyed_windows, match_keys, not_withdrawn
 from wardcast.operators.joins import join_null_safe
 from wardcast.runtime import pin
 from wardcast.sources.concepts import ConceptMap, EventSource
@@ -21,10 +21,10 @@ def cleaning_outcomes(
 ) -> DataFrame:
     """How many events each cleaning rule drops, and how many are kept. Every event counts exactly once.
 
-    Events are shuffled at most once, by stay key and day. Whether the key belongs to the cohort at
-    all is looked up afterwards, on their counts.
+    Events are shuffled at most once, to meet the windows. Whether their key belongs to the cohort at all
+    is looked up afterwards, on their counts. The counts are grouped by an expression and not by the join
+    column, so that a hot key can be split as it is in ``join_windows``.
     """
-    key = source.stay_key
     outcome = (
         F.when(F.col("concept").isNull(), "unmapped")
         .when(~has_number("valuenum"), "no_value")
@@ -33,34 +33,38 @@ def cleaning_outcomes(
         .when(~is_plausible(), "implausible")
         .otherwise("kept")
     )
-    windows = _disjoint_windows(cohort, key, hours).withColumnsRenamed({key: "window_key", "day": "window_day"})
-    inside = (F.col(key) == F.col("window_key")) & (F.col("day") == F.col("window_day")) & is_in_window()
+    keys = match_keys(source)
+    windows = _disjoint_windows(cohort, source, hours).withColumnsRenamed({key: f"window_{key}" for key in keys})
+    inside = [*(F.col(key) == F.col(f"window_{key}") for key in keys), is_in_window()]
     per_key = (
-        with_day(events)
+        keyed_events(events, source)
         .join(windows, inside, "left")
         .join(concepts.table, "itemid", "left")
-        .groupBy(key, outcome.alias("outcome"))
+        .groupBy(F.coalesce("window_stay_key", "stay_key").alias("stay_key"), outcome.alias("outcome"))
         .count()
     )
-    members = cohort.select(key, F.lit(True).alias("in_cohort")).distinct()
+    members = cohort.select(F.col(source.stay_key).alias("stay_key"), F.lit(True).alias("in_cohort")).distinct()
     return (
-        per_key.join(members, key, "left")
+        per_key.join(members, "stay_key", "left")
         .groupBy(F.when(F.col("in_cohort"), F.col("outcome")).otherwise("no_cohort_stay").alias("outcome"))
         .agg(F.sum("count").alias("n_rows"))
     )
 
 
-def _disjoint_windows(cohort: DataFrame, key: str, hours: int) -> DataFrame:
-    """Each key's windows by day, cut where the next one begins so that no event lies in two."""
-    days = window_days(cohort.select(key, "intime").distinct(), hours)
-    next_start = F.lead("intime").over(Window.partitionBy(key, "day").orderBy("intime"))
-    return days.withColumn("window_end", F.least("window_end", next_start))
+def _disjoint_windows(cohort: DataFrame, source: EventSource, hours: int) -> DataFrame:
+    """The cohort's windows, each cut where the next of its key begins so that no event lies in two."""
+    starts = cohort.select(source.stay_key, "intime")
+    if not source.key_is_shared:
+        return keyed_windows(starts, source, hours)
+    next_start = F.lead("intime").over(Window.partitionBy(*match_keys(source)).orderBy("intime"))
+    return keyed_windows(starts.distinct(), source, hours).withColumn("window_end", F.least("window_end", next_start))
 
 
 def code_usage(events: DataFrame, items: DataFrame, concepts: ConceptMap) -> DataFrame:
     """Each configured code with its label in the hospital's dictionary and how much it is used."""
     usage = (
-        events.join(concepts.table, "itemid")
+        events.where(concepts.has_code())
+        .join(concepts.table, "itemid")
         .groupBy("itemid", "subject_id")
         .agg(F.count("*").alias("n_events"), F.count_if(is_plausible()).alias("n_in_range"))
         .groupBy("itemid")

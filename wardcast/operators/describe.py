@@ -94,7 +94,7 @@ def summarise(rows: DataFrame, column: str, exact: bool = True) -> DataFrame:
     """One row: count, mean, sample deviation, extremes and quartiles. ``exact=False`` takes a single pass."""
     value = F.col(column)
     if exact:
-        quartiles = exact_quantiles(rows, [], column, QUARTILES).select(F.array(*QUARTILES)).scalar()
+        quartiles = exact_quantiles(rows, [], column, QUARTILES, max_groups=1).select(F.array(*QUARTILES)).scalar()
     else:
         quartiles = F.percentile_approx(value, list(QUARTILES.values()), QUANTILE_ACCURACY)
     return rows.agg(
@@ -200,11 +200,11 @@ def informative_missingness(cohort: DataFrame, aggregates: DataFrame) -> DataFra
     )
 
 
-def box_statistics(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+def box_statistics(rows: DataFrame, keys: Sequence[str], column: str, max_groups: int | None = None) -> DataFrame:
     """Exact quartiles per group, with whiskers at the furthest values within 1.5 interquartile ranges."""
     value, q1, q3 = F.col(column).cast("double"), F.col("q1"), F.col("q3")
     reach = 1.5 * (q3 - q1)
-    quartiles = broadcast_if_small(exact_quantiles(rows, keys, column, QUARTILES))
+    quartiles = broadcast_if_small(exact_quantiles(rows, keys, column, QUARTILES, max_groups), max_groups)
     return (
         join_null_safe(rows.select(*keys, column), quartiles, keys)
         .groupBy(*keys, "n", *QUARTILES)

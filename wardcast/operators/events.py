@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.numeric import has_number
-from wardcast.functions.times import hours_after
+from wardcast.functions.times import hours_after, start_of_day
 from wardcast.sources.concepts import ConceptMap, EventSource
 
 
@@ -26,39 +26,46 @@ def is_in_window() -> Column:
 
 
 def harmonise(events: DataFrame, source: EventSource, concepts: ConceptMap) -> DataFrame:
-    """Events with a number and a known code that were not withdrawn, with ``concept``, ``lo`` and ``hi``.
+    """Events with a number and a known code that were not withdrawn, with ``concept``, ``lo`` and ``hi``."""
+    usable = events.where(concepts.has_code() & has_number("valuenum") & not_withdrawn(source))
+    return usable.select("row_id", source.stay_key, "itemid", "charttime", "valuenum").join(concepts.table, "itemid")
+
+
+def match_keys(source: EventSource) -> list[str]:
+    """The columns on which ``keyed_events`` meet ``keyed_windows``.
 
-    The code list repeats what the join does, because only a filter reaches the Parquet reader.
+    Where many stays can share a key, the calendar day is part of it, so that an event meets only the
+    stays that are near it in time.
     """
-    codes = ", ".join(str(int(code)) for code in concepts.codes)
-    known = F.expr(f"itemid IN ({codes})") if codes else F.lit(False)
-    usable = events.where(known & has_number("valuenum") & not_withdrawn(source))
-    return usable.select("row_id", source.stay_key, "itemid", "charttime", "valuenum").join(concepts.table, "itemid")
+    return ["stay_key", "day"] if source.key_is_shared else ["stay_key"]
 
 
-def window_days(stays: DataFrame, hours: int) -> DataFrame:
-    """Each stay with its ``window_end``, once for every calendar ``day`` that its window touches."""
-    days = F.sequence(F.col("intime").cast("date"), F.col("window_end").cast("date"))
-    return stays.withColumn("window_end", hours_after("intime", hours)).withColumn("day", F.explode(days))
+def keyed_events(events: DataFrame, source: EventSource) -> DataFrame:
+    """Events with their ``match_keys``. One without a time gets an arbitrary day, and lies in no window."""
+    keyed = events.withColumnRenamed(source.stay_key, "stay_key")
+    return keyed.withColumn("day", start_of_day("charttime")) if source.key_is_shared else keyed
 
 
-def with_day(events: DataFrame) -> DataFrame:
-    """Add the calendar ``day`` on which each event was observed."""
-    return events.withColumn("day", F.col("charttime").cast("date"))
+def keyed_windows(stays: DataFrame, source: EventSource, hours: int) -> DataFrame:
+    """Stays with their ``window_end`` and ``match_keys``; if the day is one, once for each that the window touches."""
+    windows = stays.withColumns({"stay_key": F.col(source.stay_key), "window_end": hours_after("intime", hours)})
+    if not source.key_is_shared:
+        return windows
+    days = F.sequence(F.col("intime").cast("date"), F.col("window_end").cast("date"))
+    return windows.withColumn("day", F.explode(days.cast("array<timestamp_ntz>")))
 
 
-def join_windows(events: DataFrame, stays: DataFrame, key: str, hours: int | None) -> DataFrame:
-    """Pair events with every stay of their ``key`` whose first ``hours`` hold them; None sets no end.
+def join_windows(events: DataFrame, stays: DataFrame, source: EventSource, hours: int) -> DataFrame:
+    """Pair events with every stay of their key whose first ``hours`` hold them.
 
-    The calendar day is part of the join key. An event therefore meets only the stays that are near it
-    in time, however many its admission has, and a long monitor feed is spread over its days. Spark
-    broadcasts the stays while they are under its size limit and shuffles beyond that. No later step
-    relies on the join's partitioning, which leaves adaptive execution free to split a crowded day.
+    Spark broadcasts the stays while they are under its size limit and shuffles beyond that. The join
+    columns are copies that are dropped at once, so no later step can rely on the join's partitioning.
+    That leaves adaptive execution free to split a stay that holds much of the table over many tasks,
+    and makes a later aggregation combine each task's rows before it shuffles them.
     """
-    if hours is None:
-        return events.join(stays, key).where(F.col("intime") <= F.col("charttime"))
-    joined = with_day(events).join(window_days(stays, hours), [key, "day"])
-    return joined.where(is_in_window()).drop("day", "window_end")
+    keys = match_keys(source)
+    joined = keyed_events(events, source).join(keyed_windows(stays, source, hours), keys)
+    return joined.where(is_in_window()).drop(*keys, "window_end")
 
 
 def window_events(
@@ -72,4 +79,4 @@ def window_events(
     """The clean, plausible events of each stay's first ``hours``, with the stay's columns named in ``carry``."""
     plausible = harmonise(events, source, concepts).where(is_plausible()).drop("lo", "hi")
     stay_columns = dict.fromkeys(("icustay_id", source.stay_key, "intime", *carry))
-    return join_windows(plausible, stays.select(*stay_columns), source.stay_key, hours)
+    return join_windows(plausible, stays.select(*stay_columns), source, hours)

@@ -81,6 +81,10 @@ class FeatureLayout:
 
     features: tuple[Feature, ...]
 
+    def __post_init__(self) -> None:
+        if len(self.features) > MAX_FEATURES:
+            raise ValueError(f"a matrix may have at most {MAX_FEATURES} features, not {len(self.features)}")
+
     def __len__(self) -> int:
         return len(self.features)
 
@@ -168,6 +172,7 @@ def stay_measurements(aggregates: DataFrame) -> DataFrame:
     """One row per stay from aggregates labelled by ``source``.
 
     Each source gives its two totals and a map from concept to statistics, no larger than its dictionary.
+    The rows are aggregates already and cannot shrink further, so they are shuffled before lists are built.
     """
     entry = F.struct("concept", F.struct(*STATISTIC_SUFFIXES.values()))
     columns = []
@@ -175,7 +180,7 @@ def stay_measurements(aggregates: DataFrame) -> DataFrame:
         entries = F.collect_list(F.when(F.col("source") == source.name, entry))
         columns.append(F.map_from_entries(entries).alias(source.name))
         columns += [total.alias(f"{source.name}_{name}") for name, total in intensity_totals(source).items()]
-    return aggregates.groupBy("icustay_id").agg(*columns)
+    return aggregates.repartition("icustay_id").groupBy("icustay_id").agg(*columns)
 
 
 def stay_records(aggregates: DataFrame, demographics: DataFrame, rules: FeatureRules = FeatureRules()) -> DataFrame:

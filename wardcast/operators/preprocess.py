@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wardcast.functions.arrays import evaluate_once
 from wardcast.functions.lengths import CLASS_NAMES
 from wardcast.functions.literals import array_literal
+from wardcast.operators.features import MAX_FEATURES
 from wardcast.operators.quantiles import MEDIAN, exact_quantiles
 from wardcast.runtime import run_concurrently
 
@@ -90,8 +91,8 @@ def fit_scalings(rows: DataFrame, subsets: Mapping[Subset, Column]) -> dict[Subs
         F.var_pop("value").alias("variance"),
         (F.min("value") == F.max("value")).alias("constant"),
     )
-    jobs = [moments.collect, lambda: exact_quantiles(values, ["subset", "position"], "value", MEDIAN).collect()]
-    observed, middles = run_concurrently(rows.sparkSession, lambda job: job(), jobs)
+    quantiles = exact_quantiles(values, ["subset", "position"], "value", MEDIAN, len(subsets) * MAX_FEATURES)
+    observed, middles = run_concurrently(rows.sparkSession, lambda table: table.collect(), [moments, quantiles])
     medians = {(row.subset, row.position): row.median for row in middles}
 
     def scaling(number: int) -> Scaling:

@@ -30,12 +30,16 @@ CELLS_PER_LOG_UNIT = 64
 LOG_SHIFT = 104.0
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], max_groups: int | None = None
+) -> DataFrame:
     """One row per group with a value: ``keys``, the count ``n`` and a column per named quantile.
 
     Quantile p is interpolated linearly at position p * (n - 1) of the sorted values. Null and NaN are
     left out. ``rows`` is scanned twice for a single-precision column and three times for any other.
+    A known ``max_groups`` saves counting the kept cells before they are broadcast.
     """
+    max_cells = None if max_groups is None else 2 * len(quantiles) * max_groups
     single = F.col(value).cast("float")
     levels = {"_coarse": _coarse_cell(single), "_single": single}
     if not isinstance(rows.schema[value].dataType, FloatType):
@@ -53,7 +57,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
     totals = {"n": F.sum("count").over(Window.partitionBy(*keys)), "_below": F.lit(0)}
     cells = wanted_cells(values.groupBy(*keys, "_coarse").count().withColumns(totals), "_coarse")
     for outer, inner in pairwise(levels):
-        inside = join_null_safe(values, broadcast_if_small(cells.drop("count")), [*keys, outer])
+        inside = join_null_safe(values, broadcast_if_small(cells.drop("count"), max_cells), [*keys, outer])
         cells = wanted_cells(inside.groupBy(*keys, "n", "_below", inner).count(), inner)
 
     exact = F.col(list(levels)[-1]).cast("double")

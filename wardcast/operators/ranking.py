@@ -1,7 +1,7 @@
 """Running totals and row numbers that stay parallel when one key holds much of the table.
 
 A window over a key sorts all of that key's rows in one task. Here a key's ordered rows are cut into
-slices: each slice is summed on its own, and the totals of the slices before it are added afterwards.
+slices: each slice is summed on its own, starting from the total of the slices before it.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardcast.operators.joins import join_null_safe
 from wardcast.runtime import broadcast_if_small, pin
 
 # A key with more rows than this is numbered in slices instead of in one window.
@@ -27,19 +26,23 @@ def sliced_running_totals(
 ) -> DataFrame:
     """Add each amount's running total per key, own row included, in the order of ``slices`` and then ``order``.
 
-    ``rows`` is read twice, so it should be pinned or cheap.
+    What came before a slice enters it as one extra, leading row. ``rows`` is read twice, so it should
+    be pinned or cheap.
     """
     earlier = Window.partitionBy(*keys).orderBy(*slices).rowsBetween(Window.unboundedPreceding, -1)
-    totals = rows.groupBy(*keys, *slices).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-    carried = {name: f"_before_{name}" for name in amounts}
-    offsets = totals.select(*keys, *slices, *[F.sum(name).over(earlier).alias(carried[name]) for name in amounts])
-    offsets = broadcast_if_small(offsets.dropna(how="all", subset=list(carried.values())))
-
-    inside = Window.partitionBy(*keys, *slices).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        name: F.sum(amount).over(inside) + F.coalesce(carried[name], F.lit(0)) for name, amount in amounts.items()
-    }
-    return join_null_safe(rows, offsets, [*keys, *slices], "left").withColumns(running).drop(*carried.values())
+    inside = Window.partitionBy(*keys, *slices).orderBy("_is_own", *order).rowsBetween(Window.unboundedPreceding, 0)
+    own = rows.withColumns({**amounts, "_is_own": F.lit(True)})
+    carried = (
+        own.groupBy(*keys, *slices)
+        .agg(*[F.sum(name).alias(name) for name in amounts])
+        .withColumns({**{name: F.sum(name).over(earlier) for name in amounts}, "_is_own": F.lit(False)})
+    )
+    return (
+        own.unionByName(carried, allowMissingColumns=True)
+        .withColumns({name: F.sum(name).over(inside) for name in amounts})
+        .where("_is_own")
+        .drop("_is_own")
+    )
 
 
 def running_totals(

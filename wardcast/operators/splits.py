@@ -20,49 +20,52 @@ from wardcast.runtime import collect_bounded, pin
 TRAIN, TEST = "train", "test"
 
 # Draws are uniform, so their leading bits cut any table into this many even slices for ranking.
-SLICE_BITS = 14
+SLICE_BITS = 13
 MAX_SIDES = 200
 
 
 class LeakageError(ValueError):
-    """Some patients have stays on both sides of a split."""
+    """Some patients have stays on more than one side of a division."""
 
 
 def _with_draw(rows: DataFrame, key: str, seed: int) -> DataFrame:
+    """The hash maps 64-bit ids one to one, so two ids never tie."""
     draw = F.xxhash64(F.lit(f"{key}:{seed}"), key)
     return rows.withColumns({"_draw": draw, "_slice": F.shiftright(draw, 64 - SLICE_BITS)})
 
 
-def _with_rank(drawn: DataFrame, *leading: str) -> DataFrame:
-    return sliced_running_totals(drawn, [], [*leading, "_slice"], ["_draw"], {"_rank": F.lit(1)})
+def split_stays(stays: DataFrame, rules: SplitRules, seed: int, folds: bool = False) -> DataFrame:
+    """Add ``split``, and ``fold`` if asked, to pinned stays. Fails if a patient is on both sides.
 
-
-def split_patients(stays: DataFrame, rules: SplitRules, seed: int) -> DataFrame:
-    """One row per patient with ``n_stays`` and ``split``. Exactly the test share, rounded up, are test patients."""
-    patients = pin(stays.groupBy("subject_id").agg(F.count("*").alias("n_stays")))
-    n_test = ceil(Fraction(str(rules.test_share)) * patients.count())
-    split = F.when(F.col("_rank") <= n_test, TEST).otherwise(TRAIN)
-    return _with_rank(_with_draw(patients, "subject_id", seed)).select("subject_id", "n_stays", split.alias("split"))
-
-
-def deal_folds(patients: DataFrame, rules: SplitRules, seed: int) -> DataFrame:
-    """Add a ``fold`` to the train patients of ``split_patients``; test patients get null.
-
-    Patients are dealt out in turn, those with most stays first. Two folds then differ by no more than
-    the stays of the first patient.
+    The test patients are those with the lowest draws: exactly the test share of all, rounded up. Once
+    the last of these draws is known the split is a comparison, so only folds make the stays meet a join.
     """
-    drawn = _with_draw(pin(patients), "subject_id", seed).withColumn("_fewer", -F.col("n_stays"))
-    ranked = sliced_running_totals(drawn, ["split"], ["_fewer", "_slice"], ["_draw"], {"_rank": F.lit(1)})
-    fold = F.when(F.col("split") == TRAIN, ((F.col("_rank") - 1) % rules.folds).cast("int"))
-    return ranked.select(*patients.columns, fold.alias("fold"))
-
-
-def assign(stays: DataFrame, patients: DataFrame) -> DataFrame:
-    """Give each stay its patient's split, and fold if there is one. The result is pinned and checked for leaks."""
-    placement = [name for name in ("split", "fold") if name in patients.columns]
-    assigned = pin(stays.join(patients, "subject_id").select(*stays.columns, *placement))
-    require_disjoint_patients(assigned.where(is_train()), assigned.where(~is_train()))
-    return assigned
+    patients = _with_draw(pin(stays.groupBy("subject_id").agg(F.count("*").alias("n_stays"))), "subject_id", seed)
+    split = F.when(F.col("_draw") <= F.lit(_last_draw(patients, rules.test_share)), TEST).otherwise(TRAIN)
+    divided = _with_draw(stays, "subject_id", seed).select(*stays.columns, split.alias("split"))
+    if folds:
+        dealt = _deal_folds(patients.where(split == TRAIN), rules.folds)
+        divided = pin(divided.join(dealt, "subject_id", "left").select(*divided.columns, "fold"))
+    require_no_leakage(divided, "split")
+    return divided
+
+
+def _last_draw(drawn: DataFrame, share: float) -> int | None:
+    """The highest of the lowest ``share`` of the draws. Slices are counted, and only the one that holds it is read."""
+    slices = sorted(drawn.groupBy("_slice").count().collect())
+    wanted = ceil(Fraction(str(share)) * sum(size for _, size in slices))
+    for number, size in slices:
+        if wanted <= size:
+            return drawn.where(F.col("_slice") == number).orderBy("_draw").limit(wanted).agg(F.max("_draw")).first()[0]
+        wanted -= size
+    return None
+
+
+def _deal_folds(patients: DataFrame, folds: int) -> DataFrame:
+    """Deal patients out in turn, those with most stays first. Folds then differ by at most the first one's stays."""
+    by_size = patients.withColumn("_fewer", -F.col("n_stays"))
+    ranked = sliced_running_totals(by_size, [], ["_fewer", "_slice"], ["_draw"], {"_rank": F.lit(1)})
+    return ranked.select("subject_id", ((F.col("_rank") - 1) % folds).cast("int").alias("fold"))
 
 
 def is_train() -> Column:
@@ -70,12 +73,11 @@ def is_train() -> Column:
     return F.col("split") == TRAIN
 
 
-def require_disjoint_patients(first: DataFrame, second: DataFrame) -> None:
-    """Fail, with the number of shared patients, if any patient has a stay in both tables."""
-    one, other = (side.select("subject_id").distinct() for side in (first, second))
-    shared = one.join(other, "subject_id", "left_semi").count()
+def require_no_leakage(stays: DataFrame, side: str) -> None:
+    """Fail, with the number of shared patients, if any patient has stays on two sides. Null is no side."""
+    shared = stays.groupBy("subject_id").agg((F.min(side) != F.max(side)).alias("shared")).where("shared").count()
     if shared:
-        raise LeakageError(f"{shared} patients have stays on both sides")
+        raise LeakageError(f"{shared} patients have stays on more than one side of '{side}'")
 
 
 def split_summary(assigned: DataFrame) -> DataFrame:
@@ -132,5 +134,5 @@ def sample_stays(stays: DataFrame, size: int, seed: int) -> DataFrame:
     if size <= MAX_WINDOW_ROWS:
         ranked = drawn.orderBy("_draw").limit(size).withColumn("_rank", F.row_number().over(Window.orderBy("_draw")))
     else:
-        ranked = _with_rank(drawn).where(F.col("_rank") <= size)
+        ranked = sliced_running_totals(drawn, [], ["_slice"], ["_draw"], {"_rank": F.lit(1)}).where(f"_rank <= {size}")
     return ranked.select(F.col("_rank").cast("int").alias("draw"), *stays.columns)

@@ -19,7 +19,10 @@ def timeline_points(
 ) -> DataFrame:
     """The stays' vital signs from entry on. Implausible values stay, since a chart should show them."""
     vitals = harmonise(chartevents, VITALS, concepts).drop("lo", "hi")
-    return join_windows(vitals, stays.select("icustay_id", "intime"), "icustay_id", hours)
+    entries = stays.select("icustay_id", "intime")
+    if hours is None:
+        return vitals.join(entries, "icustay_id").where(F.col("intime") <= F.col("charttime"))
+    return join_windows(vitals, entries, VITALS, hours)
 
 
 def stay_timeline(

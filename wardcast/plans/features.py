@@ -28,7 +28,8 @@ def class_distributions(matrix: FeatureMatrix, names: Sequence[str] | None = Non
         for position, feature in enumerate(matrix.layout.features)
         if (feature.is_continuous if names is None else feature.name in names)
     ]
-    return box_statistics(select_features(matrix, chosen).long(), ["feature", "los_class"], "value")
+    values = select_features(matrix, chosen).long()
+    return box_statistics(values, ["feature", "los_class"], "value", max_groups=len(chosen) * len(CLASS_NAMES))
 
 
 def top_distributions(matrix: FeatureMatrix, importances: DataFrame, top: int = TOP_DISTRIBUTIONS) -> DataFrame:

@@ -13,7 +13,7 @@ from wardcast.models.presets import Lineup, standard_lineup
 from wardcast.models.selection import WITH_LABS, Candidate, cross_validate, predict_out_of_fold
 from wardcast.models.training import Fit, Learner, Model, Task, TrainingData, predict, train
 from wardcast.operators.features import FeatureMatrix, build_matrix
-from wardcast.operators.splits import assign, deal_folds, is_train, split_patients
+from wardcast.operators.splits import is_train, split_stays
 from wardcast.plans.extracts import Extracts
 from wardcast.runtime import pin
 from wardcast.sources.cache import ResultCache
@@ -64,9 +64,7 @@ class Study:
 
     def divide(self, stays: DataFrame, folds: bool = False) -> DataFrame:
         """Add ``split``, and ``fold`` if asked, to the matrix's stays. Fails if a patient is on both sides."""
-        rules, seed = self.config.split, self.config.seed
-        patients = split_patients(stays, rules, seed)
-        return assign(stays, deal_folds(patients, rules, seed) if folds else patients)
+        return split_stays(stays, self.config.split, self.config.seed, folds)
 
     def positions(self, matrix: str = WITH_LABS) -> tuple[int, ...]:
         """The feature positions of the matrix with labs or the one without."""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from posixpath import normpath
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -25,6 +28,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Past 2,000 partitions Spark averages block sizes, which would hide a hot key from the skew join.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Events are joined to stays without being sorted wherever a partition of the stays is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -41,12 +48,14 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir() or ""
+    if named and f"{normpath(urlparse(named).path)}/" not in current:
+        context.setCheckpointDir(named)
+    elif not current:
+        if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="wardcast-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="wardcast-"))
     return context.getCheckpointDir()
 
 
@@ -61,10 +70,15 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Pin a narrow join side and mark it for broadcast if it proves small; a larger one is shuffled."""
-    pinned = pin(rows)
-    return F.broadcast(pinned) if pinned.count() <= max_rows else pinned
+def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Mark a narrow join side for broadcast if it is small; a larger one is left to be shuffled.
+
+    ``at_most`` is a bound on its rows that the caller can prove. Without one they are pinned and counted.
+    """
+    if at_most is None:
+        rows = pin(rows)
+        at_most = rows.count()
+    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
 
 
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
@@ -75,9 +89,11 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     return collected
 
 
-def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def run_concurrently(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[Result]:
     """Submit one Spark job per item side by side. Results keep their order and the first failure is raised."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         try:
             return [future.result() for future in futures]

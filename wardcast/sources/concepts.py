@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.functions.literals import literal_table
@@ -85,6 +85,10 @@ class ConceptMap:
         rows = [(code, concept, lo, hi) for concept, (codes, lo, hi) in definitions.items() for code in codes]
         return cls.from_table(literal_table(spark, rows, CONCEPT_COLUMNS))
 
+    def has_code(self) -> Column:
+        """Whether an event's code is listed. A join with the table says the same, but does not reach the file scan."""
+        return F.expr(f"itemid IN ({', '.join(map(str, self.codes))})") if self.codes else F.lit(False)
+
 
 @dataclass(frozen=True)
 class EventSource:
@@ -98,6 +102,11 @@ class EventSource:
     feature_prefix: str
     has_error_flag: bool
 
+    @property
+    def key_is_shared(self) -> bool:
+        """Whether several stays can have the same key, as those of one admission do."""
+        return self.stay_key != "icustay_id"
+
 
 VITALS = EventSource("vital", "chartevents", "vital_concepts", "d_items", "icustay_id", "", has_error_flag=True)
 LABS = EventSource("lab", "labevents", "lab_concepts", "d_labitems", "hadm_id", "lab_", has_error_flag=False)
