@@ -32,11 +32,6 @@ def class_name(code: Column) -> Column:
     return F.get(array_literal(CLASS_NAMES, "string"), code.cast("int"))
 
 
-def code_of_class(name: str) -> Column:
-    """The code of a class name, spelled exactly; null for any other word."""
-    return F.coalesce(*[F.when(F.col(name) == known, code) for code, known in enumerate(CLASS_NAMES)])
-
-
 def length_class(days: str) -> Column:
     """'short', 'medium' or 'long' for a length in days."""
     return class_name(class_code(days))

@@ -44,7 +44,8 @@ class _Request(NamedTuple):
         counts = np.array(targets.class_counts)
         weights = np.array(balanced_weights(counts)) if learner.balanced else np.ones(len(counts))
         means = [targets.mean_days] if learner.task is Task.REGRESSION else weights * counts / (weights @ counts)
-        return cls(TreeModel(learner, positions, medians, learner.initial_scores(np.array(means))), fit.held_out, weights)
+        model = TreeModel(learner, positions, medians, learner.initial_scores(np.array(means)))
+        return cls(model, fit.held_out, weights)
 
 
 @dataclass(frozen=True)
@@ -94,8 +95,8 @@ class _ShardFit:
     def add_tree(self, leaves: np.ndarray, n_nodes: int, weights: np.ndarray, pace: int = 1) -> np.ndarray:
         """Sum residuals and curvatures per leaf and output, and move the scores by the shard's own leaf values."""
         derivatives = self.learner.derivatives(self.targets, self.scores)
-        sums = np.array([[np.bincount(leaves, weights * one, n_nodes) for one in part.T] for part in derivatives], float)
-        residuals, curvatures = sums = sums.transpose(0, 2, 1)
+        by_output = [[np.bincount(leaves, weights * output, n_nodes) for output in part.T] for part in derivatives]
+        residuals, curvatures = sums = np.array(by_output, float).transpose(0, 2, 1)
         values = residuals / np.maximum(curvatures + self.learner.leaf_penalty, np.finfo(float).tiny)
         self.scores += (pace * self.learner.step * values).take(leaves, axis=0)
         return sums

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardcast.config import CANDIDATE_WINDOWS
 from wardcast.functions.lengths import CLASS_NAMES, MEDIUM_MAX_DAYS, class_code
 from wardcast.functions.numeric import clip, steady_mean, steady_std
-from wardcast.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, hours_after
+from wardcast.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR
 from wardcast.operators.joins import join_null_safe, union_all, union_labelled
 from wardcast.operators.quantiles import QUARTILES, exact_quantiles
 from wardcast.runtime import broadcast_if_small
@@ -22,6 +22,8 @@ HOUR_HISTOGRAM_MAX = 168.0
 
 # Approximate quantiles are off by at most one part in this many ranks.
 QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size is off by less than one rank in 2,500, 99 times in 100.
+MEDIAN_SKETCH_SIZE = 8_192
 # 2**14 registers give distinct counts a standard error of 0.8%.
 SKETCH_LOG_SIZE = 14
 
@@ -144,16 +146,15 @@ def concept_missingness(cohort: DataFrame, aggregates: Mapping[EventSource, Data
 def estimated_missingness(
     events: DataFrame, cohort: DataFrame, windows: Sequence[int] = CANDIDATE_WINDOWS
 ) -> DataFrame:
-    """Sketched counts of the stays with each concept in each window, from the longest window's events.
+    """Sketched counts of the stays with each concept in each window, from ``first_window_events`` by ``source``.
 
     An event enters only the sketch of the first window that holds it; longer windows merge sketches.
     Only sketches are shuffled.
     """
-    first_window = F.coalesce(*[F.when(F.col("charttime") < hours_after("intime", h), h) for h in sorted(windows)])
     estimate = F.hll_sketch_estimate(F.hll_union_agg("stays"))
     n_measured = F.greatest(F.least("estimate", "n_cohort"), F.lit(1))
     return (
-        events.groupBy("source", "concept", first_window.alias("first_window"))
+        events.groupBy("source", "concept", "first_window")
         .agg(F.hll_sketch_agg("icustay_id", SKETCH_LOG_SIZE).alias("stays"))
         .withColumn("window_hours", F.explode(F.lit(list(windows))))
         .where(F.col("first_window") <= F.col("window_hours"))
@@ -217,12 +218,13 @@ def box_statistics(rows: DataFrame, keys: Sequence[str], column: str, max_groups
 
 
 def approximate_medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Per group in one pass: exact counts and extremes, and a sketched median."""
+    """Per group in one pass: exact counts and extremes of a single-precision column, and its sketched median."""
     value = F.col(column).cast("double")
+    median = F.kll_sketch_get_quantile_float(F.kll_sketch_agg_float(column, MEDIAN_SKETCH_SIZE), F.lit(0.5))
     return rows.groupBy(*keys).agg(
         F.count(value).alias("n"),
         F.count_if(value.isNull()).alias("n_missing"),
         F.min(value).alias("min"),
         F.max(value).alias("max"),
-        F.percentile_approx(value, 0.5, QUANTILE_ACCURACY).alias("median"),
+        F.when(F.count(value) > 0, median.cast("double")).alias("median"),
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,3 +82,13 @@ def window_events(
     plausible = harmonise(events, source, concepts).where(is_plausible()).drop("lo", "hi")
     stay_columns = dict.fromkeys(("icustay_id", source.stay_key, "intime", *carry))
     return join_windows(plausible, stays.select(*stay_columns), source, hours)
+
+
+def first_window_events(
+    events: DataFrame, stays: DataFrame, source: EventSource, concepts: ConceptMap, windows: Sequence[int]
+) -> DataFrame:
+    """The ``window_events`` of the longest of several windows, each with the ``first_window`` that holds it."""
+    ends = {f"end_{hours}": hours_after("intime", hours) for hours in windows}
+    first = F.coalesce(*[F.when(F.col("charttime") < F.col(f"end_{hours}"), hours) for hours in sorted(windows)])
+    counted = window_events(events, stays.withColumns(ends), source, concepts, max(windows), tuple(ends))
+    return counted.select("icustay_id", "concept", "charttime", "valuenum", first.alias("first_window"))

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import astuple, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -202,28 +203,30 @@ def profile_features(records: DataFrame, rules: FeatureRules = FeatureRules()) -
     if n_stays == 0:
         return FeatureProfile(0, {}, rules)
 
-    blocks: dict[str, dict[Feature, int]] = {}
-    flags: dict[Feature, int] = {}
-    for source in EVENT_SOURCES:
-        name, prefix, concepts = source.name, source.feature_prefix, seen.get(source.name, {})
-        block = blocks[name] = {}
-        for suffix, statistic in STATISTIC_SUFFIXES.items():
-            for concept, (n_measured, n_repeated) in concepts.items():
-                feature = Feature(f"{prefix}{concept}_{suffix}", f"{name}_statistic", name, concept, statistic)
-                block[feature] = n_stays - (n_repeated if statistic == "std" else n_measured)
-        if concepts:
-            _, n_with_source = seen[f"{name}_n_concepts_observed"][""]
-            for total in INTENSITY_FEATURES:
-                block[Feature(f"{prefix}{total}", f"{name}_intensity", name, None, total)] = n_stays - n_with_source
-        if rules.measured_flags:
-            flags |= {Feature(f"{prefix}{c}_measured", f"{name}_missingness", name, c, "measured"): 0 for c in concepts}
+    def measurements(source: EventSource) -> dict[Feature, int]:
+        concepts = seen.get(source.name)
+        if not concepts:
+            return {}
+        present = {
+            feature: concepts[feature.item].filled if feature.measure == "std" else concepts[feature.item].present
+            for feature in statistic_features(source, concepts)
+        }
+        present |= dict.fromkeys(intensity_features(source), seen[f"{source.name}_n_concepts_observed"][""].filled)
+        return {feature: n_stays - count for feature, count in present.items()}
 
     age, *indicators = _demographic_features({column: seen.get(column, ()) for column in CATEGORY_COLUMNS})
-    demographic = {age: n_stays - n_aged, **dict.fromkeys(indicators, 0)}
-    return FeatureProfile(n_stays, blocks[VITALS.name] | demographic | blocks[LABS.name] | flags, rules)
+    n_missing = measurements(VITALS) | {age: n_stays - n_aged} | dict.fromkeys(indicators, 0) | measurements(LABS)
+    if rules.measured_flags:
+        n_missing |= {flag: 0 for source in EVENT_SOURCES for flag in flag_features(source, seen.get(source.name, ()))}
+    return FeatureProfile(n_stays, n_missing, rules)
+
 
+class _Seen(NamedTuple):
+    present: int
+    filled: int
 
-def _count_items(records: DataFrame) -> dict[str, dict[str, tuple[int, int]]]:
+
+def _count_items(records: DataFrame) -> dict[str, dict[str, _Seen]]:
     """Per origin and item, in sorted order: the complete records that have it, and that have it filled.
 
     A concept is filled when it has a deviation. A plain column has the one item ''.
@@ -248,12 +251,40 @@ def _count_items(records: DataFrame) -> dict[str, dict[str, tuple[int, int]]]:
         .groupBy("origin", "item")
         .agg(F.count_if("complete"), F.count_if(F.col("complete") & F.col("filled")))
     )
-    seen: dict[str, dict[str, tuple[int, int]]] = {}
+    seen: dict[str, dict[str, _Seen]] = {}
     for origin, item, n_present, n_filled in sorted(collect_bounded(counts, MAX_FEATURES, "concepts and levels")):
-        seen.setdefault(origin, {})[item] = (n_present, n_filled)
+        seen.setdefault(origin, {})[item] = _Seen(n_present, n_filled)
     return seen
 
 
+def statistic_features(source: EventSource, concepts: Collection[str]) -> list[Feature]:
+    """The five statistics of each concept, ordered by statistic and then by concept."""
+    return [
+        Feature(f"{source.feature_prefix}{concept}_{suffix}", f"{source.name}_statistic", source.name, concept, measure)
+        for suffix, measure in STATISTIC_SUFFIXES.items()
+        for concept in concepts
+    ]
+
+
+def intensity_features(source: EventSource) -> list[Feature]:
+    """How many measurements, and of how many concepts, a stay has from one source."""
+    prefix, name = source.feature_prefix, source.name
+    return [Feature(f"{prefix}{total}", f"{name}_intensity", name, None, total) for total in INTENSITY_FEATURES]
+
+
+def flag_features(source: EventSource, concepts: Iterable[str]) -> list[Feature]:
+    """Whether each concept was measured at all. Ordering a test is itself a sign of concern."""
+    prefix, name = source.feature_prefix, source.name
+    return [Feature(f"{prefix}{c}_measured", f"{name}_missingness", name, c, "measured") for c in concepts]
+
+
+def pivot_measurements(aggregates: DataFrame, features: Iterable[Feature]) -> DataFrame:
+    """One row per measured stay and a column per statistic, intensity or flag feature, none dropped or narrowed."""
+    layout = FeatureLayout(tuple(features))
+    columns = [f"{feature.sql()} AS `{name}`" for feature, name in zip(layout.features, layout.column_names)]
+    return stay_measurements(aggregates).selectExpr("icustay_id", *columns)
+
+
 def _demographic_features(levels: Mapping[str, Iterable[str]]) -> list[Feature]:
     return [
         Feature("age_years", "demographic", "age_years", None, "value"),

@@ -78,10 +78,9 @@ def fit_scalings(rows: DataFrame, subsets: Mapping[Subset, Column]) -> dict[Subs
     MLlib's ``Imputer`` approximates the median and its ``StandardScaler`` uses the sample deviation,
     so neither is used. One row per subset and feature is collected.
     """
-    memberships = F.array(*[F.when(member, number) for number, member in enumerate(subsets.values())])
     values = (
-        rows.select("features", F.explode(memberships).alias("subset"))
-        .where(F.col("subset").isNotNull())
+        rows.select("features", F.posexplode(F.array(*subsets.values())).alias("subset", "is_member"))
+        .where("is_member")
         .select("subset", F.posexplode("features").alias("position", "value"))
     )
     moments = values.groupBy("subset", "position").agg(

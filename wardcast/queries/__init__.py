@@ -3,3 +3,25 @@
 Where SQL can state a query's result, a ``*_SQL`` constant beside it does so in DuckDB's dialect, over
 views named like the tables. The tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package, by name."""
+    modules = [importlib.import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        and inspect.signature(function, eval_str=True).return_annotation is DataFrame
+    }

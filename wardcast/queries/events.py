@@ -10,6 +10,7 @@ from wardcast.functions.times import SECONDS_PER_HOUR, elapsed_seconds
 from wardcast.operators import timeline
 from wardcast.operators.aggregates import STATISTICS, sweep_windows
 from wardcast.operators.cohort import qualifying_stays
+from wardcast.operators.events import harmonise, is_plausible
 from wardcast.operators.joins import union_all, union_labelled
 from wardcast.plans.extracts import Extracts
 from wardcast.queries.cohort import COHORT_DEMOGRAPHICS_SQL, ICU_COHORT_SQL, TIMED_STAYS_SQL
@@ -36,7 +37,8 @@ def counted_events_sql(source: EventSource, stays: str = ICU_COHORT_SQL, hours:
 
 def aggregates_sql(source: EventSource, stays: str = ICU_COHORT_SQL, hours: int = 24) -> str:
     """SQL for the statistics of those events per stay and concept."""
-    return f"SELECT icustay_id, concept, {STATISTICS_SQL} FROM ({counted_events_sql(source, stays, hours)}) GROUP BY ALL"
+    counted = counted_events_sql(source, stays, hours)
+    return f"SELECT icustay_id, concept, {STATISTICS_SQL} FROM ({counted}) GROUP BY ALL"
 
 
 VITAL_WINDOW_AGGREGATES_SQL = aggregates_sql(VITALS)
@@ -55,6 +57,25 @@ def lab_window_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_extracts(spark, data_dir).aggregates(LABS)
 
 
+HARMONIZED_EVENTS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{source.name}' AS source, row_id, itemid, concept, charttime, valuenum,
+           valuenum BETWEEN lo AND hi AS plausible
+    FROM {source.events_table} JOIN {source.concepts_table} USING (itemid)
+    WHERE NOT isnan(valuenum) {"AND coalesce(error, 0) = 0" if source.has_error_flag else ""}
+    """
+    for source in EVENT_SOURCES
+)
+
+
+def harmonize_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid chart and lab value under its shared concept, of any stay and time, and whether it is plausible."""
+    catalog = Catalog(spark, data_dir)
+    columns = ("row_id", "itemid", "concept", "charttime", "valuenum", is_plausible().alias("plausible"))
+    events = {s.name: harmonise(catalog[s.events_table], s, catalog.concepts(s)) for s in EVENT_SOURCES}
+    return union_labelled("source", {name: rows.select(*columns) for name, rows in events.items()})
+
+
 CLEAN_WINDOW_VITALS_SQL = f"""
 SELECT row_id, icustay_id, concept, itemid, charttime, valuenum FROM ({counted_events_sql(VITALS)})
 """

@@ -22,6 +22,12 @@ def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_components(Points.of(Study(spark, data_dir).matrix)).loadings()
 
 
+def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stay's place on the first two principal components, with its length to colour a chart by."""
+    points = Points.of(Study(spark, data_dir).matrix)
+    return points.rows.withColumns(fit_components(points).coordinates()).drop("subject_id", "point")
+
+
 def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stay's cluster for two to six clusters, with the inertia and silhouette of each number."""
     study = Study(spark, data_dir)
@@ -43,3 +49,10 @@ def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 def phenotype_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stay's place on two components, its cluster at the best k, and that cluster's stay lengths."""
     return run_phenotypes(Study(spark, data_dir), scratch_reports(spark, "phenotypes"))
+
+
+def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per cluster at the best k: its size, mean and median length and share of long stays."""
+    reports = scratch_reports(spark, "phenotypes")
+    run_phenotypes(Study(spark, data_dir), reports)
+    return reports.read("cluster_profile")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from wardcast.plans.study import Study
 from wardcast.queries.cohort import COHORT_DEMOGRAPHICS_SQL, LENGTH_CLASS_SQL
 from wardcast.queries.common import scratch_reports, standard_extracts
 from wardcast.queries.quality import ALL_AGGREGATES_SQL, MATRIX_STAYS_SQL
+from wardcast.sources.concepts import EventSource
 
 ENCODE_DEMOGRAPHICS_SQL = f"""
 WITH described AS (
@@ -34,6 +37,38 @@ def encode_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.encode_demographics(standard_extracts(spark, data_dir).demographics())
 
 
+def pivot_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first-day aggregates as one row per stay, with five columns for each concept of the dictionaries."""
+    return _pivoted(spark, data_dir, features.statistic_features)
+
+
+def measured_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stay with a first-day measurement, a 0/1 column per concept that says whether it was measured."""
+    return _pivoted(spark, data_dir, features.flag_features)
+
+
+INTENSITY_FEATURES_SQL = f"""
+SELECT icustay_id, (sum(n) FILTER (source = 'vital'))::BIGINT AS n_measurements_total,
+       nullif(count(*) FILTER (source = 'vital'), 0) AS n_concepts_observed,
+       (sum(n) FILTER (source = 'lab'))::BIGINT AS lab_n_measurements_total,
+       nullif(count(*) FILTER (source = 'lab'), 0) AS lab_n_concepts_observed
+FROM ({ALL_AGGREGATES_SQL}) GROUP BY icustay_id
+"""
+
+
+def intensity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many vital and lab measurements, and of how many concepts, each measured stay has on its first day."""
+    return _pivoted(spark, data_dir, lambda source, concepts: features.intensity_features(source))
+
+
+def _pivoted(
+    spark: SparkSession, data_dir: str, choose: Callable[[EventSource, Sequence[str]], list[features.Feature]]
+) -> DataFrame:
+    extracts = standard_extracts(spark, data_dir)
+    chosen = [feature for s in extracts.sources for feature in choose(s, extracts.catalog.concepts(s).names)]
+    return features.pivot_measurements(extracts.labelled_aggregates(), chosen)
+
+
 CANDIDATE_CELLS_SQL = f"""
 WITH seen AS MATERIALIZED ({ALL_AGGREGATES_SQL}),
 stays AS MATERIALIZED ({MATRIX_STAYS_SQL}),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardcast.runtime import scratch_folder
 from wardcast.sources.catalog import Catalog
@@ -26,5 +27,5 @@ def ingest_admission_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _typed_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    checked = check_files(Catalog(spark, data_dir)["csv_records"], table)
-    return StoredTable(spark, scratch_folder(spark, table)).replace(checked.rows)
+    records = Catalog(spark, data_dir)["csv_records"].where(F.col("table_name") == table)
+    return StoredTable(spark, scratch_folder(spark, table)).replace(check_files(records, [table]).accepted_rows(table))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardcast.config import CANDIDATE_WINDOWS
 from wardcast.operators import audits, describe
+from wardcast.operators.events import first_window_events
 from wardcast.operators.joins import union_labelled
 from wardcast.queries.cohort import COHORT_DEMOGRAPHICS_SQL, ICU_COHORT_SQL, TIMED_STAYS_SQL
 from wardcast.queries.common import standard_extracts
@@ -132,9 +133,12 @@ def concept_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_concept_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick estimate, straight from the events, of the stays that lack each concept in each candidate window."""
     extracts = standard_extracts(spark, data_dir)
-    columns = ("icustay_id", "concept", "intime", "charttime")
-    events = {source.name: extracts.events(source, max(CANDIDATE_WINDOWS)).select(*columns) for source in EVENT_SOURCES}
-    return describe.estimated_missingness(union_labelled("source", events), extracts.cohort())
+    catalog, cohort = extracts.catalog, extracts.cohort()
+    events = {
+        s.name: first_window_events(catalog[s.events_table], cohort, s, catalog.concepts(s), CANDIDATE_WINDOWS)
+        for s in EVENT_SOURCES
+    }
+    return describe.estimated_missingness(union_labelled("source", events), cohort)
 
 
 INFORMATIVE_MISSINGNESS_SQL = f"""

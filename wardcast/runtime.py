@@ -70,6 +70,13 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_as_table(rows: DataFrame, label: str) -> DataFrame:
+    """``pin`` as Parquet, for bulky rows of which some later steps need only a few columns."""
+    path = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame:
     """Mark a narrow join side for broadcast if it is small; a larger one is left to be shuffled.
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from wardcast.runtime import run_concurrently
 from wardcast.sources import files
@@ -23,9 +25,11 @@ CSV_OPTIONS = {
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
+# One task has to unpack a whole file. Past this size its records are handed on for others to type and write.
+SPREAD_BYTES = 256 * 1024 * 1024
+
 _UNPARSED = "_unparsed"
 
 
@@ -61,7 +65,13 @@ def load_tables(
     return run_concurrently(spark, load, dict.fromkeys(name.lower() for name in names or SOURCE_TABLES))
 
 
-def load_table(paths: Sequence[str], schema: StructType, target: StoredTable, max_bad: int = MAX_BAD_RECORDS) -> int:
+def load_table(
+    paths: Sequence[str],
+    schema: StructType,
+    target: StoredTable,
+    max_bad: int = MAX_BAD_RECORDS,
+    spread_bytes: int = SPREAD_BYTES,
+) -> int:
     """Replace a table with the good records of some files, and return their number.
 
     The files are read once: bad records are counted while the good ones are staged, and the staged rows
@@ -69,7 +79,7 @@ def load_table(paths: Sequence[str], schema: StructType, target: StoredTable, ma
     many files.
     """
     counts = Observation()
-    records = _read_records(target.spark, paths, schema).observe(
+    records = _read_records(target.spark, paths, schema, spread_bytes).observe(
         counts, F.count_if("_is_bad").alias("bad"), F.count_if(~F.col("_is_bad")).alias("good")
     )
     good = records.where(~F.col("_is_bad")).select(*schema.names)
@@ -80,14 +90,21 @@ def load_table(paths: Sequence[str], schema: StructType, target: StoredTable, ma
     return counts.get["good"]
 
 
-def _read_records(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+def _read_records(spark: SparkSession, paths: Sequence[str], schema: StructType, spread_bytes: int) -> DataFrame:
+    """The typed records with ``_is_bad``. Times are read as text, since a cast is twice as fast as the CSV parser."""
+    times = [column.name for column in schema if isinstance(column.dataType, TimestampNTZType)]
+    as_read = StructType([StructField(c.name, StringType()) if c.name in times else c for c in schema])
     reader = spark.read.options(**CSV_OPTIONS, mode="PERMISSIVE", columnNameOfCorruptRecord=_UNPARSED)
-    records = reader.schema(StructType([*schema]).add(_UNPARSED, "string")).csv(list(paths))
-    is_bad = F.col(_UNPARSED).isNotNull()
-    for column in schema:
-        if not column.nullable:
-            is_bad |= F.col(column.name).isNull()
-    return records.withColumn("_is_bad", is_bad)
+    records = reader.schema(as_read.add(_UNPARSED, "string")).csv(list(paths))
+    if max(files.largest_file(spark, path) for path in paths) > spread_bytes:
+        records = records.hint("rebalance")
+    typed = {name: F.when(F.length(name) >= len("yyyy-MM-dd"), F.col(name).try_cast("timestamp_ntz")) for name in times}
+    faults = [
+        F.col(_UNPARSED).isNotNull(),
+        *[F.col(name).isNotNull() & time.isNull() for name, time in typed.items()],
+        *[F.col(column.name).isNull() for column in schema if not column.nullable],
+    ]
+    return records.withColumns({**typed, "_is_bad": reduce(or_, faults)})
 
 
 def _source_paths(spark: SparkSession, source_dir: str, table: str) -> list[str]:

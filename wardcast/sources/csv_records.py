@@ -7,14 +7,15 @@ file of any size is spread over as many tasks as hold its rows.
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from wardcast.operators.joins import union_all
-from wardcast.runtime import broadcast_if_small, pin, run_concurrently
+from wardcast.operators.joins import union_labelled
+from wardcast.runtime import broadcast_if_small, collect_bounded, pin, pin_as_table, run_concurrently
 from wardcast.sources.schemas import MAX_BAD_RECORDS, SOURCE_TABLES, schema_of
 from wardcast.sources.store import StoredTable
 
@@ -36,30 +37,33 @@ def _field_pattern(column: StructField) -> str:
     return f'(?:{value}|"(?:{value})?"|)' if value else f"(?:{_FIELD})"
 
 
-def parse_records(records: DataFrame, table: str) -> DataFrame:
-    """A table's records with ``file_name``, ``is_record`` (not a header), ``is_good`` and the typed columns.
+def good_rows(records: DataFrame, table: str) -> DataFrame:
+    """A table's good records as typed rows with their ``file_name``. Record 0 of a file is its header.
 
     The pattern settles quoting, field count and spelling. What is left for the casts to find are
     oversized numbers and impossible dates.
     """
     schema = schema_of(table)
     well_formed = F.col("raw_text").rlike(rf"\A{','.join(map(_field_pattern, schema))}\z")
-    fields = F.regexp_extract_all(F.concat("raw_text", F.lit(",")), F.lit(f"({_FIELD}),"))
-    # Exploding a one-element array makes Catalyst split each record once, and not once per column and filter.
-    split = records.where(F.col("table_name") == table).select(
-        "file_name",
-        (F.col("record_no") != 0).alias("is_record"),
-        F.explode(F.array(F.when(well_formed, fields))).alias("fields"),
+    texts = F.transform(F.regexp_extract_all(F.concat("raw_text", F.lit(",")), F.lit(f"({_FIELD}),")), _unquoted)
+
+    def typed(fields: Column) -> Column:
+        values = [fields[i].try_cast(column.dataType).alias(column.name) for i, column in enumerate(schema)]
+        return F.struct(*values, F.size(F.array_compact(fields)).alias("_n_filled"))
+
+    n_read = sum(F.col(name).isNotNull().cast("int") for name in schema.names)
+    # Catalyst would copy the parsing into the filters. Unfolding a one-element array keeps it below them.
+    return (
+        records.where((F.col("table_name") == table) & _is_record() & well_formed)
+        .select("file_name", F.inline(F.transform(F.array(texts), typed)))
+        .where(n_read == F.col("_n_filled"))
+        .dropna(subset=[column.name for column in schema if not column.nullable])
+        .drop("_n_filled")
     )
-    texts = split.select("*", *[_unquoted(F.col("fields")[i]).alias(column.name) for i, column in enumerate(schema)])
-    values = {column.name: F.col(column.name).try_cast(column.dataType) for column in schema}
-    is_good = F.col("is_record") & F.col("fields").isNotNull()
-    for column in schema:
-        if not column.nullable:
-            is_good &= values[column.name].isNotNull()
-        elif column.dataType.simpleString() in _VALUE_PATTERNS:
-            is_good &= F.col(column.name).isNull() | values[column.name].isNotNull()
-    return texts.select("file_name", "is_record", is_good.alias("is_good"), *[v.alias(n) for n, v in values.items()])
+
+
+def _is_record() -> Column:
+    return F.col("record_no") != 0
 
 
 def _unquoted(field: Column) -> Column:
@@ -67,52 +71,55 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def judge_files(parsed: DataFrame, table: str, max_bad: int = MAX_BAD_RECORDS) -> DataFrame:
-    """One row per file: its records, its bad records, its status and the rows that it contributes."""
-    n_records, n_good = F.count_if("is_record"), F.count_if("is_good")
-    accepted = n_records - n_good <= max_bad
-    return parsed.groupBy(F.lit(table).alias("table_name"), "file_name").agg(
-        n_records.alias("n_records"),
-        (n_records - n_good).alias("n_bad"),
-        F.when(accepted, LOADED).otherwise(FAILED).alias("status"),
-        F.when(accepted, n_good).otherwise(0).alias("n_loaded"),
-    )
+def judge_files(records: DataFrame, good: Mapping[str, DataFrame], max_bad: int = MAX_BAD_RECORDS) -> DataFrame:
+    """One row per file: its records, its bad records, its status and the rows that it contributes.
 
-
-def good_rows(parsed: DataFrame) -> DataFrame:
-    """The good records as typed rows with their ``file_name``."""
-    return parsed.where("is_good").drop("is_record", "is_good")
+    ``good`` has each known table's good rows. Bad records are counted as the difference, so no text is read again.
+    """
+    keys = ["table_name", "file_name"]
+    kept = union_labelled("table_name", {table: rows.select("file_name") for table, rows in good.items()})
+    n_good = F.zeroifnull("count")
+    n_bad = F.when(F.col("table_name").isin(*good), F.col("n_records") - n_good)
+    return (
+        records.groupBy(*keys)
+        .agg(F.count_if(_is_record()).alias("n_records"))
+        .join(kept.groupBy(*keys).count(), keys, "left")
+        .select(
+            *keys,
+            "n_records",
+            n_bad.alias("n_bad"),
+            F.when(n_bad <= max_bad, LOADED).when(n_bad > max_bad, FAILED).otherwise(UNKNOWN).alias("status"),
+            F.when(n_bad <= max_bad, n_good).otherwise(0).alias("n_loaded"),
+        )
+    )
 
 
 class CheckedFiles(NamedTuple):
-    """One table's delivered files: a verdict on each, and the good rows of the accepted ones."""
+    """A verdict on each delivered file, and each table's good rows, those of refused files included."""
 
     verdicts: DataFrame
-    rows: DataFrame
+    good: Mapping[str, DataFrame]
+
+    def accepted_rows(self, table: str) -> DataFrame:
+        """The good rows of a table's accepted files."""
+        refused = self.verdicts.where((F.col("table_name") == table) & (F.col("status") == FAILED))
+        return self.good[table].join(broadcast_if_small(refused.select("file_name")), "file_name", "left_anti")
 
 
-def check_files(records: DataFrame, table: str, max_bad: int = MAX_BAD_RECORDS) -> CheckedFiles:
-    """Parse a table's records once and judge its files. One with more than ``max_bad`` bad records gives no rows."""
-    parsed = pin(parse_records(records, table))
-    verdicts = pin(judge_files(parsed, table, max_bad))
-    refused = broadcast_if_small(verdicts.where(F.col("status") == FAILED).select("file_name"))
-    return CheckedFiles(verdicts, good_rows(parsed).join(refused, "file_name", "left_anti"))
+def check_files(records: DataFrame, tables: Collection[str], max_bad: int = MAX_BAD_RECORDS) -> CheckedFiles:
+    """Parse the records of some tables once and judge every file. One for any other table is unknown."""
+    parsed = run_concurrently(records.sparkSession, lambda name: pin_as_table(good_rows(records, name), name), tables)
+    good = dict(zip(tables, parsed))
+    return CheckedFiles(pin(judge_files(records, good, max_bad)), good)
 
 
 def ingest_delivery(records: DataFrame, target_dir: str) -> DataFrame:
     """Replace each table that the delivery has an accepted file for, and return the verdict on every file."""
-    spark = records.sparkSession
-
-    def publish(table: str) -> DataFrame:
-        verdicts, rows = check_files(records, table)
-        if not verdicts.where(F.col("status") == LOADED).isEmpty():
-            StoredTable(spark, f"{target_dir}/{table}").replace(rows)
-        return verdicts
-
-    unknown = (
-        records.where(~F.col("table_name").isin(*SOURCE_TABLES))
-        .groupBy("table_name", "file_name")
-        .agg(F.count_if(F.col("record_no") != 0).alias("n_records"))
-        .withColumns({"n_bad": F.lit(None).cast("long"), "status": F.lit(UNKNOWN), "n_loaded": F.lit(0).cast("long")})
-    )
-    return union_all([*run_concurrently(spark, publish, SOURCE_TABLES), unknown])
+    spark, checked = records.sparkSession, check_files(records, SOURCE_TABLES)
+    accepted = checked.verdicts.where(F.col("status") == LOADED).select("table_name").distinct()
+
+    def publish(table: str) -> None:
+        StoredTable(spark, f"{target_dir}/{table}").replace(checked.accepted_rows(table))
+
+    run_concurrently(spark, publish, [table for (table,) in collect_bounded(accepted, len(SOURCE_TABLES), "tables")])
+    return checked.verdicts

@@ -36,6 +36,11 @@ def list_folder(spark: SparkSession, path: str) -> dict[str, int]:
     return {name: sizes[name] for name in sorted(sizes) if not name.startswith(("_", "."))}
 
 
+def largest_file(spark: SparkSession, path: str) -> int:
+    """The size in bytes of a file, or of the largest one in a folder."""
+    return max(list_folder(spark, path).values(), default=0)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)
@@ -58,5 +63,6 @@ def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     if not paths:
         return "empty"
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    listing = listing.coalesce(spark.sparkContext.defaultParallelism)
     count, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return f"{count}:{digest}"

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.sources.csv_records import LOADED, check_files, good_rows, judge_files, parse_records
+from wardcast.runtime import broadcast_if_small
+from wardcast.sources.csv_records import LOADED, check_files, good_rows, judge_files
 from wardcast.sources.store import Batch, StoredTable
 from wardcast.streaming.sources import LiveJob
 
@@ -22,17 +23,17 @@ class LiveIngest(LiveJob):
         self.table = table
         self.rows = StoredTable(records.sparkSession, self.folder)
         self.verdicts = StoredTable(records.sparkSession, f"{self.folder}_files")
-        parsed = parse_records(records, table)
-        self.rows.create_if_missing(good_rows(parsed).schema)
-        self.verdicts.create_if_missing(judge_files(parsed, table).schema)
+        self.rows.create_if_missing(good_rows(records, table).schema)
+        self.verdicts.create_if_missing(judge_files(records, {table: self.rows.read()}).schema)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Verdicts are stored last, so a replay judges the same files as the first attempt."""
         if self.verdicts.holds(batch):
             return
-        unseen = rows.join(self.verdicts.read().where(F.col("status") == LOADED), "file_name", "left_anti")
-        checked = check_files(unseen, self.table)
-        self.rows.append(checked.rows, batch)
+        loaded = self.verdicts.read().where(F.col("status") == LOADED).select("file_name")
+        repeated = broadcast_if_small(loaded.join(rows.select("file_name").distinct(), "file_name", "left_semi"))
+        checked = check_files(rows.join(repeated, "file_name", "left_anti"), [self.table])
+        self.rows.append(checked.accepted_rows(self.table), batch)
         self.verdicts.upsert(checked.verdicts, ["file_name"], batch)
 
     def report(self) -> DataFrame:
