@@ -5,8 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,16 +81,26 @@ class Components:
         return dict.fromkeys(PLOTTED, F.lit(None).cast("double")) | dict(zip(PLOTTED, scores))
 
 
+def principal_axes(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The variances along the principal axes of standardised ``features``, largest first, and the axes as columns.
+
+    MLlib sums up the correlation matrix across the cluster. Its ``PCA`` is not used, because the Java
+    LAPACK that it falls back on can fail to converge when several fits run side by side.
+    """
+    (correlations,) = Correlation.corr(vectors, "features").first()
+    variances, axes = np.linalg.eigh(correlations.toArray())
+    return np.maximum(variances[::-1], 0.0), axes[:, ::-1]
+
+
 def fit_components(points: Points, count: int = COMPONENTS) -> Components:
-    """Principal components from the covariance matrix, which MLlib sums up across the cluster."""
+    """The leading principal components, at most one per feature and per stay."""
     count = min(count, len(points.layout), points.count)
     if not points.positions:
         return Components(points, (None,) * count, ())
-    fitted = PCA(k=min(count, len(points.positions)), inputCol="features").fit(points.vectors())
-    ratios = fitted.explainedVariance.toArray().tolist()
+    variances, axes = principal_axes(points.vectors())
+    ratios = (variances / variances.sum())[:count].tolist()
     names = [points.layout.names[position] for position in points.positions]
-    leading = zip(PLOTTED, ratios, fitted.pc.toArray().T)
-    directions = [_oriented(direction, names) for _, ratio, direction in leading if ratio > NO_VARIANCE]
+    directions = [_oriented(axis, names) for _, ratio, axis in zip(PLOTTED, ratios, axes.T) if ratio > NO_VARIANCE]
     return Components(points, (*ratios, *[0.0] * (count - len(ratios))), tuple(directions))
 
 

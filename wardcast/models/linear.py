@@ -7,13 +7,13 @@ the normal equations singular.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.arrays import dot, evaluate_once, softmax
 from wardcast.functions.lengths import class_code
+from wardcast.models.arrays import from_matrix, to_matrix
+from wardcast.models.components import principal_axes
 from wardcast.models.training import ConstantModel, FormulaModel, SoloLearner, Task, TrainingData, solver_input
 from wardcast.operators.preprocess import Scaling, balanced_weights
 
-# An axis with less variance holds only the rounding noise of single-precision features.
-NO_VARIANCE = 1e-10
-MIN_VARIANCE_PER_PENALTY = 0.1
+# About the inverse of the log loss's curvature: at this variance, data and penalty weigh the same.
+VARIANCE_PER_PENALTY = 8
 
 
 class LinearScore(NamedTuple):
@@ -93,7 +94,7 @@ class Logistic(SoloLearner):
 
     penalty: float = 1.0
     max_iterations: int = 2_000
-    tolerance: float = 1e-7
+    tolerance: float = 1e-8
     task = Task.CLASSIFICATION
 
     def fit(self, data: TrainingData, positions: Sequence[int], held_out: int | None) -> FormulaModel:
@@ -103,12 +104,12 @@ class Logistic(SoloLearner):
         if not varying or len(seen) == 1:
             return ConstantModel(tuple(bool(count) / len(seen) for count in targets.class_counts))
         code = class_code("los_icu_days")
-        examples = data.part(held_out).select(
-            array_to_vector(scaling.standardised(varying)).alias("features"),
+        examples = solver_input(data.part(held_out), targets.n).select(
+            scaling.standardised(varying).alias("features"),
             (F.array_position(F.lit(seen), code) - 1).alias("label"),
             F.lit(balanced_weights(targets.class_counts))[code].alias("weight"),
         )
-        examples, axes = _decorrelated(solver_input(examples, targets.n), len(varying), self.penalty / targets.n)
+        axes = _solver_axes(_with_vectors(examples), self.penalty / targets.n)
         solved = LogisticRegression(
             family="multinomial",
             weightCol="weight",
@@ -116,22 +117,33 @@ class Logistic(SoloLearner):
             regParam=self.penalty / targets.n,
             maxIter=self.max_iterations,
             tol=self.tolerance,
-        ).fit(examples)
+        ).fit(_with_vectors(_rotated(examples, axes)))
         lines = zip(solved.interceptVector.toArray().tolist(), (solved.coefficientMatrix.toArray() @ axes.T).tolist())
         scores = {known: LinearScore(intercept, tuple(weights)) for known, (intercept, weights) in zip(seen, lines)}
         return LogisticModel(scaling, varying, tuple(map(scores.get, range(len(targets.class_counts)))))
 
 
-def _decorrelated(examples: DataFrame, width: int, penalty: float) -> tuple[DataFrame, np.ndarray]:
-    """Standardised ``features`` turned onto their principal axes, and those axes as columns.
+def _with_vectors(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("features", array_to_vector(F.col("features")))
+
+
+def _rotated(examples: DataFrame, axes: np.ndarray) -> DataFrame:
+    def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.set_column(0, "features", from_matrix(to_matrix(batch["features"], np.float64) @ axes))
+
+    return examples.mapInArrow(rotate, examples.schema)
+
+
+def _solver_axes(vectors: DataFrame, penalty: float) -> np.ndarray:
+    """A rotation of the features. It changes neither the penalty nor the optimum, but saves L-BFGS most passes.
 
-    A rotation changes neither the penalty nor the optimum, but L-BFGS then needs a fifth of the passes.
-    It backfires where the penalty dwarfs an axis's variance, so such features are left as they are.
+    MLlib scales each input to unit variance, which on principal axes evens out the loss's curvature.
+    It would also blow up the penalty on the weakest axes, so those are blended into one another by a
+    Hartley transform until their common variance outweighs it.
     """
-    components = PCA(k=width, inputCol="features", outputCol="turned").fit(examples)
-    variances = components.explainedVariance.toArray() * width
-    rank = int(np.count_nonzero(variances > NO_VARIANCE))
-    if variances[rank - 1] < MIN_VARIANCE_PER_PENALTY * penalty:
-        return examples, np.eye(width)
-    leading = VectorSlicer(inputCol="turned", outputCol="features", indices=list(range(rank)))
-    return leading.transform(components.transform(examples).drop("features")), components.pc.toArray()[:, :rank]
+    variances, axes = principal_axes(vectors)
+    weakest_means = variances[::-1].cumsum() / np.arange(1, len(variances) + 1)
+    n_weak = min(len(variances), np.count_nonzero(weakest_means < VARIANCE_PER_PENALTY * penalty) + 1)
+    angles = 2 * np.pi * np.outer(range(n_weak), range(n_weak)) / n_weak
+    return np.hstack([axes[:, :-n_weak], axes[:, -n_weak:] @ (np.cos(angles) + np.sin(angles)) / n_weak**0.5])

@@ -56,7 +56,7 @@ def _disjoint_windows(cohort: DataFrame, source: EventSource, hours: int) -> Dat
     starts = cohort.select(source.stay_key, "intime")
     if not source.key_is_shared:
         return keyed_windows(starts, source, hours)
-    next_start = F.lead("intime").over(Window.partitionBy(*match_keys(source)).orderBy("intime"))
+    next_start = F.lead("intime").over(Window.partitionBy(source.stay_key, "day").orderBy("intime"))
     return keyed_windows(starts.distinct(), source, hours).withColumn("window_end", F.least("window_end", next_start))
 
 

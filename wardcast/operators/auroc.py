@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardcast.functions.lengths import CLASS_NAMES, PROBABILITY_COLUMNS
 from wardcast.operators.joins import join_null_safe
 from wardcast.operators.ranking import running_totals
-from wardcast.runtime import pin
+from wardcast.runtime import broadcast_if_small, pin
 
 SCORE_BINS = 4_096
 TOLERANCE = 0.004
@@ -45,7 +45,8 @@ def approximate_auroc(predictions: DataFrame, by: Sequence[str] = (), tolerance:
     estimates = pin(bins.groupBy(*keys).agg(*_area(), (F.zeroifnull(doubt) > tolerance).alias("doubtful")))
     areas, doubtful = estimates.where(~F.col("doubtful")).drop("doubtful"), estimates.where("doubtful")
     if not doubtful.isEmpty():
-        areas = areas.unionByName(_exact_areas(join_null_safe(scores, doubtful.select(*keys), keys), keys))
+        crowded = join_null_safe(scores, broadcast_if_small(doubtful.select(*keys)), keys)
+        areas = areas.unionByName(_exact_areas(crowded, keys))
     return _with_macro(areas, by)
 
 

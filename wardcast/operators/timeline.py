@@ -12,6 +12,8 @@ from wardcast.operators.ranking import number_rows
 from wardcast.sources.concepts import VITALS, ConceptMap
 
 TIMELINE_HOURS = 48
+# Longer than from the year 1 to the year 9999.
+ENDLESS_HOURS = 10_000 * 366 * 24
 
 
 def timeline_points(
@@ -19,10 +21,7 @@ def timeline_points(
 ) -> DataFrame:
     """The stays' vital signs from entry on. Implausible values stay, since a chart should show them."""
     vitals = harmonise(chartevents, VITALS, concepts).drop("lo", "hi")
-    entries = stays.select("icustay_id", "intime")
-    if hours is None:
-        return vitals.join(entries, "icustay_id").where(F.col("intime") <= F.col("charttime"))
-    return join_windows(vitals, entries, VITALS, hours)
+    return join_windows(vitals, stays.select("icustay_id", "intime"), VITALS, ENDLESS_HOURS if hours is None else hours)
 
 
 def stay_timeline(
