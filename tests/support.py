@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from wardcast.sources.schemas import SOURCE_TABLES, SUPPORTING_TABLES
 
@@ -79,10 +80,10 @@ def quadratic_kappa(actual: np.ndarray, predicted: np.ndarray) -> float:
     return 1 - np.mean((actual - predicted) ** 2) / np.mean((actual[:, None] - predicted) ** 2)
 
 
-def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+def plan_of(rows: DataFrame | StreamingQuery, *mode: str) -> str:
     """The physical plan as text; the final one if the rows have been collected."""
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
+        rows.explain(*mode)
     return text.getvalue()
 
 

@@ -1,13 +1,15 @@
 """The feature matrix: its stays, its three kinds of gaps, and what must never leak into it."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.hospital import BUN, DAY, ENTRY, LACTATE, SBP, SPO2, Hospital, odd_hospital
 from tests.support import assert_same_rows, by_stay, run_sql, standardised, tuples
 from wardcast.config import FeatureRules, StudyConfig
 from wardcast.functions.literals import literal_table
-from wardcast.operators.preprocess import fit_scaling
+from wardcast.operators.features import require_same_stays
+from wardcast.operators.preprocess import fit_scaling, fit_scalings
 from wardcast.plans.features import write_matrix
 from wardcast.plans.study import Study
 from wardcast.queries import features
@@ -81,6 +83,14 @@ def test_flags_and_labs_can_be_left_out_without_changing_the_stays(spark, odd_di
     assert list(by_stay(bare.rows)["icustay_id"]) == list(by_stay(odd_study.matrix.rows)["icustay_id"])
 
 
+def test_matrices_that_differ_in_their_stays_are_refused(odd_study):
+    odd_study.require_fair_control()
+    stays = odd_study.matrix.rows
+    for other in (stays.offset(1), stays.union(stays.limit(1))):
+        with pytest.raises(ValueError, match="^1 stays"):
+            require_same_stays(stays, other)
+
+
 def test_the_wide_matrix_can_be_read_back_through_its_feature_list(spark, odd_study, tmp_path):
     reports = Reports(spark, tmp_path)
     write_matrix(odd_study.matrix, reports)
@@ -117,6 +127,31 @@ def test_scaling_uses_the_exact_median_and_the_population_deviation(spark):
     np.testing.assert_allclose(result["scaled"], standardised(result["features"]), atol=1e-12)
 
 
+@pytest.mark.parametrize("n_stays", [1, 2, 600, 601])
+def test_each_fold_is_scaled_exactly_by_the_others_for_any_distribution(spark, n_stays):
+    random, folds = np.random.default_rng(2), np.arange(n_stays) % 3
+    columns = [
+        random.normal(size=n_stays),
+        7.4 + random.random(n_stays) * 1e-5,
+        random.choice([0.0, -0.0, 1.0], n_stays),
+        np.where(np.arange(n_stays) % 2, 100, -3) + random.random(n_stays),
+        100.0**folds + random.random(n_stays),
+        random.choice([-1, 1], n_stays) * 10 ** random.uniform(-44, 38, n_stays),
+        np.where(random.random(n_stays) < 0.7, np.nan, random.exponential(size=n_stays)),
+        np.where(folds == 0, 5.0, np.nan),
+    ]
+    values = np.array(columns, np.float32).astype(float).T
+    table = pa.table({"fold": folds, "features": pa.array(values.tolist(), pa.list_(pa.float32()), from_pandas=True)})
+    for held_out, scaling in fit_scalings(spark.createDataFrame(table).repartition(3), folds=3).items():
+        own = values[folds != held_out]
+        assert scaling.n_rows == len(own)
+        assert list(scaling.scales) == list(np.flatnonzero(~np.isnan(own).all(axis=0)))
+        for position, scale in scaling.scales.items():
+            assert scale.median == np.nanmedian(own[:, position])
+            filled = np.nan_to_num(own[:, position], nan=scale.median)
+            assert (scale.mean, scale.deviation) == pytest.approx((filled.mean(), filled.std()), rel=1e-9)
+
+
 def test_scaling_for_models_is_learned_from_train_stays_alone(spark, odd_dir, odd_study):
     stays = by_stay(odd_study.examples)
     expected = standardised(stays["features"], stays["split"] == "train")

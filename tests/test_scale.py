@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.hospital import BUN, ENTRY, HEART_RATE, odd_hospital
-from tests.support import assert_same_rows, plan_of, run_sql, session_settings
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, run_sql, session_settings
 from wardcast import runtime
 from wardcast.operators.cohort import demographics
 from wardcast.operators.metrics import match_forecasts, regression_scores
 from wardcast.queries import events, quality
+from wardcast.sources.catalog import Catalog
+from wardcast.sources.concepts import VITALS
 from wardcast.sources.schemas import schema_of
+from wardcast.streaming.aggregates import live_aggregates
 
 # Makes a test table behave like a large one: nothing is broadcast unasked, and a few kilobytes are a skew.
 AS_IF_LARGE = {
@@ -67,6 +70,16 @@ def test_a_hot_stay_is_split_when_the_stays_are_too_many_to_broadcast(spark, hot
         assert plan_of(result).count("Join(skew=true)") == n_joins
 
 
+def test_a_hot_stay_is_split_in_a_stream_too(spark, hot_dir, tmp_path):
+    with session_settings(spark, AS_IF_LARGE):
+        job = live_aggregates(Catalog(spark, hot_dir), str(tmp_path), [VITALS])
+        running = job.start()
+        running.awaitTermination()
+    assert "Join(skew=true)" in plan_of(running)
+    stored = job.statistics.read().drop("source", "last_charttime")
+    assert_matches_sql(stored, events.VITAL_WINDOW_AGGREGATES_SQL, hot_dir)
+
+
 def test_a_hot_patient_and_a_hot_forecast_target_are_split(spark):
     one = F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id"))
     many = spark.range(90_000, numPartitions=8)

@@ -19,6 +19,12 @@ def evaluate_once(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def pick(values: Column, positions: Iterable[int]) -> Column:
+    """The elements of an array at constant positions."""
+    chosen = array_literal(positions, "int")
+    return evaluate_once(values, lambda all_: F.transform(chosen, lambda position: F.get(all_, position)))
+
+
 def array_sum(values: Column) -> Column:
     """The sum of an array of doubles."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -22,9 +22,10 @@ PROBABILITY_COLUMNS = tuple(f"p_{name}" for name in CLASS_NAMES)
 
 def class_code(days: str) -> Column:
     """0, 1 or 2 for a length in days; null for a missing or negative one."""
-    length = F.col(days)
-    code = F.when(length <= SHORT_MAX_DAYS, 0).when(length <= MEDIUM_MAX_DAYS, 1).otherwise(2)
-    return F.when((length >= 0) & ~F.isnan(length), code)
+    return F.expr(
+        f"""CASE WHEN {days} < 0 OR isnan({days}) THEN NULL WHEN {days} <= {SHORT_MAX_DAYS} THEN 0
+                 WHEN {days} <= {MEDIUM_MAX_DAYS} THEN 1 WHEN {days} > {MEDIUM_MAX_DAYS} THEN 2 END"""
+    )
 
 
 def class_name(code: Column) -> Column:

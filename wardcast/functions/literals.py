@@ -10,6 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def sql_string(text: str) -> str:
+    """SQL for a string constant. Hexadecimal is safe for any text, whatever the session's quoting settings."""
+    return f"string(X'{text.encode().hex()}')"
+
+
+def sql_array(values: Iterable, element_type: str) -> str:
+    """SQL for a short ``array_literal``."""
+    return f"from_json({sql_string(json.dumps(list(values)))}, 'array<{element_type}>')"
+
+
 def array_literal(values: Iterable, element_type: str) -> Column:
     """A typed constant array.
 
@@ -24,8 +34,3 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     names = StructType.fromDDL(schema).names
     records = [dict(zip(names, row, strict=True)) for row in rows]
     return spark.range(1, numPartitions=1).select(F.inline(array_literal(records, f"struct<{schema}>")))
-
-
-def sql_string(text: str) -> str:
-    """SQL for a string constant. Hexadecimal is safe for any text, whatever the session's quoting settings."""
-    return f"string(X'{text.encode().hex()}')"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def has_number(name: str) -> Column:
     """True unless the value is null or NaN."""
-    return F.col(name).isNotNull() & ~F.isnan(name)
+    return F.expr(f"{name} IS NOT NULL AND NOT isnan({name})")
 
 
 def is_finite(name: str) -> Column:
@@ -30,12 +30,11 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
-def steady_mean(value: Column) -> Column:
+def steady_mean(name: str) -> Column:
     """Aggregate: the mean, free of rounding error when all values are equal."""
-    return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
+    return F.expr(f"if(min({name}) = max({name}), min({name}), avg({name}))")
 
 
-def steady_std(value: Column) -> Column:
+def steady_std(name: str) -> Column:
     """Aggregate: the sample deviation, null for one value and exactly 0 for several equal ones."""
-    all_equal = (F.count(value) > 1) & (F.min(value) == F.max(value))
-    return F.when(all_equal, 0.0).otherwise(F.stddev_samp(value))
+    return F.expr(f"if(count({name}) > 1 AND min({name}) = max({name}), 0, stddev_samp({name}))")

@@ -15,17 +15,17 @@ def elapsed_seconds(start: str, end: str) -> Column:
 
     ``timestamp_diff`` would pass both through the session's zone and so count daylight saving.
     """
-    return (F.col(end) - F.col(start)).cast("long")
+    return F.expr(f"CAST({end} - {start} AS bigint)")
 
 
 def hours_after(start: str, hours: int) -> Column:
     """The time that lies ``hours`` after ``start``."""
-    return F.col(start) + F.expr(f"INTERVAL '{int(hours)}' HOUR")
+    return F.expr(f"{start} + INTERVAL '{int(hours)}' HOUR")
 
 
 def start_of_day(time: str) -> Column:
     """Midnight before a time, or the epoch for null. A tumbling window finds it much faster than a cast to date."""
-    return F.window(F.coalesce(time, F.expr("TIMESTAMP_NTZ '1970-01-01'")), "1 day")["start"]
+    return F.expr(f"window(coalesce({time}, TIMESTAMP_NTZ '1970-01-01'), '1 day').start")
 
 
 def age_in_years(birth: str, at: str) -> Column:

@@ -132,7 +132,7 @@ def _assign_clusters(points: Points, seed: int, counts: Sequence[int], starts: i
     assigned = points.vectors()
     if not points.positions:
         return assigned.withColumns({f"cluster_{k}": F.lit(0) for k in counts})
-    vectors = solver_input(pin(assigned.select("features")), points.count)
+    vectors = solver_input(assigned.select("features"), points.count)
 
     def fit(run: tuple[int, int]) -> KMeansModel:
         k, start = run

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.arrays import dot
 from wardcast.functions.literals import literal_table
-from wardcast.operators.features import FeatureLayout, FeatureMatrix
+from wardcast.operators.features import FeatureMatrix
+from wardcast.operators.layout import FeatureLayout
 from wardcast.operators.preprocess import fit_scaling
 from wardcast.runtime import pin
 

@@ -104,7 +104,7 @@ class Logistic(SoloLearner):
         if not varying or len(seen) == 1:
             return ConstantModel(tuple(bool(count) / len(seen) for count in targets.class_counts))
         code = class_code("los_icu_days")
-        examples = solver_input(data.part(held_out), targets.n).select(
+        examples = data.part(held_out).select(
             scaling.standardised(varying).alias("features"),
             (F.array_position(F.lit(seen), code) - 1).alias("label"),
             F.lit(balanced_weights(targets.class_counts))[code].alias("weight"),
@@ -117,7 +117,7 @@ class Logistic(SoloLearner):
             regParam=self.penalty / targets.n,
             maxIter=self.max_iterations,
             tol=self.tolerance,
-        ).fit(_with_vectors(_rotated(examples, axes)))
+        ).fit(solver_input(_with_vectors(_rotated(examples, axes)), targets.n))
         lines = zip(solved.interceptVector.toArray().tolist(), (solved.coefficientMatrix.toArray() @ axes.T).tolist())
         scores = {known: LinearScore(intercept, tuple(weights)) for known, (intercept, weights) in zip(seen, lines)}
         return LogisticModel(scaling, varying, tuple(map(scores.get, range(len(targets.class_counts)))))

@@ -12,7 +12,7 @@ from wardcast.functions.literals import array_literal, literal_table
 from wardcast.models.presets import Setting
 from wardcast.models.training import Fit, Learner, Task, TrainingData, predict, train
 from wardcast.operators.auroc import exact_auroc
-from wardcast.operators.features import FeatureLayout
+from wardcast.operators.layout import FeatureLayout
 from wardcast.operators.metrics import classification_metrics, regression_scores, with_actuals
 from wardcast.runtime import pin
 

@@ -22,7 +22,7 @@ from wardcast.functions.lengths import PROBABILITY_COLUMNS, class_code, class_na
 from wardcast.functions.literals import array_literal
 from wardcast.operators.joins import union_all
 from wardcast.operators.preprocess import Scaling, class_counts, fit_scalings
-from wardcast.runtime import MAX_CONCURRENT_JOBS, run_concurrently
+from wardcast.runtime import MAX_CONCURRENT_JOBS, pin, run_concurrently
 
 Member = TypeVar("Member")
 
@@ -85,7 +85,7 @@ class TrainingData:
         """The medians and scales outside a fold. All parts are fitted together on first use."""
         with self._lock:
             if not self._scalings:
-                self._scalings = fit_scalings(self.rows, self._parts)
+                self._scalings = fit_scalings(self.rows, self.folds)
         return self._scalings[held_out]
 
 
@@ -174,8 +174,8 @@ class SoloLearner(Learner):
 
 
 def solver_input(rows: DataFrame, n_rows: int) -> DataFrame:
-    """The rows in no more partitions than an iterative solver can keep busy."""
-    return rows.coalesce(n_rows // MIN_SOLVER_TASK_ROWS + 1)
+    """The rows pinned, and then read in no more partitions than an iterative solver can keep busy."""
+    return pin(rows).coalesce(n_rows // MIN_SOLVER_TASK_ROWS + 1)
 
 
 def solvers_at_once(rows: DataFrame, n_rows: int) -> int:

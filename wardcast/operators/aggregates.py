@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +13,17 @@ from wardcast.operators.events import window_events
 from wardcast.sources.concepts import ConceptMap, EventSource
 
 STATISTICS = ("n", "mean", "min", "max", "std")
+STAY_CONCEPT = ("icustay_id", "concept")
 
 
-def _statistics(value: Column) -> list[Column]:
+def _statistics(value: str) -> list[Column]:
     aggregates = (F.count(value), steady_mean(value), F.min(value), F.max(value), steady_std(value))
     return [aggregate.alias(name) for name, aggregate in zip(STATISTICS, aggregates)]
 
 
-def concept_statistics(events: DataFrame, *extra: Column, keys: Sequence[str] = ("icustay_id", "concept")) -> DataFrame:
+def concept_statistics(events: DataFrame, *extra: Column, keys: Sequence[str] = STAY_CONCEPT) -> DataFrame:
     """One row per stay and concept: ``n``, ``mean``, ``min``, ``max``, sample ``std`` and any extra aggregates."""
-    return events.groupBy(*keys).agg(*_statistics(F.col("valuenum")), *extra)
+    return events.groupBy(*keys).agg(*_statistics("valuenum"), *extra)
 
 
 def sweep_windows(
@@ -32,56 +33,41 @@ def sweep_windows(
 
     A stay takes part in the windows that end by its ``outtime``, so that none passes discharge.
     """
-    ends = {hours: hours_after("intime", hours) for hours in windows}
-    limits = {f"end_{hours}": F.when(end <= F.col("outtime"), end) for hours, end in ends.items()}
-    counted = window_events(events, stays.withColumns(limits), source, concepts, max(windows), tuple(limits))
-    per_window = [
-        F.struct(
-            F.lit(hours).alias("window_hours"),
-            *_statistics(F.when(F.col("charttime") < F.col(limit), F.col("valuenum"))),
-        )
-        for hours, limit in zip(ends, limits)
-    ]
+
+    def value_within(hours: int) -> Column:
+        end = hours_after("intime", hours)
+        return F.when((F.col("charttime") < end) & (end <= F.col("outtime")), F.col("valuenum"))
+
+    per_window = [F.struct(F.lit(hours).alias("window_hours"), *_statistics(f"value_{hours}")) for hours in windows]
     return (
-        counted.groupBy("icustay_id", "concept")
+        window_events(events, stays, source, concepts, max(windows), carry=("outtime",))
+        .withColumns({f"value_{hours}": value_within(hours) for hours in windows})
+        .groupBy(*STAY_CONCEPT)
         .agg(F.array(*per_window).alias("windows"))
-        .select("icustay_id", "concept", F.inline("windows"))
-        .where(F.col("n") > 0)
+        .select(*STAY_CONCEPT, F.inline("windows"))
+        .where("n > 0")
     )
 
 
 def merge_statistics(
-    stored: DataFrame,
-    arrived: DataFrame,
-    keys: Sequence[str],
-    extra: Mapping[str, Callable[[Column, Column], Column]] | None = None,
+    stored: DataFrame, arrived: DataFrame, *extra: Column, keys: Sequence[str] = STAY_CONCEPT
 ) -> DataFrame:
-    """The statistics of two disjoint sets of events taken together, from their statistics alone.
+    """The ``concept_statistics`` of two disjoint sets of events taken together, from their statistics alone.
 
-    Spread is merged from squared deviations (Chan, Golub and LeVeque, 1979), which stays accurate
-    where raw sums of squares would cancel. ``extra`` says how to combine any further columns.
+    Each side has at most one row per key. The spread is that within the two plus that between their means
+    (Chan, Golub and LeVeque, 1979), which stays accurate where raw sums of squares would cancel.
     """
-    extra = extra or {}
-    columns = (*STATISTICS, *extra)
-    old, new = F.col("old"), F.col("new")
-
-    def squared_deviations(side: Column) -> Column:
-        return F.coalesce(side["std"] * side["std"] * (side["n"] - 1), F.lit(0.0))
-
-    n = old["n"] + new["n"]
-    shift = new["mean"] - old["mean"]
-    spread = squared_deviations(old) + squared_deviations(new) + shift * shift * old["n"] * new["n"] / n
-    both = F.struct(
-        n.alias("n"),
-        (old["mean"] + shift * new["n"] / n).alias("mean"),
-        F.least(old["min"], new["min"]).alias("min"),
-        F.greatest(old["max"], new["max"]).alias("max"),
-        F.sqrt(spread / (n - 1)).alias("std"),
-        *[combine(old[name], new[name]).alias(name) for name, combine in extra.items()],
-    )
+    within = "coalesce(sum(std * std * (n - 1)), 0)"
+    between = "power(max(mean) - min(mean), 2) * min(n) * max(n) / sum(n)"
     return (
-        stored.select(*keys, F.struct(*columns).alias("old"))
-        .join(arrived.select(*keys, F.struct(*columns).alias("new")), list(keys), "full")
-        .select(*keys, F.when(old.isNull(), new).when(new.isNull(), old).otherwise(both).alias("merged"))
-        .select(*keys, "merged.*")
+        stored.unionByName(arrived)
+        .groupBy(*keys)
+        .agg(
+            F.expr("sum(n) AS n"),
+            F.expr("if(min(mean) = max(mean), min(mean), sum(mean * n) / sum(n)) AS mean"),
+            F.expr("min(min) AS min"),
+            F.expr("max(max) AS max"),
+            F.expr(f"sqrt(try_divide({within} + {between}, sum(n) - 1)) AS std"),
+            *extra,
+        )
     )

@@ -45,7 +45,7 @@ def window_exclusion(durations: DataFrame, windows: Sequence[int] = CANDIDATE_WI
     )
 
 
-def histograms(values: DataFrame) -> DataFrame:
+def histograms(values: DataFrame, max_histograms: int | None = None) -> DataFrame:
     """Equal-width bins, empty ones included, for rows of ``(histogram, bins, unit, value)``.
 
     Edges are reported as ``value / unit``. Binning whole numbers, such as seconds, keeps a value that
@@ -53,11 +53,8 @@ def histograms(values: DataFrame) -> DataFrame:
     """
     lo, hi, bins, unit = (F.col(name) for name in ("lo", "hi", "bins", "unit"))
     margin = F.when(F.min("value") == F.max("value"), unit / 2).otherwise(0.0)
-    ranges = broadcast_if_small(
-        values.groupBy("histogram", "bins", "unit").agg(
-            (F.min("value") - margin).alias("lo"), (F.max("value") + margin).alias("hi")
-        )
-    )
+    ends = [(F.min("value") - margin).alias("lo"), (F.max("value") + margin).alias("hi")]
+    ranges = broadcast_if_small(values.groupBy("histogram", "bins", "unit").agg(*ends), max_histograms)
     number = F.least(F.floor((F.col("value") - lo) * bins / (hi - lo)) + 1, bins).cast("int")
     counts = values.select("histogram", "value").join(ranges, "histogram").groupBy("histogram", number.alias("bin"))
 
@@ -89,7 +86,7 @@ def length_histograms(cohort: DataFrame, durations: DataFrame) -> DataFrame:
         "log_days": series(cohort, DAY_BINS, 1, F.log1p(days)),
         "hours": series(durations, HOUR_BINS, SECONDS_PER_HOUR, F.rint(hours * SECONDS_PER_HOUR)),
     }
-    return histograms(union_labelled("histogram", values))
+    return histograms(union_labelled("histogram", values), len(values))
 
 
 def summarise(rows: DataFrame, column: str, exact: bool = True) -> DataFrame:
@@ -101,8 +98,8 @@ def summarise(rows: DataFrame, column: str, exact: bool = True) -> DataFrame:
         quartiles = F.percentile_approx(value, list(QUARTILES.values()), QUANTILE_ACCURACY)
     return rows.agg(
         F.count(value).alias("n"),
-        steady_mean(value).alias("mean"),
-        steady_std(value).alias("std"),
+        steady_mean(column).alias("mean"),
+        steady_std(column).alias("std"),
         F.min(value).alias("min"),
         quartiles.alias("quartiles"),
         F.max(value).alias("max"),

@@ -14,17 +14,17 @@ from wardcast.sources.concepts import ConceptMap, EventSource
 
 def not_withdrawn(source: EventSource) -> Column:
     """False for entries flagged as errors. A lab's ``flag`` is a clinical note and withdraws nothing."""
-    return F.col("error").isNull() | (F.col("error") == 0) if source.has_error_flag else F.lit(True)
+    return F.expr("error IS NULL OR error = 0") if source.has_error_flag else F.lit(True)
 
 
 def is_plausible() -> Column:
     """Whether a harmonised event's value lies in its concept's range, ends included."""
-    return F.col("valuenum").between(F.col("lo"), F.col("hi"))
+    return F.expr("lo <= valuenum AND valuenum <= hi")
 
 
 def is_in_window() -> Column:
     """Whether an event lies in the half-open window of the stay that it is joined to."""
-    return (F.col("intime") <= F.col("charttime")) & (F.col("charttime") < F.col("window_end"))
+    return F.expr("intime <= charttime AND charttime < window_end")
 
 
 def harmonise(events: DataFrame, source: EventSource, concepts: ConceptMap) -> DataFrame:

@@ -1,123 +1,67 @@
 """From long aggregates and demographics to one row of features per stay.
 
-Which features exist depends on the data, so building a matrix has two steps. ``learn_layout`` finds
-the concepts, category levels and missing counts; ``FeatureLayout.values`` computes the features of
-any stays under that layout, including stays that it was not learned from. Features travel as one
-array column, which keeps plans small and lets their names be any text.
+Which features a matrix holds depends on the data. ``candidate_features`` computes all that the dictionaries
+and category levels allow, ``profile_features`` counts their gaps, and ``build_matrix`` keeps those that are
+present often enough. Features travel as one array column, which keeps plans small and lets their names be
+any text.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import astuple, dataclass
-from typing import NamedTuple
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardcast.config import FeatureRules
+from wardcast.functions.arrays import pick
 from wardcast.functions.lengths import length_class
 from wardcast.functions.literals import array_literal, literal_table, sql_string
 from wardcast.functions.numeric import clip
 from wardcast.operators.joins import union_labelled
+from wardcast.operators.layout import (
+    CATEGORY_COLUMNS,
+    INTENSITY_FEATURES,
+    MAX_FEATURES,
+    STATISTIC_SUFFIXES,
+    STAY_COLUMNS,
+    Feature,
+    FeatureLayout,
+    candidate_layout,
+    demographic_features,
+)
 from wardcast.runtime import collect_bounded, pin
 from wardcast.sources.concepts import EVENT_SOURCES, LABS, VITALS, EventSource
 
-MAX_FEATURES = 20_000
-
-# The categorical columns that get one 0/1 feature per value seen.
-CATEGORY_COLUMNS = ("admission_type", "first_careunit", "insurance")
-
-# Feature name suffix of each statistic, and the aggregate that it is read from.
-STATISTIC_SUFFIXES = {"mean": "mean", "min": "min", "max": "max", "std": "std", "count": "n"}
-INTENSITY_FEATURES = ("n_measurements_total", "n_concepts_observed")
-
-STAY_COLUMNS = ("icustay_id", "subject_id", "los_icu_days", "los_class")
-
-FEATURE_FIELDS = "feature string, category string, origin string, item string, measure string"
-
-
-@dataclass(frozen=True)
-class Feature:
-    """One model input: a ``measure`` of an ``item`` (a concept or category level) of a record's ``origin`` column."""
-
-    name: str
-    category: str
-    origin: str
-    item: str | None
-    measure: str
-
-    @property
-    def is_lab(self) -> bool:
-        return self.origin == LABS.name
-
-    @property
-    def is_flag(self) -> bool:
-        return self.measure == "measured"
-
-    @property
-    def is_continuous(self) -> bool:
-        return self.measure in ("value", "mean", "min", "max", "std")
-
-    def sql(self) -> str:
-        """The feature as an expression over a row of ``stay_records``."""
-        match self.measure:
-            case "value":
-                return self.origin
-            case "equals":
-                return f"int({self.origin} <=> {sql_string(self.item)})"
-            case "measured":
-                return f"int({self.origin}[{sql_string(self.item)}] IS NOT NULL)"
-            case total if total in INTENSITY_FEATURES:
-                return f"{self.origin}_{total}"
-            case statistic:
-                return f"{self.origin}[{sql_string(self.item)}].{statistic}"
-
 
 @dataclass(frozen=True)
-class FeatureLayout:
-    """The ordered features of a matrix."""
-
-    features: tuple[Feature, ...]
-
-    def __post_init__(self) -> None:
-        if len(self.features) > MAX_FEATURES:
-            raise ValueError(f"a matrix may have at most {MAX_FEATURES} features, not {len(self.features)}")
-
-    def __len__(self) -> int:
-        return len(self.features)
-
-    @property
-    def names(self) -> list[str]:
-        return [feature.name for feature in self.features]
+class FeatureMatrix:
+    """One row per stay with ``STAY_COLUMNS`` and a single-precision ``features`` array in layout order."""
 
-    @property
-    def column_names(self) -> list[str]:
-        """A column name per feature that any table format accepts, also where names differ only in case."""
-        plain = [re.sub(r"[^a-z0-9]+", "_", name.lower()).strip("_") for name in self.names]
-        uses = Counter([*plain, *STAY_COLUMNS])
-        return [name if uses[name] == 1 else f"{name}__{position}" for position, name in enumerate(plain)]
+    rows: DataFrame
+    layout: FeatureLayout
 
-    def positions(self, labs: bool = True) -> tuple[int, ...]:
-        """The positions of all features, or of those outside the lab block."""
-        return tuple(position for position, feature in enumerate(self.features) if labs or not feature.is_lab)
+    def select(self, features: Iterable[Feature]) -> FeatureMatrix:
+        """The same stays with only some of the features."""
+        layout = FeatureLayout(tuple(features))
+        positions = {feature: position for position, feature in enumerate(self.layout.features)}
+        picked = pick(F.col("features"), [positions[feature] for feature in layout.features])
+        return FeatureMatrix(self.rows.withColumn("features", picked), layout)
 
-    def values(self, element_type: str = "float") -> Column:
-        """The feature array of a row of ``stay_records``. Gaps stay null."""
-        elements = ", ".join(f"CAST({feature.sql()} AS {element_type})" for feature in self.features)
-        return F.expr(f"CAST(array({elements}) AS array<{element_type}>)")
+    def long(self) -> DataFrame:
+        """One row per stay and feature, gaps included."""
+        return long_form(self.rows, self.layout, {"value": F.col("features")})
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per feature, with its position and its column name in the wide matrix."""
-        rows = [(i, *astuple(f), column) for i, (f, column) in enumerate(zip(self.features, self.column_names))]
-        return literal_table(spark, rows, f"position int, {FEATURE_FIELDS}, column_name string")
+    def wide(self) -> DataFrame:
+        """One row per stay and one column per feature, named by the layout's ``column_names``."""
+        columns = [f"features[{position}] AS `{name}`" for position, name in enumerate(self.layout.column_names)]
+        return self.rows.selectExpr(*STAY_COLUMNS, *columns)
 
 
 @dataclass(frozen=True)
 class FeatureProfile:
-    """Every candidate feature with the number of matrix stays that lack it."""
+    """Every feature that the data gives rise to, with the number of matrix stays that lack it."""
 
     n_stays: int
     n_missing: Mapping[Feature, int]
@@ -133,29 +77,12 @@ class FeatureProfile:
         return FeatureLayout(tuple(filter(self.keeps, self.n_missing)))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per candidate: its category, missing count and fraction, and whether it is kept."""
+        """One row per feature: its category, missing count and fraction, and whether it is kept."""
         rows = [(f.name, f.category, n, n / self.n_stays, self.keeps(f)) for f, n in self.n_missing.items()]
         schema = "feature string, category string, n_missing bigint, missing_fraction double, kept boolean"
         return literal_table(spark, rows, schema)
 
 
-@dataclass(frozen=True)
-class FeatureMatrix:
-    """One row per stay with ``STAY_COLUMNS`` and a single-precision ``features`` array in layout order."""
-
-    rows: DataFrame
-    layout: FeatureLayout
-
-    def long(self) -> DataFrame:
-        """One row per stay and feature, gaps included."""
-        return long_form(self.rows, self.layout, {"value": F.col("features")})
-
-    def wide(self) -> DataFrame:
-        """One row per stay and one column per feature, named by the layout's ``column_names``."""
-        columns = [f"features[{position}] AS `{name}`" for position, name in enumerate(self.layout.column_names)]
-        return self.rows.selectExpr(*STAY_COLUMNS, *columns)
-
-
 def long_form(rows: DataFrame, layout: FeatureLayout, arrays: Mapping[str, Column]) -> DataFrame:
     """Unfold arrays in layout order to one row per ``feature``, with a column for each array."""
     named = {"feature": array_literal(layout.names, "string"), **arrays}
@@ -165,8 +92,8 @@ def long_form(rows: DataFrame, layout: FeatureLayout, arrays: Mapping[str, Colum
 
 def intensity_totals(source: EventSource) -> dict[str, Column]:
     """Aggregates over a stay's labelled statistics: a source's measurements and concepts, null without any."""
-    own = F.col("source") == source.name
-    return dict(zip(INTENSITY_FEATURES, (F.sum(F.when(own, F.col("n"))), F.sum(F.when(own, 1)))))
+    totals = [F.expr(f"sum({amount}) FILTER (WHERE source = '{source.name}')") for amount in ("n", "1")]
+    return dict(zip(INTENSITY_FEATURES, totals))
 
 
 def stay_measurements(aggregates: DataFrame) -> DataFrame:
@@ -175,152 +102,100 @@ def stay_measurements(aggregates: DataFrame) -> DataFrame:
     Each source gives its two totals and a map from concept to statistics, no larger than its dictionary.
     The rows are aggregates already and cannot shrink further, so they are shuffled before lists are built.
     """
-    entry = F.struct("concept", F.struct(*STATISTIC_SUFFIXES.values()))
+    entry = f"struct(concept, struct({', '.join(STATISTIC_SUFFIXES.values())}))"
     columns = []
     for source in EVENT_SOURCES:
-        entries = F.collect_list(F.when(F.col("source") == source.name, entry))
-        columns.append(F.map_from_entries(entries).alias(source.name))
+        entries = f"collect_list({entry}) FILTER (WHERE source = '{source.name}')"
+        columns.append(F.expr(f"map_from_entries({entries}) AS {source.name}"))
         columns += [total.alias(f"{source.name}_{name}") for name, total in intensity_totals(source).items()]
     return aggregates.repartition("icustay_id").groupBy("icustay_id").agg(*columns)
 
 
-def stay_records(aggregates: DataFrame, demographics: DataFrame, rules: FeatureRules = FeatureRules()) -> DataFrame:
-    """Everything known about each stay when its window ends.
-
-    A record is ``complete`` if the stay has demographics and a vital sign; labs are optional, so
-    that matrices with and without them hold the same stays. Incomplete records are kept because
-    their concepts and levels still count as seen.
-    """
-    capped = demographics.withColumn("age_years", clip(F.col("age_years"), upper=rules.age_cap))
-    complete = F.col("subject_id").isNotNull() & F.col(f"{VITALS.name}_n_concepts_observed").isNotNull()
-    return stay_measurements(aggregates).join(capped, "icustay_id", "full").withColumn("complete", complete)
+def pivot_measurements(aggregates: DataFrame, features: Iterable[Feature]) -> DataFrame:
+    """One row per measured stay and a column per statistic, intensity or flag feature, none dropped or narrowed."""
+    layout = FeatureLayout(tuple(features))
+    columns = [f"{f.sql(sql_string(f.item))} AS `{name}`" for f, name in zip(layout.features, layout.column_names)]
+    return stay_measurements(aggregates).selectExpr("icustay_id", *columns)
 
 
-def profile_features(records: DataFrame, rules: FeatureRules = FeatureRules()) -> FeatureProfile:
-    """Find the candidate features and count their gaps, in one aggregation over the records."""
-    seen = _count_items(records)
-    n_stays, n_aged = seen.get("age_years", {}).get("", (0, 0))
-    if n_stays == 0:
-        return FeatureProfile(0, {}, rules)
+def category_levels(demographics: DataFrame) -> dict[str, list[str]]:
+    """The values that each categorical column takes, in code point order."""
+    pairs = demographics.unpivot([], list(CATEGORY_COLUMNS), "origin", "level").dropna().distinct()
+    seen = sorted(collect_bounded(pairs, MAX_FEATURES, "category levels"))
+    return {column: [level for origin, level in seen if origin == column] for column in CATEGORY_COLUMNS}
 
-    def measurements(source: EventSource) -> dict[Feature, int]:
-        concepts = seen.get(source.name)
-        if not concepts:
-            return {}
-        present = {
-            feature: concepts[feature.item].filled if feature.measure == "std" else concepts[feature.item].present
-            for feature in statistic_features(source, concepts)
-        }
-        present |= dict.fromkeys(intensity_features(source), seen[f"{source.name}_n_concepts_observed"][""].filled)
-        return {feature: n_stays - count for feature, count in present.items()}
 
-    age, *indicators = _demographic_features({column: seen.get(column, ()) for column in CATEGORY_COLUMNS})
-    n_missing = measurements(VITALS) | {age: n_stays - n_aged} | dict.fromkeys(indicators, 0) | measurements(LABS)
-    if rules.measured_flags:
-        n_missing |= {flag: 0 for source in EVENT_SOURCES for flag in flag_features(source, seen.get(source.name, ()))}
-    return FeatureProfile(n_stays, n_missing, rules)
+def _cap_age(demographics: DataFrame, rules: FeatureRules) -> DataFrame:
+    return demographics.withColumn("age_years", clip(F.col("age_years"), upper=rules.age_cap))
 
 
-class _Seen(NamedTuple):
-    present: int
-    filled: int
+def encode_demographics(demographics: DataFrame, rules: FeatureRules = FeatureRules()) -> DataFrame:
+    """The demographic features alone, as ``(icustay_id, feature, value)`` in double precision."""
+    layout = FeatureLayout(tuple(demographic_features(category_levels(demographics))))
+    encoded = _cap_age(demographics, rules).select("icustay_id", layout.values("double").alias("features"))
+    return long_form(encoded, layout, {"value": F.col("features")})
 
 
-def _count_items(records: DataFrame) -> dict[str, dict[str, _Seen]]:
-    """Per origin and item, in sorted order: the complete records that have it, and that have it filled.
+def stay_records(aggregates: DataFrame, demographics: DataFrame, rules: FeatureRules = FeatureRules()) -> DataFrame:
+    """Everything known about each measured stay when its window ends.
 
-    A concept is filled when it has a deviation. A plain column has the one item ''.
+    A record is ``complete`` if the stay has demographics and a vital sign. Labs are optional, so that
+    matrices with and without them hold the same stays.
     """
+    records = stay_measurements(aggregates).join(_cap_age(demographics, rules), "icustay_id", "left")
+    return records.withColumn("complete", F.expr(f"subject_id IS NOT NULL AND size({VITALS.name}) > 0"))
 
-    def entry(origin: str, item: Column, filled: Column) -> Column:
-        return F.struct(F.lit(origin).alias("origin"), item.alias("item"), filled.isNotNull().alias("filled"))
 
-    def concepts_of(origin: str) -> Column:
-        entries = F.transform(F.map_entries(origin), lambda pair: entry(origin, pair["key"], pair["value"]["std"]))
-        return F.coalesce(entries, F.array())
+def candidate_features(
+    cohort: DataFrame,
+    aggregates: DataFrame,
+    demographics: DataFrame,
+    concepts: Mapping[EventSource, Collection[str]],
+    rules: FeatureRules = FeatureRules(),
+) -> FeatureMatrix:
+    """Every possible feature of every measured stay, and whether the stay's record is ``complete``.
 
-    plain = ["age_years", *[f"{source.name}_n_concepts_observed" for source in EVENT_SOURCES]]
-    items = F.concat(
-        F.array(*[entry(column, F.lit(""), F.col(column)) for column in plain]),
-        F.array(*[entry(column, F.col(column), F.col(column)) for column in CATEGORY_COLUMNS]),
-        *[concepts_of(source.name) for source in EVENT_SOURCES],
-    )
-    counts = (
-        records.select("complete", F.inline(items))
-        .where(F.col("item").isNotNull())
-        .groupBy("origin", "item")
-        .agg(F.count_if("complete"), F.count_if(F.col("complete") & F.col("filled")))
+    The targets join only after the features are computed, so no feature can read what is known at discharge.
+    """
+    layout = candidate_layout(concepts, category_levels(demographics), rules.measured_flags)
+    records = stay_records(aggregates, demographics, rules).withColumn("features", layout.values())
+    targets = cohort.select("icustay_id", "los_icu_days", length_class("los_icu_days").alias("los_class"))
+    return FeatureMatrix(records.join(targets, "icustay_id").select(*STAY_COLUMNS, "features", "complete"), layout)
+
+
+def profile_features(candidates: FeatureMatrix, rules: FeatureRules = FeatureRules()) -> FeatureProfile:
+    """Count each candidate's gaps among the complete stays. A concept that no stay has at all gives no feature."""
+    counts = sorted(
+        candidates.rows.selectExpr("complete", "posexplode(features) AS (position, value)")
+        .groupBy("position")
+        .agg(
+            F.expr("count(value) AS n_values"),
+            F.expr("count_if(complete) AS n_stays"),
+            F.expr("count_if(complete AND value IS NULL) AS n_missing"),
+        )
+        .collect()
     )
-    seen: dict[str, dict[str, _Seen]] = {}
-    for origin, item, n_present, n_filled in sorted(collect_bounded(counts, MAX_FEATURES, "concepts and levels")):
-        seen.setdefault(origin, {})[item] = _Seen(n_present, n_filled)
-    return seen
-
-
-def statistic_features(source: EventSource, concepts: Collection[str]) -> list[Feature]:
-    """The five statistics of each concept, ordered by statistic and then by concept."""
-    return [
-        Feature(f"{source.feature_prefix}{concept}_{suffix}", f"{source.name}_statistic", source.name, concept, measure)
-        for suffix, measure in STATISTIC_SUFFIXES.items()
-        for concept in concepts
-    ]
-
-
-def intensity_features(source: EventSource) -> list[Feature]:
-    """How many measurements, and of how many concepts, a stay has from one source."""
-    prefix, name = source.feature_prefix, source.name
-    return [Feature(f"{prefix}{total}", f"{name}_intensity", name, None, total) for total in INTENSITY_FEATURES]
-
-
-def flag_features(source: EventSource, concepts: Iterable[str]) -> list[Feature]:
-    """Whether each concept was measured at all. Ordering a test is itself a sign of concern."""
-    prefix, name = source.feature_prefix, source.name
-    return [Feature(f"{prefix}{c}_measured", f"{name}_missingness", name, c, "measured") for c in concepts]
-
-
-def pivot_measurements(aggregates: DataFrame, features: Iterable[Feature]) -> DataFrame:
-    """One row per measured stay and a column per statistic, intensity or flag feature, none dropped or narrowed."""
-    layout = FeatureLayout(tuple(features))
-    columns = [f"{feature.sql()} AS `{name}`" for feature, name in zip(layout.features, layout.column_names)]
-    return stay_measurements(aggregates).selectExpr("icustay_id", *columns)
-
+    if not counts or not counts[0].n_stays:
+        return FeatureProfile(0, {}, rules)
+    counted = dict(zip(candidates.layout.features, counts))
+    seen = {(f.origin, f.item) for f, row in counted.items() if f.is_demographic or (row.n_values and not f.is_flag)}
+    n_missing = {f: row.n_missing for f, row in counted.items() if (f.origin, f.item) in seen}
+    return FeatureProfile(counts[0].n_stays, n_missing, rules)
 
-def _demographic_features(levels: Mapping[str, Iterable[str]]) -> list[Feature]:
-    return [
-        Feature("age_years", "demographic", "age_years", None, "value"),
-        Feature("is_male", "demographic", "gender", "M", "equals"),
-        *[
-            Feature(f"{column}_{level}", "demographic", column, level, "equals")
-            for column, values in levels.items()
-            for level in sorted(values)
-        ],
-    ]
 
+def build_matrix(candidates: FeatureMatrix, rules: FeatureRules = FeatureRules()) -> FeatureMatrix:
+    """The pinned model matrix: the complete stays, without sparse features and with gaps left unfilled."""
+    pinned = FeatureMatrix(pin(candidates.rows), candidates.layout)
+    complete = FeatureMatrix(pinned.rows.where("complete").drop("complete"), pinned.layout)
+    return complete.select(profile_features(pinned, rules).layout.features)
 
-def build_matrix(
-    cohort: DataFrame, aggregates: DataFrame, demographics: DataFrame, rules: FeatureRules = FeatureRules()
-) -> FeatureMatrix:
-    """The pinned model matrix of a cohort. Sparse features are left out and gaps are left unfilled.
 
-    The target rides along with the demographics, but no feature reads it or anything else that is
-    known only at discharge.
-    """
-    labelled = demographics.join(cohort.select("icustay_id", "los_icu_days"), "icustay_id")
-    records = pin(stay_records(aggregates, labelled, rules))
-    layout = profile_features(records, rules).layout
-    rows = records.where("complete").withColumn("los_class", length_class("los_icu_days"))
-    return FeatureMatrix(pin(rows.select(*STAY_COLUMNS, layout.values().alias("features"))), layout)
-
-
-def encode_demographics(demographics: DataFrame, rules: FeatureRules = FeatureRules()) -> DataFrame:
-    """The demographic features alone, as ``(icustay_id, feature, value)`` in double precision."""
-    pairs = demographics.unpivot([], list(CATEGORY_COLUMNS), "column", "level").dropna().distinct()
-    seen = collect_bounded(pairs, MAX_FEATURES, "category levels")
-    levels = {column: [row.level for row in seen if row.column == column] for column in CATEGORY_COLUMNS}
-    layout = FeatureLayout(tuple(_demographic_features(levels)))
-    capped = demographics.withColumn("age_years", clip(F.col("age_years"), upper=rules.age_cap))
-    encoded = capped.select("icustay_id", layout.values("double").alias("features"))
-    return long_form(encoded, layout, {"value": F.col("features")})
+def require_same_stays(one: DataFrame, other: DataFrame) -> None:
+    """Fail unless two tables hold the same stays, each equally often."""
+    surplus = one.selectExpr("icustay_id", "1 AS surplus").union(other.selectExpr("icustay_id", "-1"))
+    n_unmatched = surplus.groupBy("icustay_id").agg(F.sum("surplus").alias("surplus")).where("surplus != 0").count()
+    if n_unmatched:
+        raise ValueError(f"{n_unmatched} stays are not equally in both matrices")
 
 
 def category_counts(spark: SparkSession, layout: FeatureLayout) -> DataFrame:
@@ -333,10 +208,3 @@ def category_counts(spark: SparkSession, layout: FeatureLayout) -> DataFrame:
         .agg(F.count("*").alias("n_features"))
         .withColumn("share", F.col("n_features") / F.sum("n_features").over(Window.partitionBy("matrix")))
     )
-
-
-def select_features(matrix: FeatureMatrix, positions: Sequence[int]) -> FeatureMatrix:
-    """The same stays with only the features at ``positions``."""
-    layout = FeatureLayout(tuple(matrix.layout.features[position] for position in positions))
-    picked = F.transform(array_literal(positions, "int"), lambda position: F.col("features")[position])
-    return FeatureMatrix(matrix.rows.withColumn("features", picked), layout)

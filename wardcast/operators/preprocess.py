@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,11 +11,7 @@ from pyspark.sql import functions as F
 from wardcast.functions.arrays import evaluate_once
 from wardcast.functions.lengths import CLASS_NAMES
 from wardcast.functions.literals import array_literal
-from wardcast.operators.features import MAX_FEATURES
-from wardcast.operators.quantiles import MEDIAN, exact_quantiles
-from wardcast.runtime import run_concurrently
-
-Subset = TypeVar("Subset")
+from wardcast.operators.quantiles import coarse_cell
 
 
 @dataclass(frozen=True)
@@ -49,61 +44,93 @@ class Scaling:
 
     def standardised(self, positions: Sequence[int]) -> Column:
         """The features at ``positions`` filled, centred and scaled. A constant feature is only centred."""
-        return self._apply(positions, _standardise)
+        return self._apply(positions, lambda value, scale: (_fill(value, scale) - scale["mean"]) / scale["unit"])
 
     def _apply(self, positions: Sequence[int], step: Callable[[Column, Column], Column]) -> Column:
-        entries = [{"position": p, **(vars(self.scales[p]) if p in self.scales else {})} for p in positions]
-        scales = array_literal(entries, "struct<position: int, median: double, mean: double, deviation: double>")
+        fitted = {p: {"median": s.median, "mean": s.mean, "unit": s.deviation or 1.0} for p, s in self.scales.items()}
+        entries = [{"position": position, **fitted.get(position, {})} for position in positions]
+        scales = array_literal(entries, "struct<position: int, median: double, mean: double, unit: double>")
         return evaluate_once(
-            F.col("features"), lambda values: F.transform(scales, lambda scale: step(values[scale["position"]], scale))
+            F.col("features"),
+            lambda values: F.transform(scales, lambda scale: step(F.get(values, scale["position"]), scale)),
         )
 
 
 def _fill(value: Column, scale: Column) -> Column:
-    return F.coalesce(value.cast("double"), scale["median"])
-
-
-def _standardise(value: Column, scale: Column) -> Column:
-    return (_fill(value, scale) - scale["mean"]) / F.when(scale["deviation"] > 0, scale["deviation"]).otherwise(1.0)
+    return F.coalesce(value, scale["median"])
 
 
 def fit_scaling(rows: DataFrame) -> Scaling:
     """Learn exact medians, means and deviations from the ``features`` of all given rows."""
-    return fit_scalings(rows, {"all": F.lit(True)})["all"]
+    return fit_scalings(rows)[None]
 
 
-def fit_scalings(rows: DataFrame, subsets: Mapping[Subset, Column]) -> dict[Subset, Scaling]:
-    """Learn a scaling from each subset of the rows, such as each fold's training part, in shared scans.
+def fit_scalings(rows: DataFrame, folds: int = 0) -> dict[int | None, Scaling]:
+    """Learn a scaling from all rows, under the key None, and one from the rows outside each ``fold``.
 
-    MLlib's ``Imputer`` approximates the median and its ``StandardScaler`` uses the sample deviation,
-    so neither is used. One row per subset and feature is collected.
+    MLlib's ``Imputer`` approximates the median, and Spark's exact ``median`` holds all of a feature's distinct
+    values in one task. Here a first scan counts values in coarse cells to find the middle one. A second counts
+    again with the middle cells broken down into their values, which is all that an exact median needs.
+    Both scans serve every fold, and the floating-point format bounds what they shuffle.
     """
-    values = (
-        rows.select("features", F.posexplode(F.array(*subsets.values())).alias("subset", "is_member"))
-        .where("is_member")
-        .select("subset", F.posexplode("features").alias("position", "value"))
+    values = rows.selectExpr("fold" if folds else "0 AS fold", "posexplode(features) AS (position, value)")
+    cells = values.withColumn("cell", coarse_cell("value"))
+    is_middle = F.array_contains(F.get(_middle_cells(cells, folds), "position"), F.col("cell"))
+    groups = cells.groupBy("fold", "position", "cell", F.when(is_middle, F.col("value"))).agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("count(value) AS n"),
+        F.expr("min(value) AS lowest"),
+        F.expr("max(value) AS highest"),
+        F.expr("avg(value) AS mean"),
+        F.expr("var_pop(value) AS variance"),
     )
-    moments = values.groupBy("subset", "position").agg(
-        F.count("*").alias("n_rows"),
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.var_pop("value").alias("variance"),
-        (F.min("value") == F.max("value")).alias("constant"),
-    )
-    quantiles = exact_quantiles(values, ["subset", "position"], "value", MEDIAN, len(subsets) * MAX_FEATURES)
-    observed, middles = run_concurrently(rows.sparkSession, lambda table: table.collect(), [moments, quantiles])
-    medians = {(row.subset, row.position): row.median for row in middles}
+    observed = _summarise_features(_for_each_part(groups, folds)).collect()
+
+    def scaling(held_out: int | None) -> Scaling:
+        own = sorted((row for row in observed if row.held_out == held_out), key=lambda row: row.position)
+        return Scaling(own[0].n_rows if own else 0, {row.position: _scale_after_filling(row) for row in own if row.n})
+
+    return {held_out: scaling(held_out) for held_out in (None, *range(folds))}
 
-    def scaling(number: int) -> Scaling:
-        own = sorted((row for row in observed if row.subset == number), key=lambda row: row.position)
-        scales = {row.position: _scale_after_filling(row, medians[number, row.position]) for row in own if row.n}
-        return Scaling(own[0].n_rows if own else 0, scales)
 
-    return {subset: scaling(number) for number, subset in enumerate(subsets)}
+def _for_each_part(groups: DataFrame, folds: int) -> DataFrame:
+    """A fold's aggregates once for every part of the data that includes the fold, named by ``held_out``."""
+    parts = groups.withColumn("held_out", F.explode(array_literal([None, *range(folds)], "int")))
+    return parts.where("held_out IS DISTINCT FROM fold")
+
+
+def _middle_cells(cells: DataFrame, folds: int) -> Column:
+    """By position, the cells that hold the median of any part of the data."""
+    counts = _for_each_part(cells.where("value IS NOT NULL").groupBy("fold", "position", "cell").count(), folds)
+    middles = counts.groupBy("held_out", "position").agg(F.expr("int(percentile(cell, 0.5, count)) AS cell"))
+    found = dict(middles.groupBy("position").agg(F.collect_set("cell")).collect())
+    return array_literal((found.get(position) for position in range(max(found, default=0) + 1)), "array<int>")
+
+
+def _summarise_features(groups: DataFrame) -> DataFrame:
+    """One row per part and position. Middle values that are not in the middle cell are the ends of two cells."""
+    feature = "PARTITION BY held_out, position"
+    ranked = groups.selectExpr(
+        "*",
+        f"sum(n) OVER ({feature} ORDER BY lowest ROWS UNBOUNDED PRECEDING) AS n_from_below",
+        f"sum(n) OVER ({feature} ORDER BY highest DESC ROWS UNBOUNDED PRECEDING) AS n_from_above",
+        f"sum(n) OVER ({feature}) AS n_values",
+        f"try_divide(sum(n * mean) OVER ({feature}), sum(n) OVER ({feature})) AS centre",
+    )
+    return ranked.groupBy("held_out", "position").agg(
+        F.expr("sum(n_rows) AS n_rows"),
+        F.expr("sum(n) AS n"),
+        F.expr("max(highest) FILTER (WHERE 2 * n_from_above > n_values) AS lower_middle"),
+        F.expr("min(lowest) FILTER (WHERE 2 * n_from_below > n_values) AS upper_middle"),
+        F.expr("max(centre) AS mean"),
+        F.expr("try_divide(sum(n * (variance + power(mean - centre, 2))), sum(n)) AS variance"),
+        F.expr("min(lowest) = max(highest) AS constant"),
+    )
 
 
-def _scale_after_filling(observed: Row, median: float) -> FeatureScale:
+def _scale_after_filling(observed: Row) -> FeatureScale:
     """Filling mixes the observed values with copies of the median, so its moments need no further scan."""
+    median = (observed.lower_middle + observed.upper_middle) / 2
     if observed.constant:
         return FeatureScale(median, median, 0.0)
     share, gap = observed.n / observed.n_rows, observed.mean - median

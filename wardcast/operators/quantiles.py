@@ -9,9 +9,7 @@ number of rows, and the counting is combined before it is shuffled.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from itertools import pairwise
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,8 +24,14 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # A coarse cell spans a 64th of a natural-log unit, which is at most 2**18 single-precision values.
 CELLS_PER_LOG_UNIT = 64
-# Lifts the logarithm of the smallest positive single-precision value above zero.
-LOG_SHIFT = 104.0
+# The logarithm of every positive, finite single-precision value lies within this distance of zero.
+LOG_SHIFT = 104
+
+
+def coarse_cell(value: str) -> Column:
+    """The number of the coarse cell that holds a single-precision value. Cells are ordered like their values."""
+    steps = f"least((ln(abs({value})) + {LOG_SHIFT}) * {CELLS_PER_LOG_UNIT}, {2 * LOG_SHIFT * CELLS_PER_LOG_UNIT})"
+    return F.expr(f"CAST(signum({value}) * {steps} AS int)")
 
 
 def exact_quantiles(
@@ -40,19 +44,17 @@ def exact_quantiles(
     A known ``max_groups`` saves counting the kept cells before they are broadcast.
     """
     max_cells = None if max_groups is None else 2 * len(quantiles) * max_groups
-    single = F.col(value).cast("float")
-    levels = {"_coarse": _coarse_cell(single), "_single": single}
+    levels = {"_coarse": coarse_cell(f"float({value})"), "_single": F.expr(f"float({value})")}
     if not isinstance(rows.schema[value].dataType, FloatType):
-        levels["_double"] = F.col(value).cast("double")
+        levels["_double"] = F.expr(f"double({value})")
     values = rows.where(has_number(value)).select(*keys, *[cell.alias(name) for name, cell in levels.items()])
 
-    positions = {name: (F.col("n") - 1) * share for name, share in quantiles.items()}
-    wanted = reduce(or_, [_holds(F.floor(at)) | _holds(F.ceil(at)) for at in positions.values()])
+    positions = {name: f"((n - 1) * {share}D)" for name, share in quantiles.items()}
+    wanted = " OR ".join(_holds(f"{rounding}({at})") for at in positions.values() for rounding in ("floor", "ceil"))
 
     def wanted_cells(counted: DataFrame, level: str) -> DataFrame:
         so_far = Window.partitionBy(*keys, "_below").orderBy(level).rowsBetween(Window.unboundedPreceding, 0)
-        below = F.col("_below") + F.sum("count").over(so_far) - F.col("count")
-        return counted.withColumn("_below", below).where(wanted)
+        return counted.withColumn("_below", F.expr("_below - count") + F.sum("count").over(so_far)).where(wanted)
 
     totals = {"n": F.sum("count").over(Window.partitionBy(*keys)), "_below": F.lit(0)}
     cells = wanted_cells(values.groupBy(*keys, "_coarse").count().withColumns(totals), "_coarse")
@@ -60,20 +62,14 @@ def exact_quantiles(
         inside = join_null_safe(values, broadcast_if_small(cells.drop("count"), max_cells), [*keys, outer])
         cells = wanted_cells(inside.groupBy(*keys, "n", "_below", inner).count(), inner)
 
-    exact = F.col(list(levels)[-1]).cast("double")
+    exact = f"double({list(levels)[-1]})"
     return cells.groupBy(*keys, "n").agg(*[_interpolate(exact, at).alias(name) for name, at in positions.items()])
 
 
-def _coarse_cell(value: Column) -> Column:
-    magnitude = F.rint((F.log(F.abs(value)) + LOG_SHIFT) * CELLS_PER_LOG_UNIT)
-    return F.coalesce(F.signum(value) * magnitude, F.lit(0.0))
-
-
-def _holds(rank: Column) -> Column:
-    return (F.col("_below") <= rank) & (rank < F.col("_below") + F.col("count"))
+def _holds(rank: str) -> str:
+    return f"(_below <= {rank} AND {rank} < _below + count)"
 
 
-def _interpolate(value: Column, position: Column) -> Column:
-    lower = F.max(F.when(_holds(F.floor(position)), value))
-    upper = F.max(F.when(_holds(F.ceil(position)), value))
-    return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * (position - F.floor(position)))
+def _interpolate(value: str, at: str) -> Column:
+    lower, upper = (f"max({value}) FILTER (WHERE {_holds(rank)})" for rank in (f"floor({at})", f"ceil({at})"))
+    return F.expr(f"if({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * ({at} - floor({at})))")

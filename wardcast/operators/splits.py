@@ -5,6 +5,7 @@ Every choice follows a seeded hash of an id, so row order, partitioning and task
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from fractions import Fraction
 from itertools import combinations
 from math import ceil
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from wardcast.config import SplitRules
 from wardcast.functions.literals import array_literal
 from wardcast.operators.ranking import MAX_WINDOW_ROWS, sliced_running_totals
-from wardcast.runtime import collect_bounded, pin
+from wardcast.runtime import broadcast_if_small, collect_bounded, pin
 
 TRAIN, TEST = "train", "test"
 
@@ -41,29 +42,34 @@ def split_stays(stays: DataFrame, rules: SplitRules, seed: int, folds: bool = Fa
     the last of these draws is known the split is a comparison, so only folds make the stays meet a join.
     """
     patients = _with_draw(pin(stays.groupBy("subject_id").agg(F.count("*").alias("n_stays"))), "subject_id", seed)
-    split = F.when(F.col("_draw") <= F.lit(_last_draw(patients, rules.test_share)), TEST).otherwise(TRAIN)
+    slice_sizes = dict(sorted(patients.groupBy("_slice").count().collect()))
+    n_patients = sum(slice_sizes.values())
+    last_draw = _nth_draw(patients, slice_sizes, ceil(Fraction(str(rules.test_share)) * n_patients))
+    split = F.when(F.col("_draw") <= F.lit(last_draw), TEST).otherwise(TRAIN)
     divided = _with_draw(stays, "subject_id", seed).select(*stays.columns, split.alias("split"))
     if folds:
-        dealt = _deal_folds(patients.where(split == TRAIN), rules.folds)
+        dealt = broadcast_if_small(_deal_folds(patients.where(split == TRAIN), rules.folds, n_patients), n_patients)
         divided = pin(divided.join(dealt, "subject_id", "left").select(*divided.columns, "fold"))
     require_no_leakage(divided, "split")
     return divided
 
 
-def _last_draw(drawn: DataFrame, share: float) -> int | None:
-    """The highest of the lowest ``share`` of the draws. Slices are counted, and only the one that holds it is read."""
-    slices = sorted(drawn.groupBy("_slice").count().collect())
-    wanted = ceil(Fraction(str(share)) * sum(size for _, size in slices))
-    for number, size in slices:
-        if wanted <= size:
-            return drawn.where(F.col("_slice") == number).orderBy("_draw").limit(wanted).agg(F.max("_draw")).first()[0]
-        wanted -= size
+def _nth_draw(drawn: DataFrame, slice_sizes: Mapping[int, int], n: int) -> int | None:
+    """The n-th lowest draw. Only the slice that holds it is ranked."""
+    for number, size in slice_sizes.items():
+        if n <= size:
+            return drawn.where(F.col("_slice") == number).orderBy("_draw").limit(n).agg(F.max("_draw")).first()[0]
+        n -= size
     return None
 
 
-def _deal_folds(patients: DataFrame, folds: int) -> DataFrame:
-    """Deal patients out in turn, those with most stays first. Folds then differ by at most the first one's stays."""
-    by_size = patients.withColumn("_fewer", -F.col("n_stays"))
+def _deal_folds(patients: DataFrame, folds: int, n_patients: int) -> DataFrame:
+    """Deal patients out in turn, those with most stays first. Folds then differ by at most the first one's stays.
+
+    There are about as many slices as each has patients, so no task sees more than a square root of them.
+    """
+    slice_bits = n_patients.bit_length() // 2 + 1
+    by_size = patients.withColumns({"_fewer": -F.col("n_stays"), "_slice": F.shiftright("_draw", 64 - slice_bits)})
     ranked = sliced_running_totals(by_size, [], ["_fewer", "_slice"], ["_draw"], {"_rank": F.lit(1)})
     return ranked.select("subject_id", ((F.col("_rank") - 1) % folds).cast("int").alias("fold"))
 

@@ -53,7 +53,7 @@ def population_band(points: DataFrame, aggregates: DataFrame) -> DataFrame:
     """
     bands = (
         aggregates.groupBy("concept")
-        .agg(steady_mean(F.col("mean")).alias("pop_mean"), steady_std(F.col("mean")).alias("pop_std"))
+        .agg(steady_mean("mean").alias("pop_mean"), steady_std("mean").alias("pop_std"))
         .where(F.col("pop_std").isNotNull())
     )
     value, centre, spread = F.col("valuenum"), F.col("pop_mean"), F.col("pop_std")

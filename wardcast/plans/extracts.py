@@ -12,6 +12,7 @@ from wardcast.config import StudyConfig
 from wardcast.operators.aggregates import concept_statistics
 from wardcast.operators.cohort import COHORT_COLUMNS, demographics, qualifying_stays
 from wardcast.operators.events import window_events
+from wardcast.operators.features import FeatureMatrix, candidate_features
 from wardcast.operators.joins import union_labelled
 from wardcast.runtime import run_concurrently
 from wardcast.sources.cache import ResultCache
@@ -36,11 +37,14 @@ class Extracts:
         self.cache = cache
         self.sources = EVENT_SOURCES if config.include_labs else (VITALS,)
         self.reused: dict[str, bool] = {}
+        self._stays: DataFrame | None = None
         self._tables: dict[str, DataFrame] = {}
 
     def stays(self) -> DataFrame:
         """The cohort's rows of ``icustays``, with the target."""
-        return qualifying_stays(self.catalog["icustays"], self.config.cohort)
+        if self._stays is None:
+            self._stays = qualifying_stays(self.catalog["icustays"], self.config.cohort)
+        return self._stays
 
     def cohort(self) -> DataFrame:
         """One row per studied stay."""
@@ -81,8 +85,14 @@ class Extracts:
         jobs |= {AGGREGATE_TAGS[source]: lambda source=source: self.aggregates(source) for source in self.sources}
         return dict(zip(jobs, run_concurrently(self.catalog.spark, lambda job: job(), jobs.values())))
 
+    def candidates(self) -> FeatureMatrix:
+        """Every possible feature of every measured cohort stay."""
+        concepts = {source: self.catalog.concepts(source).names for source in self.sources}
+        tables = (self.cohort(), self.labelled_aggregates(), self.demographics())
+        return candidate_features(*tables, concepts, self.config.features)
+
     def matrix_stays(self) -> DataFrame:
-        """The cohort stays that a feature matrix holds, found without building one."""
+        """The cohort stays that a feature matrix holds, found without building one and without the labs."""
         described = self.cohort().join(self.demographics().select("icustay_id"), "icustay_id", "left_semi")
         return described.join(self.aggregates(VITALS).select("icustay_id").distinct(), "icustay_id", "left_semi")
 

@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame
 
 from wardcast.functions.lengths import CLASS_NAMES
 from wardcast.functions.literals import literal_table
-from wardcast.operators.describe import box_statistics
-from wardcast.operators.features import MAX_FEATURES, FeatureMatrix, select_features
+from wardcast.operators.describe import approximate_medians, box_statistics
+from wardcast.operators.features import FeatureMatrix
+from wardcast.operators.joins import union_all
+from wardcast.operators.layout import MAX_FEATURES
 from wardcast.runtime import collect_bounded
 from wardcast.sources.reports import Reports
 
 TOP_DISTRIBUTIONS = 9
+# A task that meets 128 groups of sketches gives up hashing and sorts all its rows.
+SKETCHES_PER_SCAN = 120
 
 
 def write_matrix(matrix: FeatureMatrix, reports: Reports, name: str = "matrix") -> None:
@@ -21,14 +25,17 @@ def write_matrix(matrix: FeatureMatrix, reports: Reports, name: str = "matrix")
     reports.write_all(**{name: matrix.wide(), f"{name}_features": matrix.layout.to_table(reports.spark)})
 
 
+def sketched_medians(matrix: FeatureMatrix) -> DataFrame:
+    """Every feature's exact counts and extremes, and its approximate median."""
+    features = matrix.layout.features
+    chunks = [features[first : first + SKETCHES_PER_SCAN] for first in range(0, len(features), SKETCHES_PER_SCAN)]
+    return union_all(approximate_medians(matrix.select(chunk).long(), ["feature"], "value") for chunk in chunks or [()])
+
+
 def class_distributions(matrix: FeatureMatrix, names: Sequence[str] | None = None) -> DataFrame:
     """Box-plot statistics per length class for the named features, or for all continuous ones."""
-    chosen = [
-        position
-        for position, feature in enumerate(matrix.layout.features)
-        if (feature.is_continuous if names is None else feature.name in names)
-    ]
-    values = select_features(matrix, chosen).long()
+    chosen = [f for f in matrix.layout.features if (f.is_continuous if names is None else f.name in names)]
+    values = matrix.select(chosen).long()
     return box_statistics(values, ["feature", "los_class"], "value", max_groups=len(chosen) * len(CLASS_NAMES))
 
 

@@ -13,7 +13,7 @@ from wardcast.models.selection import NO_LABS, WITH_LABS
 from wardcast.models.training import Task
 from wardcast.operators import describe
 from wardcast.operators.cohort import stay_durations
-from wardcast.operators.features import category_counts, select_features
+from wardcast.operators.features import category_counts
 from wardcast.operators.splits import is_train, split_summary
 from wardcast.plans.classification import run_classification
 from wardcast.plans.comparison import run_ablation
@@ -45,7 +45,7 @@ def _describe(study: Study, reports: Reports) -> None:
 
 def _prepare(study: Study, reports: Reports) -> None:
     write_matrix(study.matrix, reports)
-    write_matrix(select_features(study.matrix, study.positions(NO_LABS)), reports, "matrix_no_labs")
+    write_matrix(study.matrix.select(f for f in study.matrix.layout.features if not f.is_lab), reports, "matrix_no_labs")
     reports.write_all(
         feature_inventory=category_counts(study.spark, study.matrix.layout), split_summary=split_summary(study.examples)
     )

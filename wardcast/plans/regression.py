@@ -45,6 +45,7 @@ def tuned_importances(study: Study, tuning: Tuning) -> DataFrame:
 
 def run_regression(study: Study, reports: Reports) -> DataFrame:
     """Tune, predict every stay without and with labs, and write the test reports. Returns the predictions."""
+    study.require_fair_control()
     tuning = tune(study, (WITH_LABS, NO_LABS))
     models = {**tuning.models, BASELINE: study.refit(MeanBaseline())[0]}
     predicted = predict(study.examples, list(models.values()), Task.REGRESSION)

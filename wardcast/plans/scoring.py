@@ -14,8 +14,9 @@ from wardcast.models.training import TrainingData
 from wardcast.operators.aggregates import concept_statistics
 from wardcast.operators.cohort import demographics
 from wardcast.operators.events import window_events
-from wardcast.operators.features import FEATURE_FIELDS, MAX_FEATURES, Feature, FeatureLayout, stay_records
+from wardcast.operators.features import stay_records
 from wardcast.operators.joins import union_labelled
+from wardcast.operators.layout import FEATURE_FIELDS, MAX_FEATURES, Feature, FeatureLayout
 from wardcast.operators.preprocess import FeatureScale, Scaling
 from wardcast.plans.study import Study
 from wardcast.runtime import collect_bounded

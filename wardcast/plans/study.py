@@ -12,7 +12,7 @@ from wardcast.config import StudyConfig
 from wardcast.models.presets import Lineup, standard_lineup
 from wardcast.models.selection import WITH_LABS, Candidate, cross_validate, predict_out_of_fold
 from wardcast.models.training import Fit, Learner, Model, Task, TrainingData, predict, train
-from wardcast.operators.features import FeatureMatrix, build_matrix
+from wardcast.operators.features import FeatureMatrix, build_matrix, require_same_stays
 from wardcast.operators.splits import is_train, split_stays
 from wardcast.plans.extracts import Extracts
 from wardcast.runtime import pin
@@ -24,7 +24,7 @@ class Study:
     """A cohort on its way to models.
 
     The matrices with and without labs are two column selections of one table, which also carries the
-    split, the folds and both targets. They cannot differ in their stays or in how these are divided.
+    split, the folds and both targets, so they cannot differ in how their stays are divided.
     """
 
     def __init__(
@@ -43,10 +43,8 @@ class Study:
     @cached_property
     def matrix(self) -> FeatureMatrix:
         """The feature matrix."""
-        extracts = self.extracts
-        return build_matrix(
-            extracts.cohort(), extracts.labelled_aggregates(), extracts.demographics(), self.config.features
-        )
+        self.extracts.load()
+        return build_matrix(self.extracts.candidates(), self.config.features)
 
     @cached_property
     def examples(self) -> DataFrame:
@@ -70,6 +68,10 @@ class Study:
         """The feature positions of the matrix with labs or the one without."""
         return self.matrix.layout.positions(labs=matrix == WITH_LABS)
 
+    def require_fair_control(self) -> None:
+        """Fail if the labs have added or lost a stay, in which case leaving out their columns would be no control."""
+        require_same_stays(self.examples, self.extracts.matrix_stays())
+
     def hold_out(self, learner: Learner) -> DataFrame:
         """Fit one learner on the train stays and predict every stay."""
         if learner.uses_features:

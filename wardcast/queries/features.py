@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.config import StudyConfig
-from wardcast.operators import features
-from wardcast.operators.describe import approximate_medians
+from wardcast.operators import features, layout
 from wardcast.operators.preprocess import fit_scaling
 from wardcast.operators.splits import is_train
-from wardcast.plans.features import class_distributions, write_matrix
+from wardcast.plans.features import class_distributions, sketched_medians, write_matrix
 from wardcast.plans.study import Study
 from wardcast.queries.cohort import COHORT_DEMOGRAPHICS_SQL, LENGTH_CLASS_SQL
 from wardcast.queries.common import scratch_reports, standard_extracts
@@ -39,12 +38,12 @@ def encode_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first-day aggregates as one row per stay, with five columns for each concept of the dictionaries."""
-    return _pivoted(spark, data_dir, features.statistic_features)
+    return _pivoted(spark, data_dir, layout.statistic_features)
 
 
 def measured_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stay with a first-day measurement, a 0/1 column per concept that says whether it was measured."""
-    return _pivoted(spark, data_dir, features.flag_features)
+    return _pivoted(spark, data_dir, layout.flag_features)
 
 
 INTENSITY_FEATURES_SQL = f"""
@@ -58,11 +57,11 @@ FROM ({ALL_AGGREGATES_SQL}) GROUP BY icustay_id
 
 def intensity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many vital and lab measurements, and of how many concepts, each measured stay has on its first day."""
-    return _pivoted(spark, data_dir, lambda source, concepts: features.intensity_features(source))
+    return _pivoted(spark, data_dir, lambda source, concepts: layout.intensity_features(source))
 
 
 def _pivoted(
-    spark: SparkSession, data_dir: str, choose: Callable[[EventSource, Sequence[str]], list[features.Feature]]
+    spark: SparkSession, data_dir: str, choose: Callable[[EventSource, Sequence[str]], list[layout.Feature]]
 ) -> DataFrame:
     extracts = standard_extracts(spark, data_dir)
     chosen = [feature for s in extracts.sources for feature in choose(s, extracts.catalog.concepts(s).names)]
@@ -137,8 +136,7 @@ def feature_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profile(spark: SparkSession, data_dir: str) -> features.FeatureProfile:
-    extracts = standard_extracts(spark, data_dir)
-    return features.profile_features(features.stay_records(extracts.labelled_aggregates(), extracts.demographics()))
+    return features.profile_features(standard_extracts(spark, data_dir).candidates())
 
 
 CLASS_BOX_STATS_SQL = f"""
@@ -203,5 +201,5 @@ def train_fitted_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feature's sketched median, with its exact counts and extremes, from one pass over the matrix."""
-    return approximate_medians(Study(spark, data_dir).matrix.long(), ["feature"], "value")
+    """Every feature's sketched median, with its exact counts and extremes."""
+    return sketched_medians(Study(spark, data_dir).matrix)

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StringType, StructField
 
 from wardcast.operators.joins import union_labelled
 from wardcast.runtime import broadcast_if_small, collect_bounded, pin, pin_as_table, run_concurrently
@@ -24,6 +24,9 @@ LOADED, FAILED, UNKNOWN = "loaded", "failed", "unknown"
 # Any field: quoted, with inner quotes doubled, or bare. Possessive repeats keep long texts off the stack.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",\n]*+'
 
+# The text of one field of a well-formed record, without the quotes around it, and the comma that follows.
+_FIELD_TEXT = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?,'
+
 # How a value of each type may be written.
 _VALUE_PATTERNS = {
     "bigint": r"[+-]?[0-9]++",
@@ -45,30 +48,31 @@ def good_rows(records: DataFrame, table: str) -> DataFrame:
     """
     schema = schema_of(table)
     well_formed = F.col("raw_text").rlike(rf"\A{','.join(map(_field_pattern, schema))}\z")
-    texts = F.transform(F.regexp_extract_all(F.concat("raw_text", F.lit(",")), F.lit(f"({_FIELD}),")), _unquoted)
-
-    def typed(fields: Column) -> Column:
-        values = [fields[i].try_cast(column.dataType).alias(column.name) for i, column in enumerate(schema)]
-        return F.struct(*values, F.size(F.array_compact(fields)).alias("_n_filled"))
-
-    n_read = sum(F.col(name).isNotNull().cast("int") for name in schema.names)
-    # Catalyst would copy the parsing into the filters. Unfolding a one-element array keeps it below them.
+    fields = F.regexp_extract_all(F.concat("raw_text", F.lit(",")), F.lit(_FIELD_TEXT))
+    texts = {f"fields[{number}]": column for number, column in enumerate(schema)}
+    values = ", ".join(f"{_typed(text, column)} AS `{column.name}`" for text, column in texts.items())
+    # Catalyst would copy the parsing into the filter. Unfolding a one-element array keeps it below.
     return (
         records.where((F.col("table_name") == table) & _is_record() & well_formed)
-        .select("file_name", F.inline(F.transform(F.array(texts), typed)))
-        .where(n_read == F.col("_n_filled"))
-        .dropna(subset=[column.name for column in schema if not column.nullable])
-        .drop("_n_filled")
+        .select("file_name", fields.alias("fields"))
+        .selectExpr("*", f"inline(array(struct({values})))")
+        .where(" AND ".join(_was_read(text, column) for text, column in texts.items()))
+        .drop("fields")
     )
 
 
 def _is_record() -> Column:
-    return F.col("record_no") != 0
+    return F.expr("record_no != 0")
+
+
+def _typed(text: str, column: StructField) -> str:
+    if isinstance(column.dataType, StringType):
+        return f"""replace(nullif({text}, ''), '""', '"')"""
+    return f"try_cast(nullif({text}, '') AS {column.dataType.simpleString()})"
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def _was_read(text: str, column: StructField) -> str:
+    return f"(`{column.name}` IS NOT NULL OR {text} = '')" if column.nullable else f"`{column.name}` IS NOT NULL"
 
 
 def judge_files(records: DataFrame, good: Mapping[str, DataFrame], max_bad: int = MAX_BAD_RECORDS) -> DataFrame:

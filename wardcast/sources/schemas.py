@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql.types import StructType
 
 # The hospital's seven source tables, with columns in the order of their CSV files.
@@ -50,6 +52,7 @@ SUPPORTING_TABLES = {
 MAX_BAD_RECORDS = 100
 
 
+@cache
 def schema_of(table: str) -> StructType:
     """The declared schema of a table. Required columns are the ones that are not nullable."""
     return StructType.fromDDL((SOURCE_TABLES | SUPPORTING_TABLES)[table])

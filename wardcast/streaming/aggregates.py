@@ -57,7 +57,7 @@ def _reduce(events: DataFrame) -> DataFrame:
 
 
 def _combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return merge_statistics(stored, changes, _KEYS, {"last_charttime": F.greatest})
+    return merge_statistics(stored, changes, F.max("last_charttime").alias("last_charttime"), keys=_KEYS)
 
 
 def _counted_events(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from operator import add
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,4 +39,4 @@ class DeliveredStatistics:
 
 
 def _combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return merge_statistics(stored, changes, ["icustay_id", "concept"], {"n_deliveries": add})
+    return merge_statistics(stored, changes, F.sum("n_deliveries").alias("n_deliveries"))
