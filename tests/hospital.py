@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import gzip
 import random
 import uuid
 from collections import defaultdict
@@ -33,6 +35,21 @@ def write_part(folder: Path | str, table: str, rows: Sequence[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema_of(table))), path / f"{uuid.uuid4().hex}.parquet")
 
 
+def write_csv(folder: Path, table: str, rows: list[dict]) -> None:
+    """Write a table as the gzip CSV file that the loader expects."""
+    names = schema_of(table).names
+    spellings = {"nan": "NaN", "inf": "Inf", "-inf": "-Inf"}
+    with gzip.open(folder / f"{table.upper()}.csv.gz", "wt", newline="", encoding="utf-8") as file:
+        lines = [[spellings.get(repr(row.get(name)), row.get(name)) for name in names] for row in rows]
+        csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_ALL).writerows([map(str.upper, names), *lines])
+
+
+def file_records(table: str, name: str, texts: Sequence[str]) -> list[dict]:
+    """The ``csv_records`` rows of one delivered file, header included."""
+    lines = enumerate(["HEADER", *texts])
+    return [{"table_name": table, "file_name": name, "record_no": number, "raw_text": text} for number, text in lines]
+
+
 class Hospital:
     """Rows by table, with the standard concept dictionaries."""
 

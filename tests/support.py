@@ -65,21 +65,6 @@ def by_stay(rows: DataFrame) -> dict[str, np.ndarray]:
     }
 
 
-def standardised(features: np.ndarray, train: np.ndarray | slice = slice(None)) -> np.ndarray:
-    """Features median-filled and scaled by the statistics of the ``train`` rows, without those empty there."""
-    features = features[:, ~np.isnan(features[train]).all(axis=0)]
-    filled = np.where(np.isnan(features), np.nanmedian(features[train], axis=0), features)
-    varies = np.ptp(filled[train], axis=0) > 0
-    return (filled - filled[train].mean(axis=0)) / np.where(varies, filled[train].std(axis=0), 1)
-
-
-def quadratic_kappa(actual: np.ndarray, predicted: np.ndarray) -> float:
-    """Kappa by its definition: the mean squared miss against that of every pairing of the two lists."""
-    code = np.vectorize(["short", "medium", "long"].index)
-    actual, predicted = code(actual), code(predicted)
-    return 1 - np.mean((actual - predicted) ** 2) / np.mean((actual[:, None] - predicted) ** 2)
-
-
 def plan_of(rows: DataFrame | StreamingQuery, *mode: str) -> str:
     """The physical plan as text; the final one if the rows have been collected."""
     with contextlib.redirect_stdout(io.StringIO()) as text:

@@ -2,10 +2,8 @@
 
 import pytest
 
-from tests.hospital import DAY, HOUR, Hospital, write_part
+from tests.hospital import DAY, HOUR, Hospital, file_records, write_csv, write_part
 from tests.support import tuples
-from tests.test_csv_files import write_csv
-from tests.test_csv_records import file_records
 from wardcast import cli
 from wardcast.sources.store import StoredTable
 

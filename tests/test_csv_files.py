@@ -1,12 +1,10 @@
 """Loading CSV files. The broken records are made up for the tests."""
 
-import csv
-import gzip
 from pathlib import Path
 
 import pytest
 
-from tests.hospital import ENTRY, SECOND, odd_hospital
+from tests.hospital import ENTRY, SECOND, odd_hospital, write_csv
 from tests.support import assert_same_rows, tuples
 from wardcast.queries.events import vital_window_aggregates
 from wardcast.sources.catalog import Catalog
@@ -18,14 +16,6 @@ PATIENT = "1,1,F,2101-01-01 00:00:00,,,,0"
 BAD_PATIENTS = ["1,,F,,,,,0", "x,1,F,,,,,0", "1,1,F,2101-02-30 00:00:00,,,,0", "1,1,F,2101,,,,0", "1,1", f"{PATIENT},9"]
 
 
-def write_csv(folder: Path, table: str, rows: list[dict]) -> None:
-    names = schema_of(table).names
-    spellings = {"nan": "NaN", "inf": "Inf", "-inf": "-Inf"}
-    with gzip.open(folder / f"{table.upper()}.csv.gz", "wt", newline="", encoding="utf-8") as file:
-        lines = [[spellings.get(repr(row.get(name)), row.get(name)) for name in names] for row in rows]
-        csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_ALL).writerows([map(str.upper, names), *lines])
-
-
 def write_patients(folder: Path, lines: list[str]) -> str:
     (folder / "patients.csv").write_text("\n".join([",".join(schema_of("patients").names), *lines]))
     return str(folder)

@@ -8,7 +8,7 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
-from tests.hospital import write_part
+from tests.hospital import file_records, write_part
 from tests.support import assert_same_rows, tuples
 from wardcast.queries import ingest, live
 from wardcast.sources.catalog import Catalog
@@ -59,11 +59,6 @@ def read_record(text, schema):
         return None
 
 
-def file_records(table, name, texts):
-    lines = enumerate(["HEADER", *texts])
-    return [{"table_name": table, "file_name": name, "record_no": number, "raw_text": text} for number, text in lines]
-
-
 @pytest.fixture(scope="module")
 def sample_files(spark, small_dir):
     """The records of each sample file as read by brute force."""

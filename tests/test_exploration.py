@@ -3,8 +3,9 @@
 import numpy as np
 import pytest
 
+from tests.brute_force import brute_silhouette, standardised
 from tests.hospital import Hospital
-from tests.support import assert_same_rows, by_stay, standardised, tuples
+from tests.support import assert_same_rows, by_stay, tuples
 from wardcast.config import ClusterRules, StudyConfig
 from wardcast.functions.literals import literal_table
 from wardcast.models import clusters
@@ -17,18 +18,6 @@ from wardcast.sources.reports import Reports
 FEW_STARTS = StudyConfig(clusters=ClusterRules(counts=(2, 3), starts=2))
 
 
-def brute_silhouette(points, labels):
-    """The means of a, b and the score, point by point."""
-    scores = []
-    for point, own in zip(points, labels):
-        distances = np.linalg.norm(points - point, axis=1)
-        companions = np.sum(labels == own) - 1
-        a = distances[labels == own].sum() / max(companions, 1)
-        b = min(distances[labels == other].mean() for other in set(labels) - {own})
-        scores.append((a, b, (b - a) / max(a, b) if companions else 0))
-    return np.mean(scores, axis=0)
-
-
 def line_of_points(spark, places, labels):
     rows = [(stay, [place], label) for stay, (place, label) in enumerate(zip(places, labels))]
     return literal_table(spark, rows, "icustay_id long, point array<double>, label string")

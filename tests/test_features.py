@@ -4,8 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.brute_force import standardised
 from tests.hospital import BUN, DAY, ENTRY, LACTATE, SBP, SPO2, Hospital, odd_hospital
-from tests.support import assert_same_rows, by_stay, run_sql, standardised, tuples
+from tests.support import assert_same_rows, by_stay, run_sql, tuples
 from wardcast.config import FeatureRules, StudyConfig
 from wardcast.functions.literals import literal_table
 from wardcast.operators.features import require_same_stays

@@ -4,8 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.brute_force import logistic_probabilities, ridge_days
 from tests.hospital import DAY, Hospital, odd_hospital
-from tests.support import by_stay, standardised, tuples
+from tests.support import by_stay, tuples
 from wardcast.functions.lengths import CLASS_NAMES, PROBABILITY_COLUMNS
 from wardcast.models.baselines import MajorityBaseline
 from wardcast.models.linear import Logistic, Ridge
@@ -14,30 +15,6 @@ from wardcast.plans.study import Study
 from wardcast.queries import live, models
 
 
-def ridge_days(features, days, train):
-    scaled = standardised(features, train)
-    known = scaled[train]
-    weights = np.linalg.solve(known.T @ known + np.eye(known.shape[1]), known.T @ days[train])
-    return scaled @ weights + days[train].mean()
-
-
-def logistic_probabilities(features, days, train):
-    """Newton's method on the class-balanced log loss plus half the squared coefficients."""
-    inputs = np.column_stack([standardised(features, train), np.ones(len(days))])
-    known, targets = inputs[train], np.eye(3)[np.digitize(days[train], [3, 7], right=True)]
-    weights = targets @ (len(targets) / (3 * targets.sum(axis=0)))
-    penalty = np.tile(np.append(np.ones(inputs.shape[1] - 1), 1e-9), 3)
-    solution = np.zeros(len(penalty))
-    for _ in range(40):
-        odds = np.exp(inputs @ solution.reshape(3, -1).T)
-        chances = odds / odds.sum(axis=1, keepdims=True)
-        own = chances[train]
-        gradient = ((weights * (own - targets).T) @ known).ravel() + penalty * solution
-        blocks = [[known.T * weights * own[:, i] * ((i == j) - own[:, j]) @ known for j in range(3)] for i in range(3)]
-        solution -= 0.5 * np.linalg.solve(np.block(blocks) + np.diag(penalty), gradient)
-    return chances
-
-
 def probabilities(predicted):
     return np.column_stack([predicted[name] for name in PROBABILITY_COLUMNS])
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import session_settings, tuples
 from wardcast.operators.describe import approximate_medians
 from wardcast.operators.quantiles import exact_quantiles
-from wardcast.operators.ranking import number_rows, running_totals
+from wardcast.operators.ranking import number_in_slices, number_in_windows, oversized_keys, running_totals
 
 SHARES = {"lowest": 0.0, "tenth": 0.1, "median": 0.5, "q3": 0.75, "highest": 1.0}
 
@@ -69,4 +69,6 @@ def test_an_oversized_key_and_its_copies_are_numbered_like_any_other(spark, many
     for row in sorted(tuples(rows)):
         seen[row[0]] += 1
         expected.append((*row, seen[row[0]]))
-    assert sorted(tuples(number_rows(rows, "key", ["time"], "seq", max_window_rows=100))) == expected
+    assert tuples(oversized_keys(rows, "key", max_rows=100)) == [(0,)]
+    for number in (number_in_slices, number_in_windows):
+        assert sorted(tuples(number(rows, ["key"], ["time"], "seq"))) == expected

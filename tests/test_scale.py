@@ -10,6 +10,7 @@ from tests.support import assert_matches_sql, assert_same_rows, plan_of, run_sql
 from wardcast import runtime
 from wardcast.operators.cohort import demographics
 from wardcast.operators.metrics import match_forecasts, regression_scores
+from wardcast.operators.timeline import stay_timeline
 from wardcast.queries import events, quality
 from wardcast.sources.catalog import Catalog
 from wardcast.sources.concepts import VITALS
@@ -70,6 +71,16 @@ def test_a_hot_stay_is_split_when_the_stays_are_too_many_to_broadcast(spark, hot
         assert plan_of(result).count("Join(skew=true)") == n_joins
 
 
+def test_timelines_take_one_shuffle_of_the_events_and_set_a_hot_stay_aside(spark, hot_dir):
+    catalog = Catalog(spark, hot_dir)
+    tables = (catalog["chartevents"], catalog["icustays"], catalog.concepts(VITALS))
+    with session_settings(spark, AS_IF_LARGE):
+        assert plan_of(stay_timeline(*tables)).count("Exchange hashpartitioning") == len(["events", "stays"])
+        sliced = stay_timeline(*tables, max_window_rows=30)
+        assert "_slice" in plan_of(sliced)
+        assert_matches_sql(sliced, events.STAY_TIMELINE_SQL, hot_dir)
+
+
 def test_a_hot_stay_is_split_in_a_stream_too(spark, hot_dir, tmp_path):
     with session_settings(spark, AS_IF_LARGE):
         job = live_aggregates(Catalog(spark, hot_dir), str(tmp_path), [VITALS])

@@ -4,9 +4,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.hospital import odd_hospital, write_part
+from tests.hospital import file_records, odd_hospital, write_part
 from tests.support import assert_matches_sql, assert_same_rows, tuples
-from tests.test_csv_records import file_records
 from wardcast.operators.aggregates import STATISTICS
 from wardcast.operators.cohort import started_stays
 from wardcast.plans.scoring import Scorer

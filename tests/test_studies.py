@@ -1,11 +1,13 @@
 """One whole study with the standard models, and the agreement of everything that it writes."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
+from tests.brute_force import quadratic_kappa, ridge_days
 from tests.hospital import DAY, Hospital, odd_hospital
-from tests.support import by_stay, quadratic_kappa
-from tests.test_linear import ridge_days
+from tests.support import assert_same_rows, by_stay, tuples
 from wardcast.config import ClusterRules, StudyConfig
 from wardcast.models.baselines import MajorityBaseline, MeanBaseline
 from wardcast.models.presets import SEARCH_SPACE, Lineup, Setting, draw_settings
@@ -16,8 +18,10 @@ from wardcast.plans.features import class_distributions
 from wardcast.plans.full import run_full_study
 from wardcast.plans.regression import run_regression
 from wardcast.plans.study import Study
+from wardcast.queries import exploration, studies
 from wardcast.sources.reports import Reports
 
+FEW_STARTS = StudyConfig(clusters=ClusterRules(counts=(2,), starts=1))
 SHORT_LINEUP = Lineup(
     {"mean": MeanBaseline(), "majority": MajorityBaseline(), "forest": Forest(task=Task.CLASSIFICATION, trees=10)},
     {setting: setting.learner(42) for setting in (Setting(20, 0.1, 7, 5, 0.8, 0.8), Setting(1, 0.01, 3, 5, 1.0, 1.0))},
@@ -108,6 +112,56 @@ def test_importances_are_shares_and_choose_the_plotted_features(study, report):
     assert len(boxes.merge(class_distributions(study.matrix).toPandas())) == 27
 
 
+@pytest.fixture
+def short_studies(monkeypatch):
+    """Makes the ready-made queries run the short lineup and few k-means starts."""
+    for module in (studies, exploration):
+        monkeypatch.setattr(module, "Study", partial(Study, config=FEW_STARTS, lineup=SHORT_LINEUP))
+
+
+@pytest.fixture(scope="module")
+def odd_reports(spark, odd_dir, tmp_path_factory):
+    reports = Reports(spark, tmp_path_factory.mktemp("odd-reports"))
+    run_full_study(Study(spark, odd_dir, FEW_STARTS, SHORT_LINEUP), reports)
+    return reports
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (studies.cross_validate_regressors, "regression_leaderboard"),
+        (studies.cross_validate_classifiers, "classification_leaderboard"),
+        (studies.regression_ablation, "regression_ablation"),
+        (studies.classification_ablation, "classification_ablation"),
+        (studies.random_search, "tuned_settings"),
+        (studies.feature_importance, "feature_importance"),
+        (studies.top_feature_distributions, "top_feature_distributions"),
+        (studies.regression_study, "regression_predictions"),
+        (studies.classification_study, "classification_predictions"),
+        (studies.full_study, "summary"),
+        (exploration.phenotype_study, "phenotypes"),
+        (exploration.cluster_profile, "cluster_profile"),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_part_run_alone_gives_what_the_whole_study_writes(spark, odd_dir, odd_reports, short_studies, query, table):
+    alone, written = query(spark, odd_dir), odd_reports.read(table)
+    if "matrix" in written.columns:
+        written = written.where("matrix = 'with_labs'")
+    assert not written.isEmpty()
+    assert_same_rows(tuples(alone), tuples(written.select(*alone.columns)))
+
+
+def test_holdout_scores_are_those_of_the_tested_models(spark, odd_dir, odd_reports, short_studies):
+    baseline = odd_reports.read("regression_metrics").where("model = 'baseline'").first()
+    (mean,) = studies.holdout_regressors(spark, odd_dir).collect()
+    assert tuple(mean) == pytest.approx(("mean", baseline.n, baseline.mae, baseline.rmse, baseline.r2, 1))
+    best = odd_reports.read("classification_metrics").first()
+    forest, majority = studies.holdout_classifiers(spark, odd_dir).orderBy("rank").collect()
+    assert tuple(forest) == pytest.approx(("forest", best.n, best.accuracy, best.f1_macro, best.kappa, best.auroc, 1))
+    assert (majority.model, majority.kappa, majority.auroc) == ("majority", 0, 0.5)
+
+
 def test_the_lengths_of_test_stays_influence_no_prediction(spark, odd_dir, odd_study, tmp_path):
     hospital, tested = odd_hospital(), set(by_stay(odd_study.examples.where("split = 'test'"))["icustay_id"])
     for stay in hospital.rows["icustays"]:
@@ -136,8 +190,7 @@ def test_a_study_with_next_to_no_patients_still_reports(spark, tmp_path, n_patie
     for stay in range(n_patients):
         hospital.stay(stay, (2 + 3 * stay) * DAY)
         hospital.vital(stay, 60 + stay)
-    config = StudyConfig(clusters=ClusterRules(counts=(2,), starts=1))
-    study = Study(spark, hospital.write(tmp_path), config, SHORT_LINEUP)
+    study = Study(spark, hospital.write(tmp_path), FEW_STARTS, SHORT_LINEUP)
     summary = run_full_study(study, Reports(spark, tmp_path / "reports")).first()
     assert (summary.n_matrix, summary.n_test_patients) == (n_patients, n_patients // 2)
     assert summary.mae_baseline == summary.mae_with_labs == (3 if n_patients else None)

@@ -10,16 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def sql_string(text: str) -> str:
-    """SQL for a string constant. Hexadecimal is safe for any text, whatever the session's quoting settings."""
-    return f"string(X'{text.encode().hex()}')"
-
-
-def sql_array(values: Iterable, element_type: str) -> str:
-    """SQL for a short ``array_literal``."""
-    return f"from_json({sql_string(json.dumps(list(values)))}, 'array<{element_type}>')"
-
-
 def array_literal(values: Iterable, element_type: str) -> Column:
     """A typed constant array.
 
@@ -29,6 +19,11 @@ def array_literal(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def sql_array(values: Iterable, element_type: str) -> str:
+    """SQL for a short ``array_literal``. Hexadecimal is safe for any text, whatever the session's quoting settings."""
+    return f"from_json(string(X'{json.dumps(list(values)).encode().hex()}'), 'array<{element_type}>')"
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small constant table that is read without starting Python workers."""
     names = StructType.fromDDL(schema).names

@@ -94,7 +94,7 @@ class Logistic(SoloLearner):
 
     penalty: float = 1.0
     max_iterations: int = 2_000
-    tolerance: float = 1e-8
+    tolerance: float = 1e-10
     task = Task.CLASSIFICATION
 
     def fit(self, data: TrainingData, positions: Sequence[int], held_out: int | None) -> FormulaModel:

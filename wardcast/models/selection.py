@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardcast.functions.lengths import PROBABILITY_COLUMNS
 from wardcast.functions.literals import array_literal, literal_table
 from wardcast.models.presets import Setting
 from wardcast.models.training import Fit, Learner, Task, TrainingData, predict, train
@@ -35,42 +36,63 @@ class Candidate(NamedTuple):
     positions: tuple[int, ...]
 
 
-class OutOfFold(NamedTuple):
-    """One row per fit, and one per stay and candidate, both with ``model_no``, ``model`` and ``matrix``."""
+class Trials(NamedTuple):
+    """One row per fit, and one per predicted stay and candidate, both with ``model_no``, ``model`` and ``matrix``."""
 
     fits: DataFrame
     predictions: DataFrame
-
-
-def predict_out_of_fold(data: TrainingData, candidates: Sequence[Candidate], task: Task) -> OutOfFold:
+    task: Task
+
+    def scores(self) -> DataFrame:
+        """One pinned row per fit: the ``n`` stays that it predicted, the task's metrics and ``fit_seconds``."""
+        scored = with_actuals(self.predictions)
+        if self.task is Task.REGRESSION:
+            scores = regression_scores(scored, ["model_no"])
+        else:
+            scored = pin(scored.select("model_no", "actual_class", "predicted_class", *PROBABILITY_COLUMNS))
+            areas = exact_auroc(scored, ["model_no"]).groupBy("model_no").agg(F.max("auroc_macro").alias("auroc"))
+            scores = classification_metrics(scored, ["model_no"]).join(areas, "model_no", "left")
+        columns = ["model", "matrix", "fold", F.zeroifnull("n").alias("n"), *FOLD_METRICS[self.task], "fit_seconds"]
+        return pin(self.fits.join(scores, "model_no", "left").select(*columns))
+
+
+def predict_out_of_fold(data: TrainingData, candidates: Sequence[Candidate], task: Task) -> Trials:
     """Predict each training stay by each candidate as fitted, with all its preprocessing, on the other folds."""
     runs = [(candidate, fold) for candidate in candidates for fold in range(data.folds)]
-    fitted = train(data, [Fit(candidate.learner, candidate.positions, fold) for candidate, fold in runs])
     by_fold = [[number for number, (_, held_out) in enumerate(runs) if held_out == fold] for fold in range(data.folds)]
-    chosen = array_literal(by_fold, "array<int>")[F.col("fold")]
-    names = {
-        "model": array_literal([candidate.model for candidate, _ in runs], "string")[F.col("model_no")],
-        "matrix": array_literal([candidate.matrix for candidate, _ in runs], "string")[F.col("model_no")],
-    }
+    return _run_trials(data, runs, task, data.rows, array_literal(by_fold, "array<int>")[F.col("fold")])
+
+
+def _run_trials(
+    data: TrainingData,
+    runs: Sequence[tuple[Candidate, int | None]],
+    task: Task,
+    stays: DataFrame,
+    chosen: Column | None = None,
+) -> Trials:
+    fitted = train(data, [Fit(candidate.learner, candidate.positions, fold) for candidate, fold in runs])
     fits = literal_table(
-        data.rows.sparkSession,
+        stays.sparkSession,
         [(number, c.model, c.matrix, fold, fitted[number].seconds) for number, (c, fold) in enumerate(runs)],
         "model_no int, model string, matrix string, fold int, fit_seconds double",
     )
-    return OutOfFold(fits, predict(data.rows, [model for model, _ in fitted], task, chosen).withColumns(names))
+    names = {
+        "model": array_literal([candidate.model for candidate, _ in runs], "string")[F.col("model_no")],
+        "matrix": array_literal([candidate.matrix for candidate, _ in runs], "string")[F.col("model_no")],
+    }
+    return Trials(fits, predict(stays, [model for model, _ in fitted], task, chosen).withColumns(names), task)
 
 
 def cross_validate(data: TrainingData, candidates: Sequence[Candidate], task: Task) -> DataFrame:
-    """One pinned row per candidate and fold: its ``n`` stays, the task's metrics and ``fit_seconds``."""
-    fits, predictions = predict_out_of_fold(data, candidates, task)
-    if task is Task.REGRESSION:
-        scores = regression_scores(with_actuals(predictions), ["model_no"])
-    else:
-        scored = pin(with_actuals(predictions))
-        areas = exact_auroc(scored, ["model_no"]).groupBy("model_no").agg(F.max("auroc_macro").alias("auroc"))
-        scores = classification_metrics(scored, ["model_no"]).join(areas, "model_no", "left")
-    columns = ["model", "matrix", "fold", F.zeroifnull("n").alias("n"), *FOLD_METRICS[task], "fit_seconds"]
-    return pin(fits.join(scores, "model_no", "left").select(*columns))
+    """The ``Trials.scores`` of every candidate on every fold."""
+    return predict_out_of_fold(data, candidates, task).scores()
+
+
+def holdout_scores(data: TrainingData, tested: DataFrame, candidates: Sequence[Candidate], task: Task) -> DataFrame:
+    """Every candidate as fitted on all training stays, scored on the ``tested`` ones and ranked in its matrix."""
+    scores = _run_trials(data, [(candidate, None) for candidate in candidates], task, tested).scores()
+    metric, sign = HEADLINE[task]
+    return scores.drop("fold").withColumn("rank", _rank_in_matrix(sign * F.col(metric)))
 
 
 def leaderboard(fold_scores: DataFrame, task: Task) -> DataFrame:
@@ -82,14 +104,17 @@ def leaderboard(fold_scores: DataFrame, task: Task) -> DataFrame:
         for suffix, summary in (("mean", F.avg), ("std", F.stddev_pop))
     }
     metric, sign = HEADLINE[task]
-    best_first = Window.partitionBy("matrix").orderBy((sign * F.col(f"{metric}_mean")).desc_nulls_last(), "model")
     return (
         fold_scores.withColumns(summaries)
         .withColumn("fit_seconds_mean", F.avg("fit_seconds").over(folds))
-        .withColumn("rank", F.dense_rank().over(best_first))
+        .withColumn("rank", _rank_in_matrix(sign * F.col(f"{metric}_mean")))
     )
 
 
+def _rank_in_matrix(merit: Column) -> Column:
+    return F.dense_rank().over(Window.partitionBy("matrix").orderBy(merit.desc_nulls_last(), "model"))
+
+
 def ablation(fold_scores: DataFrame, task: Task, layout: FeatureLayout) -> DataFrame:
     """Each model's headline metric without and with labs. A positive ``improvement`` means that labs help."""
     metric, sign = HEADLINE[task]

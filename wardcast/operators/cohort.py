@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.config import CohortRules
 from wardcast.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, age_in_years, elapsed_seconds
-from wardcast.operators.ranking import MAX_WINDOW_ROWS, running_totals
+from wardcast.operators.ranking import MAX_WINDOW_ROWS, number_in_slices, number_in_windows
 
 COHORT_COLUMNS = ("icustay_id", "subject_id", "hadm_id", "intime", "los_icu_days")
 ADMISSION_CATEGORIES = ("admission_type", "admission_location", "insurance", "ethnicity")
@@ -32,11 +32,8 @@ def select_cohort(icustays: DataFrame, rules: CohortRules = CohortRules()) -> Da
 
 def numbered_cohort(icustays: DataFrame, rules: CohortRules) -> DataFrame:
     """The cohort with each stay's ``position`` by ascending id."""
-    cohort = select_cohort(icustays, rules)
-    if rules.limit and rules.limit <= MAX_WINDOW_ROWS:
-        numbered = cohort.withColumn("position", F.row_number().over(Window.orderBy("icustay_id")).cast("long"))
-    else:
-        numbered = running_totals(cohort, [], ["icustay_id"], {"position": F.lit(1)})
+    number = number_in_windows if rules.limit and rules.limit <= MAX_WINDOW_ROWS else number_in_slices
+    numbered = number(select_cohort(icustays, rules), [], ["icustay_id"], "position")
     return numbered.select("icustay_id", "position", *COHORT_COLUMNS[1:])
 
 

@@ -60,14 +60,13 @@ def keyed_windows(stays: DataFrame, source: EventSource, hours: int) -> DataFram
 def join_windows(events: DataFrame, stays: DataFrame, source: EventSource, hours: int) -> DataFrame:
     """Pair events with every stay of their key whose first ``hours`` hold them.
 
-    Spark broadcasts the stays while they are under its size limit and shuffles beyond that. The join
-    columns are copies that are dropped at once, so no later step can rely on the join's partitioning.
+    Spark broadcasts the stays while they are under its size limit and shuffles beyond that. The join is on
+    ``stay_key``, a copy, so a later step that groups by the stay's own id does not rely on its partitioning.
     That leaves adaptive execution free to split a stay that holds much of the table over many tasks,
-    and makes a later aggregation combine each task's rows before it shuffles them.
+    and makes the aggregation combine each task's rows before it shuffles them.
     """
-    keys = match_keys(source)
-    joined = keyed_events(events, source).join(keyed_windows(stays, source, hours), keys)
-    return joined.where(is_in_window()).drop(*keys, "window_end")
+    joined = keyed_events(events, source).join(keyed_windows(stays, source, hours), match_keys(source))
+    return joined.where(is_in_window()).drop("day", "window_end")
 
 
 def window_events(

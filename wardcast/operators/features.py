@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wardcast.config import FeatureRules
 from wardcast.functions.arrays import pick
 from wardcast.functions.lengths import length_class
-from wardcast.functions.literals import array_literal, literal_table, sql_string
+from wardcast.functions.literals import array_literal, literal_table
 from wardcast.functions.numeric import clip
 from wardcast.operators.joins import union_labelled
 from wardcast.operators.layout import (
@@ -114,8 +114,13 @@ def stay_measurements(aggregates: DataFrame) -> DataFrame:
 def pivot_measurements(aggregates: DataFrame, features: Iterable[Feature]) -> DataFrame:
     """One row per measured stay and a column per statistic, intensity or flag feature, none dropped or narrowed."""
     layout = FeatureLayout(tuple(features))
-    columns = [f"{f.sql(sql_string(f.item))} AS `{name}`" for f, name in zip(layout.features, layout.column_names)]
-    return stay_measurements(aggregates).selectExpr("icustay_id", *columns)
+    blocks = {f"block_{number}": block for number, block in enumerate(layout.blocks())}
+    cells = [f"{name}[{place}]" for name, block in blocks.items() for place in range(len(block.items))]
+    return (
+        stay_measurements(aggregates)
+        .withColumns({name: F.expr(block.sql()) for name, block in blocks.items()})
+        .selectExpr("icustay_id", *[f"{cell} AS `{name}`" for cell, name in zip(cells, layout.column_names)])
+    )
 
 
 def category_levels(demographics: DataFrame) -> dict[str, list[str]]:

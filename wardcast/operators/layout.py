@@ -7,11 +7,12 @@ from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import astuple, dataclass
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardcast.functions.literals import literal_table, sql_array, sql_string
+from wardcast.functions.literals import literal_table, sql_array
 from wardcast.sources.concepts import LABS, VITALS, EventSource
 
 MAX_FEATURES = 20_000
@@ -58,19 +59,28 @@ class Feature:
     def is_continuous(self) -> bool:
         return self.measure in ("value", "mean", "min", "max", "std")
 
-    def sql(self, item: str) -> str:
-        """The feature as an expression over a stay's record, given one for its item."""
+
+class Block(NamedTuple):
+    """One measure of several items. It takes one expression, so plans do not grow with the concepts and levels."""
+
+    origin: str
+    measure: str
+    items: list[str]
+
+    def sql(self) -> str:
+        """The block's values as an array, from a stay's record. Spark shares one lookup between all statistics."""
+        items = sql_array(self.items, "string")
         match self.measure:
             case "value":
-                return self.origin
+                return f"array({self.origin})"
             case "equals":
-                return f"int({self.origin} <=> {item})"
+                return f"transform({items}, item -> int({self.origin} <=> item))"
             case "measured":
-                return f"int({self.origin}[{item}] IS NOT NULL)"
+                return f"transform({items}, item -> int({self.origin}[item] IS NOT NULL))"
             case total if total in INTENSITY_FEATURES:
-                return f"{self.origin}_{total}"
+                return f"array({self.origin}_{total})"
             case statistic:
-                return f"{self.origin}[{item}].{statistic}"
+                return f"transform({items}, item -> {self.origin}[item]).{statistic}"
 
 
 @dataclass(frozen=True)
@@ -101,20 +111,15 @@ class FeatureLayout:
         """The positions of all features, or of those outside the lab block."""
         return tuple(position for position, feature in enumerate(self.features) if labs or not feature.is_lab)
 
-    def values(self, element_type: str = "float") -> Column:
-        """The feature array of a stay's record. Gaps stay null.
-
-        Neighbours that differ only in their item share one expression, so the plan does not grow with the
-        number of concepts and levels.
-        """
-
-        def block(alike: list[Feature]) -> str:
-            items = sql_array((feature.item for feature in alike), "string")
-            return f"transform({items}, item -> CAST({alike[0].sql('item')} AS {element_type}))"
-
+    def blocks(self) -> list[Block]:
+        """The features as runs that differ only in their item."""
         runs = groupby(self.features, key=lambda feature: (feature.origin, feature.measure))
-        blocks = [block(list(alike)) for _, alike in runs] or [sql_array([], element_type)]
-        return F.expr(f"concat({', '.join(blocks)})")
+        return [Block(origin, measure, [feature.item for feature in run]) for (origin, measure), run in runs]
+
+    def values(self, element_type: str = "float") -> Column:
+        """The feature array of a stay's record. Gaps stay null."""
+        arrays = [block.sql() for block in self.blocks()] or ["array()"]
+        return F.concat(*[F.expr(f"CAST({array} AS array<{element_type}>)") for array in arrays])
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per feature, with its position and its column name in the wide matrix."""

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardcast.runtime import broadcast_if_small, pin
+from wardcast.runtime import pin
 
 # A key with more rows than this is numbered in slices instead of in one window.
 MAX_WINDOW_ROWS = 1_000_000
@@ -56,22 +56,20 @@ def running_totals(
     return sliced_running_totals(sliced, keys, ["_slice"], order, amounts).drop("_slice")
 
 
-def number_rows(
-    rows: DataFrame, key: str, order: Sequence[str], name: str, max_window_rows: int = MAX_WINDOW_ROWS
-) -> DataFrame:
-    """Number each key's rows from 1. Rows that tie must be interchangeable, and the key is never null.
+def oversized_keys(rows: DataFrame, key: str, max_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+    """The pinned values of a column that have too many rows for one window. Only that column is read."""
+    return pin(rows.groupBy(key).count().where(F.col("count") > max_rows).select(key).dropna())
 
-    Ordinary keys take one plain window. Only oversized keys pay for slicing, and their copies of
-    one row are spread out by the input partition that they came from.
-    """
 
-    def in_one_window(ordinary: DataFrame) -> DataFrame:
-        return ordinary.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("long"))
+def number_in_windows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number each key's rows from 1, for keys that are known not to be oversized."""
+    return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
+
 
-    oversized = pin(rows.groupBy(key).count().where(F.col("count") > max_window_rows).select(key))
-    if oversized.isEmpty():
-        return in_one_window(rows)
-    oversized = broadcast_if_small(oversized)
-    heavy = pin(rows.join(oversized, key, "left_semi").withColumn("_origin", F.spark_partition_id()))
-    numbered = running_totals(heavy, [key], [*order, "_origin"], {name: F.lit(1)}).drop("_origin")
-    return in_one_window(rows.join(oversized, key, "left_anti")).unionByName(numbered)
+def number_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number each key's rows from 1, however many they are. Rows that tie must be interchangeable.
+
+    Even the copies of one row are spread out, by the input partition that they came from.
+    """
+    spread = pin(rows.withColumn("_origin", F.spark_partition_id()))
+    return running_totals(spread, keys, [*order, "_origin"], {name: F.lit(1)}).drop("_origin")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.numeric import steady_mean, steady_std
 from wardcast.functions.times import SECONDS_PER_DAY, elapsed_seconds
 from wardcast.operators.events import harmonise, join_windows
-from wardcast.operators.ranking import number_rows
+from wardcast.operators.ranking import MAX_WINDOW_ROWS, number_in_slices, number_in_windows, oversized_keys
+from wardcast.runtime import broadcast_if_small
 from wardcast.sources.concepts import VITALS, ConceptMap
 
 TIMELINE_HOURS = 48
@@ -30,13 +33,28 @@ def stay_timeline(
     concepts: ConceptMap,
     hours: int | None = TIMELINE_HOURS,
     icustay_id: int | None = None,
+    max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
-    """Vital signs numbered by time within each stay, or within one stay. ``hours=None`` sets no end."""
+    """Vital signs numbered by time within each stay, or within one stay. ``hours=None`` sets no end.
+
+    Ordinary stays are joined and numbered within one shuffle. The few with more than ``max_window_rows``
+    entries are set aside beforehand and numbered in slices.
+    """
     if icustay_id is not None:
         chartevents, stays = (table.where(F.col("icustay_id") == icustay_id) for table in (chartevents, stays))
-    points = timeline_points(chartevents, stays, concepts, hours)
-    return number_rows(points, "icustay_id", ["charttime", "row_id"], "seq").select(
-        "icustay_id",
+
+    def numbered(number: Callable[..., DataFrame], entries: DataFrame) -> DataFrame:
+        return number(timeline_points(entries, stays, concepts, hours), ["stay_key"], ["charttime", "row_id"], "seq")
+
+    crowded = oversized_keys(chartevents, "icustay_id", max_window_rows)
+    if n_crowded := crowded.count():
+        crowded = broadcast_if_small(crowded, n_crowded)
+        ordinary = numbered(number_in_windows, chartevents.join(crowded, "icustay_id", "left_anti"))
+        points = ordinary.unionByName(numbered(number_in_slices, chartevents.join(crowded, "icustay_id", "left_semi")))
+    else:
+        points = numbered(number_in_windows, chartevents)
+    return points.select(
+        F.col("stay_key").alias("icustay_id"),
         "seq",
         "charttime",
         (elapsed_seconds("intime", "charttime") / SECONDS_PER_DAY).alias("day_fraction"),

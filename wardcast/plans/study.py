@@ -85,11 +85,14 @@ class Study:
         """Fit a learner that cross-validation chose on all train stays, once per matrix."""
         return [model for model, _ in train(self.training, [Fit(learner, self.positions(name)) for name in matrices])]
 
-    def compare(self, task: Task, matrices: Sequence[str] = (WITH_LABS,)) -> DataFrame:
-        """Fold scores of all the task's learners on each matrix, from the same folds."""
+    def candidates(self, task: Task, matrices: Sequence[str] = (WITH_LABS,)) -> list[Candidate]:
+        """Each of the task's learners on each matrix."""
         learners = self.lineup.of(task).items()
-        candidates = [Candidate(name, m, learner, self.positions(m)) for m in matrices for name, learner in learners]
-        return cross_validate(self.training, candidates, task)
+        return [Candidate(name, m, learner, self.positions(m)) for m in matrices for name, learner in learners]
+
+    def compare(self, task: Task, matrices: Sequence[str] = (WITH_LABS,)) -> DataFrame:
+        """Fold scores of all those candidates, from the same folds."""
+        return cross_validate(self.training, self.candidates(task, matrices), task)
 
     def out_of_fold_days(self, columns: dict[str, Learner]) -> DataFrame:
         """Every stay with a column of out-of-fold lengths per regressor; null for test stays."""
