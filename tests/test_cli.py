@@ -46,9 +46,11 @@ def test_extract_takes_the_shortest_stay_from_the_window_and_reuses_its_work(spa
     assert sorted(row.icustay_id for row in spark.read.parquet(f"{tmp_path}/out").collect()) == [1, 2]
 
 
-def test_study_writes_to_a_new_folder(wardcast, ward, tmp_path):
-    wardcast("study", ward, tmp_path, "--part", "regression")
-    assert list(tmp_path.glob("reports/regression-*/feature_importance/_SUCCESS"))
+def test_study_takes_its_settings_and_writes_to_a_new_folder(spark, wardcast, ward, tmp_path):
+    wardcast("study", ward, tmp_path, "--part", "regression", "--draws", 3, "--folds", 2, "--test-share", 0.3)
+    (folder,) = tmp_path.glob("reports/regression-*")
+    assert (folder / "feature_importance" / "_SUCCESS").exists()
+    assert spark.read.parquet(f"{folder}/tuned_settings").count() == 3
 
 
 def test_a_trained_model_scores_open_stays_in_batch_and_live(spark, wardcast, ward, tmp_path):

@@ -35,6 +35,14 @@ def test_a_write_that_stops_leaves_the_previous_version(spark, tmp_path):
     assert tuples(before) == [(1, "old")]
 
 
+def test_the_latest_of_many_versions_is_current(spark, tmp_path):
+    table, schema = StoredTable(spark, str(tmp_path)), pairs(spark).schema
+    assert not table.exists()
+    for number in range(35):
+        table.publish(f"data-{number}", schema)
+        assert table.data_paths() == [f"{tmp_path}/data-{number}"]
+
+
 def test_a_batch_is_appended_once(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     batches = [Batch("stream", 0), Batch("stream", 1), Batch("stream", 1), Batch("stream", 0), Batch("other")]

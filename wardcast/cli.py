@@ -9,8 +9,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.config import CohortRules, StudyConfig
-from wardcast.models.presets import standard_lineup
+from wardcast.config import CohortRules, SplitRules, StudyConfig
+from wardcast.models.presets import SEARCH_DRAWS, standard_lineup
 from wardcast.operators.cohort import open_stays
 from wardcast.operators.timeline import stay_timeline
 from wardcast.plans.classification import run_classification
@@ -67,7 +67,10 @@ def study(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a study and write its tables to a new folder under WORK_DIR/reports."""
     reports = Reports(spark, f"{args.work_dir}/reports/{args.part}-{datetime.now(UTC):%Y%m%dT%H%M%S}")
     print(f"reports: {reports.folder}")
-    return STUDIES[args.part](_study(spark, args, args.mllib_trees), reports)
+    lineup = standard_lineup(args.seed, args.draws)
+    if args.mllib_trees:
+        lineup = lineup.with_mllib_trees()
+    return STUDIES[args.part](_study(spark, args, SplitRules(args.test_share, args.folds), lineup), reports)
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
@@ -117,10 +120,11 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return available_queries()[args.name](spark, args.data_dir)
 
 
-def _study(spark: SparkSession, args: Namespace, mllib_trees: bool = False) -> Study:
-    shortest = args.window_hours if args.min_hours is None else args.min_hours
-    config = StudyConfig(args.window_hours, not args.no_labs, args.seed, CohortRules(shortest, limit=args.limit))
-    lineup = standard_lineup(args.seed).with_mllib_trees() if mllib_trees else None
+def _study(
+    spark: SparkSession, args: Namespace, split: SplitRules = SplitRules(), lineup: Lineup | None = None
+) -> Study:
+    cohort = CohortRules(args.window_hours if args.min_hours is None else args.min_hours, args.max_days, args.limit)
+    config = StudyConfig(args.window_hours, not args.no_labs, args.seed, cohort, split=split)
     return Study(spark, args.data_dir, config, lineup, cache_dir=f"{args.work_dir}/extracts")
 
 
@@ -142,6 +146,7 @@ def build_parser() -> ArgumentParser:
     def add_cohort_options(own: ArgumentParser) -> ArgumentParser:
         own.add_argument("--window-hours", type=int, default=StudyConfig.window_hours, help="hours of events to use")
         own.add_argument("--min-hours", type=int, help="shortest stay to study; by default the window")
+        own.add_argument("--max-days", type=int, default=CohortRules.max_days, help="longest stay to study")
         own.add_argument("--limit", type=int, help="study only this many stays, those with the lowest ids")
         own.add_argument("--no-labs", action="store_true", help="leave the laboratory results out")
         own.add_argument("--seed", type=int, default=StudyConfig.seed)
@@ -156,6 +161,9 @@ def build_parser() -> ArgumentParser:
 
     own = add_cohort_options(add(study, "data_dir", "work_dir"))
     own.add_argument("--part", choices=STUDIES, default="full")
+    own.add_argument("--test-share", type=float, default=SplitRules.test_share, help="share of patients to hold out")
+    own.add_argument("--folds", type=int, default=SplitRules.folds)
+    own.add_argument("--draws", type=int, default=SEARCH_DRAWS, help="settings that the search tries")
     own.add_argument("--mllib-trees", action="store_true", help="search every split over all stays; far slower")
 
     add_cohort_options(add(train, "data_dir", "work_dir", returns_rows=False))

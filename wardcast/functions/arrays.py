@@ -30,9 +30,9 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def dot(values: Column, weights: Iterable[float]) -> Column:
-    """The dot product of an array with constant weights."""
-    return array_sum(F.zip_with(values, array_literal(weights, "double"), lambda value, weight: value * weight))
+def dot(values: Column, weights: Column) -> Column:
+    """The dot product of two arrays."""
+    return array_sum(F.zip_with(values, weights, lambda value, weight: value * weight))
 
 
 def softmax(scores: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.arrays import dot
-from wardcast.functions.literals import literal_table
+from wardcast.functions.literals import array_literal, literal_table
 from wardcast.operators.features import FeatureMatrix
 from wardcast.operators.layout import FeatureLayout
 from wardcast.operators.preprocess import fit_scaling
@@ -78,7 +78,7 @@ class Components:
 
     def coordinates(self) -> dict[str, Column]:
         """Expressions for a point's place on the first two components."""
-        scores = [dot(F.col("point"), direction) for direction in self.directions]
+        scores = [dot(F.col("point"), array_literal(direction, "double")) for direction in self.directions]
         return dict.fromkeys(PLOTTED, F.lit(None).cast("double")) | dict(zip(PLOTTED, scores))
 
 

@@ -8,7 +8,7 @@ the normal equations singular.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -20,15 +20,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.arrays import dot, evaluate_once, softmax
-from wardcast.functions.lengths import class_code
+from wardcast.functions.lengths import CLASS_NAMES, class_code
 from wardcast.models.arrays import from_matrix, to_matrix
 from wardcast.models.components import principal_axes
-from wardcast.models.training import ConstantModel, FormulaModel, SoloLearner, Task, TrainingData, solver_input
+from wardcast.models.training import ConstantModel, Model, SoloLearner, Task, TrainingData, per_model, solver_input
 from wardcast.operators.preprocess import Scaling, balanced_weights
 
 # About the inverse of the log loss's curvature: at this variance, data and penalty weigh the same.
 VARIANCE_PER_PENALTY = 8
 
+_UNSCALED_TYPE = """
+    struct<positions: array<int>, medians: array<double>, weights: array<array<double>>, offsets: array<double>>"""
+
 
 class LinearScore(NamedTuple):
     """An intercept and one coefficient per standardised feature."""
@@ -36,36 +39,41 @@ class LinearScore(NamedTuple):
     intercept: float
     coefficients: tuple[float, ...]
 
-    def of(self, features: Column) -> Column:
-        """The score of an array of features."""
-        return dot(features, self.coefficients) + self.intercept
-
 
 @dataclass(frozen=True)
-class RidgeModel(FormulaModel):
-    """A linear model of the length in days."""
+class LinearModel(Model):
+    """One linear score of the standardised features for each output."""
 
     scaling: Scaling
     positions: tuple[int, ...]
-    score: LinearScore
+    scores: tuple[LinearScore, ...]
 
-    def output(self) -> Column:
-        return F.array(self.score.of(self.scaling.standardised(self.positions)))
+    @classmethod
+    def apply_all(cls, rows: DataFrame, models: Mapping[int, LinearModel]) -> DataFrame:
+        own = per_model({number: model._unscaled() for number, model in models.items()}, _UNSCALED_TYPE)
+        filled = F.expr("zip_with(own.positions, own.medians, (at, median) -> coalesce(features[at], median))")
 
+        def scores(values: Column) -> Column:
+            return F.zip_with("own.weights", "own.offsets", lambda weights, offset: dot(values, weights) + offset)
 
-@dataclass(frozen=True)
-class LogisticModel(FormulaModel):
-    """A linear score per class; a class that training never saw has none and gets probability 0."""
+        return rows.withColumn("own", own).withColumn("output", evaluate_once(filled, scores)).drop("own")
+
+    def _unscaled(self) -> dict[str, Sequence]:
+        """The same scores over the filled features, so that no row has to be standardised."""
+        scales = [astuple(self.scaling.scales[position]) for position in self.positions]
+        medians, means, deviations = np.reshape(scales, (-1, 3)).T
+        intercepts, coefficients = map(np.array, zip(*self.scores))
+        weights = coefficients / deviations
+        arrays = {"medians": medians, "weights": weights, "offsets": intercepts - weights @ means}
+        return {"positions": self.positions, **{name: array.tolist() for name, array in arrays.items()}}
 
-    scaling: Scaling
-    positions: tuple[int, ...]
-    scores: tuple[LinearScore | None, ...]
 
-    def output(self) -> Column:
-        def margins(features: Column) -> Column:
-            return F.array(*[score.of(features) if score else F.lit(float("-inf")) for score in self.scores])
+class LogisticModel(LinearModel):
+    """A linear score per class, turned into probabilities."""
 
-        return softmax(evaluate_once(self.scaling.standardised(self.positions), margins))
+    @classmethod
+    def apply_all(cls, rows: DataFrame, models: Mapping[int, LinearModel]) -> DataFrame:
+        return super().apply_all(rows, models).withColumn("output", softmax(F.col("output")))
 
 
 @dataclass(frozen=True)
@@ -75,17 +83,17 @@ class Ridge(SoloLearner):
     penalty: float = 1.0
     task = Task.REGRESSION
 
-    def fit(self, data: TrainingData, positions: Sequence[int], held_out: int | None) -> RidgeModel:
+    def fit(self, data: TrainingData, positions: Sequence[int], held_out: int | None) -> LinearModel:
         scaling, targets = data.scaling(held_out), data.targets(held_out)
         varying = scaling.varying(positions)
         if not varying or not targets.deviation_days:
-            return RidgeModel(scaling, (), LinearScore(targets.mean_days, ()))
+            return LinearModel(scaling, (), (LinearScore(targets.mean_days, ()),))
         examples = data.part(held_out).select(
             array_to_vector(scaling.standardised(varying)).alias("features"), F.col("los_icu_days").alias("label")
         )
         penalty = self.penalty * targets.deviation_days / targets.n
         solved = LinearRegression(solver="normal", standardization=False, regParam=penalty).fit(examples)
-        return RidgeModel(scaling, varying, LinearScore(solved.intercept, tuple(solved.coefficients.toArray())))
+        return LinearModel(scaling, varying, (LinearScore(solved.intercept, tuple(solved.coefficients.toArray())),))
 
 
 @dataclass(frozen=True)
@@ -97,7 +105,7 @@ class Logistic(SoloLearner):
     tolerance: float = 1e-10
     task = Task.CLASSIFICATION
 
-    def fit(self, data: TrainingData, positions: Sequence[int], held_out: int | None) -> FormulaModel:
+    def fit(self, data: TrainingData, positions: Sequence[int], held_out: int | None) -> Model:
         scaling, targets = data.scaling(held_out), data.targets(held_out)
         varying = scaling.varying(positions)
         seen = [code for code, count in enumerate(targets.class_counts) if count]
@@ -120,7 +128,8 @@ class Logistic(SoloLearner):
         ).fit(solver_input(_with_vectors(_rotated(examples, axes)), targets.n))
         lines = zip(solved.interceptVector.toArray().tolist(), (solved.coefficientMatrix.toArray() @ axes.T).tolist())
         scores = {known: LinearScore(intercept, tuple(weights)) for known, (intercept, weights) in zip(seen, lines)}
-        return LogisticModel(scaling, varying, tuple(map(scores.get, range(len(targets.class_counts)))))
+        unseen = LinearScore(float("-inf"), (0.0,) * len(varying))
+        return LogisticModel(scaling, varying, tuple(scores.get(known, unseen) for known in range(len(CLASS_NAMES))))
 
 
 def _with_vectors(examples: DataFrame) -> DataFrame:

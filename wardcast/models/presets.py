@@ -75,8 +75,8 @@ class Lineup:
         return Lineup(moved(self.learners), moved(self.search))
 
 
-def standard_lineup(seed: int = 42) -> Lineup:
-    """A baseline, a linear model, a forest and three boosting presets per task, and twelve settings to search."""
+def standard_lineup(seed: int = 42, draws: int = SEARCH_DRAWS) -> Lineup:
+    """A baseline, a linear model, a forest and three boosting presets per task, and some settings to search."""
     days, classes = {"task": Task.REGRESSION, "seed": seed}, {"task": Task.CLASSIFICATION, "seed": seed}
     sampled = {"row_share": 0.8, "feature_share": 0.8}
     deep = {"trees": 400, "max_depth": 6, "min_leaf_rows": 1, **sampled}
@@ -94,4 +94,4 @@ def standard_lineup(seed: int = 42) -> Lineup:
         "gbt_light_classifier": Boosting(**classes, trees=400, balanced=True),
         "gbt_deep_classifier": Boosting(**classes, **deep),
     }
-    return Lineup(learners, {setting: setting.learner(seed) for setting in draw_settings(seed)})
+    return Lineup(learners, {setting: setting.learner(seed) for setting in draw_settings(seed, draws)})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardcast.functions.lengths import PROBABILITY_COLUMNS
 from wardcast.functions.literals import array_literal, literal_table
 from wardcast.models.presets import Setting
-from wardcast.models.training import Fit, Learner, Task, TrainingData, predict, train
+from wardcast.models.training import Fit, Learner, Task, TrainingData, per_model, predict, train
 from wardcast.operators.auroc import exact_auroc
 from wardcast.operators.layout import FeatureLayout
 from wardcast.operators.metrics import classification_metrics, regression_scores, with_actuals
@@ -77,8 +77,8 @@ def _run_trials(
         "model_no int, model string, matrix string, fold int, fit_seconds double",
     )
     names = {
-        "model": array_literal([candidate.model for candidate, _ in runs], "string")[F.col("model_no")],
-        "matrix": array_literal([candidate.matrix for candidate, _ in runs], "string")[F.col("model_no")],
+        "model": per_model({number: candidate.model for number, (candidate, _) in enumerate(runs)}, "string"),
+        "matrix": per_model({number: candidate.matrix for number, (candidate, _) in enumerate(runs)}, "string"),
     }
     return Trials(fits, predict(stays, [model for model, _ in fitted], task, chosen).withColumns(names), task)
 

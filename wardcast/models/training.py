@@ -107,27 +107,21 @@ class Model(ABC):
         return {}
 
 
-class FormulaModel(Model):
-    """A model whose output is a column expression over ``features``."""
-
-    @abstractmethod
-    def output(self) -> Column:
-        """The output for one row."""
-
-    @classmethod
-    def apply_all(cls, rows: DataFrame, models: Mapping[int, FormulaModel]) -> DataFrame:
-        outputs = [F.when(F.col("model_no") == number, model.output()) for number, model in models.items()]
-        return rows.withColumn("output", F.coalesce(*outputs))
+def per_model(values: Mapping[int, object], sql_type: str) -> Column:
+    """The constant that belongs to a row's ``model_no``, which lets one expression serve any number of models."""
+    return F.get(array_literal(map(values.get, range(max(values) + 1)), sql_type), "model_no")
 
 
 @dataclass(frozen=True)
-class ConstantModel(FormulaModel):
+class ConstantModel(Model):
     """The same output for every stay. Without values, every prediction is null."""
 
     values: tuple[float, ...] = ()
 
-    def output(self) -> Column:
-        return array_literal(self.values, "double")
+    @classmethod
+    def apply_all(cls, rows: DataFrame, models: Mapping[int, ConstantModel]) -> DataFrame:
+        values = {number: model.values for number, model in models.items()}
+        return rows.withColumn("output", per_model(values, "array<double>"))
 
 
 class Fit(NamedTuple):

@@ -21,6 +21,7 @@ if TYPE_CHECKING:
 # One tree, with an array entry per node. A row moves on to node ``left``, or to the one after it if its
 # feature is above the threshold. A leaf is its own ``left`` and has an infinite threshold.
 TREE_COLUMNS = "depth int, feature array<int>, threshold array<float>, left array<int>, gain array<float>"
+_NODE_COLUMNS = ("feature", "threshold", "left", "gain")
 
 # Rows times trees that are routed together, few enough to stay in the processor's cache.
 ROUTING_CELLS = 16_384
@@ -37,10 +38,15 @@ class Trees(NamedTuple):
     gain: np.ndarray
     values: np.ndarray | None = None
 
+    @classmethod
+    def from_row(cls, tree: Mapping[str, object]) -> Trees:
+        """One tree from a row with ``TREE_COLUMNS``."""
+        return cls(np.array([0]), np.array([tree["depth"]]), *[np.array(tree[name]) for name in _NODE_COLUMNS])
+
     @classmethod
     def from_table(cls, table: pa.Table) -> Trees:
         """Join the rows of a table with ``TREE_COLUMNS``."""
-        nodes = {name: pc.list_flatten(table[name]).to_numpy() for name in ("feature", "threshold", "left", "gain")}
+        nodes = {name: pc.list_flatten(table[name]).to_numpy() for name in _NODE_COLUMNS}
         sizes = pc.list_value_length(table["left"]).to_numpy()
         roots = sizes.cumsum(dtype=np.int32) - sizes
         return cls(roots, table["depth"].to_numpy(), **nodes | {"left": nodes["left"] + roots.repeat(sizes)})

@@ -8,155 +8,113 @@ from __future__ import annotations
 
 import time
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
-from typing import NamedTuple
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardcast.functions.literals import array_literal
 from wardcast.functions.numeric import ratio_or_zero
-from wardcast.models.training import Fit, Fitted, Task, TrainingData
-from wardcast.models.trees.growth import Bins
-from wardcast.models.trees.model import TREE_COLUMNS, TreeModel, Trees
-from wardcast.models.trees.shards import Shard, count_shards, pack_shards, unpack_shards, with_shard
-from wardcast.operators.preprocess import balanced_weights
-
-
-class _Request(NamedTuple):
-    """A model as yet without trees, and the stays that it learns from."""
-
-    model: TreeModel
-    held_out: int | None
-    class_weights: np.ndarray
-
-    @classmethod
-    def of(cls, data: TrainingData, fit: Fit) -> _Request:
-        learner, scaling, targets = fit.learner, data.scaling(fit.held_out), data.targets(fit.held_out)
-        positions = scaling.varying(fit.positions)
-        medians = np.array([scaling.scales[position].median for position in positions], np.float32)
-        counts = np.array(targets.class_counts)
-        weights = np.array(balanced_weights(counts)) if learner.balanced else np.ones(len(counts))
-        means = [targets.mean_days] if learner.task is Task.REGRESSION else weights * counts / (weights @ counts)
-        model = TreeModel(learner, positions, medians, learner.initial_scores(np.array(means)))
-        return cls(model, fit.held_out, weights)
-
-
-@dataclass(frozen=True)
-class _Progress:
-    """The models in training, with one broadcast of trees by model number for each finished stage."""
-
-    requests: tuple[_Request, ...]
-    n_shards: int
-    finished: tuple[Broadcast, ...] = ()
-
-    def model(self, model_no: int) -> TreeModel:
-        """A model with its trees so far."""
-        stages = (Trees(*stage.value[model_no]) for stage in self.finished if model_no in stage.value)
-        return replace(self.requests[model_no].model, stages=tuple(stages))
-
-    def due(self) -> list[tuple[int, range]]:
-        """Each unfinished model with the numbers of its next trees."""
-        stage = len(self.finished)
-        schedules = (request.model.learner.stages() for request in self.requests)
-        return [(model_no, stages[stage]) for model_no, stages in enumerate(schedules) if stage < len(stages)]
-
-    def turns(self, model_no: int, numbers: range) -> dict[int, range]:
-        """Which shard finds the splits of which of those trees. Every stage moves on to the next shards."""
-        searchers = min(self.n_shards, len(numbers), self.requests[model_no].model.learner.searchers())
-        first = len(self.finished) * searchers
-        return {(first + turn) % self.n_shards: numbers[turn::searchers] for turn in range(searchers)}
-
-
-class _ShardFit:
-    """One model's training stays within one shard, and their scores as trees are added."""
-
-    def __init__(self, progress: _Progress, model_no: int, shard: Shard) -> None:
-        model, (_, held_out, class_weights) = progress.model(model_no), progress.requests[model_no]
-        own = shard.folds != held_out
-        self.learner, self.shard_no = model.learner, shard.number
-        self.features = model.fill(shard.features[own])
-        self.scores = model.scores(self.features)
-        self.weights = class_weights[shard.codes[own]]
-        regression = self.learner.task is Task.REGRESSION
-        self.targets = shard.days[own, None] if regression else np.eye(len(class_weights))[shard.codes[own]]
-
-    def draw(self, tree_no: int) -> tuple[np.random.Generator, np.ndarray]:
-        """The random source of one tree, and the weight that each stay has for it."""
-        random = np.random.default_rng([self.learner.seed, tree_no, self.shard_no])
-        return random, self.weights * self.learner.draw_rows(random, len(self.weights))
-
-    def add_tree(self, leaves: np.ndarray, n_nodes: int, weights: np.ndarray, pace: int = 1) -> np.ndarray:
-        """Sum residuals and curvatures per leaf and output, and move the scores by the shard's own leaf values."""
-        derivatives = self.learner.derivatives(self.targets, self.scores)
-        by_output = [[np.bincount(leaves, weights * output, n_nodes) for output in part.T] for part in derivatives]
-        residuals, curvatures = sums = np.array(by_output, float).transpose(0, 2, 1)
-        values = residuals / np.maximum(curvatures + self.learner.leaf_penalty, np.finfo(float).tiny)
-        self.scores += (pace * self.learner.step * values).take(leaves, axis=0)
-        return sums
-
-
-def _find_splits(shards: DataFrame, progress: _Progress) -> DataFrame:
-    """One row per due tree. A shard's step from one of its trees to the next also stands in for those between."""
+from wardcast.models.training import Fit, Fitted, TrainingData, per_model
+from wardcast.models.trees.model import TREE_COLUMNS, Trees
+from wardcast.models.trees.progress import Progress, Request, ShardFit
+from wardcast.models.trees.shards import count_shards, pack_shards, unpack_shards, with_shard
+
+
+def train_ensembles(data: TrainingData, fits: Sequence[Fit]) -> list[Fitted]:
+    """Train tree models in shared passes. The time taken is divided among them by their shares of the search.
+
+    Only trees are collected and broadcast, and the learners' settings bound their size.
+    """
+    spark, requests = data.rows.sparkSession, tuple(Request.of(data, fit) for fit in fits)
+    started, effort = time.perf_counter(), np.zeros(len(fits))
+    n_shards = count_shards(data.targets(None).n, len(data.scaling(None).scales), fits[0].learner.max_shard_rows)
+    shards, searching = _pinned_shards(data.rows, n_shards, fits)
+
+    progress = Progress(requests, n_shards)
+    while due := progress.due():
+        grown = _find_splits(searching, progress).toArrow().sort_by("tree_no")
+        effort += np.bincount(grown["model_no"], grown["seconds"], len(fits))
+        stage = {model_no: Trees.from_table(_rows_of(grown, model_no)) for model_no, _ in due}
+        proposed = _share(spark, stage)
+        leaves = _fit_leaves(shards, progress, proposed).toArrow()
+        proposed.unpersist()
+        for model_no, trees in stage.items():
+            stage[model_no] = _with_values(trees, _rows_of(leaves, model_no), fits[model_no].learner.task.n_outputs)
+        progress = replace(progress, finished=(*progress.finished, _share(spark, stage)))
+
+    models = [progress.model(model_no) for model_no in range(len(fits))]
+    for finished in progress.finished:
+        finished.unpersist()
+    return list(map(Fitted, models, (effort / effort.sum() * (time.perf_counter() - started)).tolist()))
+
+
+def _pinned_shards(rows: DataFrame, n_shards: int, fits: Sequence[Fit]) -> tuple[DataFrame, DataFrame]:
+    """All shards, for fitting leaves, and those that get a turn at finding splits, each laid out to fill the cores."""
+    n_busy = min(n_shards, max(fit.learner.searchers() for fit in fits))
+    n_searching = min(n_shards, n_busy * max(len(fit.learner.stages()) for fit in fits))
+    sharded = with_shard(rows, n_shards)
+    shards = pack_shards(sharded, n_shards, n_shards, len(fits))
+    if n_busy == n_shards:
+        return shards, shards
+    return shards, pack_shards(sharded.where(F.col("shard") < n_searching), n_searching, n_busy, len(fits))
+
+
+def _find_splits(shards: DataFrame, progress: Progress) -> DataFrame:
+    """One row per due tree, with the ``seconds`` that finding its splits took."""
     schema = StructType.fromDDL(f"model_no int, tree_no int, seconds double, {TREE_COLUMNS}")
     arrow_schema = to_arrow_schema(schema)
     turns = [(model_no, progress.turns(model_no, numbers)) for model_no, numbers in progress.due()]
 
-    def grow(fit: _ShardFit, model_no: int, numbers: range) -> Iterator[dict]:
-        bins = Bins.of(fit.features)
-        for tree_no in numbers:
-            started, (random, weights) = time.perf_counter(), fit.draw(tree_no)
-            residuals, _ = fit.learner.derivatives(fit.targets, fit.scores)
-            tree = {"model_no": model_no, "tree_no": tree_no, **fit.learner.grow(bins, residuals, weights, random)}
-            ((leaves,),) = Trees.from_table(pa.Table.from_pylist([tree], arrow_schema)).leaves(fit.features)
-            fit.add_tree(leaves, len(tree["left"]), weights, pace=numbers.step)
-            yield tree | {"seconds": time.perf_counter() - started}
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in unpack_shards(batches):
             for model_no, by_shard in turns[shard.models]:
                 if shard.number in by_shard:
-                    trees = grow(_ShardFit(progress, model_no, shard), model_no, by_shard[shard.number])
-                    yield pa.RecordBatch.from_pylist(list(trees), arrow_schema)
+                    started = time.perf_counter()
+                    trees = list(ShardFit(progress, model_no, shard).propose(by_shard[shard.number]))
+                    labels = {"model_no": model_no, "seconds": (time.perf_counter() - started) / len(trees)}
+                    yield pa.RecordBatch.from_pylist([tree | labels for tree in trees], arrow_schema)
 
     searching = sorted({shard for _, by_shard in turns for shard in by_shard})
-    return shards.where(F.array_contains(array_literal(searching, "int"), F.col("shard"))).mapInArrow(task, schema)
+    return shards.where(F.array_contains(array_literal(searching, "int"), F.col("shard"))).mapInArrow(propose, schema)
 
 
-def _fit_leaves(shards: DataFrame, progress: _Progress, proposed: Broadcast) -> DataFrame:
+def _fit_leaves(shards: DataFrame, progress: Progress, proposed: Broadcast) -> DataFrame:
     """The ``value`` of every leaf and output (its ``slot``) of the proposed trees, from the stays of all shards.
 
     Single precision hides the order in which shards were added up, so that reruns grow the same trees.
     """
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sum_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in unpack_shards(batches):
             for model_no, numbers in progress.due()[shard.models]:
-                fit, trees = _ShardFit(progress, model_no, shard), Trees(*proposed.value[model_no])
-                reached = (leaves for some in trees.leaves(fit.features) for leaves in some)
-                steps = zip(numbers, reached, trees.roots, np.diff(trees.roots, append=len(trees.left)))
-                sums = [fit.add_tree(leaves - root, size, fit.draw(number)[1]) for number, leaves, root, size in steps]
-                residuals, curvatures = np.hstack(sums).reshape(2, -1)
+                sums = ShardFit(progress, model_no, shard).leaf_sums(Trees(*proposed.value[model_no]), numbers)
+                residuals, curvatures = sums.reshape(2, -1)
                 slots = np.flatnonzero((residuals != 0) | (curvatures != 0))
                 columns = [np.full(len(slots), model_no, np.int32), slots, residuals[slots], curvatures[slots]]
                 yield pa.record_batch(columns, ["model_no", "slot", "residual", "curvature"])
 
-    learners = [request.model.learner for request in progress.requests]
-    step = array_literal([learner.step for learner in learners], "double")[F.col("model_no")]
-    penalty = array_literal([learner.leaf_penalty for learner in learners], "double")[F.col("model_no")]
+    learners = dict(enumerate(request.model.learner for request in progress.requests))
+    step = per_model({model_no: learner.step for model_no, learner in learners.items()}, "double")
+    penalty = per_model({model_no: learner.leaf_penalty for model_no, learner in learners.items()}, "double")
     return (
-        shards.mapInArrow(task, "model_no int, slot long, residual double, curvature double")
+        shards.mapInArrow(sum_leaves, "model_no int, slot long, residual double, curvature double")
         .groupBy("model_no", "slot")
         .agg((step * ratio_or_zero(F.sum("residual"), F.sum("curvature") + penalty)).cast("float").alias("value"))
     )
 
 
+def _share(spark: SparkSession, stage: Mapping[int, Trees]) -> Broadcast:
+    """Trees travel as plain tuples, since an executor could not import their class to unpickle a broadcast."""
+    return spark.sparkContext.broadcast({model_no: tuple(trees) for model_no, trees in stage.items()})
+
+
 def _rows_of(table: pa.Table, model_no: int) -> pa.Table:
     return table.filter(pc.equal(table["model_no"], model_no))
 
@@ -165,40 +123,3 @@ def _with_values(trees: Trees, leaves: pa.Table, n_outputs: int) -> Trees:
     values = np.zeros((len(trees.left), n_outputs), np.float32)
     values.flat[leaves["slot"].to_numpy()] = leaves["value"].to_numpy()
     return trees._replace(values=values)
-
-
-def train_ensembles(data: TrainingData, fits: Sequence[Fit]) -> list[Fitted]:
-    """Train tree models in shared passes. The time taken is divided among them by their shares of the search.
-
-    Only trees are collected and broadcast, and the learners' settings bound their size.
-    """
-    requests, learners = tuple(_Request.of(data, fit) for fit in fits), [fit.learner for fit in fits]
-    started, context = time.perf_counter(), data.rows.sparkSession.sparkContext
-
-    def share(stage: Mapping[int, Trees]) -> Broadcast:
-        return context.broadcast({model_no: tuple(trees) for model_no, trees in stage.items()})
-
-    n_shards = count_shards(data.targets(None).n, len(data.scaling(None).scales), learners[0].max_shard_rows)
-    n_busy = min(n_shards, max(learner.searchers() for learner in learners))
-    n_searched = min(n_shards, n_busy * max(len(learner.stages()) for learner in learners))
-    rows = with_shard(data.rows, n_shards)
-    shards = searched = pack_shards(rows, n_shards, n_shards, len(fits))
-    if n_busy < n_shards:
-        searched = pack_shards(rows.where(F.col("shard") < n_searched), n_searched, n_busy, len(fits))
-
-    progress, effort = _Progress(requests, n_shards), np.zeros(len(fits))
-    while due := progress.due():
-        grown = _find_splits(searched, progress).toArrow().sort_by("tree_no")
-        effort += np.bincount(grown["model_no"], grown["seconds"], len(fits))
-        stage = {model_no: Trees.from_table(_rows_of(grown, model_no)) for model_no, _ in due}
-        proposed = share(stage)
-        leaves = _fit_leaves(shards, progress, proposed).toArrow()
-        proposed.unpersist()
-        for model_no, trees in stage.items():
-            stage[model_no] = _with_values(trees, _rows_of(leaves, model_no), learners[model_no].task.n_outputs)
-        progress = replace(progress, finished=(*progress.finished, share(stage)))
-
-    models = [progress.model(model_no) for model_no in range(len(fits))]
-    for finished in progress.finished:
-        finished.unpersist()
-    return list(map(Fitted, models, (effort / effort.sum() * (time.perf_counter() - started)).tolist()))

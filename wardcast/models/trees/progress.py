@@ -1,0 +1,115 @@
+"""Ensembles part-way through training, and the work that one shard does on one of them."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from typing import NamedTuple
+
+import numpy as np
+from pyspark import Broadcast
+
+from wardcast.models.training import Fit, Task, TrainingData
+from wardcast.models.trees.growth import Bins
+from wardcast.models.trees.model import TreeModel, Trees
+from wardcast.models.trees.shards import Shard
+from wardcast.operators.preprocess import balanced_weights
+
+
+class Request(NamedTuple):
+    """A model as yet without trees, and the stays that it learns from."""
+
+    model: TreeModel
+    held_out: int | None
+    class_weights: np.ndarray
+
+    @classmethod
+    def of(cls, data: TrainingData, fit: Fit) -> Request:
+        """Take the medians, class weights and starting scores from the fit's own part of the data."""
+        learner, scaling, targets = fit.learner, data.scaling(fit.held_out), data.targets(fit.held_out)
+        positions = scaling.varying(fit.positions)
+        medians = np.array([scaling.scales[position].median for position in positions], np.float32)
+        counts = np.array(targets.class_counts)
+        weights = np.array(balanced_weights(counts)) if learner.balanced else np.ones(len(counts))
+        means = [targets.mean_days] if learner.task is Task.REGRESSION else weights * counts / (weights @ counts)
+        model = TreeModel(learner, positions, medians, learner.initial_scores(np.array(means)))
+        return cls(model, fit.held_out, weights)
+
+
+@dataclass(frozen=True)
+class Progress:
+    """The models in training, with one broadcast of trees by model number for each finished stage."""
+
+    requests: tuple[Request, ...]
+    n_shards: int
+    finished: tuple[Broadcast, ...] = ()
+
+    def model(self, model_no: int) -> TreeModel:
+        """A model with its trees so far."""
+        stages = (Trees(*stage.value[model_no]) for stage in self.finished if model_no in stage.value)
+        return replace(self.requests[model_no].model, stages=tuple(stages))
+
+    def due(self) -> list[tuple[int, range]]:
+        """Each unfinished model with the numbers of its next trees."""
+        stage = len(self.finished)
+        schedules = (request.model.learner.stages() for request in self.requests)
+        return [(model_no, stages[stage]) for model_no, stages in enumerate(schedules) if stage < len(stages)]
+
+    def turns(self, model_no: int, numbers: range) -> dict[int, range]:
+        """Which shard finds the splits of which of those trees. Every stage moves on to the next shards."""
+        searchers = min(self.n_shards, len(numbers), self.requests[model_no].model.learner.searchers())
+        first = len(self.finished) * searchers
+        return {(first + turn) % self.n_shards: numbers[turn::searchers] for turn in range(searchers)}
+
+
+class ShardFit:
+    """One model's training stays within one shard, and their scores as the trees of a stage are added."""
+
+    def __init__(self, progress: Progress, model_no: int, shard: Shard) -> None:
+        model, request = progress.model(model_no), progress.requests[model_no]
+        own = shard.folds != request.held_out
+        self.learner, self.shard_no = model.learner, shard.number
+        self.features = model.fill(shard.features[own])
+        self.scores = model.scores(self.features)
+        self.weights = request.class_weights[shard.codes[own]]
+        if self.learner.task is Task.REGRESSION:
+            self.targets = shard.days[own, None]
+        else:
+            self.targets = np.eye(self.learner.task.n_outputs)[shard.codes[own]]
+
+    def propose(self, numbers: range) -> Iterator[dict]:
+        """The splits of some trees. The step after each also stands in for the trees that other shards propose."""
+        bins = Bins.of(self.features)
+        for tree_no in numbers:
+            random, weights = self._draw(tree_no)
+            residuals, _ = self.learner.derivatives(self.targets, self.scores)
+            tree = self.learner.grow(bins, residuals, weights, random)
+            ((leaves,),) = Trees.from_row(tree).leaves(self.features)
+            self._add_tree(leaves, len(tree["left"]), weights, steps=numbers.step)
+            yield {"tree_no": tree_no, **tree}
+
+    def leaf_sums(self, trees: Trees, numbers: range) -> np.ndarray:
+        """The shard's summed residuals, and its summed curvatures, by node and output of a stage's trees."""
+        reached = (leaves for several in trees.leaves(self.features) for leaves in several)
+        sizes = np.diff(trees.roots, append=len(trees.left))
+        sums = []
+        for tree_no, leaves, root, size in zip(numbers, reached, trees.roots, sizes):
+            _, weights = self._draw(tree_no)
+            sums.append(self._add_tree(leaves - root, size, weights))
+        return np.hstack(sums)
+
+    def _draw(self, tree_no: int) -> tuple[np.random.Generator, np.ndarray]:
+        """The random source of one tree, and the weight that each stay has for it."""
+        random = np.random.default_rng([self.learner.seed, tree_no, self.shard_no])
+        return random, self.weights * self.learner.draw_rows(random, len(self.weights))
+
+    def _add_tree(self, leaves: np.ndarray, n_nodes: int, weights: np.ndarray, steps: int = 1) -> np.ndarray:
+        """Sum residuals and curvatures per leaf and output, and move the scores by the shard's own leaf values."""
+
+        def per_leaf(amounts: np.ndarray) -> np.ndarray:
+            return np.array([np.bincount(leaves, weights * output, n_nodes) for output in amounts.T], float).T
+
+        residuals, curvatures = map(per_leaf, self.learner.derivatives(self.targets, self.scores))
+        values = residuals / np.maximum(curvatures + self.learner.leaf_penalty, np.finfo(float).tiny)
+        self.scores += (steps * self.learner.step * values).take(leaves, axis=0)
+        return np.array([residuals, curvatures])

@@ -49,6 +49,10 @@ class FeatureMatrix:
         picked = pick(F.col("features"), [positions[feature] for feature in layout.features])
         return FeatureMatrix(self.rows.withColumn("features", picked), layout)
 
+    def without_labs(self) -> FeatureMatrix:
+        """The same stays without the lab block."""
+        return self.select(feature for feature in self.layout.features if not feature.is_lab)
+
     def long(self) -> DataFrame:
         """One row per stay and feature, gaps included."""
         return long_form(self.rows, self.layout, {"value": F.col("features")})

@@ -45,7 +45,7 @@ def _describe(study: Study, reports: Reports) -> None:
 
 def _prepare(study: Study, reports: Reports) -> None:
     write_matrix(study.matrix, reports)
-    write_matrix(study.matrix.select(f for f in study.matrix.layout.features if not f.is_lab), reports, "matrix_no_labs")
+    write_matrix(study.matrix.without_labs(), reports, "matrix_no_labs")
     reports.write_all(
         feature_inventory=category_counts(study.spark, study.matrix.layout), split_summary=split_summary(study.examples)
     )

@@ -8,10 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.functions.literals import array_literal
 from wardcast.models.baselines import MeanBaseline
 from wardcast.models.selection import NO_LABS, WITH_LABS, Candidate, cross_validate, importance_table, search_results
-from wardcast.models.training import Model, Task, predict
+from wardcast.models.training import Model, Task, per_model, predict
 from wardcast.operators.metrics import error_by_band, regression_metrics, with_actuals
 from wardcast.operators.splits import is_train
 from wardcast.plans.study import Study
@@ -49,7 +48,7 @@ def run_regression(study: Study, reports: Reports) -> DataFrame:
     tuning = tune(study, (WITH_LABS, NO_LABS))
     models = {**tuning.models, BASELINE: study.refit(MeanBaseline())[0]}
     predicted = predict(study.examples, list(models.values()), Task.REGRESSION)
-    predicted = pin(predicted.withColumn("model", array_literal(models, "string")[F.col("model_no")]))
+    predicted = pin(predicted.withColumn("model", per_model(dict(enumerate(models)), "string")))
     tested = with_actuals(predicted.where(~is_train()))
     side_by_side = [
         F.max(F.when(F.col("model") == name, F.col("predicted_days"))).alias(f"predicted_{name}")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from wardcast.config import FeatureRules
 from wardcast.functions.literals import literal_table
-from wardcast.models.linear import LinearScore, Ridge, RidgeModel
-from wardcast.models.training import TrainingData
+from wardcast.models.linear import LinearModel, LinearScore, Ridge
+from wardcast.models.training import ConstantModel, Task, TrainingData, predict
 from wardcast.operators.aggregates import concept_statistics
 from wardcast.operators.cohort import demographics
 from wardcast.operators.events import window_events
@@ -38,7 +38,7 @@ class Scorer:
     """
 
     layout: FeatureLayout = FeatureLayout(())
-    model: RidgeModel | None = None
+    model: LinearModel | None = None
     window_hours: int = 24
     age_cap: float = FeatureRules.age_cap
 
@@ -54,7 +54,7 @@ class Scorer:
         """Store the scorer as one table with a row per feature, replacing an earlier one all at once."""
         rows = []
         if self.model:
-            scaling, (intercept, coefficients) = self.model.scaling, self.model.score
+            scaling, (intercept, coefficients) = self.model.scaling, self.model.scores[0]
             weights = dict(zip(self.model.positions, coefficients))
             shared = (intercept, scaling.n_rows, self.window_hours, self.age_cap)
             rows = [
@@ -73,19 +73,16 @@ class Scorer:
         layout = FeatureLayout(tuple(Feature(r.feature, r.category, r.origin, r.item, r.measure) for r in rows))
         scales = dict(enumerate(FeatureScale(row.median, row.mean, row.deviation) for row in rows))
         score = LinearScore(rows[0].intercept, tuple(row.coefficient for row in rows))
-        model = RidgeModel(Scaling(rows[0].n_train, scales), layout.positions(), score)
+        model = LinearModel(Scaling(rows[0].n_train, scales), layout.positions(), (score,))
         return cls(layout, model, rows[0].window_hours, rows[0].age_cap)
 
     def score_aggregates(self, aggregates: DataFrame, described: DataFrame) -> DataFrame:
         """Predict the stays that have demographics and a vital sign, from aggregates labelled by ``source``."""
         records = stay_records(aggregates, described, FeatureRules(age_cap=self.age_cap))
-        days = self.model.output()[0] if self.model else F.lit(None).cast("double")
         counts = [F.zeroifnull(f"{s.name}_n_measurements_total").alias(f"n_{s.name}_values") for s in EVENT_SOURCES]
-        return (
-            records.where(F.col("complete") & F.lit(self.model is not None))
-            .withColumn("features", self.layout.values())
-            .select("icustay_id", "subject_id", *counts, days.alias("predicted_days"))
-        )
+        scorable = records.where(F.col("complete") & F.lit(self.model is not None))
+        stays = scorable.select("icustay_id", "subject_id", *counts, self.layout.values().alias("features"))
+        return predict(stays, [self.model or ConstantModel()], Task.REGRESSION).drop("model_no")
 
     def score_stays(self, catalog: Catalog, stays: DataFrame) -> DataFrame:
         """Predict rows of ``icustays`` from the events of their first hours."""

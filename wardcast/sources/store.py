@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
-from itertools import accumulate
+from itertools import accumulate, count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +59,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(files.list_folder(self.spark, f"{self.path}/_versions"))
+        return not self._lacks(1)
 
     def holds(self, batch: Batch) -> bool:
         """Whether ``batch`` has been applied."""
@@ -144,11 +145,17 @@ class StoredTable:
         others = [name for name in files.list_folder(self.spark, self.path) if name not in version.folders]
         return [f"{self.path}/{name}" for name in self._file_sizes(others) if name not in version.file_sizes]
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:012d}.json"
+
+    def _lacks(self, number: int) -> bool:
+        return not files.exists(self.spark, self._version_file(number))
+
     def _current(self) -> _Version:
-        names = files.list_folder(self.spark, f"{self.path}/_versions")
-        if not names:
-            return _Version()
-        return _Version(**json.loads(files.read_text(self.spark, f"{self.path}/_versions/{max(names)}")))
+        """Versions are numbered without gaps. A stream adds one per batch, so the last is found without a listing."""
+        beyond = next(filter(self._lacks, (2**power for power in count())))
+        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._lacks) - 1
+        return _Version(**json.loads(files.read_text(self.spark, self._version_file(last)))) if last else _Version()
 
     def _advance(
         self, version: _Version, batch: Batch, schema: StructType, folders: list[str], file_sizes: dict[str, int]
@@ -157,7 +164,7 @@ class StoredTable:
         self._commit(_Version(version.number + 1, schema.jsonValue(), folders, file_sizes, applied))
 
     def _commit(self, version: _Version) -> None:
-        files.create_text(self.spark, f"{self.path}/_versions/{version.number:012d}.json", json.dumps(asdict(version)))
+        files.create_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
 
     def _scan(self, version: _Version, parts: Iterable[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
