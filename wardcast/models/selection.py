@@ -25,6 +25,8 @@ FOLD_METRICS = {
 }
 # The metric that ranks each task's models, and the sign that makes more of it better.
 HEADLINE = {Task.REGRESSION: ("mae", -1), Task.CLASSIFICATION: ("kappa", 1)}
+# Past this many decimals, two scores can differ through nothing but the order in which they were summed.
+RELIABLE_DECIMALS = 12
 
 
 class Candidate(NamedTuple):
@@ -126,10 +128,11 @@ def ablation(fold_scores: DataFrame, task: Task, layout: FeatureLayout) -> DataF
         F.lit(len(layout.positions(labs=False))).cast("long").alias("n_features_no_labs"),
         F.lit(len(layout)).cast("long").alias("n_features"),
     ]
+    improvement = sign * (F.col(f"{metric}_{WITH_LABS}") - F.col(f"{metric}_{NO_LABS}"))
     return (
         fold_scores.groupBy("model")
         .agg(*sizes, *means)
-        .withColumn("improvement", sign * F.col(f"{metric}_{WITH_LABS}") - sign * F.col(f"{metric}_{NO_LABS}"))
+        .withColumn("improvement", F.round(improvement, RELIABLE_DECIMALS))
         .withColumn("rank", F.row_number().over(Window.orderBy(F.desc_nulls_last("improvement"), "model")))
     )
 

@@ -25,6 +25,8 @@ MAX_BOOSTING_SEARCHERS = 8
 MAX_JOINT_STEP = 0.4
 # Stands in for the share of a class that training never saw.
 TINY_SHARE = 1e-12
+# A stay's three class residuals have a fixed sum, so two perpendicular contrasts give the same splits for less work.
+CLASS_CONTRASTS = np.array([[1, 1], [0, -2], [-1, 1]]) / np.sqrt([2, 6])
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -76,6 +78,10 @@ class TreeLearner(Learner):
     def outputs(self, scores: np.ndarray) -> np.ndarray:
         """Lengths or probabilities from summed scores."""
 
+    def split_targets(self, residuals: np.ndarray) -> np.ndarray:
+        """What the splits should separate."""
+        return residuals if self.task is Task.REGRESSION else residuals @ CLASS_CONTRASTS
+
     def max_nodes(self) -> int:
         """An upper limit on the size of a fitted model, whatever the size of the data."""
         return 2 * self.trees * min(2**self.max_depth, self.max_shard_rows // self.min_leaf_rows + 1)
@@ -131,7 +137,7 @@ class Forest(TreeLearner):
             return random.permutation(len(bins.columns))[: isqrt(len(bins.columns))]
 
         draw = draw_columns if self.task is Task.CLASSIFICATION else None
-        return grow_tree(bins, residuals, weights, self.max_depth, self.min_leaf_rows, draw)
+        return grow_tree(bins, self.split_targets(residuals), weights, self.max_depth, self.min_leaf_rows, draw)
 
     def outputs(self, scores: np.ndarray) -> np.ndarray:
         return scores if self.task is Task.REGRESSION else scores / scores.sum(axis=1, keepdims=True)
@@ -179,7 +185,8 @@ class Boosting(TreeLearner):
         if self.feature_share < 1:
             width = len(bins.columns)
             bins = bins.select(random.permutation(width)[: max(1, round(self.feature_share * width))])
-        return grow_tree(bins, weights[:, None] * residuals, np.sign(weights), self.max_depth, self.min_leaf_rows)
+        targets = weights[:, None] * self.split_targets(residuals)
+        return grow_tree(bins, targets, np.sign(weights), self.max_depth, self.min_leaf_rows)
 
     def outputs(self, scores: np.ndarray) -> np.ndarray:
         if self.task is Task.REGRESSION:

@@ -6,6 +6,7 @@ every random draw is seeded by tree and shard, so a task that is run again gives
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
@@ -26,6 +27,8 @@ from wardcast.models.trees.model import TREE_COLUMNS, Trees
 from wardcast.models.trees.progress import Progress, Request, ShardFit
 from wardcast.models.trees.shards import count_shards, pack_shards, unpack_shards, with_shard
 
+logger = logging.getLogger(__name__)
+
 
 def train_ensembles(data: TrainingData, fits: Sequence[Fit]) -> list[Fitted]:
     """Train tree models in shared passes. The time taken is divided among them by their shares of the search.
@@ -39,6 +42,7 @@ def train_ensembles(data: TrainingData, fits: Sequence[Fit]) -> list[Fitted]:
 
     progress = Progress(requests, n_shards)
     while due := progress.due():
+        logger.info("adding stage %d to %d tree models, on %d shards", len(progress.finished) + 1, len(due), n_shards)
         grown = _find_splits(searching, progress).toArrow().sort_by("tree_no")
         effort += np.bincount(grown["model_no"], grown["seconds"], len(fits))
         stage = {model_no: Trees.from_table(_rows_of(grown, model_no)) for model_no, _ in due}
@@ -74,8 +78,8 @@ def _find_splits(shards: DataFrame, progress: Progress) -> DataFrame:
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in unpack_shards(batches):
-            for model_no, by_shard in turns[shard.models]:
-                if shard.number in by_shard:
+            for place, (model_no, by_shard) in enumerate(turns):
+                if shard.serves(place) and shard.number in by_shard:
                     started = time.perf_counter()
                     trees = list(ShardFit(progress, model_no, shard).propose(by_shard[shard.number]))
                     labels = {"model_no": model_no, "seconds": (time.perf_counter() - started) / len(trees)}
@@ -88,13 +92,16 @@ def _find_splits(shards: DataFrame, progress: Progress) -> DataFrame:
 def _fit_leaves(shards: DataFrame, progress: Progress, proposed: Broadcast) -> DataFrame:
     """The ``value`` of every leaf and output (its ``slot``) of the proposed trees, from the stays of all shards.
 
-    Single precision hides the order in which shards were added up, so that reruns grow the same trees.
+    A task adds up its own few shards before it hands anything on. Single precision hides the order in
+    which shards were added, so that reruns grow the same trees.
     """
 
     def sum_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in unpack_shards(batches):
-            for model_no, numbers in progress.due()[shard.models]:
-                sums = ShardFit(progress, model_no, shard).leaf_sums(Trees(*proposed.value[model_no]), numbers)
+        own = list(unpack_shards(batches))
+        for place, (model_no, numbers) in enumerate(progress.due()):
+            if serving := [shard for shard in own if shard.serves(place)]:
+                trees = Trees(*proposed.value[model_no])
+                sums = sum(ShardFit(progress, model_no, shard).leaf_sums(trees, numbers) for shard in serving)
                 residuals, curvatures = sums.reshape(2, -1)
                 slots = np.flatnonzero((residuals != 0) | (curvatures != 0))
                 columns = [np.full(len(slots), model_no, np.int32), slots, residuals[slots], curvatures[slots]]

@@ -24,15 +24,20 @@ _PACKED_COLUMNS = "shard int, lane int, lanes int, features binary, days binary,
 
 
 class Shard(NamedTuple):
-    """A random part of the training stays, in order of id, and the models that this copy of it serves."""
+    """A random part of the training stays, in order of id. It is copy number ``lane`` of ``lanes``."""
 
     number: int
-    models: slice
+    lane: int
+    lanes: int
     features: np.ndarray
     days: np.ndarray
     codes: np.ndarray
     folds: np.ndarray
 
+    def serves(self, place: int) -> bool:
+        """Whether this copy works on the model at some place in a list."""
+        return place % self.lanes == self.lane
+
 
 def count_shards(n_rows: int, n_features: int, max_rows: int) -> int:
     """Four times the stays make twice the shards of twice the size, until the size reaches its limit."""
@@ -88,7 +93,8 @@ def unpack_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[Shard]:
             days = np.frombuffer(row["days"].as_buffer(), np.float64)
             yield Shard(
                 row["shard"].as_py(),
-                slice(row["lane"].as_py(), None, row["lanes"].as_py()),
+                row["lane"].as_py(),
+                row["lanes"].as_py(),
                 np.frombuffer(row["features"].as_buffer(), np.float32).reshape(len(days), -1),
                 days,
                 np.frombuffer(row["codes"].as_buffer(), np.int32),

@@ -8,6 +8,7 @@ any text.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
@@ -34,6 +35,8 @@ from wardcast.operators.layout import (
 from wardcast.runtime import collect_bounded, pin
 from wardcast.sources.concepts import EVENT_SOURCES, LABS, VITALS, EventSource
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FeatureMatrix:
@@ -195,8 +198,9 @@ def profile_features(candidates: FeatureMatrix, rules: FeatureRules = FeatureRul
 def build_matrix(candidates: FeatureMatrix, rules: FeatureRules = FeatureRules()) -> FeatureMatrix:
     """The pinned model matrix: the complete stays, without sparse features and with gaps left unfilled."""
     pinned = FeatureMatrix(pin(candidates.rows), candidates.layout)
-    complete = FeatureMatrix(pinned.rows.where("complete").drop("complete"), pinned.layout)
-    return complete.select(profile_features(pinned, rules).layout.features)
+    profile = profile_features(pinned, rules)
+    logger.info("matrix of %d stays keeps %d of %d features", profile.n_stays, len(profile.layout), len(pinned.layout))
+    return FeatureMatrix(pinned.rows.where("complete").drop("complete"), pinned.layout).select(profile.layout.features)
 
 
 def require_same_stays(one: DataFrame, other: DataFrame) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 from wardcast.runtime import broadcast_if_small, pin
 from wardcast.sources import files
 
+logger = logging.getLogger(__name__)
+
 # Each merge also rewrites the smallest files up to this total, so that they do not pile up.
 COMPACTION_BYTES = 32 * 1024 * 1024
 
@@ -165,6 +168,7 @@ class StoredTable:
 
     def _commit(self, version: _Version) -> None:
         files.create_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
+        logger.info("%s is now at version %d", self.path, version.number)
 
     def _scan(self, version: _Version, parts: Iterable[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
