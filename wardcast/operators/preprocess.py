@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from wardcast.functions.lengths import CLASS_NAMES
 from wardcast.functions.literals import array_literal
 from wardcast.operators.quantiles import coarse_cell
 
+_PER_FEATURE = "PARTITION BY held_out, position"
+
 
 @dataclass(frozen=True)
 class FeatureScale:
@@ -71,7 +74,8 @@ def fit_scalings(rows: DataFrame, folds: int = 0) -> dict[int | None, Scaling]:
     MLlib's ``Imputer`` approximates the median, and Spark's exact ``median`` holds all of a feature's distinct
     values in one task. Here a first scan counts values in coarse cells to find the middle one. A second counts
     again with the middle cells broken down into their values, which is all that an exact median needs.
-    Both scans serve every fold, and the floating-point format bounds what they shuffle.
+    Both scans serve every fold, and the floating-point format bounds what they shuffle. One row per
+    part and feature is collected.
     """
     values = rows.selectExpr("fold" if folds else "0 AS fold", "posexplode(features) AS (position, value)")
     cells = values.withColumn("cell", coarse_cell("value"))
@@ -100,28 +104,29 @@ def _for_each_part(groups: DataFrame, folds: int) -> DataFrame:
 
 
 def _middle_cells(cells: DataFrame, folds: int) -> Column:
-    """By position, the cells that hold the median of any part of the data."""
+    """By position, the cells that hold the upper middle value of any part of the data."""
     counts = _for_each_part(cells.where("value IS NOT NULL").groupBy("fold", "position", "cell").count(), folds)
-    middles = counts.groupBy("held_out", "position").agg(F.expr("int(percentile(cell, 0.5, count)) AS cell"))
-    found = dict(middles.groupBy("position").agg(F.collect_set("cell")).collect())
-    return array_literal((found.get(position) for position in range(max(found, default=0) + 1)), "array<int>")
+    past_half = F.expr(f"2 * sum(count) OVER ({_PER_FEATURE} ORDER BY cell) > sum(count) OVER ({_PER_FEATURE})")
+    middles = counts.withColumn("past_half", past_half).where("past_half").groupBy("held_out", "position").min("cell")
+    found: dict[int, set[int]] = defaultdict(set)
+    for _, position, cell in middles.collect():
+        found[position].add(cell)
+    return array_literal((sorted(found[position]) for position in range(max(found, default=0) + 1)), "array<int>")
 
 
 def _summarise_features(groups: DataFrame) -> DataFrame:
-    """One row per part and position. Middle values that are not in the middle cell are the ends of two cells."""
-    feature = "PARTITION BY held_out, position"
+    """One row per part and position. A lower middle value outside the middle cell is the highest of its own cell."""
     ranked = groups.selectExpr(
         "*",
-        f"sum(n) OVER ({feature} ORDER BY lowest ROWS UNBOUNDED PRECEDING) AS n_from_below",
-        f"sum(n) OVER ({feature} ORDER BY highest DESC ROWS UNBOUNDED PRECEDING) AS n_from_above",
-        f"sum(n) OVER ({feature}) AS n_values",
-        f"try_divide(sum(n * mean) OVER ({feature}), sum(n) OVER ({feature})) AS centre",
+        f"sum(n) OVER ({_PER_FEATURE} ORDER BY highest ROWS UNBOUNDED PRECEDING) AS n_so_far",
+        f"sum(n) OVER ({_PER_FEATURE}) AS n_values",
+        f"try_divide(sum(n * mean) OVER ({_PER_FEATURE}), sum(n) OVER ({_PER_FEATURE})) AS centre",
     )
     return ranked.groupBy("held_out", "position").agg(
         F.expr("sum(n_rows) AS n_rows"),
         F.expr("sum(n) AS n"),
-        F.expr("max(highest) FILTER (WHERE 2 * n_from_above > n_values) AS lower_middle"),
-        F.expr("min(lowest) FILTER (WHERE 2 * n_from_below > n_values) AS upper_middle"),
+        F.expr("min(highest) FILTER (WHERE 2 * n_so_far >= n_values) AS lower_middle"),
+        F.expr("min(highest) FILTER (WHERE 2 * n_so_far > n_values) AS upper_middle"),
         F.expr("max(centre) AS mean"),
         F.expr("try_divide(sum(n * (variance + power(mean - centre, 2))), sum(n)) AS variance"),
         F.expr("min(lowest) = max(highest) AS constant"),
