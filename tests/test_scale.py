@@ -1,15 +1,19 @@
 """The plans that large and skewed tables depend on."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.hospital import BUN, ENTRY, HEART_RATE, odd_hospital
-from tests.support import assert_matches_sql, assert_same_rows, plan_of, run_sql, session_settings
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, session_settings, tuples
 from wardcast import runtime
+from wardcast.config import SplitRules
+from wardcast.operators import splits
 from wardcast.operators.cohort import demographics
-from wardcast.operators.metrics import match_forecasts, regression_scores
+from wardcast.operators.joins import join_evenly
+from wardcast.operators.metrics import match_forecasts
 from wardcast.operators.timeline import stay_timeline
 from wardcast.queries import events, quality
 from wardcast.sources.catalog import Catalog
@@ -24,6 +28,14 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
     "spark.sql.files.minPartitionNum": "8",
 }
+# The same without adaptive execution, so that only the jobs themselves can split a hot key.
+UNAIDED = AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}
+
+
+def largest_share(rows):
+    """The share of the rows that the fullest partition holds."""
+    sizes = Counter(tuples(rows.select(F.spark_partition_id())))
+    return max(sizes.values()) / sizes.total()
 
 
 @pytest.fixture(scope="module")
@@ -65,10 +77,26 @@ def test_the_vital_aggregates_read_five_columns_and_shuffle_only_partial_results
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_a_hot_stay_is_split_when_the_stays_are_too_many_to_broadcast(spark, hot_dir, query, sql, n_joins):
-    with session_settings(spark, AS_IF_LARGE):
+    with session_settings(spark, UNAIDED):
         result = query(spark, hot_dir)
-        assert_same_rows(result.collect(), run_sql(sql, hot_dir)[1])
-        assert plan_of(result).count("Join(skew=true)") == n_joins
+        assert_matches_sql(result, sql, hot_dir)
+        assert len(re.findall(r"SortMergeJoin \[[^]]*_salt", plan_of(result))) == n_joins
+
+
+@pytest.mark.parametrize("query", [events.clean_window_vitals, events.admission_interval_join])
+def test_no_task_gets_the_bulk_of_a_hot_stays_events(spark, hot_dir, query):
+    with session_settings(spark, UNAIDED):
+        assert largest_share(query(spark, hot_dir)) < 0.3
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_changes_no_row_and_spreads_null_keys_and_exact_copies(spark, how):
+    facts = spark.range(60_000, numPartitions=32).selectExpr("get(array(7, NULL, id), int(id % 3)) AS key", "0 AS copy")
+    lookup = spark.range(-2, 40_000).selectExpr("if(id < 0, NULL, id div 2) AS key", "id AS value")
+    with session_settings(spark, UNAIDED):
+        joined = join_evenly(facts, lookup, ["key"], how, spread_by="copy")
+        assert_same_rows(tuples(joined), tuples(facts.join(lookup, "key", how)))
+        assert largest_share(joined) < 0.3
 
 
 def test_timelines_take_one_shuffle_of_the_events_and_set_a_hot_stay_aside(spark, hot_dir):
@@ -99,13 +127,22 @@ def test_a_hot_patient_and_a_hot_forecast_target_are_split(spark):
         return many.select([columns.get(c.name, F.lit(None)).cast(c.dataType).alias(c.name) for c in schema_of(name)])
 
     stays = table("icustays", icustay_id=many.id, hadm_id=one, subject_id=one).withColumn("los_icu_days", F.lit(2.0))
-    described = demographics(stays, table("admissions", hadm_id=-many.id), table("patients", subject_id=-many.id))
-    forecasts = table("stay_forecasts", icustay_id=one, predicted_days=F.sqrt("id"))
-    scores = regression_scores(match_forecasts(forecasts, stays), ["forecaster"])
-    with session_settings(spark, AS_IF_LARGE):
-        for result, n_joins in ((described, 2), (scores, 1)):
-            result.toArrow()
-            assert plan_of(result).count("Join(skew=true)") == n_joins
+    admissions, patients = table("admissions", hadm_id=many.id), table("patients", subject_id=many.id)
+    forecasts = table("stay_forecasts", forecast_id=many.id, icustay_id=one)
+    with session_settings(spark, UNAIDED):
+        for result in (demographics(stays, admissions, patients), match_forecasts(forecasts, stays)):
+            assert result.count() == 90_000
+            assert largest_share(result) < 0.3
+
+
+def test_folds_are_the_same_when_the_patients_are_too_many_to_broadcast(spark, monkeypatch):
+    stays = spark.range(90_000, numPartitions=8).selectExpr("id AS icustay_id", "if(id % 3 > 0, 0, id) AS subject_id")
+    expected = tuples(splits.split_stays(stays, SplitRules(), 42, folds=True))
+    monkeypatch.setattr(splits, "MAX_BROADCAST_ROWS", 10)
+    with session_settings(spark, UNAIDED):
+        folded = splits.split_stays(stays, SplitRules(), 42, folds=True)
+    assert_same_rows(tuples(folded), expected)
+    assert largest_share(folded) < 0.3
 
 
 def test_only_a_side_of_checked_size_is_broadcast(spark, monkeypatch):

@@ -11,7 +11,7 @@ from wardcast.functions.numeric import has_number
 from wardcast.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR
 from wardcast.operators.cohort import stay_seconds
 from wardcast.operators.events import is_in_window, is_plausible, keyed_events, keyed_windows, match_keys, not_withdrawn
-from wardcast.operators.joins import join_null_safe
+from wardcast.operators.joins import join_evenly, join_null_safe
 from wardcast.runtime import pin
 from wardcast.sources.concepts import ConceptMap, EventSource
 
@@ -22,8 +22,7 @@ def cleaning_outcomes(
     """How many events each cleaning rule drops, and how many are kept. Every event counts exactly once.
 
     Events are shuffled at most once, to meet the windows. Whether their key belongs to the cohort at all
-    is looked up afterwards, on their counts. The counts are grouped by an expression and not by the join
-    column, so that a hot key can be split as it is in ``join_windows``.
+    is looked up afterwards, on their counts.
     """
     outcome = (
         F.when(F.col("concept").isNull(), "unmapped")
@@ -33,19 +32,12 @@ def cleaning_outcomes(
         .when(~is_plausible(), "implausible")
         .otherwise("kept")
     )
-    keys = match_keys(source)
-    windows = _disjoint_windows(cohort, source, hours).withColumnsRenamed({key: f"window_{key}" for key in keys})
-    inside = [*(F.col(key) == F.col(f"window_{key}") for key in keys), is_in_window()]
-    per_key = (
-        keyed_events(events, source)
-        .join(windows, inside, "left")
-        .join(concepts.table, "itemid", "left")
-        .groupBy(F.coalesce("window_stay_key", "stay_key").alias("stay_key"), outcome.alias("outcome"))
-        .count()
-    )
-    members = cohort.select(F.col(source.stay_key).alias("stay_key"), F.lit(True).alias("in_cohort")).distinct()
+    sides = keyed_events(events, source), _disjoint_windows(cohort, source, hours)
+    placed = join_evenly(*sides, match_keys(source), "left", spread_by="charttime", condition=is_in_window())
+    per_key = placed.join(concepts.table, "itemid", "left").groupBy(source.stay_key, outcome.alias("outcome")).count()
+    members = cohort.select(source.stay_key, F.lit(True).alias("in_cohort")).distinct()
     return (
-        per_key.join(members, "stay_key", "left")
+        per_key.join(members, source.stay_key, "left")
         .groupBy(F.when(F.col("in_cohort"), F.col("outcome")).otherwise("no_cohort_stay").alias("outcome"))
         .agg(F.sum("count").alias("n_rows"))
     )

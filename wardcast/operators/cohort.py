@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardcast.config import CohortRules
 from wardcast.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, age_in_years, elapsed_seconds
+from wardcast.operators.joins import join_evenly
 from wardcast.operators.ranking import MAX_WINDOW_ROWS, number_in_slices, number_in_windows
 
 COHORT_COLUMNS = ("icustay_id", "subject_id", "hadm_id", "intime", "los_icu_days")
@@ -56,17 +57,12 @@ def open_stays(icustays: DataFrame) -> DataFrame:
 
 def demographics(stays: DataFrame, admissions: DataFrame, patients: DataFrame) -> DataFrame:
     """Admission-time facts for the stays whose admission and patient are known. Age is not capped here."""
-    return (
-        stays.select("icustay_id", "subject_id", "hadm_id", "first_careunit")
-        .join(admissions.select("hadm_id", "admittime", *ADMISSION_CATEGORIES), "hadm_id")
-        .join(patients.select("subject_id", "gender", "dob"), "subject_id")
-        .select(
-            "icustay_id",
-            "subject_id",
-            "hadm_id",
-            "gender",
-            *ADMISSION_CATEGORIES,
-            "first_careunit",
-            age_in_years("dob", "admittime").alias("age_years"),
-        )
-    )
+    ids = ("icustay_id", "subject_id", "hadm_id")
+    described = stays.select(*ids, "first_careunit")
+    for key, lookup in [
+        ("hadm_id", admissions.select("hadm_id", "admittime", *ADMISSION_CATEGORIES)),
+        ("subject_id", patients.select("subject_id", "gender", "dob")),
+    ]:
+        described = join_evenly(described, lookup, [key], spread_by="icustay_id", counted=stays)
+    age = age_in_years("dob", "admittime").alias("age_years")
+    return described.select(*ids, "gender", *ADMISSION_CATEGORIES, "first_careunit", age)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.numeric import has_number
 from wardcast.functions.times import hours_after, start_of_day
+from wardcast.operators.joins import join_evenly
 from wardcast.sources.concepts import ConceptMap, EventSource
 
 
@@ -39,33 +40,30 @@ def match_keys(source: EventSource) -> list[str]:
     Where many stays can share a key, the calendar day is part of it, so that an event meets only the
     stays that are near it in time.
     """
-    return ["stay_key", "day"] if source.key_is_shared else ["stay_key"]
+    return [source.stay_key, "day"] if source.key_is_shared else [source.stay_key]
 
 
 def keyed_events(events: DataFrame, source: EventSource) -> DataFrame:
     """Events with their ``match_keys``. One without a time gets an arbitrary day, and lies in no window."""
-    keyed = events.withColumnRenamed(source.stay_key, "stay_key")
-    return keyed.withColumn("day", start_of_day("charttime")) if source.key_is_shared else keyed
+    return events.withColumn("day", start_of_day("charttime")) if source.key_is_shared else events
 
 
 def keyed_windows(stays: DataFrame, source: EventSource, hours: int) -> DataFrame:
     """Stays with their ``window_end`` and ``match_keys``; if the day is one, once for each that the window touches."""
-    windows = stays.withColumns({"stay_key": F.col(source.stay_key), "window_end": hours_after("intime", hours)})
+    windows = stays.withColumn("window_end", hours_after("intime", hours))
     if not source.key_is_shared:
         return windows
     days = F.sequence(F.col("intime").cast("date"), F.col("window_end").cast("date"))
     return windows.withColumn("day", F.explode(days.cast("array<timestamp_ntz>")))
 
 
-def join_windows(events: DataFrame, stays: DataFrame, source: EventSource, hours: int) -> DataFrame:
+def join_windows(events: DataFrame, stays: DataFrame, source: EventSource, hours: int, raw: DataFrame) -> DataFrame:
     """Pair events with every stay of their key whose first ``hours`` hold them.
 
-    Spark broadcasts the stays while they are under its size limit and shuffles beyond that. The join is on
-    ``stay_key``, a copy, so a later step that groups by the stay's own id does not rely on its partitioning.
-    That leaves adaptive execution free to split a stay that holds much of the table over many tasks,
-    and makes the aggregation combine each task's rows before it shuffles them.
+    Hot keys are looked for in the ``raw`` table that the events came from, of which only the keys need be read.
     """
-    joined = keyed_events(events, source).join(keyed_windows(stays, source, hours), match_keys(source))
+    sides = keyed_events(events, source), keyed_windows(stays, source, hours)
+    joined = join_evenly(*sides, match_keys(source), spread_by="charttime", counted=keyed_events(raw, source))
     return joined.where(is_in_window()).drop("day", "window_end")
 
 
@@ -80,7 +78,7 @@ def window_events(
     """The clean, plausible events of each stay's first ``hours``, with the stay's columns named in ``carry``."""
     plausible = harmonise(events, source, concepts).where(is_plausible()).drop("lo", "hi")
     stay_columns = dict.fromkeys(("icustay_id", source.stay_key, "intime", *carry))
-    return join_windows(plausible, stays.select(*stay_columns), source, hours)
+    return join_windows(plausible, stays.select(*stay_columns), source, hours, raw=events)
 
 
 def first_window_events(

@@ -5,15 +5,69 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardcast.runtime import broadcast_if_small, fits_broadcast, pin
+
+# A hot key is cut into pieces of a quarter of an average shuffle partition, though not into tiny ones.
+PIECES_PER_PARTITION = 4
+MIN_PIECE_ROWS = 1_000
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which null is a key like any other, as it is when grouping."""
+    return _equi_join(left, right, keys, how, "<=>")
+
+
+def join_evenly(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str,
+    condition: Column | None = None,
+    counted: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left equi-join that never sends all the facts of a hot key to one task.
+
+    A lookup within Spark's size limit is broadcast. Otherwise the facts are counted by key first, and those of a
+    hot key are dealt out by ``spread_by`` to pieces that each meet a copy of the key's lookup rows. ``counted``
+    may name a cheaper table to count, such as the facts before they were cleaned. A stream cannot be counted
+    ahead, so its hot keys are left to adaptive execution.
+    """
+    if fits_broadcast(lookup):
+        return _equi_join(facts, F.broadcast(lookup), keys, how, "=", condition)
+    hot = None if facts.isStreaming else _hot_keys(facts if counted is None else counted, keys)
+    if hot is None:
+        return _equi_join(facts, lookup, keys, how, "=", condition)
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        return join_null_safe(rows, hot, keys, "left").withColumn("_salt", F.expr(salt)).drop("_pieces")
+
+    # The input partition spreads even copies of one row, and unlike a random number it is the same on a retry.
+    dealt = salted(facts, f"pmod(hash({spread_by}, spark_partition_id()), coalesce(_pieces, 1))")
+    copied = salted(lookup, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
+    return _equi_join(dealt, copied, [*keys, "_salt"], how, "=", condition).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that need several ``_pieces``, if any. They are fewer than the pieces that all rows would make."""
+    n_pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece_rows = max(rows.count() // n_pieces, MIN_PIECE_ROWS)
+    sizes = rows.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {piece_rows})) AS _pieces"))
+    hot = pin(sizes.where("_pieces > 1"))
+    return None if hot.isEmpty() else broadcast_if_small(hot, n_pieces)
+
+
+def _equi_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, equals: str, condition: Column | None = None
+) -> DataFrame:
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    matches = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items()))
+    joined = left.join(right.withColumnsRenamed(renamed), matches if condition is None else matches & condition, how)
+    return joined.drop(*renamed.values())
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.lengths import CLASS_NAMES, length_band, length_class
 from wardcast.functions.numeric import is_finite, ratio_or_zero
-from wardcast.operators.joins import join_null_safe
+from wardcast.operators.joins import join_evenly, join_null_safe
 from wardcast.operators.quantiles import MEDIAN, exact_quantiles
 from wardcast.runtime import pin
 
@@ -30,7 +30,8 @@ def with_actuals(predictions: DataFrame) -> DataFrame:
 
 def match_forecasts(forecasts: DataFrame, cohort: DataFrame) -> DataFrame:
     """The forecasts that are about cohort stays, with what really happened."""
-    return with_actuals(forecasts.join(cohort.select("icustay_id", "los_icu_days"), "icustay_id"))
+    lengths = cohort.select("icustay_id", "los_icu_days")
+    return with_actuals(join_evenly(forecasts, lengths, ["icustay_id"], spread_by="forecast_id"))
 
 
 def residuals(predictions: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from wardcast.config import SplitRules
 from wardcast.functions.literals import array_literal
+from wardcast.operators.joins import join_evenly
 from wardcast.operators.ranking import MAX_WINDOW_ROWS, sliced_running_totals
-from wardcast.runtime import broadcast_if_small, collect_bounded, pin
+from wardcast.runtime import MAX_BROADCAST_ROWS, collect_bounded, pin
 
 TRAIN, TEST = "train", "test"
 
@@ -48,8 +49,12 @@ def split_stays(stays: DataFrame, rules: SplitRules, seed: int, folds: bool = Fa
     split = F.when(F.col("_draw") <= F.lit(last_draw), TEST).otherwise(TRAIN)
     divided = _with_draw(stays, "subject_id", seed).select(*stays.columns, split.alias("split"))
     if folds:
-        dealt = broadcast_if_small(_deal_folds(patients.where(split == TRAIN), rules.folds, n_patients), n_patients)
-        divided = pin(divided.join(dealt, "subject_id", "left").select(*divided.columns, "fold"))
+        dealt = _deal_folds(patients.where(split == TRAIN), rules.folds, n_patients)
+        if n_patients <= MAX_BROADCAST_ROWS:
+            folded = divided.join(F.broadcast(dealt), "subject_id", "left")
+        else:
+            folded = join_evenly(divided, dealt, ["subject_id"], "left", spread_by="icustay_id")
+        divided = pin(folded.select(*divided.columns, "fold"))
     require_no_leakage(divided, "split")
     return divided
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.numeric import steady_mean, steady_std
 from wardcast.functions.times import SECONDS_PER_DAY, elapsed_seconds
-from wardcast.operators.events import harmonise, join_windows
+from wardcast.operators.events import harmonise, is_in_window, join_windows, keyed_windows
 from wardcast.operators.ranking import MAX_WINDOW_ROWS, number_in_slices, number_in_windows, oversized_keys
 from wardcast.runtime import broadcast_if_small
 from wardcast.sources.concepts import VITALS, ConceptMap
@@ -20,11 +20,11 @@ ENDLESS_HOURS = 10_000 * 366 * 24
 
 
 def timeline_points(
-    chartevents: DataFrame, stays: DataFrame, concepts: ConceptMap, hours: int | None = TIMELINE_HOURS
+    chartevents: DataFrame, stays: DataFrame, concepts: ConceptMap, hours: int = TIMELINE_HOURS
 ) -> DataFrame:
-    """The stays' vital signs from entry on. Implausible values stay, since a chart should show them."""
-    vitals = harmonise(chartevents, VITALS, concepts).drop("lo", "hi")
-    return join_windows(vitals, stays.select("icustay_id", "intime"), VITALS, ENDLESS_HOURS if hours is None else hours)
+    """The vital signs of the stays' first ``hours``. Implausible values stay, since a chart should show them."""
+    vitals = harmonise(chartevents, VITALS, concepts)
+    return join_windows(vitals, stays.select("icustay_id", "intime"), VITALS, hours, raw=chartevents)
 
 
 def stay_timeline(
@@ -35,26 +35,30 @@ def stay_timeline(
     icustay_id: int | None = None,
     max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
-    """Vital signs numbered by time within each stay, or within one stay. ``hours=None`` sets no end.
+    """The ``timeline_points`` numbered by time within each stay, or within one stay. ``hours=None`` sets no end.
 
     Ordinary stays are joined and numbered within one shuffle. The few with more than ``max_window_rows``
-    entries are set aside beforehand and numbered in slices.
+    entries are set aside beforehand, joined by broadcast and numbered in slices.
     """
     if icustay_id is not None:
         chartevents, stays = (table.where(F.col("icustay_id") == icustay_id) for table in (chartevents, stays))
+    vitals = harmonise(chartevents, VITALS, concepts).drop("lo", "hi")
+    windows = keyed_windows(stays.select("icustay_id", "intime"), VITALS, ENDLESS_HOURS if hours is None else hours)
 
-    def numbered(number: Callable[..., DataFrame], entries: DataFrame) -> DataFrame:
-        return number(timeline_points(entries, stays, concepts, hours), ["stay_key"], ["charttime", "row_id"], "seq")
+    def numbered(number: Callable[..., DataFrame], entries: DataFrame, their_windows: DataFrame) -> DataFrame:
+        inside = entries.join(their_windows, "icustay_id").where(is_in_window())
+        return number(inside, ["icustay_id"], ["charttime", "row_id"], "seq")
 
     crowded = oversized_keys(chartevents, "icustay_id", max_window_rows)
     if n_crowded := crowded.count():
         crowded = broadcast_if_small(crowded, n_crowded)
-        ordinary = numbered(number_in_windows, chartevents.join(crowded, "icustay_id", "left_anti"))
-        points = ordinary.unionByName(numbered(number_in_slices, chartevents.join(crowded, "icustay_id", "left_semi")))
+        crowded_windows = broadcast_if_small(windows.join(crowded, "icustay_id", "left_semi"), n_crowded)
+        ordinary = numbered(number_in_windows, vitals.join(crowded, "icustay_id", "left_anti"), windows)
+        points = ordinary.unionByName(numbered(number_in_slices, vitals, crowded_windows))
     else:
-        points = numbered(number_in_windows, chartevents)
+        points = numbered(number_in_windows, vitals, windows)
     return points.select(
-        F.col("stay_key").alias("icustay_id"),
+        "icustay_id",
         "seq",
         "charttime",
         (elapsed_seconds("intime", "charttime") / SECONDS_PER_DAY).alias("day_fraction"),

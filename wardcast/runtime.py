@@ -28,7 +28,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Past 2,000 partitions Spark averages block sizes, which would hide a hot key from the skew join.
+    # Past 2,000 partitions Spark averages block sizes, which would hide a hot key in a stream from the skew join.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Events are joined to stays without being sorted wherever a partition of the stays is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
@@ -90,6 +90,12 @@ def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame
     return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of a table's size is within the session's broadcast limit. No job is run."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Collect a table that has to be small, and fail rather than cut it short if it is not."""
     collected = rows.limit(max_rows + 1).collect()

@@ -33,6 +33,8 @@ class DeliveredStatistics:
 
         Deliveries may come in any order, and after a stop all of them can simply be offered again.
         """
+        if self.table.holds(Batch(name)):
+            return False
         counted = window_events(events, self.stays, self.source, self.concepts, self.hours)
         changes = concept_statistics(counted, F.lit(1).cast("long").alias("n_deliveries"))
         return self.table.merge(changes, ["icustay_id"], _combine, Batch(name))
