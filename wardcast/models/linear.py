@@ -8,7 +8,7 @@ the normal equations singular.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -60,10 +60,10 @@ class LinearModel(Model):
 
     def _unscaled(self) -> dict[str, Sequence]:
         """The same scores over the filled features, so that no row has to be standardised."""
-        scales = [astuple(self.scaling.scales[position]) for position in self.positions]
-        medians, means, deviations = np.reshape(scales, (-1, 3)).T
+        scales = [self.scaling.scales[position] for position in self.positions]
+        medians, means, units = np.reshape([(scale.median, scale.mean, scale.unit) for scale in scales], (-1, 3)).T
         intercepts, coefficients = map(np.array, zip(*self.scores))
-        weights = coefficients / deviations
+        weights = coefficients / units
         arrays = {"medians": medians, "weights": weights, "offsets": intercepts - weights @ means}
         return {"positions": self.positions, **{name: array.tolist() for name, array in arrays.items()}}
 

@@ -25,6 +25,11 @@ class FeatureScale:
     mean: float
     deviation: float
 
+    @property
+    def unit(self) -> float:
+        """What the centred feature is divided by. A constant feature is only centred."""
+        return self.deviation or 1.0
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -46,11 +51,11 @@ class Scaling:
         return self._apply(positions, _fill)
 
     def standardised(self, positions: Sequence[int]) -> Column:
-        """The features at ``positions`` filled, centred and scaled. A constant feature is only centred."""
+        """The features at ``positions`` filled, centred and scaled."""
         return self._apply(positions, lambda value, scale: (_fill(value, scale) - scale["mean"]) / scale["unit"])
 
     def _apply(self, positions: Sequence[int], step: Callable[[Column, Column], Column]) -> Column:
-        fitted = {p: {"median": s.median, "mean": s.mean, "unit": s.deviation or 1.0} for p, s in self.scales.items()}
+        fitted = {p: {"median": s.median, "mean": s.mean, "unit": s.unit} for p, s in self.scales.items()}
         entries = [{"position": position, **fitted.get(position, {})} for position in positions]
         scales = array_literal(entries, "struct<position: int, median: double, mean: double, unit: double>")
         return evaluate_once(
