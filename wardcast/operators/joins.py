@@ -55,10 +55,14 @@ def join_evenly(
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that need several ``_pieces``, if any. They are fewer than the pieces that all rows would make."""
     n_pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece_rows = max(rows.count() // n_pieces, MIN_PIECE_ROWS)
-    sizes = rows.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {piece_rows})) AS _pieces"))
-    hot = pin(sizes.where("_pieces > 1"))
-    return None if hot.isEmpty() else broadcast_if_small(hot, n_pieces)
+    sizeable_key = F.when(F.col("count") > MIN_PIECE_ROWS, F.struct(*keys)).alias("_key")
+    sizes = pin(rows.groupBy(*keys).count().groupBy(sizeable_key).agg(F.sum("count").alias("n")))
+    total, largest = sizes.selectExpr("sum(n)", "max(n) FILTER (WHERE _key IS NOT NULL)").first()
+    piece_rows = max((total or 0) // n_pieces, MIN_PIECE_ROWS)
+    if largest is None or largest <= piece_rows:
+        return None
+    hot = sizes.where(f"_key IS NOT NULL AND n > {piece_rows}")
+    return broadcast_if_small(hot.selectExpr("_key.*", f"int(ceil(n / {piece_rows})) AS _pieces"), n_pieces)
 
 
 def _equi_join(
