@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wardcast.config import CohortRules, SplitRules, StudyConfig
-from wardcast.models.presets import SEARCH_DRAWS, standard_lineup
+from wardcast.models.presets import SEARCH_DRAWS, Lineup, standard_lineup
 from wardcast.operators.cohort import open_stays
 from wardcast.operators.timeline import stay_timeline
 from wardcast.plans.classification import run_classification
