@@ -4,15 +4,29 @@ from __future__ import annotations
 
 import contextlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.hospital import Hospital, odd_hospital
+from wardcast.models.ensembles import TreeLearner
+from wardcast.models.presets import Lineup, standard_lineup
 from wardcast.plans.study import Study
 
 
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption("--all-trees", action="store_true", help="fit ensembles at their full size, which takes an hour")
+
+
+def sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session that does the jobs no favours.
@@ -40,17 +54,17 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -72,3 +86,24 @@ def odd_study(spark: SparkSession, odd_dir: str) -> Study:
 def large_study(spark: SparkSession, large_dir: str) -> Study:
     """Enough stays for held-out scores to mean something."""
     return Study(spark, large_dir)
+
+
+@pytest.fixture(scope="session")
+def lineup(pytestconfig: pytest.Config) -> Callable[..., Lineup]:
+    """Makes the standard lineup with only so many trees per ensemble, unless all are asked for."""
+
+    def shortened(trees: int, *settings: int) -> Lineup:
+        def cut(learners: Mapping) -> dict:
+            return {key: replace(old, trees=trees) if isinstance(old, TreeLearner) else old for key, old in learners.items()}
+
+        full = standard_lineup(*settings)
+        return full if pytestconfig.getoption("--all-trees") else Lineup(cut(full.learners), cut(full.search))
+
+    return shortened
+
+
+@pytest.fixture
+def few_trees(lineup: Callable[..., Lineup], monkeypatch: pytest.MonkeyPatch) -> None:
+    """Makes queries and commands use the shortened lineup."""
+    for module in ("wardcast.plans.study", "wardcast.cli"):
+        monkeypatch.setattr(f"{module}.standard_lineup", partial(lineup, 6))

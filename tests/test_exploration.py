@@ -1,5 +1,7 @@
 """Components, silhouettes and clusters against NumPy."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -86,6 +88,22 @@ def test_silhouette_of_the_length_classes(spark, odd_dir, stays, points):
     assert tuple(exploration.silhouette(spark, odd_dir).first()) == pytest.approx(expected)
 
 
+def test_a_sample_of_5000_stays_gives_nearly_the_silhouette_of_all(spark, large_dir, large_study):
+    points = Points.of(large_study.matrix)
+    exact = clusters.silhouettes(points.rows, ["los_class"], 42, points.count).first()
+    sampled = exploration.silhouette(spark, large_dir).first()
+    assert sampled.n_scored == 5_000 < exact.n_scored
+    assert sampled.silhouette == pytest.approx(exact.silhouette, abs=0.01)
+    assert (sampled.mean_a, sampled.mean_b) == pytest.approx((exact.mean_a, exact.mean_b), rel=0.03)
+
+
+def test_clusters_depend_neither_on_row_order_nor_on_partitioning(odd_study):
+    points = Points.of(odd_study.matrix)
+    reordered = replace(points, rows=points.rows.repartition(5).sortWithinPartitions("los_icu_days"))
+    one, other = (clusters.sweep_clusters(rows, 42, ClusterRules(counts=(6,), starts=1)) for rows in (points, reordered))
+    assert list(by_stay(one.assigned)["cluster_6"]) == list(by_stay(other.assigned)["cluster_6"])
+
+
 def test_every_clustering_is_settled_and_scored_as_returned(spark, odd_dir, points):
     sweep = exploration.kmeans_sweep(spark, odd_dir).toPandas().sort_values("icustay_id")
     scores = sweep.groupby("k")[["inertia", "silhouette", "is_best"]].first()

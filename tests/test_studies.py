@@ -10,9 +10,10 @@ from tests.hospital import DAY, Hospital, odd_hospital
 from tests.support import assert_same_rows, by_stay, tuples
 from wardcast.config import ClusterRules, StudyConfig
 from wardcast.models.baselines import MajorityBaseline, MeanBaseline
+from wardcast.models.ensembles import Forest
 from wardcast.models.presets import SEARCH_SPACE, Lineup, Setting, draw_settings
+from wardcast.models.selection import NO_LABS, WITH_LABS, Candidate, ablation, cross_validate, importance_table
 from wardcast.models.training import Task
-from wardcast.models.trees import Forest
 from wardcast.plans.classification import run_classification
 from wardcast.plans.features import class_distributions
 from wardcast.plans.full import run_full_study
@@ -29,8 +30,8 @@ SHORT_LINEUP = Lineup(
 
 
 @pytest.fixture(scope="module")
-def study(spark, small_dir, tmp_path_factory):
-    return Study(spark, small_dir, cache_dir=str(tmp_path_factory.mktemp("extracts")))
+def study(spark, small_dir, lineup, tmp_path_factory):
+    return Study(spark, small_dir, lineup=lineup(5), cache_dir=str(tmp_path_factory.mktemp("extracts")))
 
 
 @pytest.fixture(scope="module")
@@ -81,9 +82,23 @@ def test_leaderboards_and_ablations_follow_from_the_fold_scores(report, task, me
     assert list(board[f"{metric}_mean"]) == pytest.approx(list(means))
     assert list(board[f"{metric}_std"]) == pytest.approx(list(models[metric].std(ddof=0)))
     assert list(board["rank"]) == list((-sign * means).groupby("matrix").rank(method="first"))
-    ablation = report(f"{task}_ablation").sort_values("model")
-    assert list(ablation.improvement) == pytest.approx(list(sign * (means["with_labs"] - means["no_labs"])))
-    assert list(ablation["rank"]) == list(ablation.improvement.rank(method="first", ascending=False))
+    gains = report(f"{task}_ablation").sort_values("model")
+    assert list(gains.improvement) == pytest.approx(list(sign * (means["with_labs"] - means["no_labs"])))
+    assert list(gains["rank"]) == list(gains.improvement.rank(method="first", ascending=False))
+
+
+@pytest.mark.parametrize("name", ["gbt_regressor", "logistic"])
+def test_with_enough_stays_the_labs_help(large_study, lineup, name):
+    learner = lineup(12).learners[name]
+    candidates = [Candidate(name, matrix, learner, large_study.positions(matrix)) for matrix in (WITH_LABS, NO_LABS)]
+    scores = cross_validate(large_study.training, candidates, learner.task)
+    assert ablation(scores, learner.task, large_study.matrix.layout).first().improvement > 0
+
+
+def test_with_enough_stays_lab_values_matter_and_flags_hardly_do(spark, large_study, lineup):
+    (model,) = large_study.refit(next(iter(lineup(12).search.values())))
+    shares = importance_table(spark, large_study.matrix.layout, model.importances()).first()
+    assert shares.lab_share > 0.25 and shares.flag_share < 0.1
 
 
 def test_every_classifier_beats_the_majority_and_the_best_is_tested(report):

@@ -1 +1,3 @@
 """Length-of-stay studies on intensive-care records, as Spark jobs."""
+
+__version__ = "0.2.0"

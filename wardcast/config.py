@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from wardcast.functions.lengths import CLASS_EDGES, ClassEdges
+
 # Observation windows, in hours, that a study weighs against each other.
 CANDIDATE_WINDOWS = (6, 24, 48, 72)
 
@@ -29,6 +31,11 @@ class FeatureRules:
     max_missing: float = 0.6
     max_missing_labs: float = 0.8
     measured_flags: bool = True
+    statistics: tuple[str, ...] = ("mean", "min", "max", "std", "count")
+
+    def __post_init__(self) -> None:
+        if not 0 < len(self.statistics) == len(set(self.statistics) & set(FeatureRules.statistics)):
+            raise ValueError(f"statistics must be different ones of {FeatureRules.statistics}, got {self.statistics}")
 
 
 @dataclass(frozen=True)
@@ -65,7 +72,11 @@ class StudyConfig:
     features: FeatureRules = field(default_factory=FeatureRules)
     split: SplitRules = field(default_factory=SplitRules)
     clusters: ClusterRules = field(default_factory=ClusterRules)
+    class_edges: ClassEdges = CLASS_EDGES
+    use_cache: bool = True
 
     def __post_init__(self) -> None:
         if self.window_hours <= 0:
             raise ValueError(f"window_hours must be positive, got {self.window_hours}")
+        if not 0 < self.class_edges.short < self.class_edges.medium:
+            raise ValueError(f"class edges must be positive and ascending, got {tuple(self.class_edges)}")

@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardcast.functions.literals import array_literal
 
-# The ordinal length classes; a class's code is its position. Each includes its upper end, in days.
+
+class ClassEdges(NamedTuple):
+    """The longest short stay and the longest medium one, in days."""
+
+    short: float
+    medium: float
+
+
+# The ordinal length classes; a class's code is its position.
 CLASS_NAMES = ("short", "medium", "long")
-SHORT_MAX_DAYS = 3.0
-MEDIUM_MAX_DAYS = 7.0
+CLASS_EDGES = ClassEdges(short=3.0, medium=7.0)
 
 # Edges, in days, of the bands that errors are reported by. Each band includes its lower end.
 BAND_EDGES = (0, 2, 5, 10, 20, float("inf"))
@@ -20,11 +28,11 @@ BAND_EDGES = (0, 2, 5, 10, 20, float("inf"))
 PROBABILITY_COLUMNS = tuple(f"p_{name}" for name in CLASS_NAMES)
 
 
-def class_code(days: str) -> Column:
+def class_code(days: str, edges: ClassEdges = CLASS_EDGES) -> Column:
     """0, 1 or 2 for a length in days; null for a missing or negative one."""
     return F.expr(
-        f"""CASE WHEN {days} < 0 OR isnan({days}) THEN NULL WHEN {days} <= {SHORT_MAX_DAYS} THEN 0
-                 WHEN {days} <= {MEDIUM_MAX_DAYS} THEN 1 WHEN {days} > {MEDIUM_MAX_DAYS} THEN 2 END"""
+        f"""CASE WHEN {days} < 0 OR isnan({days}) THEN NULL WHEN {days} <= {edges.short} THEN 0
+                 WHEN {days} <= {edges.medium} THEN 1 WHEN {days} > {edges.medium} THEN 2 END"""
     )
 
 
@@ -33,9 +41,9 @@ def class_name(code: Column) -> Column:
     return F.get(array_literal(CLASS_NAMES, "string"), code.cast("int"))
 
 
-def length_class(days: str) -> Column:
+def length_class(days: str, edges: ClassEdges = CLASS_EDGES) -> Column:
     """'short', 'medium' or 'long' for a length in days."""
-    return class_name(class_code(days))
+    return class_name(class_code(days, edges))
 
 
 def length_band(days: str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardcast.config import ClusterRules
 from wardcast.functions.arrays import array_sum
-from wardcast.functions.lengths import MEDIUM_MAX_DAYS
+from wardcast.functions.lengths import CLASS_EDGES, ClassEdges
 from wardcast.models.arrays import to_matrix
 from wardcast.models.components import Points
 from wardcast.models.training import solver_input, solvers_at_once
@@ -132,7 +132,7 @@ def _assign_clusters(points: Points, seed: int, counts: Sequence[int], starts: i
     assigned = points.vectors()
     if not points.positions:
         return assigned.withColumns({f"cluster_{k}": F.lit(0) for k in counts})
-    vectors = solver_input(assigned.select("features"), points.count)
+    vectors = solver_input(assigned.select("icustay_id", "features"), points.count)
 
     def fit(run: tuple[int, int]) -> KMeansModel:
         k, start = run
@@ -151,12 +151,12 @@ def _by_count(assigned: DataFrame, counts: Sequence[int], column: str) -> DataFr
     return assigned.select(column, F.inline(F.array(*labels))).select("k", column, "cluster")
 
 
-def cluster_profile(stays: DataFrame) -> DataFrame:
+def cluster_profile(stays: DataFrame, edges: ClassEdges = CLASS_EDGES) -> DataFrame:
     """Per ``cluster``: its size, and its mean and median length and share of long stays to two decimals."""
     days = F.col("los_icu_days")
     medians = exact_quantiles(stays, ["cluster"], "los_icu_days", MEDIAN)
     means = stays.groupBy("cluster").agg(
-        F.avg(days).alias("mean"), F.avg((days > MEDIUM_MAX_DAYS).cast("double")).alias("long")
+        F.avg(days).alias("mean"), F.avg((days > edges.medium).cast("double")).alias("long")
     )
     return medians.join(means, "cluster").select(
         "cluster",

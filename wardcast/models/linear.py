@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.arrays import dot, evaluate_once, softmax
-from wardcast.functions.lengths import CLASS_NAMES, class_code
+from wardcast.functions.lengths import CLASS_NAMES
 from wardcast.models.arrays import from_matrix, to_matrix
 from wardcast.models.components import principal_axes
 from wardcast.models.training import ConstantModel, Model, SoloLearner, Task, TrainingData, per_model, solver_input
@@ -111,9 +111,10 @@ class Logistic(SoloLearner):
         seen = [code for code, count in enumerate(targets.class_counts) if count]
         if not varying or len(seen) == 1:
             return ConstantModel(tuple(bool(count) / len(seen) for count in targets.class_counts))
-        code = class_code("los_icu_days")
+        code = data.class_code
         examples = data.part(held_out).select(
             scaling.standardised(varying).alias("features"),
+            "icustay_id",
             (F.array_position(F.lit(seen), code) - 1).alias("label"),
             F.lit(balanced_weights(targets.class_counts))[code].alias("weight"),
         )

@@ -2,32 +2,40 @@
 
 from __future__ import annotations
 
+import time
+from abc import abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.functions.lengths import CLASS_NAMES, class_code
+from wardcast.functions.lengths import CLASS_NAMES
 from wardcast.functions.numeric import ratio_or_zero
-from wardcast.models.training import Model, SoloLearner, Task, TrainingData
+from wardcast.models.training import ConstantModel, Fit, Fitted, Learner, Model, Task, TrainingData
 from wardcast.operators.joins import union_all
 from wardcast.operators.preprocess import balanced_weights
-from wardcast.runtime import shared_folder
+from wardcast.runtime import run_concurrently
 
 _CODES = range(len(CLASS_NAMES))
 
 
 @dataclass(frozen=True)
 class MLlibModel(Model):
-    """One fitted MLlib model, or one per class, and the expression that prepares its input."""
+    """Fitted MLlib models whose outputs are averaged, and the expression that prepares their input.
+
+    With ``one_vs_rest`` the parts take turns at the classes.
+    """
 
     task: Task
     positions: tuple[int, ...]
     vector: Column
     parts: tuple[Transformer, ...]
+    one_vs_rest: bool
 
     @classmethod
     def apply_all(cls, rows: DataFrame, models: Mapping[int, MLlibModel]) -> DataFrame:
@@ -38,43 +46,79 @@ class MLlibModel(Model):
         return dict(zip(self.positions, sum(shares).tolist())) if shares else {}
 
     def _apply(self, rows: DataFrame) -> DataFrame:
-        scored = rows.withColumn("features", self.vector)
-        for number, part in enumerate(self.parts):
-            result = F.array("prediction") if self.task is Task.REGRESSION else vector_to_array(F.col("probability"))
-            scored = part.transform(scored).select(*scored.columns, result.alias(f"part_{number}"))
+        scored, names = rows.withColumn("features", self.vector), [f"part_{n}" for n in range(len(self.parts))]
+        for name, part in zip(names, self.parts):
+            result = F.col("prediction") if self.task is Task.REGRESSION else vector_to_array(F.col("probability"))
+            scored = part.transform(scored).select(*scored.columns, result.alias(name))
         if self.task is Task.REGRESSION:
-            return scored.select(*rows.columns, F.col("part_0").alias("output"))
-        if len(self.parts) == 1:
-            chances = [F.zeroifnull(F.get("part_0", code)) for code in _CODES]
+            return scored.select(*rows.columns, F.array(sum(map(F.col, names)) / len(names)).alias("output"))
+        if self.one_vs_rest:
+            chances = [sum(F.zeroifnull(F.get(name, 1)) for name in names[code :: len(_CODES)]) for code in _CODES]
         else:
-            chances = [F.zeroifnull(F.get(f"part_{code}", 1)) for code in _CODES]
+            chances = [sum(F.zeroifnull(F.get(name, code)) for name in names) for code in _CODES]
         return scored.select(*rows.columns, F.array(*[ratio_or_zero(p, sum(chances)) for p in chances]).alias("output"))
 
 
-@dataclass(frozen=True)
-class MLlibLearner(SoloLearner):
-    """An estimator with default column names, fitted on median-filled and optionally standardised features.
+class _Job(NamedTuple):
+    """One run of an MLlib estimator towards a requested model."""
+
+    fit: Fit
+    estimator: Estimator
+    label: Column
 
-    ``one_vs_rest`` fits a binary classifier per class and rescales their probabilities to sum to 1.
+
+@dataclass(frozen=True, kw_only=True)
+class MLlibLearner(Learner):
+    """MLlib estimators, fitted on the median-filled and optionally standardised features that vary.
+
+    ``one_vs_rest`` fits a classifier per class and rescales their probabilities to sum to 1.
     """
 
-    estimator: Estimator
     task: Task
     standardise: bool = False
     balanced: bool = False
     one_vs_rest: bool = False
 
-    def fit(self, data: TrainingData, positions: Sequence[int], held_out: int | None) -> MLlibModel:
-        shared_folder(data.rows.sparkSession)
-        scaling, code = data.scaling(held_out), class_code("los_icu_days")
-        usable = scaling.usable(positions)
-        vector = array_to_vector(scaling.standardised(usable) if self.standardise else scaling.filled(usable))
-        weight = F.lit(balanced_weights(data.targets(held_out).class_counts))[code]
-        examples = data.part(held_out).withColumns({"features": vector, "weight": weight})
+    @abstractmethod
+    def estimators(self) -> list[Estimator]:
+        """One or more estimators, with default column names, whose models are averaged."""
+
+    @classmethod
+    def fit_all(cls, data: TrainingData, fits: Sequence[Fit]) -> list[Fitted]:
+        """Every estimator and class is a job of its own, and a model's time is the sum of its jobs' times."""
+
+        def run(job: _Job) -> tuple[Transformer, float]:
+            examples = job.fit.learner._examples(data, job.fit).withColumn("label", job.label.cast("double"))
+            with data.solver_slots():
+                started = time.perf_counter()
+                return job.estimator.fit(examples), time.perf_counter() - started
+
+        jobs = [fit.learner._jobs(data, fit) for fit in fits]
+        done = iter(run_concurrently(data.rows.sparkSession, run, [job for own in jobs for job in own]))
+        return [fit.learner._assemble(data, fit, list(islice(done, len(own)))) for fit, own in zip(fits, jobs)]
+
+    def _jobs(self, data: TrainingData, fit: Fit) -> list[_Job]:
+        if not data.scaling(fit.held_out).varying(fit.positions):
+            return []
         if self.task is Task.REGRESSION:
             labels = [F.col("los_icu_days")]
         else:
-            labels = [code == known for known in _CODES] if self.one_vs_rest else [code]
-        estimator = self.estimator.copy({self.estimator.getParam("weightCol"): "weight"} if self.balanced else {})
-        parts = [estimator.fit(examples.withColumn("label", label.cast("double"))) for label in labels]
-        return MLlibModel(self.task, usable, vector, tuple(parts))
+            labels = [data.class_code == code for code in _CODES] if self.one_vs_rest else [data.class_code]
+        estimators = [one.setWeightCol("weight") if self.balanced else one for one in self.estimators()]
+        return [_Job(fit, estimator.copy(), label) for estimator in estimators for label in labels]
+
+    def _examples(self, data: TrainingData, fit: Fit) -> DataFrame:
+        vectors = data.vectors(data.scaling(fit.held_out).varying(fit.positions), fit.held_out, self.standardise)
+        weights = balanced_weights(data.targets(fit.held_out).class_counts)
+        return vectors.withColumn("weight", F.lit(weights)[data.class_code])
+
+    def _assemble(self, data: TrainingData, fit: Fit, done: Sequence[tuple[Transformer, float]]) -> Fitted:
+        scaling, targets = data.scaling(fit.held_out), data.targets(fit.held_out)
+        if not done:
+            counts = [bool(count) if self.balanced else count for count in targets.class_counts]
+            shares = tuple(count / sum(counts) for count in counts)
+            return Fitted(ConstantModel((targets.mean_days,) if self.task is Task.REGRESSION else shares), 0.0)
+        parts, seconds = zip(*done)
+        varying = scaling.varying(fit.positions)
+        vector = array_to_vector(scaling.standardised(varying) if self.standardise else scaling.filled(varying))
+        return Fitted(MLlibModel(self.task, varying, vector, parts, self.one_vs_rest), sum(seconds))

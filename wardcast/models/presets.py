@@ -9,9 +9,9 @@ from itertools import product
 from typing import NamedTuple
 
 from wardcast.models.baselines import MajorityBaseline, MeanBaseline
+from wardcast.models.ensembles import Boosting, Forest
 from wardcast.models.linear import Logistic, Ridge
 from wardcast.models.training import Learner, Task
-from wardcast.models.trees import Boosting, Forest, TreeLearner, on_mllib
 
 # The values that the search draws each setting of the boosted regressor from.
 SEARCH_SPACE = {
@@ -66,14 +66,6 @@ class Lineup:
         """The learners for one task."""
         return {name: learner for name, learner in self.learners.items() if learner.task is task}
 
-    def with_mllib_trees(self) -> Lineup:
-        """The same lineup with every forest and boosted model run by MLlib."""
-
-        def moved(learners: Mapping) -> dict:
-            return {key: on_mllib(old) if isinstance(old, TreeLearner) else old for key, old in learners.items()}
-
-        return Lineup(moved(self.learners), moved(self.search))
-
 
 def standard_lineup(seed: int = 42, draws: int = SEARCH_DRAWS) -> Lineup:
     """A baseline, a linear model, a forest and three boosting presets per task, and some settings to search."""

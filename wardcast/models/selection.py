@@ -8,14 +8,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardcast.functions.lengths import PROBABILITY_COLUMNS
+from wardcast.functions.lengths import PROBABILITY_COLUMNS, ClassEdges
 from wardcast.functions.literals import array_literal, literal_table
 from wardcast.models.presets import Setting
 from wardcast.models.training import Fit, Learner, Task, TrainingData, per_model, predict, train
 from wardcast.operators.auroc import exact_auroc
-from wardcast.operators.layout import FeatureLayout
+from wardcast.operators.layout import FLAG_SUFFIX, FeatureLayout
 from wardcast.operators.metrics import classification_metrics, regression_scores, with_actuals
 from wardcast.runtime import pin
+from wardcast.sources.concepts import LABS
 
 WITH_LABS, NO_LABS = "with_labs", "no_labs"
 
@@ -44,10 +45,11 @@ class Trials(NamedTuple):
     fits: DataFrame
     predictions: DataFrame
     task: Task
+    edges: ClassEdges
 
     def scores(self) -> DataFrame:
         """One pinned row per fit: the ``n`` stays that it predicted, the task's metrics and ``fit_seconds``."""
-        scored = with_actuals(self.predictions)
+        scored = with_actuals(self.predictions, self.edges)
         if self.task is Task.REGRESSION:
             scores = regression_scores(scored, ["model_no"])
         else:
@@ -82,7 +84,8 @@ def _run_trials(
         "model": per_model({number: candidate.model for number, (candidate, _) in enumerate(runs)}, "string"),
         "matrix": per_model({number: candidate.matrix for number, (candidate, _) in enumerate(runs)}, "string"),
     }
-    return Trials(fits, predict(stays, [model for model, _ in fitted], task, chosen).withColumns(names), task)
+    predictions = predict(stays, [model for model, _ in fitted], task, chosen).withColumns(names)
+    return Trials(fits, predictions, task, data.edges)
 
 
 def cross_validate(data: TrainingData, candidates: Sequence[Candidate], task: Task) -> DataFrame:
@@ -156,8 +159,8 @@ def importance_table(
     """Features ranked by their share of a model's split gain, with the shares of labs and of measured flags."""
     total = sum(gains.values()) or 1.0
     rows = [
-        (feature.name, feature.is_lab, feature.is_flag, gains.get(position, 0.0) / total)
-        for position, feature in enumerate(layout.features)
+        (name, name.startswith(LABS.feature_prefix), name.endswith(FLAG_SUFFIX), gains.get(position, 0.0) / total)
+        for position, name in enumerate(layout.names)
     ]
     shares = {
         f"{kind}_share": F.sum(F.col("importance") * F.col(f"is_{kind}").cast("int")).over(Window.partitionBy())

@@ -1,7 +1,7 @@
 """What all supervised models share: training data, requests to fit, and prediction.
 
 A study fits well over a hundred models to overlapping parts of one table. Fits are therefore asked
-for in lists, and each family of learners may serve its whole list from the same passes over the data.
+for in lists and run side by side, and what they have in common is computed once.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
-from threading import Lock
+from threading import BoundedSemaphore, Lock
 from typing import NamedTuple, TypeVar
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.functions.lengths import PROBABILITY_COLUMNS, class_code, class_name
+from wardcast.functions.lengths import CLASS_EDGES, PROBABILITY_COLUMNS, ClassEdges, class_code, class_name
 from wardcast.functions.literals import array_literal
 from wardcast.operators.joins import union_all
 from wardcast.operators.preprocess import Scaling, class_counts, fit_scalings
@@ -36,11 +37,6 @@ class Task(Enum):
     REGRESSION = "regression"
     CLASSIFICATION = "classification"
 
-    @property
-    def n_outputs(self) -> int:
-        """How many numbers a model gives for each stay."""
-        return 1 if self is Task.REGRESSION else len(PROBABILITY_COLUMNS)
-
 
 class Targets(NamedTuple):
     """A summary of the lengths of some training stays."""
@@ -61,12 +57,16 @@ class TrainingData:
     A part of the data is named by the fold that it leaves out; None names all of it.
     """
 
-    def __init__(self, rows: DataFrame, folds: int = 0) -> None:
+    def __init__(self, rows: DataFrame, folds: int = 0, edges: ClassEdges = CLASS_EDGES) -> None:
         self.rows = rows if folds else rows.withColumn("fold", F.lit(0))
         self.folds = folds
+        self.edges = edges
+        self.class_code = class_code("los_icu_days", edges)
         self._parts = {None: F.lit(True)} | {fold: F.col("fold") != fold for fold in range(folds)}
         self._targets: dict[int | None, Targets] = {}
         self._scalings: dict[int | None, Scaling] = {}
+        self._vectors: dict[tuple, DataFrame] = {}
+        self._slots: BoundedSemaphore | None = None
         self._lock = Lock()
 
     def part(self, held_out: int | None) -> DataFrame:
@@ -77,7 +77,7 @@ class TrainingData:
         """The lengths outside a fold. All parts are summarised together on first use."""
         with self._lock:
             if not self._targets:
-                summaries = self.rows.agg(*map(_summarise_targets, self._parts.values())).first()
+                summaries = self.rows.agg(*map(self._summarise_targets, self._parts.values())).first()
                 self._targets = {part: Targets(*summary) for part, summary in zip(self._parts, summaries)}
         return self._targets[held_out]
 
@@ -88,10 +88,26 @@ class TrainingData:
                 self._scalings = fit_scalings(self.rows, self.folds)
         return self._scalings[held_out]
 
+    def vectors(self, positions: tuple[int, ...], held_out: int | None, standardise: bool) -> DataFrame:
+        """The ``solver_input`` of the rows outside a fold, with filled feature vectors. All models share it."""
+        scaling, n_rows, key = self.scaling(held_out), self.targets(held_out).n, (positions, held_out, standardise)
+        with self._lock:
+            if key not in self._vectors:
+                vector = array_to_vector(scaling.standardised(positions) if standardise else scaling.filled(positions))
+                rows = self.part(held_out).select("icustay_id", "los_icu_days", vector.alias("features"))
+                self._vectors[key] = solver_input(rows, n_rows)
+        return self._vectors[key]
+
+    def solver_slots(self) -> BoundedSemaphore:
+        """Limits the solvers that run on these rows at once, however many phases of a study ask for fits."""
+        n_rows = self.targets(None).n
+        with self._lock:
+            self._slots = self._slots or BoundedSemaphore(solvers_at_once(self.rows, n_rows))
+        return self._slots
 
-def _summarise_targets(member: Column) -> Column:
-    days = F.when(member, F.col("los_icu_days"))
-    return F.struct(F.avg(days), class_counts(F.when(member, class_code("los_icu_days"))), F.stddev_pop(days))
+    def _summarise_targets(self, member: Column) -> Column:
+        days = F.when(member, F.col("los_icu_days"))
+        return F.struct(F.avg(days), class_counts(F.when(member, self.class_code)), F.stddev_pop(days))
 
 
 class Model(ABC):
@@ -168,8 +184,11 @@ class SoloLearner(Learner):
 
 
 def solver_input(rows: DataFrame, n_rows: int) -> DataFrame:
-    """The rows pinned, and then read in no more partitions than an iterative solver can keep busy."""
-    return pin(rows).coalesce(n_rows // MIN_SOLVER_TASK_ROWS + 1)
+    """The stays pinned in no more partitions than an iterative solver can keep busy.
+
+    Solvers draw their random numbers row by row, so the stays are laid out by id and not as they arrived.
+    """
+    return pin(rows.repartition(n_rows // MIN_SOLVER_TASK_ROWS + 1, "icustay_id").sortWithinPartitions("icustay_id"))
 
 
 def solvers_at_once(rows: DataFrame, n_rows: int) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.config import CANDIDATE_WINDOWS
-from wardcast.functions.lengths import CLASS_NAMES, MEDIUM_MAX_DAYS, class_code
+from wardcast.functions.lengths import CLASS_EDGES, CLASS_NAMES, ClassEdges, class_code
 from wardcast.functions.numeric import clip, steady_mean, steady_std
 from wardcast.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR
 from wardcast.operators.joins import join_null_safe, union_all, union_labelled
@@ -106,7 +106,7 @@ def summarise(rows: DataFrame, column: str, exact: bool = True) -> DataFrame:
     ).select("n", "mean", "std", "min", *[F.get("quartiles", i).alias(name) for i, name in enumerate(QUARTILES)], "max")
 
 
-def class_balance(cohort: DataFrame) -> DataFrame:
+def class_balance(cohort: DataFrame, edges: ClassEdges = CLASS_EDGES) -> DataFrame:
     """The number and share of stays in each length class."""
     rows = [
         F.struct(
@@ -117,7 +117,7 @@ def class_balance(cohort: DataFrame) -> DataFrame:
         )
         for code, name in enumerate(CLASS_NAMES)
     ]
-    coded = cohort.select(class_code("los_icu_days").alias("code"))
+    coded = cohort.select(class_code("los_icu_days", edges).alias("code"))
     return coded.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
@@ -173,7 +173,7 @@ def informative_missingness(cohort: DataFrame, aggregates: DataFrame) -> DataFra
     sums = {
         "n_stays": F.count("*"),
         "seconds": F.sum(F.rint(days * SECONDS_PER_DAY).cast("long")),
-        "n_long": F.count_if(days > MEDIUM_MAX_DAYS),
+        "n_long": F.count_if(days > CLASS_EDGES.medium),
     }
     totals = F.struct(*[total.alias(name) for name, total in sums.items()])
     sides = F.array(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardcast.config import FeatureRules
 from wardcast.functions.arrays import pick
-from wardcast.functions.lengths import length_class
+from wardcast.functions.lengths import CLASS_EDGES, ClassEdges, length_class
 from wardcast.functions.literals import array_literal, literal_table
 from wardcast.functions.numeric import clip
 from wardcast.operators.joins import union_labelled
@@ -164,14 +164,15 @@ def candidate_features(
     demographics: DataFrame,
     concepts: Mapping[EventSource, Collection[str]],
     rules: FeatureRules = FeatureRules(),
+    edges: ClassEdges = CLASS_EDGES,
 ) -> FeatureMatrix:
     """Every possible feature of every measured stay, and whether the stay's record is ``complete``.
 
     The targets join only after the features are computed, so no feature can read what is known at discharge.
     """
-    layout = candidate_layout(concepts, category_levels(demographics), rules.measured_flags)
+    layout = candidate_layout(concepts, category_levels(demographics), rules)
     records = stay_records(aggregates, demographics, rules).withColumn("features", layout.values())
-    targets = cohort.select("icustay_id", "los_icu_days", length_class("los_icu_days").alias("los_class"))
+    targets = cohort.select("icustay_id", "los_icu_days", length_class("los_icu_days", edges).alias("los_class"))
     return FeatureMatrix(records.join(targets, "icustay_id").select(*STAY_COLUMNS, "features", "complete"), layout)
 
 

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardcast.config import FeatureRules
 from wardcast.functions.literals import literal_table, sql_array
 from wardcast.sources.concepts import LABS, VITALS, EventSource
 
@@ -23,6 +24,7 @@ CATEGORY_COLUMNS = ("admission_type", "first_careunit", "insurance")
 # Feature name suffix of each statistic, and the aggregate that it is read from.
 STATISTIC_SUFFIXES = {"mean": "mean", "min": "min", "max": "max", "std": "std", "count": "n"}
 INTENSITY_FEATURES = ("n_measurements_total", "n_concepts_observed")
+FLAG_SUFFIX = "_measured"
 
 # What a matrix holds about a stay besides its features.
 STAY_COLUMNS = ("icustay_id", "subject_id", "los_icu_days", "los_class")
@@ -57,7 +59,8 @@ class Feature:
 
     @property
     def is_continuous(self) -> bool:
-        return self.measure in ("value", "mean", "min", "max", "std")
+        """Reports go by the name, which is all that their readers see."""
+        return self.name == "age_years" or self.name.endswith(("_mean", "_min", "_max", "_std"))
 
 
 class Block(NamedTuple):
@@ -127,11 +130,14 @@ class FeatureLayout:
         return literal_table(spark, rows, f"position int, {FEATURE_FIELDS}, column_name string")
 
 
-def statistic_features(source: EventSource, concepts: Collection[str]) -> list[Feature]:
-    """The five statistics of each concept, ordered by statistic and then by concept."""
+def statistic_features(
+    source: EventSource, concepts: Collection[str], statistics: Iterable[str] = FeatureRules.statistics
+) -> list[Feature]:
+    """The chosen statistics of each concept, ordered by statistic and then by concept."""
+    prefix, name = source.feature_prefix, source.name
     return [
-        Feature(f"{source.feature_prefix}{concept}_{suffix}", f"{source.name}_statistic", source.name, concept, measure)
-        for suffix, measure in STATISTIC_SUFFIXES.items()
+        Feature(f"{prefix}{concept}_{suffix}", f"{name}_statistic", name, concept, STATISTIC_SUFFIXES[suffix])
+        for suffix in statistics
         for concept in concepts
     ]
 
@@ -145,7 +151,7 @@ def intensity_features(source: EventSource) -> list[Feature]:
 def flag_features(source: EventSource, concepts: Iterable[str]) -> list[Feature]:
     """Whether each concept was measured at all. Ordering a test is itself a sign of concern."""
     prefix, name = source.feature_prefix, source.name
-    return [Feature(f"{prefix}{c}_measured", f"{name}_missingness", name, c, "measured") for c in concepts]
+    return [Feature(f"{prefix}{c}{FLAG_SUFFIX}", f"{name}_missingness", name, c, "measured") for c in concepts]
 
 
 def demographic_features(levels: Mapping[str, Iterable[str]]) -> list[Feature]:
@@ -162,12 +168,13 @@ def demographic_features(levels: Mapping[str, Iterable[str]]) -> list[Feature]:
 
 
 def candidate_layout(
-    concepts: Mapping[EventSource, Collection[str]], levels: Mapping[str, Iterable[str]], flags: bool = True
+    concepts: Mapping[EventSource, Collection[str]], levels: Mapping[str, Iterable[str]], rules: FeatureRules
 ) -> FeatureLayout:
     """Every feature that some concepts and levels allow: vitals, demographics, labs and then the measured flags."""
 
     def measurements(source: EventSource) -> list[Feature]:
-        return [*statistic_features(source, concepts.get(source, ())), *intensity_features(source)]
+        return [*statistic_features(source, concepts.get(source, ()), rules.statistics), *intensity_features(source)]
 
-    measured = [flag for source, names in concepts.items() for flag in flag_features(source, names)] if flags else []
+    flagged = concepts if rules.measured_flags else {}
+    measured = [flag for source, names in flagged.items() for flag in flag_features(source, names)]
     return FeatureLayout((*measurements(VITALS), *demographic_features(levels), *measurements(LABS), *measured))

@@ -13,7 +13,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.functions.lengths import CLASS_NAMES, length_band, length_class
+from wardcast.functions.lengths import CLASS_EDGES, CLASS_NAMES, ClassEdges, length_band, length_class
 from wardcast.functions.numeric import is_finite, ratio_or_zero
 from wardcast.operators.joins import join_evenly, join_null_safe
 from wardcast.operators.quantiles import MEDIAN, exact_quantiles
@@ -23,9 +23,10 @@ _CODES = range(len(CLASS_NAMES))
 _CLASS_SCORES = ("precision", "recall", "f1")
 
 
-def with_actuals(predictions: DataFrame) -> DataFrame:
+def with_actuals(predictions: DataFrame, edges: ClassEdges = CLASS_EDGES) -> DataFrame:
     """Add ``actual_days`` and ``actual_class`` to predictions that carry their stay's ``los_icu_days``."""
-    return predictions.withColumns({"actual_days": F.col("los_icu_days"), "actual_class": length_class("los_icu_days")})
+    actuals = {"actual_days": F.col("los_icu_days"), "actual_class": length_class("los_icu_days", edges)}
+    return predictions.withColumns(actuals)
 
 
 def match_forecasts(forecasts: DataFrame, cohort: DataFrame) -> DataFrame:

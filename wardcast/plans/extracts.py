@@ -34,7 +34,7 @@ class Extracts:
     def __init__(self, catalog: Catalog, config: StudyConfig = StudyConfig(), cache: ResultCache | None = None) -> None:
         self.catalog = catalog
         self.config = config
-        self.cache = cache
+        self.cache = cache if config.use_cache else None
         self.sources = EVENT_SOURCES if config.include_labs else (VITALS,)
         self.reused: dict[str, bool] = {}
         self._tables: dict[str, DataFrame] = {}
@@ -86,7 +86,7 @@ class Extracts:
         """Every possible feature of every measured cohort stay."""
         concepts = {source: self.catalog.concepts(source).names for source in self.sources}
         tables = (self.cohort(), self.labelled_aggregates(), self.demographics())
-        return candidate_features(*tables, concepts, self.config.features)
+        return candidate_features(*tables, concepts, self.config.features, self.config.class_edges)
 
     def matrix_stays(self) -> DataFrame:
         """The cohort stays that a feature matrix holds, found without building one and without the labs."""

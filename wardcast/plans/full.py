@@ -38,7 +38,7 @@ def _describe(study: Study, reports: Reports) -> None:
         window_exclusion=describe.window_exclusion(durations),
         length_histograms=describe.length_histograms(cohort, durations),
         target_summary=describe.summarise(cohort, "los_icu_days"),
-        class_balance=describe.class_balance(cohort),
+        class_balance=describe.class_balance(cohort, study.config.class_edges),
         concept_missingness=describe.concept_missingness(cohort, extracts.aggregates_by_source()),
     )
 

@@ -24,7 +24,7 @@ def run_phenotypes(study: Study, reports: Reports) -> DataFrame:
         explained_variance=components.variance(),
         component_loadings=components.loadings(),
         silhouette_by_k=sweep.scores,
-        cluster_profile=cluster_profile(stays),
+        cluster_profile=cluster_profile(stays, study.config.class_edges),
     )["cluster_profile"]
     described = stays.join(F.broadcast(profile), "cluster").select(*stays.columns, *profile.drop("cluster").columns)
     return reports.write("phenotypes", described)

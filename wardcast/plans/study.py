@@ -54,7 +54,7 @@ class Study:
     @cached_property
     def training(self) -> TrainingData:
         """The train side of ``examples``."""
-        return TrainingData(self.examples.where(is_train()), self.config.split.folds)
+        return TrainingData(self.examples.where(is_train()), self.config.split.folds, self.config.class_edges)
 
     def stays(self) -> DataFrame:
         """The matrix's stays and lengths, pinned, for jobs that need no features."""
@@ -75,10 +75,10 @@ class Study:
     def hold_out(self, learner: Learner) -> DataFrame:
         """Fit one learner on the train stays and predict every stay."""
         if learner.uses_features:
-            stays, positions = self.divide(self.matrix.rows), self.positions()
+            stays, positions = self.divide(pin(self.matrix.rows)), self.positions()
         else:
             stays, positions = self.divide(self.stays()), ()
-        (fitted,) = train(TrainingData(stays.where(is_train())), [Fit(learner, positions)])
+        (fitted,) = train(TrainingData(stays.where(is_train()), edges=self.config.class_edges), [Fit(learner, positions)])
         return predict(stays, [fitted.model], learner.task).drop("model_no")
 
     def refit(self, learner: Learner, matrices: Sequence[str] = (WITH_LABS,)) -> list[Model]:

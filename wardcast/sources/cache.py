@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardcast import __version__
 from wardcast.sources.store import StoredTable
 
 
@@ -30,8 +31,9 @@ class ResultCache:
         """Read the finished result of ``request``, computing and storing it first if there is none.
 
         The request must hold everything the result depends on, a fingerprint of its inputs included.
+        Results of another release of the library are never reused.
         """
-        digest = hashlib.sha256(json.dumps(request, sort_keys=True).encode()).hexdigest()[:16]
+        digest = hashlib.sha256(json.dumps([__version__, request], sort_keys=True).encode()).hexdigest()[:16]
         table = StoredTable(self.spark, f"{self.folder}/{tag}_{digest}")
         if table.exists():
             return CachedResult(table.read(), reused=True)
