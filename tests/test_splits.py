@@ -71,6 +71,13 @@ def test_the_guard_names_the_number_of_shared_patients(spark):
         splits.require_no_leakage(literal_table(spark, rows, "subject_id long, side string"), "side")
 
 
+def test_any_number_of_sides_can_be_audited(spark):
+    rows = [(side, f"{side:03}") for side in range(201)] + [(0, "200"), (0, "200"), (0, None)]
+    pairs = tuples(splits.shared_patients(literal_table(spark, rows, "subject_id long, side string"), "side"))
+    assert len(set(pairs)) == len(pairs) == 201 * 100
+    assert [pair for pair in pairs if pair[-1]] == [("000", "200", 1, 2, 1, True)]
+
+
 def test_a_sample_has_its_exact_size_however_it_is_ranked(spark, monkeypatch):
     stays = spark.range(5_000).toDF("icustay_id")
     sample = sorted(tuples(splits.sample_stays(stays, 1_000, 42)))

@@ -7,23 +7,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from fractions import Fraction
-from itertools import combinations
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.config import SplitRules
-from wardcast.functions.literals import array_literal
 from wardcast.operators.joins import join_evenly
 from wardcast.operators.ranking import MAX_WINDOW_ROWS, sliced_running_totals
-from wardcast.runtime import MAX_BROADCAST_ROWS, collect_bounded, pin
+from wardcast.runtime import MAX_BROADCAST_ROWS, pin
 
 TRAIN, TEST = "train", "test"
 
 # Draws are uniform, so their leading bits cut any table into this many even slices for ranking.
 SLICE_BITS = 13
-MAX_SIDES = 200
 
 
 class LeakageError(ValueError):
@@ -112,29 +109,26 @@ def split_summary(assigned: DataFrame) -> DataFrame:
 def shared_patients(stays: DataFrame, side: str) -> DataFrame:
     """For every two sides of a proposed division, the patients on each and on both. Null is no side.
 
-    Patients are first counted by the set of sides that they are on. Only those few sets, and never
-    the patients, are compared with the pairs of sides.
+    Patients are first counted by the set of sides that they are on, and each set yields only its own pairs.
+    The pairs that share nobody are added from a numbered list of the sides.
     """
     placed = stays.select("subject_id", F.col(side).alias("side")).dropna(subset="side")
-    sides = sorted(row.side for row in collect_bounded(placed.select("side").distinct(), MAX_SIDES, "sides"))
-    pairs = [{"side_a": a, "side_b": b} for a, b in combinations(sides, 2)]
-    on_a, on_b = (F.array_contains("sides", F.col(name)) for name in ("side_a", "side_b"))
-
-    def patients(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    return (
-        placed.groupBy("subject_id")
-        .agg(F.sort_array(F.collect_set("side")).alias("sides"))
-        .groupBy("sides")
-        .count()
-        .select("*", F.inline(array_literal(pairs, "struct<side_a: string, side_b: string>")))
+    sets = placed.groupBy("subject_id").agg(F.sort_array(F.collect_set("side")).alias("sides"))
+    sets = pin(sets.groupBy("sides").count())
+    shared = (
+        sets.selectExpr("*", "posexplode(sides) AS (place, side_a)")
+        .selectExpr("count", "side_a", "explode(slice(sides, place + 2, size(sides))) AS side_b")
         .groupBy("side_a", "side_b")
-        .agg(
-            patients(on_a).alias("patients_a"),
-            patients(on_b).alias("patients_b"),
-            patients(on_a & on_b).alias("n_shared"),
-        )
+        .agg(F.sum("count").alias("n_shared"))
+    )
+    sizes = sets.select(F.explode("sides").alias("side"), "count").groupBy("side").agg(F.sum("count"))
+    sizes = sizes.withColumn("number", F.row_number().over(Window.orderBy("side")))
+    later = sizes.toDF("side_b", "patients_b", "own").where("own > 1")
+    return (
+        later.withColumn("number", F.expr("explode(sequence(1, own - 1))"))
+        .join(sizes.toDF("side_a", "patients_a", "number"), "number")
+        .join(shared, ["side_a", "side_b"], "left")
+        .select("side_a", "side_b", "patients_a", "patients_b", F.zeroifnull("n_shared").alias("n_shared"))
         .withColumn("leaks", F.col("n_shared") > 0)
     )
 
