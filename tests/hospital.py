@@ -29,10 +29,11 @@ BUN, LAB_GLUCOSE, LACTATE = 51006, 50931, 50813
 
 
 def write_part(folder: Path | str, table: str, rows: Sequence[dict]) -> None:
-    """Add one file to a table's folder. Columns that a row leaves out are null."""
+    """Add one file, all at once, to a table's folder. Columns that a row leaves out are null."""
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema_of(table))), path / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema_of(table))), path / "_draft")
+    (path / "_draft").rename(path / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_csv(folder: Path, table: str, rows: list[dict]) -> None:

@@ -11,7 +11,6 @@ from pathlib import Path
 import duckdb
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from wardcast.sources.schemas import SOURCE_TABLES, SUPPORTING_TABLES
 
@@ -65,7 +64,7 @@ def by_stay(rows: DataFrame) -> dict[str, np.ndarray]:
     }
 
 
-def plan_of(rows: DataFrame | StreamingQuery, *mode: str) -> str:
+def plan_of(rows: DataFrame, *mode: str) -> str:
     """The physical plan as text; the final one if the rows have been collected."""
     with contextlib.redirect_stdout(io.StringIO()) as text:
         rows.explain(*mode)

@@ -5,7 +5,10 @@ import pytest
 from tests.hospital import DAY, HOUR, Hospital, file_records, write_csv, write_part
 from tests.support import tuples
 from wardcast import cli
-from wardcast.sources.store import StoredTable
+from wardcast.plans.scoring import Scorer
+from wardcast.sources.catalog import Catalog
+from wardcast.sources.store import LatestRows
+from wardcast.streaming.statistics import StatisticsTable
 
 
 @pytest.fixture
@@ -39,6 +42,40 @@ def test_check_shows_the_verdicts(wardcast, ward, tmp_path):
     assert "loaded" in wardcast("check", ward, tmp_path / "typed")
 
 
+def test_check_adds_each_file_to_a_loaded_table_once_and_follow_keeps_up(spark, wardcast, tmp_path):
+    hospital, data, delivery = Hospital(), tmp_path / "data", tmp_path / "delivery"
+    hospital.stay(1)
+    hospital.vital(1, 60)
+    for table in ("icustays", "chartevents", "labevents"):
+        write_csv(tmp_path, table, hospital.rows[table])
+        wardcast("load", tmp_path, data, table)
+    write_part(delivery, "csv_records", file_records("chartevents", "late.csv", ["9,1,1,1,211,2024-03-09 14:00:00,,,,80,,,,,"]))
+
+    def followed():
+        wardcast("follow", data, tmp_path, "aggregates")
+        return tuples(StatisticsTable(spark, f"{tmp_path}/live/aggregates/statistics").read().select("n", "mean"))
+
+    assert followed() == [(1, 60)]
+    for _ in range(2):
+        wardcast("check", delivery, data)
+    assert followed() == [(2, 70)]
+    wardcast("check", delivery, data, "--force")
+    assert tuples(Catalog(spark, data)["chartevents"].select("valuenum")) == [(80,)]
+    with pytest.raises(ValueError, match="rewritten"):
+        followed()
+
+
+def test_statistics_class_edges_and_the_cache_can_be_chosen(spark, wardcast, ward, few_trees, tmp_path):
+    settings = ("--statistics", "max", "count", "--class-edges", 1.5, 10, "--no-cache", "--folds", 2)
+    wardcast("train", ward, tmp_path, *settings[:-2])
+    stored = [name for name in Scorer.load(spark, f"{tmp_path}/model").layout.names if name.startswith("heart_rate")]
+    assert stored == ["heart_rate_max", "heart_rate_count", "heart_rate_measured"]
+    wardcast("study", ward, tmp_path, "--part", "classification", *settings, "--output", tmp_path / "out")
+    found = spark.read.parquet(f"{tmp_path}/out").orderBy("icustay_id").collect()
+    assert [(row.los_class, row.p_long) for row in found] == [("short", 0), ("medium", 0), ("medium", 0)]
+    assert not (tmp_path / "extracts").exists()
+
+
 def test_extract_takes_the_shortest_stay_from_the_window_and_reuses_its_work(spark, wardcast, ward, tmp_path):
     command = ("extract", ward, tmp_path, "--window-hours", 48, "--no-labs")
     assert wardcast(*command).startswith("agg: computed\ncohort: computed\ndemo: computed\n")
@@ -46,7 +83,7 @@ def test_extract_takes_the_shortest_stay_from_the_window_and_reuses_its_work(spa
     assert sorted(row.icustay_id for row in spark.read.parquet(f"{tmp_path}/out").collect()) == [1, 2]
 
 
-def test_study_takes_its_settings_and_writes_to_a_new_folder(spark, wardcast, ward, tmp_path):
+def test_study_takes_its_settings_and_writes_to_a_new_folder(spark, wardcast, ward, few_trees, tmp_path):
     wardcast("study", ward, tmp_path, "--part", "regression", "--draws", 3, "--folds", 2, "--test-share", 0.3)
     (folder,) = tmp_path.glob("reports/regression-*")
     assert (folder / "feature_importance" / "_SUCCESS").exists()
@@ -58,9 +95,9 @@ def test_a_trained_model_scores_open_stays_in_batch_and_live(spark, wardcast, wa
     wardcast("score", ward, tmp_path, "--output", tmp_path / "out")
     wardcast("follow", ward, tmp_path, "predictions")
     (scored,) = spark.read.parquet(f"{tmp_path}/out").collect()
-    followed = StoredTable(spark, f"{tmp_path}/live/predictions/stays").read().select("icustay_id", "predicted_days")
+    followed = LatestRows(spark, f"{tmp_path}/live/predictions/stays", "icustay_id").read()
     assert scored.icustay_id == 3 and scored.predicted_days > 9
-    assert dict(tuples(followed))[3] == pytest.approx(scored.predicted_days)
+    assert followed.where("icustay_id = 3").first().predicted_days == pytest.approx(scored.predicted_days)
 
 
 def test_merge_skips_a_repeated_delivery(wardcast, ward, tmp_path):

@@ -12,14 +12,14 @@ from wardcast import runtime
 from wardcast.config import SplitRules
 from wardcast.operators import splits
 from wardcast.operators.cohort import demographics
-from wardcast.operators.joins import join_evenly
+from wardcast.operators.joins import Reach, join_evenly
 from wardcast.operators.metrics import match_forecasts
 from wardcast.operators.timeline import stay_timeline
 from wardcast.queries import events, quality
 from wardcast.sources.catalog import Catalog
 from wardcast.sources.concepts import VITALS
 from wardcast.sources.schemas import schema_of
-from wardcast.streaming.aggregates import live_aggregates
+from wardcast.streaming.aggregates import LiveStatistics, live_aggregates
 
 # Makes a test table behave like a large one: nothing is broadcast unasked, and a few kilobytes are a skew.
 AS_IF_LARGE = {
@@ -99,6 +99,15 @@ def test_salting_changes_no_row_and_spreads_null_keys_and_exact_copies(spark, ho
         assert largest_share(joined) < 0.3
 
 
+def test_a_hot_keys_facts_out_of_reach_are_dropped_before_the_shuffle(spark):
+    facts = spark.range(30_000, numPartitions=8).selectExpr("get(array(-7, -8, id), int(id % 3)) AS key", "id AS time")
+    lookup = spark.range(-7, 30_000).selectExpr("id AS key", "10 AS opens", "20 AS closes")
+    with session_settings(spark, UNAIDED):
+        joined = join_evenly(facts, lookup, ["key"], spread_by="time", reach=Reach("time", "opens", "closes"))
+        assert sorted(tuples(joined.where("key < 0").select("time"))) == [(12,), (15,), (18,)]
+        assert joined.where("key >= 0").count() == 10_000
+
+
 def test_timelines_take_one_shuffle_of_the_events_and_set_a_hot_stay_aside(spark, hot_dir):
     catalog = Catalog(spark, hot_dir)
     tables = (catalog["chartevents"], catalog["icustays"], catalog.concepts(VITALS))
@@ -110,11 +119,18 @@ def test_timelines_take_one_shuffle_of_the_events_and_set_a_hot_stay_aside(spark
 
 
 def test_a_hot_stay_is_split_in_a_stream_too(spark, hot_dir, tmp_path):
-    with session_settings(spark, AS_IF_LARGE):
+    shares = []
+
+    def watched(rows):
+        counted = LiveStatistics.counted_events(job, rows)
+        shares.append(largest_share(counted))
+        return counted
+
+    with session_settings(spark, UNAIDED):
         job = live_aggregates(Catalog(spark, hot_dir), str(tmp_path), [VITALS])
-        running = job.start()
-        running.awaitTermination()
-    assert "Join(skew=true)" in plan_of(running)
+        job.counted_events = watched
+        job.start().awaitTermination()
+    assert max(shares) < 0.3
     stored = job.statistics.read().drop("source", "last_charttime")
     assert_matches_sql(stored, events.VITAL_WINDOW_AGGREGATES_SQL, hot_dir)
 

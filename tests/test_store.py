@@ -2,18 +2,21 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.hospital import ENTRY, HEART_RATE, Hospital, write_part
-from tests.support import tuples
+from tests.support import plan_of, session_settings, tuples
 from wardcast.config import CohortRules, StudyConfig
 from wardcast.functions.literals import literal_table
+from wardcast.operators.aggregates import concept_statistics
 from wardcast.plans.extracts import Extracts
 from wardcast.sources.cache import ResultCache
 from wardcast.sources.catalog import Catalog
-from wardcast.sources.store import Batch, StoredTable
+from wardcast.sources.store import COMPACTED_FOLDERS, Batch, LatestRows, StoredTable
+from wardcast.streaming.statistics import StatisticsTable
 
 
 def pairs(spark, *rows):
@@ -51,16 +54,37 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert sorted(row.id for row in table.read().collect()) == [0, 1, 4]
 
 
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), compaction_bytes=0)
-    table.upsert(pairs(spark, (1, "old"), (2, "old")), ["id"], Batch("first"))
-    (first,) = table.data_paths()
-    table.upsert(pairs(spark, (3, "old")), ["id"], Batch("second"))
-    (second,) = set(table.data_paths()) - {first}
-    table.upsert(pairs(spark, (2, "new"), (4, "new")), ["id"], Batch("third"))
-    assert sorted(tuples(table.read())) == [(1, "old"), (2, "new"), (3, "old"), (4, "new")]
-    assert second in table.data_paths()
-    assert table.superseded_files() == [first]
+def test_many_upserts_keep_the_latest_rows_in_few_folders_and_leave_a_large_one_alone(spark, tmp_path):
+    table, expected = LatestRows(spark, str(tmp_path), "id"), dict.fromkeys(range(20_000), "first")
+    table.upsert(spark.range(20_000).withColumn("value", F.lit("first")), Batch("load"))
+    (large,) = table.data_paths()
+    for number in range(18):
+        changes = {1: f"again {number}", 19_990 + number: "once"}
+        assert table.upsert(pairs(spark, *changes.items()), Batch("stream", number))
+        assert table.data_paths()[0] == large and len(table.data_paths()) <= COMPACTED_FOLDERS
+        expected |= changes
+    assert dict(tuples(table.read())) == expected
+    assert len(table.superseded_folders()) == 2 * COMPACTED_FOLDERS
+
+
+def test_a_small_batch_rewrites_no_file_and_its_lookup_reads_few(spark, tmp_path):
+    def statistics(stays, value):
+        return concept_statistics(stays.selectExpr("icustay_id", "'pulse' AS concept", f"double({value}) AS valuenum"))
+
+    stays, table = spark.range(6_400).toDF("icustay_id"), StatisticsTable(spark, str(tmp_path))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
+        table.append(statistics(stays, 1e9), Batch("history"))
+    before, touched = set(table.read().inputFiles()), stays.where("icustay_id >= 6380")
+    for number in (1, 2):
+        table.append(statistics(touched, 1e9 + number), Batch("stream", number))
+    assert len(before) == 32 and before < set(table.read().inputFiles())
+    assert spark.read.parquet(table.data_paths()[-1]).count() == 20
+
+    found = table.read(touched)
+    assert sorted(tuples(found)) == [(stay, "pulse", 3, 1e9 + 1, 1e9, 1e9 + 2, 1.0) for stay in range(6_380, 6_400)]
+    assert "GreaterThanOrEqual(icustay_id,6380)" in plan_of(found, "formatted")
+    highest = [pq.read_metadata(file).row_group(0).column(0).statistics.max for file in before]
+    assert sum(stay >= 6_380 for stay in highest) == 1
 
 
 def test_a_half_written_result_is_never_reused(spark, tmp_path):

@@ -4,14 +4,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.hospital import file_records, odd_hospital, write_part
+from tests.hospital import Hospital, file_records, odd_hospital, write_part
 from tests.support import assert_matches_sql, assert_same_rows, tuples
 from wardcast.operators.aggregates import STATISTICS
 from wardcast.operators.cohort import started_stays
 from wardcast.plans.scoring import Scorer
 from wardcast.queries import events, live
+from wardcast.runtime import shared_folder
+from wardcast.sources import files
 from wardcast.sources.catalog import Catalog
 from wardcast.sources.concepts import EVENT_SOURCES, VITALS
+from wardcast.sources.store import Batch
 from wardcast.streaming.aggregates import live_aggregates, live_intensity, live_predictions
 from wardcast.streaming.deliveries import DeliveredStatistics
 from wardcast.streaming.ingest import LiveIngest
@@ -46,6 +49,22 @@ def test_aggregates_survive_restarts_and_small_batches(spark, odd_dir, tmp_path)
         assert_matches_sql(own, events.aggregates_sql(source), odd_dir)
 
 
+def test_a_stay_added_between_two_batches_gets_its_later_events(spark, tmp_path):
+    first, later = Hospital(), Hospital()
+    for stay, hospital in enumerate((first, later)):
+        hospital.stay(stay)
+        hospital.vital(stay, 70 + stay)
+    job = live_aggregates(Catalog(spark, first.write(tmp_path)), f"{tmp_path}/live", [VITALS])
+    running = job.start("100 milliseconds")
+    running.processAllAvailable()
+    for table in ("icustays", "chartevents"):
+        write_part(tmp_path, table, later.rows[table])
+    while not job.statistics.holds(Batch("stream", 1)):
+        running.processAllAvailable()
+    running.stop()
+    assert dict(tuples(job.statistics.read().select("icustay_id", "mean"))) == {0: 70, 1: 71}
+
+
 def test_a_stop_between_two_tables_neither_loses_nor_recounts(spark, odd_dir, tmp_path):
     for catalog in arriving_in_parts(spark, tmp_path, 2):
         doomed = live_intensity(catalog, f"{tmp_path}/live")
@@ -86,6 +105,7 @@ def test_each_file_is_loaded_once_and_a_refused_one_may_be_corrected(spark, tmp_
 
     # Both records are made up for the test.
     good, bad = "1,1" + "," * 13, "broken"
+    scratch = set(files.list_folder(spark, shared_folder(spark)))
     deliver("first", good, good, bad)
     deliver("second", good, *[bad] * 101)
     doomed = job()
@@ -102,3 +122,4 @@ def test_each_file_is_loaded_once_and_a_refused_one_may_be_corrected(spark, tmp_
         ("first", "loaded", 1, 2),
         ("second", "loaded", 0, 1),
     ]
+    assert not [name for name in files.list_folder(spark, shared_folder(spark)).keys() - scratch if "chart" in name]

@@ -9,7 +9,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardcast.config import CohortRules, SplitRules, StudyConfig
+from wardcast.config import CohortRules, FeatureRules, SplitRules, StudyConfig
+from wardcast.functions.lengths import CLASS_EDGES, ClassEdges
 from wardcast.models.presets import SEARCH_DRAWS, Lineup, standard_lineup
 from wardcast.operators.cohort import open_stays
 from wardcast.operators.timeline import stay_timeline
@@ -50,8 +51,8 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 
 def check(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Judge the files in the csv_records table and publish the accepted ones as typed tables."""
-    return ingest_delivery(Catalog(spark, args.data_dir)["csv_records"], args.target_dir)
+    """Judge the files in the csv_records table and add the accepted ones to the typed tables."""
+    return ingest_delivery(Catalog(spark, args.data_dir)["csv_records"], args.target_dir, args.force)
 
 
 def extract(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -68,8 +69,6 @@ def study(spark: SparkSession, args: Namespace) -> DataFrame:
     reports = Reports(spark, f"{args.work_dir}/reports/{args.part}-{datetime.now(UTC):%Y%m%dT%H%M%S}")
     print(f"reports: {reports.folder}")
     lineup = standard_lineup(args.seed, args.draws)
-    if args.mllib_trees:
-        lineup = lineup.with_mllib_trees()
     return STUDIES[args.part](_study(spark, args, SplitRules(args.test_share, args.folds), lineup), reports)
 
 
@@ -124,7 +123,16 @@ def _study(
     spark: SparkSession, args: Namespace, split: SplitRules = SplitRules(), lineup: Lineup | None = None
 ) -> Study:
     cohort = CohortRules(args.window_hours if args.min_hours is None else args.min_hours, args.max_days, args.limit)
-    config = StudyConfig(args.window_hours, not args.no_labs, args.seed, cohort, split=split)
+    config = StudyConfig(
+        window_hours=args.window_hours,
+        include_labs=not args.no_labs,
+        seed=args.seed,
+        cohort=cohort,
+        features=FeatureRules(statistics=tuple(args.statistics)),
+        split=split,
+        class_edges=ClassEdges(*args.class_edges),
+        use_cache=not args.no_cache,
+    )
     return Study(spark, args.data_dir, config, lineup, cache_dir=f"{args.work_dir}/extracts")
 
 
@@ -150,13 +158,18 @@ def build_parser() -> ArgumentParser:
         own.add_argument("--limit", type=int, help="study only this many stays, those with the lowest ids")
         own.add_argument("--no-labs", action="store_true", help="leave the laboratory results out")
         own.add_argument("--seed", type=int, default=StudyConfig.seed)
+        own.add_argument("--statistics", nargs="+", choices=FeatureRules.statistics, default=FeatureRules.statistics)
+        own.add_argument("--class-edges", nargs=2, type=float, default=CLASS_EDGES, metavar=("SHORT", "MEDIUM"))
+        own.add_argument("--no-cache", action="store_true", help="neither read nor store extracts")
         return own
 
     own = add(load, "csv_dir", "data_dir", returns_rows=False)
     own.add_argument("tables", nargs="*", metavar="TABLE", help="by default all seven")
     own.add_argument("--force", action="store_true", help="replace tables that hold rows")
 
-    add(check, "data_dir", "target_dir")
+    own = add(check, "data_dir", "target_dir")
+    own.add_argument("--force", action="store_true", help="replace the tables instead of adding to them")
+
     add_cohort_options(add(extract, "data_dir", "work_dir"))
 
     own = add_cohort_options(add(study, "data_dir", "work_dir"))
@@ -164,7 +177,6 @@ def build_parser() -> ArgumentParser:
     own.add_argument("--test-share", type=float, default=SplitRules.test_share, help="share of patients to hold out")
     own.add_argument("--folds", type=int, default=SplitRules.folds)
     own.add_argument("--draws", type=int, default=SEARCH_DRAWS, help="settings that the search tries")
-    own.add_argument("--mllib-trees", action="store_true", help="search every split over all stays; far slower")
 
     add_cohort_options(add(train, "data_dir", "work_dir", returns_rows=False))
     add(score, "data_dir", "work_dir")

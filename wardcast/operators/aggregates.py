@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.functions.numeric import steady_mean, steady_std
@@ -49,25 +49,26 @@ def sweep_windows(
     )
 
 
-def merge_statistics(
-    stored: DataFrame, arrived: DataFrame, *extra: Column, keys: Sequence[str] = STAY_CONCEPT
-) -> DataFrame:
-    """The ``concept_statistics`` of two disjoint sets of events taken together, from their statistics alone.
+def merge_statistics(parts: DataFrame, *extra: Column, keys: Sequence[str] = STAY_CONCEPT) -> DataFrame:
+    """The ``concept_statistics`` of several disjoint sets of events taken together, from their statistics alone.
 
-    Each side has at most one row per key. The spread is that within the two plus that between their means
-    (Chan, Golub and LeVeque, 1979), which stays accurate where raw sums of squares would cancel.
+    The spread is that within the sets plus that between their means (Chan, Golub and LeVeque, 1979), which
+    stays accurate where raw sums of squares would cancel.
     """
-    within = "coalesce(sum(std * std * (n - 1)), 0)"
-    between = "power(max(mean) - min(mean), 2) * min(n) * max(n) / sum(n)"
+    same_key = Window.partitionBy(*keys)
+    lowest, highest, n, total = (
+        F.expr(aggregate).over(same_key) for aggregate in ("min(mean)", "max(mean)", "sum(n)", "sum(mean * n)")
+    )
+    squares = "coalesce(std * std * (n - 1), 0) + n * power(mean - _centre, 2)"
     return (
-        stored.unionByName(arrived)
+        parts.withColumn("_centre", F.when(lowest == highest, lowest).otherwise(total / n))
         .groupBy(*keys)
         .agg(
             F.expr("sum(n) AS n"),
-            F.expr("if(min(mean) = max(mean), min(mean), sum(mean * n) / sum(n)) AS mean"),
+            F.expr("max(_centre) AS mean"),
             F.expr("min(min) AS min"),
             F.expr("max(max) AS max"),
-            F.expr(f"sqrt(try_divide({within} + {between}, sum(n) - 1)) AS std"),
+            F.expr(f"sqrt(try_divide(sum({squares}), sum(n) - 1)) AS std"),
             *extra,
         )
     )

@@ -1,4 +1,4 @@
-"""Cleaning measurements and assigning them to stays. Everything here works on batches and on streams."""
+"""Cleaning measurements and assigning them to stays."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.numeric import has_number
 from wardcast.functions.times import hours_after, start_of_day
-from wardcast.operators.joins import join_evenly
+from wardcast.operators.joins import Reach, join_evenly
 from wardcast.sources.concepts import ConceptMap, EventSource
 
 
@@ -34,6 +34,11 @@ def harmonise(events: DataFrame, source: EventSource, concepts: ConceptMap) -> D
     return usable.select("row_id", source.stay_key, "itemid", "charttime", "valuenum").join(concepts.table, "itemid")
 
 
+def plausible_events(events: DataFrame, source: EventSource, concepts: ConceptMap) -> DataFrame:
+    """The harmonised events whose value lies in their concept's range. They may be a stream."""
+    return harmonise(events, source, concepts).where(is_plausible()).drop("lo", "hi")
+
+
 def match_keys(source: EventSource) -> list[str]:
     """The columns on which ``keyed_events`` meet ``keyed_windows``.
 
@@ -63,7 +68,8 @@ def join_windows(events: DataFrame, stays: DataFrame, source: EventSource, hours
     Hot keys are looked for in the ``raw`` table that the events came from, of which only the keys need be read.
     """
     sides = keyed_events(events, source), keyed_windows(stays, source, hours)
-    joined = join_evenly(*sides, match_keys(source), spread_by="charttime", counted=keyed_events(raw, source))
+    counted, reach = keyed_events(raw, source), Reach("charttime", "intime", "window_end")
+    joined = join_evenly(*sides, match_keys(source), spread_by="charttime", counted=counted, reach=reach)
     return joined.where(is_in_window()).drop("day", "window_end")
 
 
@@ -76,7 +82,7 @@ def window_events(
     carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """The clean, plausible events of each stay's first ``hours``, with the stay's columns named in ``carry``."""
-    plausible = harmonise(events, source, concepts).where(is_plausible()).drop("lo", "hi")
+    plausible = plausible_events(events, source, concepts)
     stay_columns = dict.fromkeys(("icustay_id", source.stay_key, "intime", *carry))
     return join_windows(plausible, stays.select(*stay_columns), source, hours, raw=events)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,14 @@ PIECES_PER_PARTITION = 4
 MIN_PIECE_ROWS = 1_000
 
 
+class Reach(NamedTuple):
+    """A fact's column, and the columns of a lookup row outside which the fact is of no use to that row."""
+
+    fact: str
+    lowest: str
+    highest: str
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which null is a key like any other, as it is when grouping."""
     return _equi_join(left, right, keys, how, "<=>")
@@ -29,40 +38,53 @@ def join_evenly(
     spread_by: str,
     condition: Column | None = None,
     counted: DataFrame | None = None,
+    reach: Reach | None = None,
 ) -> DataFrame:
     """An inner or left equi-join that never sends all the facts of a hot key to one task.
 
     A lookup within Spark's size limit is broadcast. Otherwise the facts are counted by key first, and those of a
     hot key are dealt out by ``spread_by`` to pieces that each meet a copy of the key's lookup rows. ``counted``
-    may name a cheaper table to count, such as the facts before they were cleaned. A stream cannot be counted
-    ahead, so its hot keys are left to adaptive execution.
+    may name a cheaper table to count, such as the facts before they were cleaned. A hot key's facts that are
+    out of the ``reach`` of all its lookup rows are dropped before the shuffle.
     """
     if fits_broadcast(lookup):
         return _equi_join(facts, F.broadcast(lookup), keys, how, "=", condition)
-    hot = None if facts.isStreaming else _hot_keys(facts if counted is None else counted, keys)
+    hot = _hot_keys(facts if counted is None else counted, keys)
     if hot is None:
         return _equi_join(facts, lookup, keys, how, "=", condition)
 
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
-        return join_null_safe(rows, hot, keys, "left").withColumn("_salt", F.expr(salt)).drop("_pieces")
+    def marked(rows: DataFrame, marks: DataFrame) -> DataFrame:
+        return join_null_safe(rows, broadcast_if_small(marks, _n_pieces(rows)), keys, "left")
+
+    if reach is None:
+        facts = marked(facts, hot)
+    else:
+        ends = F.min(reach.lowest).alias("_lowest"), F.max(reach.highest).alias("_highest")
+        reaches = marked(lookup, hot).where("_pieces IS NOT NULL").groupBy(*keys).agg(*ends)
+        facts = marked(facts, pin(hot.join(reaches, list(keys), "left")))
+        facts = facts.where(f"_pieces IS NULL OR {reach.fact} BETWEEN _lowest AND _highest").drop("_lowest", "_highest")
 
     # The input partition spreads even copies of one row, and unlike a random number it is the same on a retry.
-    dealt = salted(facts, f"pmod(hash({spread_by}, spark_partition_id()), coalesce(_pieces, 1))")
-    copied = salted(lookup, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
-    return _equi_join(dealt, copied, [*keys, "_salt"], how, "=", condition).drop("_salt")
+    dealt = facts.withColumn("_salt", F.expr(f"pmod(hash({spread_by}, spark_partition_id()), coalesce(_pieces, 1))"))
+    copied = marked(lookup, hot).withColumn("_salt", F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1))"))
+    sides = dealt.drop("_pieces"), copied.drop("_pieces")
+    return _equi_join(*sides, [*keys, "_salt"], how, "=", condition).drop("_salt")
+
+
+def _n_pieces(rows: DataFrame) -> int:
+    return PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that need several ``_pieces``, if any. They are fewer than the pieces that all rows would make."""
-    n_pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizeable_key = F.when(F.col("count") > MIN_PIECE_ROWS, F.struct(*keys)).alias("_key")
     sizes = pin(rows.groupBy(*keys).count().groupBy(sizeable_key).agg(F.sum("count").alias("n")))
     total, largest = sizes.selectExpr("sum(n)", "max(n) FILTER (WHERE _key IS NOT NULL)").first()
-    piece_rows = max((total or 0) // n_pieces, MIN_PIECE_ROWS)
+    piece_rows = max((total or 0) // _n_pieces(rows), MIN_PIECE_ROWS)
     if largest is None or largest <= piece_rows:
         return None
     hot = sizes.where(f"_key IS NOT NULL AND n > {piece_rows}")
-    return broadcast_if_small(hot.selectExpr("_key.*", f"int(ceil(n / {piece_rows})) AS _pieces"), n_pieces)
+    return hot.selectExpr("_key.*", f"int(ceil(n / {piece_rows})) AS _pieces")
 
 
 def _equi_join(

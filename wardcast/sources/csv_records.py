@@ -117,13 +117,25 @@ def check_files(records: DataFrame, tables: Collection[str], max_bad: int = MAX_
     return CheckedFiles(pin(judge_files(records, good, max_bad)), good)
 
 
-def ingest_delivery(records: DataFrame, target_dir: str) -> DataFrame:
-    """Replace each table that the delivery has an accepted file for, and return the verdict on every file."""
+def ingest_delivery(records: DataFrame, target_dir: str, force: bool = False) -> DataFrame:
+    """Add the accepted files to their tables, and return the verdict on every file.
+
+    A file whose rows a table already holds is not added again. With ``force``, a table that the delivery has an
+    accepted file for is replaced instead.
+    """
     spark, checked = records.sparkSession, check_files(records, SOURCE_TABLES)
     accepted = checked.verdicts.where(F.col("status") == LOADED).select("table_name").distinct()
 
     def publish(table: str) -> None:
-        StoredTable(spark, f"{target_dir}/{table}").replace(checked.accepted_rows(table))
+        target, rows = StoredTable(spark, f"{target_dir}/{table}"), checked.accepted_rows(table)
+        if force or not target.exists():
+            target.replace(rows)
+            return
+        stored = target.read()
+        if "file_name" in stored.columns:
+            rows = rows.join(broadcast_if_small(stored.select("file_name").distinct()), "file_name", "left_anti")
+        # A live job may be following the table's files, so they stay as they are.
+        target.append(rows, compact=False)
 
     run_concurrently(spark, publish, [table for (table,) in collect_bounded(accepted, len(SOURCE_TABLES), "tables")])
     return checked.verdicts

@@ -5,13 +5,16 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from abc import ABC, abstractmethod
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
-from itertools import accumulate, count
+from functools import reduce
+from itertools import count
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,8 +23,10 @@ from wardcast.sources import files
 
 logger = logging.getLogger(__name__)
 
-# Each merge also rewrites the smallest files up to this total, so that they do not pile up.
-COMPACTION_BYTES = 32 * 1024 * 1024
+# Folders are compacted at least so many at a time.
+COMPACTED_FOLDERS = 8
+# A lookup gives the scan at most so many ranges of keys by which to skip files.
+LOOKUP_RANGES = 16
 
 
 class Batch(NamedTuple):
@@ -35,13 +40,9 @@ class Batch(NamedTuple):
 class _Version:
     number: int = 0
     schema: dict | None = None
-    folders: list[str] = field(default_factory=list)
-    file_sizes: dict[str, int] = field(default_factory=dict)
+    folder_sizes: dict[str, int] = field(default_factory=dict)
     applied: dict[str, int] = field(default_factory=dict)
-
-    @property
-    def parts(self) -> list[str]:
-        return [*self.folders, *self.file_sizes]
+    rewrites: int = 0
 
     def holds(self, batch: Batch) -> bool:
         return self.applied.get(batch.origin, -1) >= batch.number
@@ -50,15 +51,14 @@ class _Version:
 class StoredTable:
     """A table with one writer at a time.
 
-    Every write goes to a new folder and then adds a small version file that names the live data and
+    Every write goes to a new folder and then adds a small version file that names the live folders and
     the batches applied. A job that stops halfway leaves the previous version in force. Nothing is
-    ever deleted here; ``superseded_files`` tells a retention job what it may remove.
+    ever deleted here; ``superseded_folders`` tells a retention job what it may remove.
     """
 
-    def __init__(self, spark: SparkSession, path: str, compaction_bytes: int = COMPACTION_BYTES) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self.compaction_bytes = compaction_bytes
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -69,15 +69,19 @@ class StoredTable:
         return self._current().holds(batch)
 
     def data_paths(self) -> list[str]:
-        """The folders and files that make up the current version."""
-        return [f"{self.path}/{part}" for part in self._current().parts]
+        """The folders that make up the current version, oldest first."""
+        return [f"{self.path}/{folder}" for folder in self._current().folder_sizes]
+
+    def rewrites(self) -> int:
+        """How often the table has been replaced or compacted, which puts old rows in new files."""
+        return self._current().rewrites
 
     def read(self) -> DataFrame:
         """The current version. Later writes do not change the DataFrame returned."""
         version = self._current()
         if version.schema is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        return self._scan(version, version.parts)
+        return self._scan(StructType.fromJson(version.schema), version.folder_sizes)
 
     def create_if_missing(self, schema: StructType) -> None:
         """Start the table empty, so that it can be read before its first batch arrives."""
@@ -92,61 +96,40 @@ class StoredTable:
 
     def publish(self, folder: str, schema: StructType) -> None:
         """Make a staged folder the whole table."""
-        self._commit(_Version(self._current().number + 1, schema.jsonValue(), [folder]))
+        old = self._current()
+        self._commit(_Version(old.number + 1, schema.jsonValue(), self._measured(folder), rewrites=old.rewrites + 1))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as stored."""
         self.publish(self.stage(rows), rows.schema)
         return self.read()
 
-    def append(self, rows: DataFrame, batch: Batch) -> bool:
-        """Add rows, unless ``batch`` has been applied. Returns whether the table changed."""
-        version = self._current()
-        if version.holds(batch):
-            return False
-        self._advance(version, batch, rows.schema, [*version.folders, self.stage(rows)], version.file_sizes)
-        return True
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch) -> bool:
-        """Insert rows in place of the stored ones with the same keys, unless ``batch`` has been applied."""
-
-        def newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return stored.join(changes, list(keys), "left_anti").unionByName(changes)
-
-        return not self.holds(batch) and self.merge(pin(rows), keys, newest, batch)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: Batch,
-    ) -> bool:
-        """Rewrite the files that hold a changed key as ``combine(their rows, changes)``.
+    def append(self, rows: DataFrame, batch: Batch | None = None, compact: bool = True) -> bool:
+        """Add rows as a new folder, unless ``batch`` has been applied. Returns whether the table changed.
 
-        All other files stay as they are, so the rows shuffled and written follow the size of the
-        change and not that of the table. Returns False if ``batch`` had been applied before.
+        With ``compact``, the newest folders become one once they are many and outweigh the oldest of them. Each
+        rewrite thus doubles the folder that a row is in, and both rewrites and folders stay logarithmic in number.
         """
-        version = self._current()
-        if version.holds(batch):
+        old = self._current()
+        if batch and old.holds(batch):
             return False
-        sizes = self._file_sizes(version.folders) | version.file_sizes
-        by_size = sorted(sizes, key=sizes.get)
-        totals = accumulate(sizes[name] for name in by_size)
-        rewritten = {name for name, total in zip(by_size, totals) if total <= self.compaction_bytes}
-        if len(rewritten) < len(sizes):
-            changes = pin(changes)
-            rewritten |= self._files_holding(version, sizes.keys() - rewritten, changes.select(*keys))
-        merged = combine(self._scan(version, rewritten), changes) if rewritten else changes
-        untouched = {name: size for name, size in sizes.items() if name not in rewritten}
-        self._advance(version, batch, merged.schema, [], untouched | self._file_sizes([self.stage(merged)]))
+        sizes = old.folder_sizes | self._measured(self.stage(rows))
+        due = _due_for_compaction(sizes) if compact else []
+        if due:
+            compacted = self.stage(self._combine(self._scan(rows.schema, due)))
+            sizes = {folder: size for folder, size in sizes.items() if folder not in due} | self._measured(compacted)
+        applied = old.applied | dict([batch] if batch else [])
+        self._commit(_Version(old.number + 1, rows.schema.jsonValue(), sizes, applied, old.rewrites + bool(due)))
         return True
 
-    def superseded_files(self) -> list[str]:
-        """Data files outside the current version. They can go once no job is writing or reading them."""
-        version = self._current()
-        others = [name for name in files.list_folder(self.spark, self.path) if name not in version.folders]
-        return [f"{self.path}/{name}" for name in self._file_sizes(others) if name not in version.file_sizes]
+    def superseded_folders(self) -> list[str]:
+        """Data outside the current version. It can go once no job is writing or reading it."""
+        live = self._current().folder_sizes
+        return [f"{self.path}/{name}" for name in files.list_folder(self.spark, self.path) if name not in live]
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        """What the rows of several folders amount to."""
+        return rows
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:012d}.json"
@@ -160,29 +143,67 @@ class StoredTable:
         last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._lacks) - 1
         return _Version(**json.loads(files.read_text(self.spark, self._version_file(last)))) if last else _Version()
 
-    def _advance(
-        self, version: _Version, batch: Batch, schema: StructType, folders: list[str], file_sizes: dict[str, int]
-    ) -> None:
-        applied = version.applied | {batch.origin: batch.number}
-        self._commit(_Version(version.number + 1, schema.jsonValue(), folders, file_sizes, applied))
-
     def _commit(self, version: _Version) -> None:
         files.create_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
         logger.info("%s is now at version %d", self.path, version.number)
 
-    def _scan(self, version: _Version, parts: Iterable[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(*[f"{self.path}/{part}" for part in sorted(parts)])
-
-    def _file_sizes(self, folders: Iterable[str]) -> dict[str, int]:
-        return {
-            f"{folder}/{name}": size
-            for folder in folders
-            for name, size in files.list_folder(self.spark, f"{self.path}/{folder}").items()
-        }
-
-    def _files_holding(self, version: _Version, candidates: Iterable[str], keys: DataFrame) -> set[str]:
-        file_name = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
-        stored = self._scan(version, candidates).select(*keys.columns, file_name)
-        hits = stored.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
-        return {row["_file"] for row in hits.select("_file").distinct().collect()}
+    def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
+
+    def _measured(self, folder: str) -> dict[str, int]:
+        return {folder: sum(files.list_folder(self.spark, f"{self.path}/{folder}").values())}
+
+
+def _due_for_compaction(sizes: dict[str, int]) -> list[str]:
+    folders, amounts = list(sizes), list(sizes.values())
+    oldest = (at for at in range(len(folders) - COMPACTED_FOLDERS + 1) if amounts[at] <= sum(amounts[at + 1 :]))
+    return folders[next(oldest, len(folders)) :]
+
+
+class MergingTable(StoredTable, ABC):
+    """A table whose changes are appended and combined on reading, so that a change costs what it holds.
+
+    Each folder is written in order of ``key``, which lets a lookup skip the files of other keys.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str) -> None:
+        super().__init__(spark, path)
+        self.key = key
+
+    @abstractmethod
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        """Combine the rows of each key, in such a way that the result can be combined again."""
+
+    def stage(self, rows: DataFrame) -> str:
+        return super().stage(pin(rows).repartitionByRange(self.key).sortWithinPartitions(self.key))
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those whose key is among some pinned ``keys``."""
+        rows = super().read()
+        if keys is not None:
+            n_keys, in_ranges = self._key_ranges(keys)
+            rows = rows.where(in_ranges).join(broadcast_if_small(keys, n_keys), self.key, "left_semi")
+        return self._combine(rows)
+
+    def _key_ranges(self, keys: DataFrame) -> tuple[int, Column]:
+        ranged = keys.repartitionByRange(LOOKUP_RANGES, self.key).withColumn("_range", F.spark_partition_id())
+        ranges = ranged.groupBy("_range").agg(F.count("*"), F.min(self.key), F.max(self.key)).collect()
+        inside = [F.col(self.key).between(lowest, highest) for _, _, lowest, highest in ranges]
+        return sum(size for _, size, _, _ in ranges), reduce(or_, inside, F.lit(False))
+
+
+class LatestRows(MergingTable):
+    """Holds the row that was stored last for each key."""
+
+    def create_if_missing(self, schema: StructType) -> None:
+        super().create_if_missing(StructType([*schema]).add("_version", "integer"))
+
+    def upsert(self, rows: DataFrame, batch: Batch) -> bool:
+        """Put rows in place of those with the same keys, unless ``batch`` has been applied."""
+        return self.append(rows.withColumn("_version", F.lit(self._current().number)), batch)
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        return super().read(keys).drop("_version")
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.key).agg(F.max_by(F.struct("*"), "_version").alias("latest")).select("latest.*")

@@ -2,6 +2,6 @@
 
 Entries can be stored weeks after they were observed and still count, so no watermark could ever close a
 window, and a state store would grow without end. The running statistics live in Parquet tables instead.
-Each batch is reduced to mergeable statistics and applied under its batch number, which makes a replay
+Each batch is reduced to mergeable statistics and appended under its batch number, which makes a replay
 after a failure harmless.
 """

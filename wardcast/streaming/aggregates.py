@@ -8,20 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.config import StudyConfig
-from wardcast.operators.aggregates import concept_statistics, merge_statistics
+from wardcast.operators.aggregates import concept_statistics
 from wardcast.operators.cohort import demographics, qualifying_stays, started_stays
-from wardcast.operators.events import window_events
+from wardcast.operators.events import join_windows, plausible_events
 from wardcast.operators.features import intensity_totals
-from wardcast.operators.joins import union_labelled
+from wardcast.operators.joins import union_all, union_labelled
 from wardcast.plans.scoring import Scorer
 from wardcast.runtime import broadcast_if_small, pin
 from wardcast.sources.catalog import Catalog
 from wardcast.sources.concepts import EVENT_SOURCES, EventSource
-from wardcast.sources.store import Batch, StoredTable
-from wardcast.streaming.sources import LiveJob, table_stream
+from wardcast.sources.store import Batch, LatestRows
+from wardcast.streaming.sources import LiveJob, require_only_appends, table_stream
+from wardcast.streaming.statistics import StatisticsTable
 
 _KEYS = ("icustay_id", "source", "concept")
+_LATEST_EVENT = "last_charttime"
 
+# Chooses the stays to follow among the rows of ``icustays``.
+StayChoice = Callable[[DataFrame], DataFrame]
 # Turns all the statistics of some stays, and a table of just their ids, into one row per stay.
 StaySummary = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -29,46 +33,63 @@ StaySummary = Callable[[DataFrame, DataFrame], DataFrame]
 class LiveStatistics(LiveJob):
     """Keeps ``statistics`` per stay, source and concept and, given a summary, one row per stay in ``stays``.
 
-    The summary is computed only for the stays that a batch touched.
+    The stream only cleans events. They meet the stays batch by batch, so hot stays are split as in any other
+    join, and each batch sees the stays as they are then. The summary is computed only for those that it touched.
     """
 
-    def __init__(self, events: DataFrame, folder: str, summarise: StaySummary | None = None) -> None:
-        super().__init__(events, folder)
+    def __init__(
+        self,
+        catalog: Catalog,
+        folder: str,
+        sources: Sequence[EventSource],
+        choose: StayChoice,
+        hours: int,
+        files_per_batch: int | None = None,
+        summarise: StaySummary | None = None,
+    ) -> None:
+        def arriving(source: EventSource) -> DataFrame:
+            events = table_stream(catalog, source.events_table, files_per_batch)
+            clean = plausible_events(events, source, catalog.concepts(source))
+            return clean.select(F.col(source.stay_key).alias("stay_key"), "concept", "charttime", "valuenum")
+
+        super().__init__(union_labelled("source", {source.name: arriving(source) for source in sources}), folder)
+        require_only_appends(catalog, [source.events_table for source in sources], folder)
+        self.catalog = catalog
+        self.sources = sources
+        self.choose = choose
+        self.hours = hours
         self.summarise = summarise
-        self.statistics = StoredTable(events.sparkSession, f"{folder}/statistics")
-        self.stays = StoredTable(events.sparkSession, f"{folder}/stays")
-        self.statistics.create_if_missing(_reduce(events).schema)
-        if summarise:
+        latest = F.max(_LATEST_EVENT).alias(_LATEST_EVENT)
+        self.statistics = StatisticsTable(catalog.spark, f"{folder}/statistics", latest, keys=_KEYS)
+        self.stays = LatestRows(catalog.spark, f"{folder}/stays", "icustay_id")
+        self.statistics.create_if_missing(_reduce(self.stream.withColumnRenamed("stay_key", "icustay_id")).schema)
+        if summarise and not self.stays.exists():
             stored = self.statistics.read()
             self.stays.create_if_missing(summarise(stored, stored.select("icustay_id")).schema)
 
+    def counted_events(self, rows: DataFrame) -> DataFrame:
+        """Those of a batch's events that lie in the window of a chosen stay."""
+        stays = self.choose(self.catalog["icustays"])
+
+        def counted(source: EventSource) -> DataFrame:
+            events = rows.where(F.col("source") == source.name).withColumnRenamed("stay_key", source.stay_key)
+            windows = stays.select(*dict.fromkeys(("icustay_id", source.stay_key, "intime")))
+            return join_windows(events, windows, source, self.hours, raw=events).select(*_KEYS, "charttime", "valuenum")
+
+        return union_all(map(counted, self.sources))
+
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Each table records the batch itself, so a stop between the two loses nothing."""
-        changes = pin(_reduce(rows)) if self.summarise else _reduce(rows)
-        self.statistics.merge(changes, ["icustay_id"], _combine, batch)
+        changes = _reduce(self.counted_events(pin(rows) if len(self.sources) > 1 else rows))
+        changes = pin(changes) if self.summarise else changes
+        self.statistics.append(changes, batch)
         if self.summarise and not self.stays.holds(batch):
-            touched = broadcast_if_small(changes.select("icustay_id").distinct())
-            current = self.statistics.read().join(touched, "icustay_id", "left_semi")
-            self.stays.upsert(self.summarise(current, touched), ["icustay_id"], batch)
+            touched = pin(changes.select("icustay_id").distinct())
+            self.stays.upsert(self.summarise(self.statistics.read(touched), touched), batch)
 
 
 def _reduce(events: DataFrame) -> DataFrame:
-    return concept_statistics(events, F.max("charttime").alias("last_charttime"), keys=_KEYS)
-
-
-def _combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return merge_statistics(stored, changes, F.max("last_charttime").alias("last_charttime"), keys=_KEYS)
-
-
-def _counted_events(
-    catalog: Catalog, sources: Sequence[EventSource], stays: DataFrame, hours: int, files_per_batch: int | None
-) -> DataFrame:
-    def counted(source: EventSource) -> DataFrame:
-        arriving = table_stream(catalog, source.events_table, files_per_batch)
-        events = window_events(arriving, stays, source, catalog.concepts(source), hours)
-        return events.select("icustay_id", "concept", "charttime", "valuenum")
-
-    return union_labelled("source", {source.name: counted(source) for source in sources})
+    return concept_statistics(events, F.max("charttime").alias(_LATEST_EVENT), keys=_KEYS)
 
 
 def live_aggregates(
@@ -79,8 +100,11 @@ def live_aggregates(
     files_per_batch: int | None = None,
 ) -> LiveStatistics:
     """A job that keeps the cohort's window statistics current."""
-    cohort = qualifying_stays(catalog["icustays"], config.cohort)
-    return LiveStatistics(_counted_events(catalog, sources, cohort, config.window_hours, files_per_batch), folder)
+
+    def cohort(stays: DataFrame) -> DataFrame:
+        return qualifying_stays(stays, config.cohort)
+
+    return LiveStatistics(catalog, folder, sources, cohort, config.window_hours, files_per_batch)
 
 
 def live_intensity(
@@ -94,22 +118,20 @@ def live_intensity(
             for source in EVENT_SOURCES
             for name, total in intensity_totals(source).items()
         ]
-        return statistics.groupBy("icustay_id").agg(*totals, F.max("last_charttime").alias("last_charttime"))
+        return statistics.groupBy("icustay_id").agg(*totals, F.max(_LATEST_EVENT).alias(_LATEST_EVENT))
 
-    stays = started_stays(catalog["icustays"])
-    return LiveStatistics(_counted_events(catalog, EVENT_SOURCES, stays, hours, files_per_batch), folder, intensity)
+    return LiveStatistics(catalog, folder, EVENT_SOURCES, started_stays, hours, files_per_batch, intensity)
 
 
 def live_predictions(
     catalog: Catalog, folder: str, scorer: Scorer, files_per_batch: int | None = None
 ) -> LiveStatistics:
     """A job that keeps a fixed model's prediction current for every begun stay with demographics and a vital sign."""
-    stays = started_stays(catalog["icustays"])
 
     def prediction(statistics: DataFrame, touched: DataFrame) -> DataFrame:
-        changed = stays.join(touched, "icustay_id", "left_semi")
+        changed = started_stays(catalog["icustays"]).join(broadcast_if_small(touched), "icustay_id", "left_semi")
         described = demographics(changed, catalog["admissions"], catalog["patients"])
         return scorer.score_aggregates(statistics, described).drop("subject_id")
 
-    events = _counted_events(catalog, EVENT_SOURCES, stays, scorer.window_hours, files_per_batch)
-    return LiveStatistics(events, folder, prediction)
+    hours = scorer.window_hours
+    return LiveStatistics(catalog, folder, EVENT_SOURCES, started_stays, hours, files_per_batch, prediction)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardcast.operators.aggregates import concept_statistics, merge_statistics
+from wardcast.operators.aggregates import concept_statistics
 from wardcast.operators.events import window_events
 from wardcast.sources.concepts import VITALS, ConceptMap, EventSource
-from wardcast.sources.store import Batch, StoredTable
+from wardcast.sources.store import Batch
+from wardcast.streaming.statistics import StatisticsTable
 
 _COLUMNS = """
     icustay_id bigint, concept string, n bigint, mean double, min double, max double, std double, n_deliveries bigint"""
@@ -21,7 +22,7 @@ class DeliveredStatistics:
     def __init__(
         self, path: str, stays: DataFrame, concepts: ConceptMap, source: EventSource = VITALS, hours: int = 24
     ) -> None:
-        self.table = StoredTable(stays.sparkSession, path)
+        self.table = StatisticsTable(stays.sparkSession, path, F.sum("n_deliveries").alias("n_deliveries"))
         self.table.create_if_missing(StructType.fromDDL(_COLUMNS))
         self.stays = stays
         self.concepts = concepts
@@ -37,8 +38,4 @@ class DeliveredStatistics:
             return False
         counted = window_events(events, self.stays, self.source, self.concepts, self.hours)
         changes = concept_statistics(counted, F.lit(1).cast("long").alias("n_deliveries"))
-        return self.table.merge(changes, ["icustay_id"], _combine, Batch(name))
-
-
-def _combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return merge_statistics(stored, changes, F.sum("n_deliveries").alias("n_deliveries"))
+        return self.table.append(changes, Batch(name))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardcast.runtime import broadcast_if_small
-from wardcast.sources.csv_records import LOADED, check_files, good_rows, judge_files
-from wardcast.sources.store import Batch, StoredTable
+from wardcast.runtime import broadcast_if_small, pin
+from wardcast.sources.csv_records import LOADED, CheckedFiles, good_rows, judge_files
+from wardcast.sources.store import Batch, LatestRows, StoredTable
 from wardcast.streaming.sources import LiveJob
 
 
@@ -22,19 +22,24 @@ class LiveIngest(LiveJob):
         super().__init__(records.where(F.col("table_name") == table), f"{target_dir}/{table}")
         self.table = table
         self.rows = StoredTable(records.sparkSession, self.folder)
-        self.verdicts = StoredTable(records.sparkSession, f"{self.folder}_files")
+        self.verdicts = LatestRows(records.sparkSession, f"{self.folder}_files", "file_name")
         self.rows.create_if_missing(good_rows(records, table).schema)
         self.verdicts.create_if_missing(judge_files(records, {table: self.rows.read()}).schema)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        """Verdicts are stored last, so a replay judges the same files as the first attempt."""
+        """Files are judged before anything is written, so the table holds the only copy of their rows.
+
+        Verdicts are stored last, so a replay judges the same files as the first attempt.
+        """
         if self.verdicts.holds(batch):
             return
-        loaded = self.verdicts.read().where(F.col("status") == LOADED).select("file_name")
-        repeated = broadcast_if_small(loaded.join(rows.select("file_name").distinct(), "file_name", "left_semi"))
-        checked = check_files(rows.join(repeated, "file_name", "left_anti"), [self.table])
+        known = self.verdicts.read(pin(rows.select("file_name").distinct()))
+        loaded = broadcast_if_small(known.where(F.col("status") == LOADED).select("file_name"))
+        records = rows.join(loaded, "file_name", "left_anti")
+        good = {self.table: good_rows(records, self.table)}
+        checked = CheckedFiles(pin(judge_files(records, good)), good)
         self.rows.append(checked.accepted_rows(self.table), batch)
-        self.verdicts.upsert(checked.verdicts, ["file_name"], batch)
+        self.verdicts.upsert(checked.verdicts, batch)
 
     def report(self) -> DataFrame:
         """Per file of an event table: its verdict, and the number and time span of its rows now stored."""

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -10,19 +13,33 @@ from pyspark.sql.streaming import StreamingQuery
 from wardcast.sources import files
 from wardcast.sources.catalog import Catalog
 from wardcast.sources.schemas import schema_of
-from wardcast.sources.store import Batch
+from wardcast.sources.store import Batch, StoredTable
 
 
 def table_stream(catalog: Catalog, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that arrive in ``<table>.parquet``, as a stream under the table's declared schema."""
-    path = f"{catalog.folder}/{table}.parquet"
+    """A table's files as a stream under its declared schema.
+
+    Files that arrive in ``<table>.parquet`` are seen at once. What is added to a loaded table is seen at the next
+    start, since only its version says which folders are complete.
+    """
+    paths = catalog.paths(table)
+    if not paths:
+        raise FileNotFoundError(f"no table '{table}' in {catalog.folder}")
     reader = catalog.spark.readStream.schema(schema_of(table))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if files.is_file(catalog.spark, path):
-        # The file source takes only folders and patterns, so a single file is named by a pattern for itself.
-        path = f"{path[:-1]}[{path[-1]}]"
-    return reader.parquet(path)
+    # The file source takes one folder or one pattern, and neither a single file nor a list.
+    return reader.parquet(f"{dirname(paths[0])}/{{{','.join(map(basename, paths))}}}")
+
+
+def require_only_appends(catalog: Catalog, tables: Sequence[str], folder: str) -> None:
+    """Fail if a table was rewritten since the job in ``folder`` began, as its rows would then arrive twice."""
+    record = f"{folder}/_sources.json"
+    rewrites = json.dumps({name: StoredTable(catalog.spark, f"{catalog.folder}/{name}").rewrites() for name in tables})
+    if not files.exists(catalog.spark, record):
+        files.create_text(catalog.spark, record, rewrites)
+    elif files.read_text(catalog.spark, record) != rewrites:
+        raise ValueError(f"the tables that {folder} follows have been rewritten; follow them into a new folder")
 
 
 class LiveJob(ABC):
