@@ -23,10 +23,10 @@ def test_documents_whose_labels_were_held_out_are_judged_well(spark, large_dir):
 
 
 def test_metadata_teaches_content_a_kind_of_junk_that_has_no_label(spark):
-    # Made-up junk from one farm: labelled pages are full of symbols, unlabelled ones full of digits.
+    # Made-up junk from one farm: its labelled pages have stray symbols, and its unlabelled ones stray capitals.
     rng = random.Random(0)
-    kinds = [("", "news", 900), ("###", "farm", 600), ("", "news", 900), (" 123456", "farm", 900), (" 123456", "new", 50)]
-    texts = [(corpus.prose(rng, 40).replace(" ", f"{noise} "), source) for noise, source, n in kinds for _ in range(n)]
+    kinds = [("a", "news", 900), ("#", "farm", 600), ("a", "news", 900), ("A", "farm", 900), ("A", "new", 50)]
+    texts = [(corpus.prose(rng, 40).replace("a", stray), source) for stray, source, n in kinds for _ in range(n)]
     docs = corpus.table(spark, [(number, text, source, "en") for number, (text, source) in enumerate(texts)], PAGES)
     flaws = corpus.table(spark, [(number, number >= 900) for number in range(1500)], FLAWS)
     alone, taught = (fit_quality(docs, flaws, rounds=rounds) for rounds in (0, 2))

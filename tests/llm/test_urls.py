@@ -37,7 +37,7 @@ def test_odd_urls_get_their_parts_and_the_longest_rule(spark):
 def test_hosts_borrow_from_their_relatives_until_they_have_evidence(spark):
     rng = np.random.default_rng(0)
     counts = {f"{host}.site{site}.co.uk": (rng.binomial(20, 0.05), 20) for site in range(200) for host in "abc"}
-    counts |= {f"{host}.spam.co.uk": (19, 20) for host in "abcdef"}
+    counts |= {f"{host}.spam{farm}.co.uk": (19, 20) for farm in ("", *range(20)) for host in "abcdefghij"}
     counts |= {"unlucky.site0.co.uk": (1, 1), "honest.spam.co.uk": (10, 3000), "hacked.site1.co.uk": (60, 60)}
     expected = {
         "new.spam.co.uk": "block",

@@ -10,7 +10,7 @@ Each kind of flaw has its own pair of classifiers. All of them share one scan of
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 from math import log
@@ -24,18 +24,14 @@ from pyspark.sql import functions as F
 
 from wardcast.llm import batches
 from wardcast.llm.columns import document_key, packed_row, unpack_row, whole_text
+from wardcast.llm.lexicon import CONTENT, FOLDS, METADATA, VIEWS, Lexicon, fit_lexicons
 from wardcast.llm.simhash import shingle_hashes
-from wardcast.llm.text_signals import N_SHAPE_SIGNALS, N_TERM_SIGNALS, SCANNED_BYTES, TERM_BITS, Words
 from wardcast.operators.joins import union_all
-from wardcast.runtime import broadcast_if_small, pin
+from wardcast.runtime import broadcast_if_small, pin, pin_as_table
 
-CONTENT, METADATA = VIEWS = ("content", "metadata")
-# The labelled documents are dealt into five folds with three uses.
-LEXICON_FOLDS, TRAINING_FOLDS, CALIBRATION_FOLDS = (0, 1), (2, 3), (4,)
-# A term is a telltale if enough flawed documents have it, and it is surely this many times as common in them.
-MIN_TERM_DOCUMENTS, MIN_TERM_RATIO = 5, 4.0
-# The documents' worth of doubt in the flaw rate of a metadata value, and the worth of a pseudo-label.
-METADATA_SMOOTHING, PSEUDO_LABEL_WEIGHT = 20.0, 0.2
+# The labels of one fold are kept for calibration, and those of the others train.
+CALIBRATION_FOLD, *TRAINING_FOLDS = range(FOLDS)
+PSEUDO_LABEL_WEIGHT = 0.2
 
 
 class Linear(NamedTuple):
@@ -60,42 +56,6 @@ class Examples(NamedTuple):
     flawed: np.ndarray
 
 
-@dataclass(frozen=True)
-class Lexicon:
-    """For each flaw, the weight of every hashed term, and the log-odds that every seen metadata value adds."""
-
-    fields: tuple[str, ...]
-    term_weights: np.ndarray
-    values: np.ndarray
-    value_weights: np.ndarray
-
-    def signals(self) -> Column:
-        """A document's signals for all flaws and both views, as one array."""
-
-        def measure(texts: pa.Array, metadata: pa.Array) -> pa.Array:
-            scans = (Words.of(texts[portion]) for portion in batches.portions(texts, SCANNED_BYTES))
-            content = np.vstack([np.hstack([words.shape_signals(), words.term_signals(self.term_weights)]) for words in scans])
-            known = pc.index_in(metadata.flatten(), pa.array(self.values)).fill_null(len(self.values)).to_numpy()
-            outside = [np.append(weights, 0.0)[known].reshape(len(texts), -1) for weights in self.value_weights]
-            signals = np.hstack([content, *outside]).astype(np.float32)
-            return batches.as_lists(signals.ravel(), np.arange(len(texts) + 1) * signals.shape[1])
-
-        return F.arrow_udf(measure, "array<float>")("text", _metadata(self.fields)).alias("signals")
-
-    @property
-    def n_signals(self) -> int:
-        return self.positions(len(self.term_weights) - 1, METADATA)[-1] + 1
-
-    def positions(self, flaw: int, view: str) -> list[int]:
-        """Where in the array a view's signals for one flaw are."""
-        if view == CONTENT:
-            first = N_SHAPE_SIGNALS + flaw * N_TERM_SIGNALS
-            return [*range(N_SHAPE_SIGNALS), *range(first, first + N_TERM_SIGNALS)]
-        n_values = len(self.fields) + 2
-        first = N_SHAPE_SIGNALS + len(self.term_weights) * N_TERM_SIGNALS + flaw * n_values
-        return list(range(first, first + n_values))
-
-
 @dataclass(frozen=True)
 class QualityModel:
     """The calibrated classifiers by flaw and view, each flaw's prior log-odds, and the pseudo-labels that each took."""
@@ -134,7 +94,7 @@ def fit_quality(
     fields: Sequence[str] = ("source", "lang"),
     rounds: int = 3,
     confidence: float = 0.95,
-    max_labelled: int = 30_000,
+    max_labelled: int = 20_000,
     pseudo_labels: int = 2_000,
 ) -> QualityModel:
     """Co-train on ``docs``. Besides ``doc_id``, ``flaws`` has one boolean column per flaw, null where unknown.
@@ -150,36 +110,31 @@ def fit_quality(
     labels = flaws.groupBy("doc_id").agg(F.array(*[F.max(flaws[name].cast("double")) for name in names]).alias("flaws"))
     docs = docs.select("doc_id", "text", *fields)
     sample = pin(_labelled_sample(docs, labels, max_labelled))
-    lexicon = _fit_lexicon(sample.where(F.col("label.fold").isin(*LEXICON_FOLDS)), len(names), tuple(fields))
-    held = sample.where(~F.col("label.fold").isin(*LEXICON_FOLDS)).select("label.*", lexicon.signals()).toArrow()
-    unlabelled = pin(docs.select("doc_id", lexicon.signals()).join(labels, "doc_id", "left_anti"))
+    lexicons = fit_lexicons(sample, len(names), fields)
+    lexicon = lexicons.pop(None)
+    # A labelled document is read with a lexicon that has not seen it, as every other document will be.
+    held = union_all(
+        sample.where(F.col("label.fold") == fold).select("label.*", blind.signals()) for fold, blind in lexicons.items()
+    ).toArrow()
+    signals, outcomes = _matrix(held, "signals", lexicon.n_signals), _matrix(held, "flaws", len(names))
+    unlabelled = pin(docs.select("doc_id", lexicon.signals())).join(labels, "doc_id", "left_anti")
+    unlabelled = pin_as_table(unlabelled, "signals")
 
     def labelled(flaw: str, folds: Sequence[int]) -> Examples:
-        flawed = _matrix(held, "flaws", len(names))[:, names.index(flaw)]
+        flawed = outcomes[:, names.index(flaw)]
         chosen = np.isin(held["fold"].to_numpy(), folds) & ~np.isnan(flawed)
-        return Examples(_matrix(held, "signals", lexicon.n_signals)[chosen], flawed[chosen])
-
-    def fit_views(taught: Mapping[tuple[str, str], Examples]) -> dict[tuple[str, str], Linear]:
-        return {
-            (flaw, view): _calibrated(
-                _fit_view(lexicon.positions(names.index(flaw), view), labelled(flaw, TRAINING_FOLDS), taught.get((flaw, view))),
-                labelled(flaw, CALIBRATION_FOLDS),
-            )
-            for flaw, view in product(names, VIEWS)
-        }
-
-    taught: dict[tuple[str, str], Examples] = {}
-    for round_no in range(1, rounds + 1):
-        taught = _exchange(unlabelled, fit_views(taught), confidence, round_no * pseudo_labels, lexicon.n_signals)
-    priors = {flaw: _fit_view([], labelled(flaw, TRAINING_FOLDS + CALIBRATION_FOLDS)).intercept for flaw in names}
-    return QualityModel(lexicon, fit_views(taught), priors, {pupil: len(got.flawed) for pupil, got in taught.items()})
+        return Examples(signals[chosen], flawed[chosen])
 
+    def fit(flaw: str, view: str, taught: Examples | None = None) -> Linear:
+        fitted = _fit_view(lexicon.positions(names.index(flaw), view), labelled(flaw, TRAINING_FOLDS), taught)
+        return _calibrated(fitted, labelled(flaw, [CALIBRATION_FOLD]))
 
-def _metadata(fields: Sequence[str]) -> Column:
-    length = F.octet_length(whole_text()) + 1
-    lines = length - F.octet_length(F.replace(whole_text(), F.lit("\n")))
-    values = [*map(F.col, fields), F.floor(F.log2(length)), F.floor(F.log2(length / lines))]
-    return F.array(*[F.xxhash64(F.lit(number), value) for number, value in enumerate(values)])
+    views, lessons = {pupil: fit(*pupil) for pupil in product(names, VIEWS)}, {}
+    for round_no in range(1, rounds + 1):
+        lessons = _exchange(unlabelled, views, confidence, round_no * pseudo_labels, lexicon.n_signals)
+        views = {pupil: fit(*pupil, taught) for pupil, taught in lessons.items()}
+    priors = {flaw: _fit_view([], labelled(flaw, range(FOLDS))).intercept for flaw in names}
+    return QualityModel(lexicon, views, priors, {pupil: len(taught.flawed) for pupil, taught in lessons.items()})
 
 
 def _matrix(table: pa.Table, column: str, width: int) -> np.ndarray:
@@ -201,51 +156,15 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_labelled: int) -> D
     return unpack_row(sample, {"label": F.struct("flaws", F.pmod(F.hash("family"), 5).alias("fold"))})
 
 
-def _fit_lexicon(sample: DataFrame, n_flaws: int, fields: tuple[str, ...]) -> Lexicon:
-    def count_terms(labelled: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in labelled:
-            for portion in batches.portions(batch["text"], 4 * SCANNED_BYTES):
-                words, flaws = Words.of(batch["text"][portion]), batch["flaws"][portion]
-                present = np.sort(np.concatenate([words.row << TERM_BITS | term for term in words.terms()]))
-                rows, terms = np.divmod(present[batches.run_starts(present)], 1 << TERM_BITS)
-                _, firsts, kinds = np.unique(batch["kind"][portion], return_index=True, return_inverse=True)
-                keys, counts = np.unique(kinds[rows] << TERM_BITS | terms, return_counts=True)
-                yield pa.record_batch({"key": keys % (1 << TERM_BITS), "flaws": flaws.take(firsts[keys >> TERM_BITS]), "n": counts})
-
-    def tally(rows: DataFrame) -> DataFrame:
-        def counts(value: int) -> Column:
-            return F.array(*[F.sum(F.expr(f"if(flaws[{flaw}] = {value}, n, 0)")) for flaw in range(n_flaws)])
-
-        return rows.groupBy("key").agg(counts(1).alias("flawed"), counts(0).alias("sound"))
-
-    rows = sample.select("text", "label.flaws", F.xxhash64(F.col("label.flaws").cast("string")).alias("kind"))
-    terms = tally(rows.mapInArrow(count_terms, "key long, flaws array<double>, n long"))
-    terms = terms.where(F.array_max("flawed") >= MIN_TERM_DOCUMENTS).toArrow()
-    values = tally(sample.select(F.explode(_metadata(fields)).alias("key"), "label.flaws", F.lit(1).alias("n"))).toArrow()
-
-    flawed, sound = _matrix(values, "flawed", n_flaws), _matrix(values, "sound", n_flaws)
-    n_flawed, n_sound = (counts.sum(axis=0) / (len(fields) + 2) + 1 for counts in (flawed, sound))
-    doubt = METADATA_SMOOTHING / (n_flawed + n_sound)
-    value_weights = np.log((flawed / n_flawed + doubt) / (sound / n_sound + doubt))
-
-    flawed, sound = _matrix(terms, "flawed", n_flaws) + 1, _matrix(terms, "sound", n_flaws) + 1
-    # The log of how much commoner a term is among the flawed, less one standard error, beyond the least that counts.
-    excess = np.log(flawed / n_flawed / (sound / n_sound) / MIN_TERM_RATIO) - np.sqrt(1 / flawed + 1 / sound)
-    term_weights = np.zeros((n_flaws, 1 << TERM_BITS), np.uint8)
-    term_weights[:, terms["key"].to_numpy()] = np.where(flawed > MIN_TERM_DOCUMENTS, 8 * excess.clip(0) ** 2, 0).clip(0, 255).T
-    return Lexicon(fields, term_weights, values["key"].to_numpy(), value_weights.T)
-
-
 def _exchange(
     unlabelled: DataFrame, views: Mapping[tuple[str, str], Linear], confidence: float, at_most: int, n_signals: int
 ) -> dict[tuple[str, str], Examples]:
-    """For each view, documents that the other is sure about, unless it is itself as sure of the opposite."""
+    """For each view, documents that the other is sure about, chosen by hash so that they keep their mix."""
     sure, lessons = log(confidence / (1 - confidence)), []
     for number, (flaw, pupil) in enumerate(views):
-        own, taught = views[flaw, pupil].column(), views[flaw, METADATA if pupil == CONTENT else CONTENT].column()
-        offered = unlabelled.where((F.abs(taught) >= sure) & (F.signum(taught) * own > -sure))
-        chosen = offered.orderBy(F.xxhash64("doc_id", "signals")).limit(at_most)
-        lessons.append(chosen.select(F.lit(number).alias("pupil"), "signals", (taught > 0).cast("double").alias("flawed")))
+        odds = views[flaw, METADATA if pupil == CONTENT else CONTENT].column()
+        chosen = unlabelled.where(F.abs(odds) >= sure).orderBy(F.xxhash64("doc_id", "signals")).limit(at_most)
+        lessons.append(chosen.withColumns({"pupil": F.lit(number), "flawed": (odds > 0).cast("double")}))
     table = union_all(lessons).toArrow()
     signals, flawed, pupils = _matrix(table, "signals", n_signals), table["flawed"].to_numpy(), table["pupil"].to_numpy()
     return {key: Examples(signals[pupils == number], flawed[pupils == number]) for number, key in enumerate(views)}

@@ -11,9 +11,9 @@ import pyarrow as pa
 from wardcast.llm import batches
 
 SCANNED_BYTES = 1 << 20
-TERM_BITS = 21
+TERM_BITS = 22
 # A word's terms are the word itself and its first so many bytes, which catch a stem under any ending.
-STEM_BYTES = (4, 5, 6, 7)
+STEM_BYTES = (4, 5, 6, 7, 8)
 
 # Bytes beyond ASCII count as small letters, and the remaining ones as symbols.
 CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, string.whitespace, ".,", "!?")
