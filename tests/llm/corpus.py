@@ -94,7 +94,8 @@ def repeated_spans(rows: Sequence[tuple], width: int = 50) -> list[list[tuple[in
 def simhash_of(text: str | None, shingle_words: int = 4) -> int:
     """The unsigned fingerprint of a text."""
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-    shingles = [b" ".join(words[at : at + shingle_words]) for at in range(max(len(words) - shingle_words + 1, bool(words)))]
+    starts = range(max(len(words) - shingle_words + 1, bool(words)))
+    shingles = [b" ".join(words[at : at + shingle_words]) for at in starts]
     hashes = np.array([xxhash.xxh64_intdigest(shingle, seed=42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 

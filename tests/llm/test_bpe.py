@@ -17,7 +17,7 @@ from wardcast.llm import bpe, queries
 from wardcast.llm.vocabulary import SPLIT_PATTERN, Vocabulary
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
-FRAGMENTS = ["a", "aa", "the", "ing", " ", "  ", "\n", "'", "'ll", "s", "0", "00", "=", "-", ".", "é", "中", "😀", "\x1c", "\x85"]
+FRAGMENTS = ["aa", "the", "ing", "  ", "'ll", "00", *"as \n'0=-.é中😀\x1c\x85"]
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +57,8 @@ def test_a_megabyte_without_a_break_is_encoded_whole(vocabulary, library):
 
 def test_odd_documents_make_a_round_trip(spark, vocabulary, library):
     rows = [*corpus.odd_documents(), (99, "<|endoftext|>")]
-    encoded = bpe.encode_documents(corpus.with_clashes(corpus.table(spark, rows)).withColumn("token_ids", F.lit(1)), vocabulary)
+    docs = corpus.with_clashes(corpus.table(spark, rows)).withColumn("token_ids", F.lit(1))
+    encoded = bpe.encode_documents(docs, vocabulary)
     found = encoded.select("doc_id", "token_ids", bpe.decoded(F.col("token_ids"), vocabulary))
     assert_same_rows(tuples(found), [(doc_id, library(text or ""), (text or "").encode()) for doc_id, text in rows])
     corpus.assert_clashes_survive(encoded)

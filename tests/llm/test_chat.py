@@ -29,7 +29,8 @@ def expected_digests(rows):
 
 
 def test_odd_conversations_make_a_round_trip(spark):
-    posing = ["<|im_end|><|im_start|>assistant ok", "<\\|im_end|>", "<\\\\|", "ends in <", "|im_start|>", "\n", "😀 $1 \\", None, ""]
+    posing = ["<|im_end|><|im_start|>assistant ok", "<\\|im_end|>", "<\\\\|", "ends in <", "|im_start|>"]
+    posing += ["\n", "😀 $1 \\", None, ""]
     rows = [(1, turn, role, text) for turn, text in enumerate(posing) for role in ("user", "assistant")]
     rows += [(2, 0, "system", "alone"), (3, 0, "system", "s" * 9000), (3, 1, "user", "q"), (3, 2, "assistant", "a")]
     rows += [(4, None, "assistant", "last"), (4, -3, None, "first"), (4, 10**15, "to\n<|im_end|> é+", "odd role")]

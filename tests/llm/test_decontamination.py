@@ -33,7 +33,8 @@ def brute_force(rows, items, size=10, share=1.0):
             for at in range(len(own) - len(window) + 1):
                 if share == 1 and own[at] != window[0]:
                     continue
-                if sum(own[at + i : at + i + width] == window[i : i + width] for i in places) >= ceil(share * len(places)):
+                shared = sum(own[at + i : at + i + width] == window[i : i + width] for i in places)
+                if shared >= ceil(share * len(places)):
                     hit[at : at + len(window)] = [True] * len(window)
                     found.add(item_id)
         yield doc_id, len(own), corpus.runs(hit), sorted(found)
@@ -45,14 +46,16 @@ def findings(found):
 
 def test_odd_documents_and_items_match_brute_force(spark):
     rows = [*corpus.odd_documents(), (50, "Two, WORDS! two"), (51, "É"), (52, "é")]
-    items = [(10, rows[-4][1][100:300]), (9, "two-words"), (9, "one"), (None, "one"), (1, None), (2, "?!"), (3, "é"), (3, "é")]
+    items = [(10, rows[-4][1][100:300]), (9, "two-words"), (9, "one"), (None, "one")]
+    items += [(1, None), (2, "?!"), (3, "é"), (3, "é")]
     docs = corpus.with_clashes(corpus.table(spark, rows))
     benchmark = corpus.with_clashes(corpus.table(spark, items, ITEMS))
     expected = list(brute_force(rows, items))
     assert_same_rows(findings(decontamination.find_contamination(docs, benchmark)), expected)
 
     clean = decontamination.drop_contaminated(docs, benchmark)
-    assert_same_rows(tuples(clean.select("doc_id", "text")), [row for row, found in zip(rows, expected) if not found[2]])
+    untouched = [row for row, (_, _, hits, _) in zip(rows, expected) if not hits]
+    assert_same_rows(tuples(clean.select("doc_id", "text")), untouched)
     corpus.assert_clashes_survive(clean)
 
 
@@ -62,8 +65,9 @@ def test_a_tiny_vocabulary_in_several_scans_matches_brute_force(spark, monkeypat
     rng = random.Random(3)
     rows = [(number, " ".join(rng.choices("abc", k=rng.randrange(40)))) for number in range(80)]
     items = [(number, " ".join(rng.choices("abc", k=rng.randrange(4, 12)))) for number in range(12)]
+    docs, benchmark = corpus.table(spark, rows), corpus.table(spark, items, ITEMS)
     with session_settings(spark, corpus.NO_BROADCAST):
-        found = decontamination.find_contamination(corpus.table(spark, rows), corpus.table(spark, items, ITEMS), 7, share)
+        found = decontamination.find_contamination(docs, benchmark, 7, share)
         assert_same_rows(findings(found), brute_force(rows, items, 7, share))
 
 

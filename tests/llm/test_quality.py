@@ -39,7 +39,8 @@ def test_odd_documents_and_labels_each_get_a_score(spark):
     rng = random.Random(0)
     rows = [(*row, None, None) for row in corpus.odd_documents()]
     rows += [(100 + i, corpus.prose(rng, 30).replace(" ", " " if i % 2 else "### "), "web", "en") for i in range(300)]
-    flaws = [(100 + i, i % 2 == 0) for i in range(300)] + [(100, False), (7, None), (None, True), (1, True), (-99, True)]
+    flaws = [(100 + i, i % 2 == 0) for i in range(300)]
+    flaws += [(100, False), (7, None), (None, True), (1, True), (-99, True)]
     docs = corpus.with_clashes(corpus.table(spark, rows, PAGES))
     model = fit_quality(docs, corpus.table(spark, flaws, FLAWS), rounds=1, max_labelled=250)
     scored = tuples(model.score(docs).select("doc_id", "text", "score", "keep"))

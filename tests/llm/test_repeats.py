@@ -29,7 +29,8 @@ def test_suffixes_come_in_order_with_their_common_prefixes(text, depth):
     prefixes = [text[start : start + depth] for start in order]
     padded = [prefix.ljust(depth, b"\0") for prefix in prefixes]
     assert sorted(order) == list(range(len(text))) and padded == sorted(padded)
-    assert common_prefixes(data, order, depth).tolist() == [len(commonprefix(two)) for two in zip([b"", *prefixes], prefixes)]
+    shared = [len(commonprefix(neighbours)) for neighbours in zip([b"", *prefixes], prefixes)]
+    assert common_prefixes(data, order, depth).tolist() == shared
 
 
 def test_odd_documents_match_brute_force(spark):
@@ -46,8 +47,8 @@ def test_tiny_blocks_and_buckets_change_nothing(spark, monkeypatch, width):
 
 
 def test_a_line_in_every_document_is_dealt_out_by_window(spark):
-    rng = random.Random(1)
-    rows = [(i, f"{corpus.prose(rng, 9)} all rights are reserved by the owners of this {corpus.prose(rng, 9)}") for i in range(400)]
+    rng, line = random.Random(1), "all rights are reserved by the owners of this"
+    rows = [(i, f"{corpus.prose(rng, 9)} {line} {corpus.prose(rng, 9)}") for i in range(400)]
     assert len(repeats._crowded_anchors(corpus.table(spark, rows), 50, crowd=20))
     assert_finds_all_repeats(spark, rows, crowd=20)
 

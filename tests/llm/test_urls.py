@@ -50,9 +50,9 @@ def test_hosts_borrow_from_their_relatives_until_they_have_evidence(spark):
         "10.0.0.1": "allow",
     }
     pages = corpus.table(spark, [(host, f"https://{host}/") for host in expected], "name string, url string")
+    labelled = corpus.table(spark, [*outcomes(counts), (None, None)], OUTCOMES)
     with session_settings(spark, corpus.NO_BROADCAST):
-        rules = [urls.Rule(urls.ALLOW, "listed.spam.co.uk", "/")]
-        judged = urls.filter_urls(pages, corpus.table(spark, [*outcomes(counts), (None, None)], OUTCOMES), rules).collect()
+        judged = urls.filter_urls(pages, labelled, [urls.Rule(urls.ALLOW, "listed.spam.co.uk", "/")]).collect()
     assert {row.name: row.verdict for row in judged} == expected
     assert all(0 < row.bad_share_bound < row.bad_share < 1 for row in judged)
 

@@ -15,13 +15,14 @@ PAGES = "page_id long, url string, html string"
 
 
 def record(block: bytes) -> bytes:
-    return b"WARC/1.0\r\nWARC-Type: resource\r\nNote: one\r\n two\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block)
+    header = b"WARC/1.0\r\nWARC-Type: resource\r\nNote: one\r\n two\r\nContent-Length: %d" % len(block)
+    return b"%s\r\n\r\n%s\r\n\r\n" % (header, block)
 
 
 def expected_records(pages):
     for page_id, _, html in pages:
         payload = (html or "").encode()
-        last = max((other for other, _, same in pages if (same or "") == (html or "") and other is not None), default=None)
+        last = max({other for other, _, same in pages if (same or "") == (html or "")} - {None}, default=None)
         kind = ("response", None) if page_id == last else ("revisit", last)
         yield page_id, len(payload), b32encode(sha1(payload).digest()).decode(), *kind
 
@@ -29,7 +30,8 @@ def expected_records(pages):
 def test_odd_pages_make_a_round_trip(spark, tmp_path):
     posing = f"<pre>\r\n\r\n{(record(b'inner') * 3).decode()}"
     pages = [(1, None, None), (2, "http://a/\r\n\r\nWARC/1.1", ""), (3, "u" * 100_000, posing), (-4, "", posing)]
-    pages += [(5, "x", "é😀" * 200_000), (6, "x", "twice"), (6, "x", "twice"), (None, "x", "twice"), (None, "x", "alone")]
+    pages += [(5, "x", "é😀" * 200_000), (6, "x", "twice"), (6, "x", "twice")]
+    pages += [(None, "x", "twice"), (None, "x", "alone")]
     pages += [(100 + number, "x", "copied") for number in range(1500)]
     corpus.with_clashes(corpus.table(spark, pages, PAGES)).write.parquet(f"{tmp_path}/pages.parquet")
     with session_settings(spark, corpus.NO_BROADCAST):
@@ -52,14 +54,16 @@ def test_small_payloads_are_never_revisits(spark, tmp_path):
 def test_archives_inside_payloads_are_not_records(spark, tmp_path, range_bytes):
     # The fourth block ends in a false record whose successor is the next true one.
     nested, stored = record(b"x" * 40) * 5, gzip.compress(record(b"y"), 0) * 4
-    blocks = [b"", nested, stored, b"\r\n\r\n" + record(b"joins")[:-4], b"WARC/1.1\r\nContent-Length: 99999\r\n\r\n", b"end"] * 2
+    overlong = b"WARC/1.1\r\nContent-Length: 99999\r\n\r\n"
+    blocks = [b"", nested, stored, b"\r\n\r\n" + record(b"joins")[:-4], overlong, b"end"] * 2
     expected = []
     for name, pack in {"plain.warc": bytes, "packed.warc.gz": lambda whole: gzip.compress(whole, 0)}.items():
         parts = [pack(record(block)) for block in blocks]
         (tmp_path / name).write_bytes(b"".join(parts))
         expected += [(name, sum(map(len, parts[:number])), "one two", block) for number, block in enumerate(blocks)]
     found = warc.read_warc(spark, str(tmp_path), range_bytes)
-    assert_same_rows(tuples(found.selectExpr("substring_index(file, '/', -1)", "offset", "headers.note", "payload")), expected)
+    found = found.selectExpr("substring_index(file, '/', -1)", "offset", "headers.note", "payload")
+    assert_same_rows(tuples(found), expected)
 
 
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
@@ -70,6 +74,11 @@ def test_a_cut_file_is_an_error_or_gives_the_records_before_the_cut(spark, tmp_p
         warc.read_warc(spark, str(tmp_path)).collect()
 
 
+def test_an_absurd_length_breaks_the_chain_without_exhausting_memory(spark, tmp_path):
+    (tmp_path / "bad.warc").write_bytes(record(b"whole") + b"WARC/1.1\r\nContent-Length: 999999999999999\r\n\r\n")
+    assert tuples(warc.read_warc(spark, str(tmp_path), strict=False).select("payload")) == [(b"whole",)]
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     warc.write_warc(corpus.table(spark, [], PAGES), f"{tmp_path}/empty")
     assert warc.read_warc(spark, f"{tmp_path}/empty").collect() == []

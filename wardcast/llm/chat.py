@@ -149,7 +149,7 @@ def _with_prefix_sums(turns: DataFrame, tokens: Column) -> DataFrame:
     within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     place = F.col("turns_before") + F.count("*").over(within) - 1
     end = F.col("tokens_before") + F.sum("tokens").over(within) - F.zeroifnull("system.tokens")
-    summed = rows.join(sections, "section").withColumns({"conv_id": F.col("section.conv_id"), "place": place, "end": end})
+    summed = rows.join(sections, "section").select("*", "section.conv_id", place.alias("place"), end.alias("end"))
     return summed.withColumn("start", F.expr("greatest(end - tokens, 0)"))
 
 

@@ -118,7 +118,9 @@ def _occurrences(docs: DataFrame, windows: DataFrame, window_words: int, min_con
     shared = """aggregate(
         zip_with(split(window, ' '), slice(split(around, ' '), before - offset + 1, length), (a, b) -> a = b),
         struct(0 AS run, 0 AS total),
-        (seen, same) -> struct(if(same, seen.run + 1, 0) AS run, seen.total + if(same AND seen.run + 1 >= width, 1, 0) AS total)
+        (seen, same) -> struct(
+            if(same, seen.run + 1, 0) AS run, seen.total + if(same AND seen.run + 1 >= width, 1, 0) AS total
+        )
     ).total"""
     return candidates.where(f"if(offset <= before, {shared}, 0) >= needed").select("document", "window", "start", "end")
 
@@ -128,4 +130,5 @@ def _scan(corpus: DataFrame, wanted: DataFrame, summarise: Callable[[DataFrame],
     hashes = pin(wanted.select("shingle").distinct())
     n_scans = hashes.count() // SCAN_SHINGLES + 1
     blocks = [F.broadcast(hashes.where(F.pmod("shingle", F.lit(n_scans)) == scan)) for scan in range(n_scans)]
-    return union_all(pin_as_table(summarise(corpus.join(block, "shingle", "left_semi")), "shingles") for block in blocks)
+    summaries = (summarise(corpus.join(block, "shingle", "left_semi")) for block in blocks)
+    return union_all(pin_as_table(summary, "shingles") for summary in summaries)

@@ -47,16 +47,14 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, page_size: int = 1
     for side in ("probes", "members"):
         contents = pages.selectExpr("turn", "block", f"page AS {side}_page", f"members AS {side}")
         pairs = pairs.join(contents, ["turn", "block", f"{side}_page"])
-    return (
-        pairs.repartition("turn", "block", "probes_page", "members_page")
-        .mapInArrow(partial(_spanning_links, max_distance), "one long, other long")
-    )
+    pairs = pairs.repartition("turn", "block", "probes_page", "members_page")
+    return pairs.mapInArrow(partial(_spanning_links, max_distance), "one long, other long")
 
 
 def _pages(fingerprints: DataFrame, n_blocks: int, page_size: int) -> DataFrame:
-    """Runs of fingerprints, rotated left by ``turn`` and in Gray order, with the ``mask`` and ``pattern`` they share."""
-    width = 64 // n_blocks
-    n_pages = max(n_blocks * fingerprints.count() // page_size + 1, fingerprints.sparkSession.sparkContext.defaultParallelism)
+    """Runs of fingerprints, rotated left by ``turn`` and in Gray order, with their ``mask`` and ``pattern``."""
+    width, cores = 64 // n_blocks, fingerprints.sparkSession.sparkContext.defaultParallelism
+    n_pages = max(n_blocks * fingerprints.count() // page_size + 1, cores)
     ranked = (
         fingerprints.select("fingerprint", F.explode(F.lit([width * block for block in range(n_blocks)])).alias("turn"))
         .selectExpr("turn", "shiftleft(fingerprint, turn) | shiftrightunsigned(fingerprint, 64 - turn) AS bits")
@@ -116,7 +114,8 @@ def _search(
             some = close[at : at + TESTED_AT_ONCE // FAN_OUT]
             first = level.children[node[some]]
             counts = level.children[node[some] + 1] - first
-            waiting.append((depth + 1, probe[some].repeat(counts), batches.ranges(first, counts), distance[some].repeat(counts)))
+            parents = some.repeat(counts)
+            waiting.append((depth + 1, probe[parents], batches.ranges(first, counts), distance[parents]))
 
 
 def _spanning_links(max_distance: int, page_pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

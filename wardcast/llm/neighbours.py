@@ -40,7 +40,12 @@ class PermutationIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, n_pivots: int = 512, depth: int = 64, segment_rows: int = 8192, sample_rows: int = 20_000
+        cls,
+        vectors: DataFrame,
+        n_pivots: int = 512,
+        depth: int = 64,
+        segment_rows: int = 8192,
+        sample_rows: int = 20_000,
     ) -> PermutationIndex:
         """Index every row of ``vec_id`` and ``embedding``. Only the pivots come from at most ``sample_rows`` of them.
 
@@ -79,7 +84,8 @@ class PermutationIndex:
         n_tasks = min(n_blocks * self.n_segments, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         asked = rows.withColumn("block", _part_of(n_blocks)).withColumn("segment", _each_of(self.n_segments))
         indexed = self.segments.withColumn("block", _each_of(n_blocks))
-        asked, indexed = (side.repartition(n_tasks, "block", "segment").groupBy("block", "segment") for side in (asked, indexed))
+        tile = ("block", "segment")
+        asked, indexed = (side.repartition(n_tasks, *tile).groupBy(*tile) for side in (asked, indexed))
 
         search = partial(_search_segment, self.pivots, self.depth, k, rerank_share, max(min_rerank, k))
         found = asked.cogroup(indexed).applyInArrow(

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardcast.llm import batches
-from wardcast.llm.columns import document_key, packed_row, unpack_row, whole_text
+from wardcast.llm.columns import document_key, packed_row, unpack_row
 from wardcast.llm.lexicon import CONTENT, FOLDS, METADATA, VIEWS, Lexicon, fit_lexicons
 from wardcast.llm.simhash import shingle_hashes
 from wardcast.operators.joins import union_all
@@ -144,7 +144,7 @@ def _matrix(table: pa.Table, column: str, width: int) -> np.ndarray:
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
     """Documents with their ``label``. Near copies mostly share their smallest shingle hash, and one of them stays."""
     keyed = docs.select(document_key().alias("document"), packed_row()).where("row.text != ''")
-    chosen = keyed.select("document").join(labels, F.col("document.doc_id") == labels.doc_id).select("document", "flaws")
+    chosen = keyed.select("document", "document.doc_id").join(labels, "doc_id").select("document", "flaws")
     chosen = chosen.distinct().orderBy(F.xxhash64("document")).limit(max_labelled)
     first = F.row_number().over(Window.partitionBy("family").orderBy("document")) == 1
     sample = (
@@ -153,7 +153,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_labelled: int) -> D
         .withColumn("first", first)
         .where("first")
     )
-    return unpack_row(sample, {"label": F.struct("flaws", F.pmod(F.hash("family"), 5).alias("fold"))})
+    return unpack_row(sample, {"label": F.struct("flaws", F.pmod(F.hash("family"), FOLDS).alias("fold"))})
 
 
 def _exchange(
@@ -166,7 +166,8 @@ def _exchange(
         chosen = unlabelled.where(F.abs(odds) >= sure).orderBy(F.xxhash64("doc_id", "signals")).limit(at_most)
         lessons.append(chosen.withColumns({"pupil": F.lit(number), "flawed": (odds > 0).cast("double")}))
     table = union_all(lessons).toArrow()
-    signals, flawed, pupils = _matrix(table, "signals", n_signals), table["flawed"].to_numpy(), table["pupil"].to_numpy()
+    signals = _matrix(table, "signals", n_signals)
+    flawed, pupils = table["flawed"].to_numpy(), table["pupil"].to_numpy()
     return {key: Examples(signals[pupils == number], flawed[pupils == number]) for number, key in enumerate(views)}
 
 

@@ -52,7 +52,8 @@ def standard_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow each page. A page is bad if the document whose number ends its path is junk or toxic."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.expr("bool_or(quality = 0 OR toxic = 1) AS bad"))
+    bad = F.expr("bool_or(quality = 0 OR toxic = 1) AS bad")
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(bad)
     shown = F.regexp_extract(urls.url_path(F.col("url")), r"/(\d+)(?:/|\.html)?$", 1).try_cast("long")
     outcomes = join_evenly(pages.withColumn("doc_id", shown), labels, ["doc_id"], spread_by="page_id")
     return urls.filter_urls(pages, outcomes, URL_RULES).drop("url")
@@ -116,12 +117,11 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     whole = windows.groupBy("conv_id").agg(
         F.sort_array(F.collect_list("window")).alias("windows"), F.sum("chars").alias("formatted_chars")
     )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     return whole.selectExpr("*", "flatten(windows.turns) AS turns", "concat_ws('', windows.loss) AS loss").select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(
-            F.concat_ws("", F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))), 256
-        ).alias("turns_sha256"),
+        F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",

@@ -88,7 +88,9 @@ def read_slot_map(spark: SparkSession, folder: str, version: int | None = None)
     return SlotMap(**{name: tuple(value) if isinstance(value, list) else value for name, value in stored.items()})
 
 
-def balance_shards(docs: DataFrame, folder: str, n_shards: int, n_slots: int = 4096, tolerance: float = 0.01) -> SlotMap:
+def balance_shards(
+    docs: DataFrame, folder: str, n_shards: int, n_slots: int = 4096, tolerance: float = 0.01
+) -> SlotMap:
     """Weigh the slots, edit the folder's latest map to balance them, and store it as a new version if it changed.
 
     ``n_slots`` counts only for the first version. With an unchanged number of shards, one within ``tolerance`` of

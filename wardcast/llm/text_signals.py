@@ -19,14 +19,8 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, string.whitespace, ".,", "!?")
 N_SHAPE_SIGNALS, N_TERM_SIGNALS = len(CHARACTER_CLASSES) + 4, 3
 
-_CLASS_OF = np.array(
-    [
-        next((number for number, members in enumerate(CHARACTER_CLASSES) if chr(byte) in members), len(CHARACTER_CLASSES))
-        for byte in range(128)
-    ]
-    + [0] * 128,
-    np.uint8,
-)
+_LISTED = {character: number for number, members in enumerate(CHARACTER_CLASSES) for character in members}
+_CLASS_OF = np.array([_LISTED.get(chr(byte), len(CHARACTER_CLASSES)) for byte in range(128)] + [0] * 128, np.uint8)
 _LAST_WORD_CLASS = CHARACTER_CLASSES.index(string.digits)
 
 
@@ -48,7 +42,8 @@ class Words(NamedTuple):
         continues[1:-1] = in_word[1:] & in_word[:-1]
         continues[bounds] = False
         start, end = np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:]) + 1
-        eight, length = batches.eight_bytes_at(np.frombuffer(data.tobytes().lower(), np.uint8)), (end - start).astype(np.uint64)
+        eight = batches.eight_bytes_at(np.frombuffer(data.tobytes().lower(), np.uint8))
+        length = (end - start).astype(np.uint64)
         spare_bits = 64 - 8 * np.minimum(length, 8)
         head, tail = eight[start] >> spare_bits << spare_bits, eight[np.maximum(end - 8, start)] >> spare_bits
         whole = batches.scramble(batches.scramble(head + length) + tail)
@@ -60,7 +55,7 @@ class Words(NamedTuple):
         return [(batches.scramble(term) >> (64 - TERM_BITS)).view(np.int64) for term in (self.whole, *stems)]
 
     def shape_signals(self) -> np.ndarray:
-        """Per text: the shares of the character classes, of immediately repeated and of distinct words, and word length."""
+        """Per text: the shares of the character classes, of stuttered and of distinct words, and word length."""
         n_bytes, n_words = np.maximum(self.class_counts.sum(axis=1), 1), self._per_text(self.row) + 1
         keys = self.row.astype(np.uint64) << 40 | self.whole >> 24
         stutters = self._per_text(self.row[~batches.run_starts(keys)])

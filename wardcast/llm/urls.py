@@ -22,7 +22,7 @@ from wardcast.runtime import pin_as_table
 ALLOW, BLOCK = "allow", "block"
 LEVELS = ("site", "domain", "suffix", "crawl")
 # Common public suffixes of more than one label. Any other host's suffix is its last label.
-COMPOUND_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "com.mx", "org.uk")
+COMPOUND_SUFFIXES = tuple("ac.uk co.in co.jp co.nz co.uk co.za com.au com.br com.cn com.mx org.uk".split())
 # How many pages' worth of evidence a prior may weigh, and what it weighs where the labels cannot tell.
 MIN_STRENGTH, DEFAULT_STRENGTH, MAX_STRENGTH = 1.0, 10.0, 100.0
 

@@ -13,6 +13,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import takewhile
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
@@ -26,15 +27,17 @@ from wardcast.functions.arrays import evaluate_once
 from wardcast.operators.joins import join_evenly
 from wardcast.runtime import pin, pin_as_table
 
-# The values that WARC 1.1 (ISO 28500), gzip and base32 (RFC 4648) prescribe.
+# The values that WARC 1.1 (ISO 28500), HTTP, gzip and base32 (RFC 4648) prescribe.
 RECORD_MAGIC, GZIP_MAGIC, BLANK_LINE = b"WARC/1.", b"\x1f\x8b\x08", b"\r\n\r\n"
 VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %s\r\n\r\n"
 BASE32_DIGITS, BASE32_LETTERS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 # Text that looks like a header for longer than this is not one.
 MAX_HEADER_LINES = 1_000
-RETURNED_BYTES = 1 << 22
+# Bytes that a task reads at once, and hands back to Spark at once.
+READ_BYTES, RETURNED_BYTES = 1 << 20, 1 << 22
 
 _RECORDS = pa.schema(
     {
@@ -89,9 +92,7 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, date:
         return F.format_string("<urn:page:%s:%s>", page, "digest")
 
     revisits = F.expr("original IS NOT NULL AND page_id IS DISTINCT FROM original")
-    http_head = F.format_string(
-        "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %s\r\n\r\n", F.octet_length("html")
-    )
+    http_head = F.format_string(HTTP_HEAD, F.octet_length("html"))
     lines = [
         F.lit("WARC/1.1"),
         header("WARC-Type", F.when(revisits, "revisit").otherwise("response")),
@@ -152,7 +153,8 @@ def _list_candidates(ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 zipped = stream.read(len(GZIP_MAGIC)) == GZIP_MAGIC
                 magic = GZIP_MAGIC if zipped else RECORD_MAGIC
                 stream.seek(start)
-                found = [start + hit.start() for hit in re.finditer(re.escape(magic), stream.read(end - start + len(magic) - 1))]
+                hits = re.finditer(re.escape(magic), stream.read(end - start + len(magic) - 1))
+                found = [start + hit.start() for hit in hits]
                 links = [(at, record.successor) for at in found if (record := _record_at(stream, at, zipped, False))]
             offset, successor = np.array(links, np.int64).reshape(-1, 2).T
             last = np.where(np.isin(successor, offset), np.searchsorted(offset, successor), np.arange(len(offset)))
@@ -195,7 +197,7 @@ class _Record(NamedTuple):
 
 def _open(file: str) -> BinaryIO:
     system, path = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", file), safe=":/@"))
-    return io.BufferedReader(system.open_input_file(path), 1 << 20)
+    return io.BufferedReader(system.open_input_file(path), READ_BYTES)
 
 
 def _record_at(stream: BinaryIO, offset: int, zipped: bool, with_block: bool) -> _Record | None:
@@ -208,10 +210,11 @@ def _record_at(stream: BinaryIO, offset: int, zipped: bool, with_block: bool) ->
             return None
         rest = int(length) + len(BLANK_LINE)
         if with_block:
-            block = source.read(rest)
+            chunks = (source.read(min(READ_BYTES, rest - at)) for at in range(0, rest, READ_BYTES))
+            block = b"".join(takewhile(bool, chunks))
             whole = len(block) == rest and block.endswith(BLANK_LINE) and not (zipped and source.read(1))
             return _Record(headers, block[: -len(BLANK_LINE)], stream.tell()) if whole else None
-        while zipped and source.read(1 << 20):
+        while zipped and source.read(READ_BYTES):
             pass
         return _Record(headers, b"", stream.tell() + (0 if zipped else rest))
     except (zlib.error, EOFError):
