@@ -94,7 +94,10 @@ def lineup(pytestconfig: pytest.Config) -> Callable[..., Lineup]:
 
     def shortened(trees: int, *settings: int) -> Lineup:
         def cut(learners: Mapping) -> dict:
-            return {key: replace(old, trees=trees) if isinstance(old, TreeLearner) else old for key, old in learners.items()}
+            return {
+                key: replace(learner, trees=trees) if isinstance(learner, TreeLearner) else learner
+                for key, learner in learners.items()
+            }
 
         full = standard_lineup(*settings)
         return full if pytestconfig.getoption("--all-trees") else Lineup(cut(full.learners), cut(full.search))

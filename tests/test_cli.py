@@ -49,7 +49,8 @@ def test_check_adds_each_file_to_a_loaded_table_once_and_follow_keeps_up(spark,
     for table in ("icustays", "chartevents", "labevents"):
         write_csv(tmp_path, table, hospital.rows[table])
         wardcast("load", tmp_path, data, table)
-    write_part(delivery, "csv_records", file_records("chartevents", "late.csv", ["9,1,1,1,211,2024-03-09 14:00:00,,,,80,,,,,"]))
+    late = "9,1,1,1,211,2024-03-09 14:00:00,,,,80,,,,,"
+    write_part(delivery, "csv_records", file_records("chartevents", "late.csv", [late]))
 
     def followed():
         wardcast("follow", data, tmp_path, "aggregates")

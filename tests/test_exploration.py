@@ -98,9 +98,9 @@ def test_a_sample_of_5000_stays_gives_nearly_the_silhouette_of_all(spark, large_
 
 
 def test_clusters_depend_neither_on_row_order_nor_on_partitioning(odd_study):
-    points = Points.of(odd_study.matrix)
+    points, rules = Points.of(odd_study.matrix), ClusterRules(counts=(6,), starts=1)
     reordered = replace(points, rows=points.rows.repartition(5).sortWithinPartitions("los_icu_days"))
-    one, other = (clusters.sweep_clusters(rows, 42, ClusterRules(counts=(6,), starts=1)) for rows in (points, reordered))
+    one, other = (clusters.sweep_clusters(rows, 42, rules) for rows in (points, reordered))
     assert list(by_stay(one.assigned)["cluster_6"]) == list(by_stay(other.assigned)["cluster_6"])
 
 

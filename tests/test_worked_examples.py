@@ -63,7 +63,11 @@ WORKED = {
     ),
     quality.concept_missingness: (
         "true",
-        [("lab", "lab_bun", 1, 0.8, 1, True), ("vital", "sbp", 1, 0.8, 2, True), ("vital", "heart_rate", 3, 0.4, 3, True)],
+        [
+            ("lab", "lab_bun", 1, 0.8, 1, True),
+            ("vital", "sbp", 1, 0.8, 2, True),
+            ("vital", "heart_rate", 3, 0.4, 3, True),
+        ],
     ),
     quality.informative_missingness: (
         "true",

@@ -78,7 +78,8 @@ class Study:
             stays, positions = self.divide(pin(self.matrix.rows)), self.positions()
         else:
             stays, positions = self.divide(self.stays()), ()
-        (fitted,) = train(TrainingData(stays.where(is_train()), edges=self.config.class_edges), [Fit(learner, positions)])
+        data = TrainingData(stays.where(is_train()), edges=self.config.class_edges)
+        (fitted,) = train(data, [Fit(learner, positions)])
         return predict(stays, [fitted.model], learner.task).drop("model_no")
 
     def refit(self, learner: Learner, matrices: Sequence[str] = (WITH_LABS,)) -> list[Model]:
