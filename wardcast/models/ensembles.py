@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from math import gcd
+from math import ceil, gcd, sqrt
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from wardcast.functions.literals import array_literal
 from wardcast.models.mllib import MLlibLearner
-from wardcast.models.training import Task
+from wardcast.models.training import Fit, Task, TrainingData, solver_tasks
+from wardcast.operators.preprocess import Scaling
 
 # A forest is grown as up to this many equal groves side by side.
 GROVES = 6
+# The weight of a group of decoys relative to all stays, and how many features mark it, so that sampling leaves one.
+DECOY_WEIGHT, DECOY_MARKS = 1e-9, 12
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -51,26 +59,74 @@ class Forest(TreeLearner):
 
 @dataclass(frozen=True, kw_only=True)
 class Boosting(TreeLearner):
-    """Gradient boosting of the squared error, or of the log loss of each class against the rest.
-
-    MLlib starts from one unshrunk tree where other libraries start from a constant, so ``trees`` counts the shrunk
-    ones that follow. Its gradients are twice a Newton step for both losses, so it is given half the learning rate.
-    """
+    """Gradient boosting. MLlib's gradients are twice a Newton step for both losses, so it gets half the rate."""
 
     max_depth: int = 5
     min_leaf_rows: int = 20
     learning_rate: float = 0.05
     row_share: float = 1.0
     feature_share: float = 1.0
+
+    def _settings(self) -> dict[str, object]:
+        """MLlib's first tree is its starting estimate and is not shrunk, so ``trees`` counts those that follow."""
+        return {
+            "maxIter": self.trees + 1,
+            "stepSize": self.learning_rate / 2,
+            "subsamplingRate": self.row_share,
+            "featureSubsetStrategy": str(float(self.feature_share)),
+            "seed": self.seed,
+            **self._shape(),
+        }
+
+
+@dataclass(frozen=True, kw_only=True)
+class BoostedClassifier(Boosting):
+    """Boosts the log loss of each class against the rest. The starting tree moves no log-odds by more than 2."""
+
+    task: Task = Task.CLASSIFICATION
     one_vs_rest: bool = True
 
     def estimators(self) -> list[Estimator]:
-        boosted = (GBTRegressor if self.task is Task.REGRESSION else GBTClassifier)(
-            maxIter=self.trees + 1,
-            stepSize=self.learning_rate / 2,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            seed=self.seed,
-            **self._shape(),
+        return [GBTClassifier(**self._settings())]
+
+
+@dataclass(frozen=True, kw_only=True)
+class BoostedRegressor(Boosting):
+    """Boosts the squared error, starting from the mean length.
+
+    An unshrunk first tree would fit the longest stays outright, and no later tree could undo that. So the fit gets
+    one group of decoy rows per level, which extra features tell from the stays. Their lengths are so extreme that
+    the first tree spends every split on them and leaves all stays in one leaf. From then on the decoys have no
+    residual and next to no weight, though they do count towards ``min_leaf_rows`` in the leaf of the median stay.
+    """
+
+    task: Task = Task.REGRESSION
+
+    def estimators(self) -> list[Estimator]:
+        return [GBTRegressor(weightCol="weight", **self._settings())]
+
+    def inputs(self, scaling: Scaling, positions: Sequence[int]) -> Column:
+        return _marked(super().inputs(scaling, positions), F.lit(0))
+
+    def examples(self, data: TrainingData, fit: Fit) -> DataFrame:
+        scaling, targets = data.scaling(fit.held_out), data.targets(fit.held_out)
+        medians = [scaling.scales[position].median for position in scaling.varying(fit.positions)]
+        group_rows = ceil((2 * self.min_leaf_rows + 20) / self.row_share)
+        group = F.col("id") % self.max_depth + 1
+        # Setting the first group apart gains a hundred times the stays' whole variance, and each next one more.
+        distance = 10 * (targets.deviation_days or 1.0) / sqrt(DECOY_WEIGHT) * F.pow(F.lit(4), group - 1)
+        decoys = data.rows.sparkSession.range(self.max_depth * group_rows, numPartitions=1).select(
+            targets.mean_days + distance,
+            _marked(array_literal(medians, "double"), group),
+            F.lit(DECOY_WEIGHT * targets.n / group_rows),
         )
-        return [boosted]
+        stays = super().examples(data, fit)
+        rows = stays.withColumn("features", _marked(vector_to_array(stays.features), F.lit(0))).union(decoys)
+        marks = [{"idx": len(medians) + mark, "num_vals": self.max_depth + 1} for mark in range(DECOY_MARKS)]
+        described = {"ml_attr": {"num_attrs": len(medians) + DECOY_MARKS, "attrs": {"nominal": marks}}}
+        rows = rows.withColumn("features", array_to_vector(F.col("features"))).withMetadata("features", described)
+        return rows.coalesce(solver_tasks(targets.n))
+
+
+def _marked(values: Column, group: Column) -> Column:
+    return F.concat(values, F.array_repeat(group.cast("double"), DECOY_MARKS))

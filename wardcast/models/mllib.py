@@ -18,7 +18,7 @@ from wardcast.functions.lengths import CLASS_NAMES
 from wardcast.functions.numeric import ratio_or_zero
 from wardcast.models.training import ConstantModel, Fit, Fitted, Learner, Model, Task, TrainingData
 from wardcast.operators.joins import union_all
-from wardcast.operators.preprocess import balanced_weights
+from wardcast.operators.preprocess import Scaling, balanced_weights
 from wardcast.runtime import run_concurrently
 
 _CODES = range(len(CLASS_NAMES))
@@ -83,12 +83,23 @@ class MLlibLearner(Learner):
     def estimators(self) -> list[Estimator]:
         """One or more estimators, with default column names, whose models are averaged."""
 
+    def examples(self, data: TrainingData, fit: Fit) -> DataFrame:
+        """The rows to fit: ``los_icu_days``, ``features`` and ``weight``."""
+        vectors = data.vectors(data.scaling(fit.held_out).varying(fit.positions), fit.held_out, self.standardise)
+        weights = balanced_weights(data.targets(fit.held_out).class_counts)
+        weight = F.lit(weights)[data.class_code] if self.balanced else F.lit(1.0)
+        return vectors.select("los_icu_days", "features", weight.alias("weight"))
+
+    def inputs(self, scaling: Scaling, positions: Sequence[int]) -> Column:
+        """The array that a fitted model is given for a stay."""
+        return scaling.standardised(positions) if self.standardise else scaling.filled(positions)
+
     @classmethod
     def fit_all(cls, data: TrainingData, fits: Sequence[Fit]) -> list[Fitted]:
         """Every estimator and class is a job of its own, and a model's time is the sum of its jobs' times."""
 
         def run(job: _Job) -> tuple[Transformer, float]:
-            examples = job.fit.learner._examples(data, job.fit).withColumn("label", job.label.cast("double"))
+            examples = job.fit.learner.examples(data, job.fit).withColumn("label", job.label.cast("double"))
             with data.solver_slots():
                 started = time.perf_counter()
                 return job.estimator.fit(examples), time.perf_counter() - started
@@ -107,11 +118,6 @@ class MLlibLearner(Learner):
         estimators = [one.setWeightCol("weight") if self.balanced else one for one in self.estimators()]
         return [_Job(fit, estimator.copy(), label) for estimator in estimators for label in labels]
 
-    def _examples(self, data: TrainingData, fit: Fit) -> DataFrame:
-        vectors = data.vectors(data.scaling(fit.held_out).varying(fit.positions), fit.held_out, self.standardise)
-        weights = balanced_weights(data.targets(fit.held_out).class_counts)
-        return vectors.withColumn("weight", F.lit(weights)[data.class_code])
-
     def _assemble(self, data: TrainingData, fit: Fit, done: Sequence[tuple[Transformer, float]]) -> Fitted:
         scaling, targets = data.scaling(fit.held_out), data.targets(fit.held_out)
         if not done:
@@ -120,5 +126,5 @@ class MLlibLearner(Learner):
             return Fitted(ConstantModel((targets.mean_days,) if self.task is Task.REGRESSION else shares), 0.0)
         parts, seconds = zip(*done)
         varying = scaling.varying(fit.positions)
-        vector = array_to_vector(scaling.standardised(varying) if self.standardise else scaling.filled(varying))
+        vector = array_to_vector(self.inputs(scaling, varying))
         return Fitted(MLlibModel(self.task, varying, vector, parts, self.one_vs_rest), sum(seconds))

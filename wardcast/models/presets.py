@@ -9,7 +9,7 @@ from itertools import product
 from typing import NamedTuple
 
 from wardcast.models.baselines import MajorityBaseline, MeanBaseline
-from wardcast.models.ensembles import Boosting, Forest
+from wardcast.models.ensembles import BoostedClassifier, BoostedRegressor, Forest
 from wardcast.models.linear import Logistic, Ridge
 from wardcast.models.training import Learner, Task
 
@@ -35,10 +35,9 @@ class Setting(NamedTuple):
     row_share: float
     feature_share: float
 
-    def learner(self, seed: int) -> Boosting:
+    def learner(self, seed: int) -> BoostedRegressor:
         """Trees grow level by level, so 15, 31 and 63 leaves mean a depth of 4, 5 and 6."""
-        return Boosting(
-            task=Task.REGRESSION,
+        return BoostedRegressor(
             trees=self.rounds,
             learning_rate=self.learning_rate,
             max_depth=self.leaves.bit_length(),
@@ -69,21 +68,20 @@ class Lineup:
 
 def standard_lineup(seed: int = 42, draws: int = SEARCH_DRAWS) -> Lineup:
     """A baseline, a linear model, a forest and three boosting presets per task, and some settings to search."""
-    days, classes = {"task": Task.REGRESSION, "seed": seed}, {"task": Task.CLASSIFICATION, "seed": seed}
     sampled = {"row_share": 0.8, "feature_share": 0.8}
     deep = {"trees": 400, "max_depth": 6, "min_leaf_rows": 1, **sampled}
     learners = {
         "baseline_mean": MeanBaseline(),
         "ridge": Ridge(),
-        "forest_regressor": Forest(**days),
-        "gbt_regressor": Boosting(**days),
-        "gbt_deep_regressor": Boosting(**days, **deep),
-        "gbt_light_regressor": Boosting(**days, trees=400, **sampled),
+        "forest_regressor": Forest(task=Task.REGRESSION, seed=seed),
+        "gbt_regressor": BoostedRegressor(seed=seed),
+        "gbt_deep_regressor": BoostedRegressor(seed=seed, **deep),
+        "gbt_light_regressor": BoostedRegressor(seed=seed, trees=400, **sampled),
         "baseline_majority": MajorityBaseline(),
         "logistic": Logistic(),
-        "forest_classifier": Forest(**classes, balanced=True),
-        "gbt_classifier": Boosting(**classes, balanced=True),
-        "gbt_light_classifier": Boosting(**classes, trees=400, balanced=True),
-        "gbt_deep_classifier": Boosting(**classes, **deep),
+        "forest_classifier": Forest(task=Task.CLASSIFICATION, seed=seed, balanced=True),
+        "gbt_classifier": BoostedClassifier(seed=seed, balanced=True),
+        "gbt_light_classifier": BoostedClassifier(seed=seed, trees=400, balanced=True),
+        "gbt_deep_classifier": BoostedClassifier(seed=seed, **deep),
     }
     return Lineup(learners, {setting: setting.learner(seed) for setting in draw_settings(seed, draws)})

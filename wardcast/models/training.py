@@ -183,12 +183,17 @@ class SoloLearner(Learner):
         return run_concurrently(data.rows.sparkSession, timed, fits, solvers_at_once(data.rows, data.targets(None).n))
 
 
+def solver_tasks(n_rows: int) -> int:
+    """How many tasks an iterative solver can keep busy."""
+    return n_rows // MIN_SOLVER_TASK_ROWS + 1
+
+
 def solver_input(rows: DataFrame, n_rows: int) -> DataFrame:
-    """The stays pinned in no more partitions than an iterative solver can keep busy.
+    """The stays pinned in one partition per solver task.
 
     Solvers draw their random numbers row by row, so the stays are laid out by id and not as they arrived.
     """
-    return pin(rows.repartition(n_rows // MIN_SOLVER_TASK_ROWS + 1, "icustay_id").sortWithinPartitions("icustay_id"))
+    return pin(rows.repartition(solver_tasks(n_rows), "icustay_id").sortWithinPartitions("icustay_id"))
 
 
 def solvers_at_once(rows: DataFrame, n_rows: int) -> int:
