@@ -2,7 +2,8 @@
 
 A suffix array of a whole corpus would be many times its size, so suffixes are dealt out to small arrays instead.
 The *anchor* of a window of ``min_bytes`` is the smallest hash among its half-length substrings, and a *stretch* is
-a run of windows with the same anchor. Equal windows have equal anchors, which gives three steps:
+a run of windows with the same anchor. Equal windows have equal anchors. Once equal texts are reduced to the
+earliest of them, that gives three steps:
 
 1. Only anchors are shuffled, to learn which of them occur in more than one document.
 2. The stretches of those anchors are shuffled by anchor. No other window can be a repeat.
@@ -28,6 +29,8 @@ from wardcast.functions.arrays import evaluate_once
 from wardcast.llm import batches
 from wardcast.llm.columns import merged_spans, packed_row, unpack_row, whole_text
 from wardcast.llm.suffix_sort import common_prefixes, sort_suffixes
+from wardcast.operators.joins import join_evenly
+from wardcast.runtime import pin, pin_as_table
 
 # Bytes of text that a task hashes at once, combines before a shuffle, and suffix-sorts at once.
 HASHED_BYTES, COMBINED_BYTES, SORTED_BYTES = 1 << 16, 1 << 23, 1 << 19
@@ -41,7 +44,6 @@ CROWD_SIGHTINGS = 100
 MAX_CROWDED_ANCHORS = 1_000_000
 
 _PLACE = "doc_id long, variant int, start int, end int"
-_NO_SPANS = "array<struct<start: int, end: int>>"
 # A UTF-8 character that has lost its first or its last bytes, with each byte read as one character.
 _BROKEN_CHARACTER = r"\A[\x80-\xBF]+|(?:[\xC0-\xDF]|[\xE0-\xEF][\x80-\xBF]?|[\xF0-\xF7][\x80-\xBF]{0,2})\z"
 
@@ -58,14 +60,17 @@ def find_repeats(docs: DataFrame, min_bytes: int = 50, crowd: int = 50_000) -> D
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    numbered = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    crowded = _crowded_anchors(numbered, min_bytes, crowd)
-    # Both joins have this very side and key, so Spark shuffles the texts once.
-    rows = docs.select(F.coalesce("doc_id", F.xxhash64("text")).alias("home"), packed_row())
-
+    rows = (
+        docs.select(F.coalesce("doc_id", F.xxhash64("text")).alias("home"), packed_row())
+        .join(_later_copies(docs, min_bytes), "home", "left")
+        .selectExpr("home", "row", "array_contains(copied, hash(row.text)) IS TRUE AS is_copy")
+    )
+    crowded = _crowded_anchors(docs, min_bytes, crowd)
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Every step takes these rows whole and joins them by the same key, so Spark shuffles the texts once.
     stretches = (
-        rows.join(_shared_anchors(numbered, min_bytes), "home", "left")
-        .selectExpr("home AS doc_id", "hash(row.text) AS variant", "row.text", "shared", "row")
+        rows.join(_shared_anchors(rows, min_bytes, n_bytes), "home", "left")
+        .withColumn("variant", F.hash("row.text"))
         .mapInArrow(partial(_cut_stretches, min_bytes, crowded), f"{_PLACE}, anchor int, bytes binary")
         .withColumn("anchor", F.expr("coalesce(anchor, if(bytes IS NULL, hash(doc_id), hash(bytes)))"))
     )
@@ -79,7 +84,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = 50, crowd: int = 50_000) -> D
         .groupBy(F.col("doc_id").alias("home"))
         .agg(F.map_from_entries(F.collect_list(F.struct("variant", "spans"))).alias("by_variant"))
     )
-    own = F.coalesce(F.try_element_at("by_variant", F.hash("row.text")), F.array().cast(_NO_SPANS))
+    whole = F.when(F.col("is_copy"), _whole_span("row.text"))
+    own = F.coalesce(whole, F.try_element_at("by_variant", F.hash("row.text")), F.array())
     return unpack_row(rows.join(spans, "home", "left"), {"repeats": own})
 
 
@@ -109,12 +115,26 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """The documents without their repeats. One that was nothing but repeats goes; a null or empty one stays."""
     others = F.struct("*").dropFields("text").alias("row")
     untouched = F.size("repeats") == 0
-    emptied = F.col("repeats") == F.array(F.struct(F.lit(0), F.octet_length("text"))).cast(_NO_SPANS)
+    emptied = F.col("repeats") == _whole_span("text")
     found = find_repeats(docs.select("doc_id", "text", others), min_bytes).where(~emptied)
     text = F.when(untouched, F.col("text")).otherwise(kept_text())
     return found.select(*[(text if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns])
 
 
+def _whole_span(text: str) -> Column:
+    return F.array(F.struct(F.lit(0).alias("start"), F.octet_length(text).alias("end")))
+
+
+def _later_copies(docs: DataFrame, width: int) -> DataFrame:
+    """For each id, as ``home``, the hashes of those of its texts that are ``copied`` whole from a smaller id."""
+    long_enough = docs.where(F.isnotnull("doc_id") & (F.octet_length("text") >= width))
+    texts = pin(long_enough.selectExpr("bigint(doc_id) AS home", "hash(text) AS variant", "sha2(text, 256) AS digest"))
+    originals = texts.groupBy("digest").agg(F.min("home").alias("original"), F.max("home").alias("last"))
+    copies = join_evenly(texts, originals.where("original < last"), ["digest"], spread_by="home")
+    copies = copies.where("home > original").groupBy("home").agg(F.collect_set("variant").alias("copied"))
+    return pin_as_table(copies, "copies")
+
+
 class _Stretches(NamedTuple):
     """Byte ranges within some texts that lie end to end."""
 
@@ -172,8 +192,12 @@ def _window_anchors(data: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _parts(texts: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, _Stretches]]:
-    for batch in texts:
+def _parts(rows: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, _Stretches]]:
+    """Bounded lots of the rows that take part, each with the bytes and the stretches of its texts."""
+    for batch in rows:
+        for name in ("doc_id", "text"):
+            batch = batch.append_column(name, batch["row"].field(name))
+        batch = batch.drop_columns("row").filter(pc.and_not(batch["doc_id"].is_valid(), batch["is_copy"]))
         for portion in batches.portions(batch["text"], COMBINED_BYTES):
             data, bounds = batches.flat_bytes(batch["text"][portion])
             yield batch[portion], data, _Stretches.of(data, bounds, width)
@@ -187,22 +211,23 @@ def _crowded_anchors(docs: DataFrame, width: int, crowd: int) -> np.ndarray:
             yield pa.record_batch({"tag": found.tag, "bytes": found.content(data)})
 
     share = min(CROWD_SIGHTINGS / crowd, 1.0)
-    sampled = docs.sample(share, seed=0).mapInArrow(all_stretches, "tag int, bytes binary")
+    sampled = docs.sample(share, seed=0).selectExpr("struct(doc_id, text) AS row", "false AS is_copy")
+    sampled = sampled.mapInArrow(all_stretches, "tag int, bytes binary")
     sizes = sampled.groupBy("tag").agg(F.count_distinct(F.hash("bytes")).alias("n")).where(F.col("n") >= share * crowd)
     return sizes.orderBy(F.desc("n")).limit(MAX_CROWDED_ANCHORS).toArrow()["tag"].to_numpy()
 
 
-def _shared_anchors(docs: DataFrame, width: int) -> DataFrame:
+def _shared_anchors(rows: DataFrame, width: int, n_bytes: int) -> DataFrame:
     """For each id, as ``home``, the tags that it has ``shared`` with another id.
 
     A tag that one task sees in several documents is settled there and goes on once, so no bucket runs hot.
     """
-    n_anchors = 4 * (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (width + 3)
+    n_anchors = 4 * n_bytes // (width + 3)
     n_buckets = n_anchors // BUCKET_ANCHORS + 1
 
     def deal(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, _, found in _parts(texts, width):
-            ids = part["doc_id"].to_numpy()[found.row]
+            ids = part["home"].to_numpy()[found.row]
             settled, firsts = _held_by_several(found.anchor, ids)
             for chosen, route in ((firsts, found.anchor >> 32), (settled, batches.scramble(ids.astype(np.uint64)))):
                 bucket = (route[chosen] % n_buckets).astype(np.int64)
@@ -225,7 +250,7 @@ def _shared_anchors(docs: DataFrame, width: int) -> DataFrame:
         return pa.table({"home": ids[shared[bounds[:-1]]], "tags": batches.as_lists(tags[shared], bounds)})
 
     return (
-        docs.mapInArrow(deal, "bucket long, settled boolean, tags array<int>, ids array<long>")
+        rows.mapInArrow(deal, "bucket long, settled boolean, tags array<int>, ids array<long>")
         .groupBy("bucket", "settled")
         .applyInArrow(compare, "home long, tags array<int>")
         .repartition("home")
@@ -261,7 +286,7 @@ def _cut_stretches(width: int, crowded: np.ndarray, texts: Iterator[pa.RecordBat
 def _earliest_copies(part: pa.RecordBatch, data: np.ndarray, found: _Stretches) -> tuple[_Stretches, _Stretches]:
     """Combine before the shuffle: of equal stretches only the earliest need sorting, and the others are repeats."""
     kinds = found.content(data).dictionary_encode().indices.to_numpy()
-    ids = part["doc_id"].to_numpy()[found.row]
+    ids = part["home"].to_numpy()[found.row]
     earliest = np.full(len(kinds), np.iinfo(np.int64).max)
     np.minimum.at(earliest, kinds, ids)
     later = ids > earliest[kinds]
@@ -279,7 +304,7 @@ def _stretch_rows(
     origin = batches.flat_bytes(part["text"])[1][found.row]
     return pa.record_batch(
         {
-            "doc_id": part["doc_id"].take(found.row),
+            "doc_id": part["home"].take(found.row),
             "variant": part["variant"].take(found.row),
             "start": (found.start - origin).astype(np.int32),
             "end": (found.end - origin).astype(np.int32),
