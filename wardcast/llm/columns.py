@@ -19,6 +19,15 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def words_between(text: Column, separators: str) -> Column:
+    """The runs of characters between some ASCII separators.
+
+    The pattern lists them one by one: Java looks such a class up in a table, but tests ranges in turn.
+    """
+    listed = "".join(f"\\x{ord(separator):02X}" for separator in separators)
+    return F.array_remove(F.split(text, f"[{listed}]"), "")
+
+
 def document_key() -> Column:
     """Tells rows apart even where ids repeat or are null. Keys sort by id, with null last."""
     return F.struct(F.isnull("doc_id").alias("unnumbered"), "doc_id", F.xxhash64("text").alias("text_hash"))

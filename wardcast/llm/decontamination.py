@@ -13,12 +13,20 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardcast.llm.columns import document_key, lower_ascii, merged_spans, packed_row, unpack_row, whole_text
+from wardcast.llm.columns import (
+    document_key,
+    lower_ascii,
+    merged_spans,
+    packed_row,
+    unpack_row,
+    whole_text,
+    words_between,
+)
 from wardcast.operators.joins import join_evenly, union_all
 from wardcast.runtime import pin, pin_as_table
 
-# Digits, ASCII letters and all characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words consist of digits, ASCII letters and all characters beyond ASCII.
+SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 SHINGLE_WORDS = 3
 # The shingle hashes that are broadcast for one scan of the corpus. A larger benchmark takes several scans.
 SCAN_SHINGLES = 4_000_000
@@ -43,7 +51,7 @@ def find_contamination(
     items = join_evenly(occurrences.select("document", "window").distinct(), windows, ["window"], spread_by="document")
     items = items.groupBy("document").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
-    n_words = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("n_words")
+    n_words = F.size(words_between(whole_text(), SEPARATORS)).cast("long").alias("n_words")
     rows = docs.select(document_key().alias("document"), n_words, packed_row())
     results = {
         "n_words": F.col("n_words"),
@@ -64,7 +72,7 @@ def drop_contaminated(
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(lower_ascii(whole_text()), F.lit(WORD), 0).alias("words")
+    return words_between(lower_ascii(whole_text()), SEPARATORS).alias("words")
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
