@@ -32,9 +32,10 @@ def test_the_query_finds_nearly_all_true_neighbours(spark, large_dir):
     assert recall(tuples(queries.nearest_neighbours(spark, large_dir)), expected) >= 0.95
 
 
-def test_recall_holds_over_several_segments_when_a_third_of_the_rows_are_copies(spark):
+@pytest.mark.parametrize("noise", [0, 0.05])
+def test_recall_holds_over_several_segments_when_a_third_of_the_rows_are_copies(spark, noise):
     vectors = np.random.default_rng(0).normal(size=(18_000, 64))
-    vectors[::3] = vectors[0]
+    vectors[::3] = vectors[0] + noise * vectors[::3]
     rows = list(enumerate(vectors.tolist()))
     indexed = corpus.table(spark, rows, VECTORS)
     found = PermutationIndex.build(indexed, sample_rows=3000).search(indexed.where("vec_id % 100 = 0"), block_rows=70)

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from wardcast.llm import batches
 from wardcast.runtime import pin_as_table
 
-PIVOT_REFINEMENTS = 5
+# Footrule distances closer than this share of the largest possible one do not tell two vectors apart.
+FOOTRULE_RESOLUTION = 0.1
 
 
 @dataclass(frozen=True)
@@ -74,9 +75,11 @@ class PermutationIndex:
     ) -> DataFrame:
         """The ``k`` nearest found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
-        Of each segment the best ``rerank_share`` by footrule, at least ``min_rerank`` and all that tie with them,
-        are scored; a share of 1 makes the search exact. Queries go in blocks of ``block_rows`` against all
-        segments, and must be usable as in ``build``. A query never finds its own id. Ties go to the smaller id.
+        Of each segment the best ``rerank_share`` by footrule, and at least ``min_rerank``, are scored; a share
+        of 1 makes the search exact. So are all that the footrule cannot tell from its best ``k``, however many
+        near copies that takes. Queries go in blocks of ``block_rows`` against all segments.
+
+        Queries must be usable as in ``build``, and never find their own id. Ties go to the smaller id.
         An id that several rows share appears once, with the best score of any of them.
         """
         rows = _usable(queries, self.pivots.shape[1])
@@ -87,7 +90,7 @@ class PermutationIndex:
         tile = ("block", "segment")
         asked, indexed = (side.repartition(n_tasks, *tile).groupBy(*tile) for side in (asked, indexed))
 
-        search = partial(_search_segment, self.pivots, self.depth, k, rerank_share, max(min_rerank, k))
+        search = partial(_search_segment, self.pivots, self.depth, k, rerank_share, min_rerank)
         found = asked.cogroup(indexed).applyInArrow(
             lambda block, segment: pa.Table.from_batches(search(block, segment), _FOUND),
             "query_id long, vec_id long, score double",
@@ -126,13 +129,12 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
 
 
 def _choose_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:
-    """Distinct sample vectors, spread over the sample by a few steps of spherical k-means."""
-    sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
-    pivots = sample[:n_pivots].copy()
-    for _ in range(PIVOT_REFINEMENTS if len(sample) > n_pivots else 0):
-        np.add.at(pivots, _permutations(sample, pivots, 1)[:, 0], sample)
-        pivots = _unit(pivots)
-    return pivots
+    """Sample vectors, each as far as possible from those before it, so that a dense cluster gets few."""
+    chosen, nearness = [], np.full(len(sample), -np.inf)
+    for _ in range(min(n_pivots, len(sample))):
+        chosen.append(nearness.argmin())
+        nearness = np.maximum(nearness, sample @ sample[chosen[-1]])
+    return sample[chosen]
 
 
 def _permutations(matrix: np.ndarray, pivots: np.ndarray, depth: int) -> np.ndarray:
@@ -167,15 +169,17 @@ def _search_segment(
     vectors = _matrix(segment["vectors"].combine_chunks(), pivots.shape[1])
     asked = _matrix(queries["embedding"].combine_chunks(), pivots.shape[1])
     norms, file_sizes = np.linalg.norm(vectors, axis=1), np.diff(file_bounds)
-    last_reranked = min(max(ceil(share * len(ids)), min_rerank), len(ids) - 1)
+    places = np.minimum([k, max(ceil(share * len(ids)), min_rerank)], len(ids) - 1)
+    farthest = depth * (depth + 1)
 
     for query_id, query, nearest in zip(queries["vec_id"].to_numpy(), asked, _permutations(asked, pivots, depth)):
         # A pivot that a permutation lacks has rank ``depth`` in it, so every shared pivot lowers the distance.
         postings = batches.ranges(file_bounds[nearest], file_sizes[nearest])
         later_rank = np.maximum(posted_ranks[postings], np.repeat(np.arange(depth), file_sizes[nearest]))
-        footrule = depth * (depth + 1) - 2 * np.bincount(posted_rows[postings], depth - later_rank, len(ids))
+        footrule = farthest - 2 * np.bincount(posted_rows[postings], depth - later_rank, len(ids))
 
-        rows = np.flatnonzero((footrule <= np.partition(footrule, last_reranked)[last_reranked]) & (ids != query_id))
+        kth, last = np.partition(footrule, places)[places]
+        rows = np.flatnonzero((footrule <= max(last, kth + FOOTRULE_RESOLUTION * farthest)) & (ids != query_id))
         scores = (vectors[rows] * query).sum(axis=1) / (norms[rows] * np.linalg.norm(query))
         ranking = np.lexsort((ids[rows], -scores))
         best = ranking[np.sort(np.unique(ids[rows[ranking]], return_index=True)[1])[:k]]
