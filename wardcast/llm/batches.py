@@ -7,11 +7,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
+BATCH_BYTES = 8 << 20
 # The odd number nearest to 2**64 over the golden ratio.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in small batches, unless the session has chosen their size itself."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def portions(values: pa.Array, limit: int) -> Iterator[slice]:
     """Consecutive slices of about ``limit`` bytes or list elements, which bound a task's working memory.
 

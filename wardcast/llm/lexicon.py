@@ -75,11 +75,12 @@ def fit_lexicons(sample: DataFrame, n_flaws: int, fields: Sequence[str]) -> dict
 
     The sample's ``label`` has a ``fold`` and an array of ``flaws``, each 1, 0 or null. One count serves them all.
     """
+    batches.limit_batch_bytes(sample.sparkSession)
     rows = sample.select(F.explode(_metadata(fields)).alias("key"), "label.*", F.lit(1).alias("n"))
     values = _Counts.of(rows, n_flaws, min_flawed=0)
     rows = sample.select("text", "label", F.xxhash64(F.col("label").cast("string")).alias("kind"))
     rows = rows.mapInArrow(_count_terms, f"key long, label {rows.schema['label'].dataType.simpleString()}, n long")
-    terms = _Counts.of(rows.select("key", "label.*", "n"), n_flaws, MIN_TERM_DOCUMENTS)
+    terms = _Counts.of(rows.select("key", "label.*", "n").repartition("key"), n_flaws, MIN_TERM_DOCUMENTS)
 
     def lexicon(held_out: int | None) -> Lexicon:
         flawed, sound = values.outside(held_out)
@@ -109,7 +110,7 @@ class _Counts(NamedTuple):
     def of(cls, rows: DataFrame, n_flaws: int, min_flawed: int) -> _Counts:
         cells = product((1, 0), range(FOLDS), range(n_flaws))
         sums = [f"int(sum(if(fold = {fold} AND flaws[{flaw}] = {value}, n, 0)))" for value, fold, flaw in cells]
-        counts = rows.repartition("key").groupBy("key").agg(
+        counts = rows.groupBy("key").agg(
             F.array(*map(F.expr, sums)).alias("documents"), F.expr("sum(if(array_max(flaws) = 1, n, 0)) AS n_flawed")
         )
         table = counts.where(F.col("n_flawed") >= min_flawed).toArrow()
