@@ -33,7 +33,7 @@ from wardcast.operators.joins import join_evenly
 from wardcast.runtime import pin, pin_as_table
 
 # Bytes of text that a task hashes at once, combines before a shuffle, and suffix-sorts at once.
-HASHED_BYTES, COMBINED_BYTES, SORTED_BYTES = 1 << 16, 1 << 23, 1 << 19
+HASHED_BYTES, COMBINED_BYTES, SORTED_BYTES = 1 << 16, 1 << 23, 1 << 18
 # Anchors that one task compares at once.
 BUCKET_ANCHORS = 1 << 20
 # Periodic text keeps one anchor for long, and its stretches are cut after so many windows.
@@ -165,7 +165,7 @@ class _Stretches(NamedTuple):
         """The half of each anchor that is shuffled. The other half chooses its bucket."""
         return self.anchor.astype(np.int32)
 
-    def take(self, chosen: np.ndarray) -> _Stretches:
+    def take(self, chosen: np.ndarray | slice) -> _Stretches:
         return _Stretches(*(column[chosen] for column in self))
 
     def content(self, data: np.ndarray) -> pa.BinaryArray:
@@ -225,38 +225,44 @@ def _shared_anchors(rows: DataFrame, width: int, n_bytes: int) -> DataFrame:
     n_anchors = 4 * n_bytes // (width + 3)
     n_buckets = n_anchors // BUCKET_ANCHORS + 1
 
+    def packed(route: np.ndarray, tags: np.ndarray, ids: np.ndarray, settled: bool) -> pa.RecordBatch:
+        bucket = (route % n_buckets).astype(np.min_scalar_type(n_buckets))
+        order = np.argsort(bucket, kind="stable")
+        bounds = batches.run_bounds(bucket[order])
+        lists = {"tags": batches.as_lists(tags[order], bounds), "ids": batches.as_lists(ids[order], bounds)}
+        numbers = bucket[order[bounds[:-1]]].astype(np.int64)
+        return pa.record_batch({"bucket": numbers, "settled": np.full(len(numbers), settled), **lists})
+
+    def homeward(tags: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+        return packed(batches.scramble(ids.astype(np.uint64)), tags, ids, settled=True)
+
     def deal(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, _, found in _parts(texts, width):
-            ids = part["home"].to_numpy()[found.row]
-            settled, firsts = _held_by_several(found.anchor, ids)
-            for chosen, route in ((firsts, found.anchor >> 32), (settled, batches.scramble(ids.astype(np.uint64)))):
-                bucket = (route[chosen] % n_buckets).astype(np.int64)
-                by_bucket = np.argsort(bucket, kind="stable")
-                bounds, sent = batches.run_bounds(bucket[by_bucket]), chosen[by_bucket]
-                yield pa.record_batch(
-                    {
-                        "bucket": bucket[by_bucket][bounds[:-1]],
-                        "settled": np.full(len(bounds) - 1, chosen is settled),
-                        "tags": batches.as_lists(found.tag[sent], bounds),
-                        "ids": batches.as_lists(ids[sent], bounds),
-                    }
-                )
+            tags, ids = found.tag, part["home"].to_numpy()[found.row]
+            shared, firsts = _held_by_several(found.anchor, ids)
+            yield packed(found.anchor[firsts] >> 32, tags[firsts], ids[firsts], settled=False)
+            yield homeward(tags[shared], ids[shared])
 
     def compare(bucket: pa.Table) -> pa.Table:
-        tags, ids = (batches.flat_lists(bucket[name].combine_chunks())[0] for name in ("tags", "ids"))
-        shared = np.arange(len(ids)) if bucket["settled"][0].as_py() else _held_by_several(tags, ids)[0]
-        shared = shared[np.argsort(ids[shared])]
-        bounds = batches.run_bounds(ids[shared])
-        return pa.table({"home": ids[shared[bounds[:-1]]], "tags": batches.as_lists(tags[shared], bounds)})
-
-    return (
-        rows.mapInArrow(deal, "bucket long, settled boolean, tags array<int>, ids array<long>")
-        .groupBy("bucket", "settled")
-        .applyInArrow(compare, "home long, tags array<int>")
-        .repartition("home")
-        .groupBy("home")
-        .agg(F.flatten(F.collect_list("tags")).alias("shared"))
-    )
+        if bucket["settled"][0].as_py():
+            return bucket
+        tags, ids = _unpacked(bucket)
+        shared = _held_by_several(tags, ids)[0]
+        return pa.table(homeward(tags[shared], ids[shared]))
+
+    def gather(bucket: pa.Table) -> pa.Table:
+        tags, ids = _unpacked(bucket)
+        order = np.argsort(ids)
+        bounds = batches.run_bounds(ids[order])
+        return pa.table({"home": ids[order[bounds[:-1]]], "shared": batches.as_lists(tags[order], bounds)})
+
+    schema = "bucket long, settled boolean, tags array<int>, ids array<long>"
+    compared = rows.mapInArrow(deal, schema).groupBy("bucket", "settled").applyInArrow(compare, schema)
+    return compared.groupBy("bucket").applyInArrow(gather, "home long, shared array<int>")
+
+
+def _unpacked(bucket: pa.Table) -> list[np.ndarray]:
+    return [batches.flat_lists(bucket[name].combine_chunks())[0] for name in ("tags", "ids")]
 
 
 def _held_by_several(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -275,12 +281,13 @@ def _cut_stretches(width: int, crowded: np.ndarray, texts: Iterator[pa.RecordBat
         found = found.take(np.asarray(pc.is_in((found.row << 32) + found.tag, wanted)))
         found, copies = _earliest_copies(part, data, found)
         in_crowd = np.isin(found.tag, crowded)
-        windows, window_copies = _earliest_copies(part, data, found.take(in_crowd).windows(width))
-        whole = found.take(~in_crowd)
+        whole, crowd = found.take(~in_crowd), found.take(in_crowd)
         yield _stretch_rows(part, whole, whole.tag, whole.content(data))
-        yield _stretch_rows(part, windows, None, windows.content(data))
         yield _stretch_rows(part, _joined(copies), None, None)
-        yield _stretch_rows(part, _joined(window_copies), None, None)
+        for some in batches.portions(crowd.content(data), SORTED_BYTES):
+            windows, copies = _earliest_copies(part, data, crowd.take(some).windows(width))
+            yield _stretch_rows(part, windows, None, windows.content(data))
+            yield _stretch_rows(part, _joined(copies), None, None)
 
 
 def _earliest_copies(part: pa.RecordBatch, data: np.ndarray, found: _Stretches) -> tuple[_Stretches, _Stretches]:

@@ -44,13 +44,14 @@ def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
 
 def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
     """How many bytes, up to ``depth``, each listed suffix shares with the one listed before it."""
-    words, byte_values = eight_bytes_at(data, depth), 256 ** np.arange(8, dtype=np.uint64)
-    shared = np.zeros(len(order), np.int64)
-    matching = np.arange(1, len(order))
+    words, byte_values = eight_bytes_at(data, depth).astype(np.uint64), 256 ** np.arange(8, dtype=np.uint64)
+    shared, matching = np.full(len(order), depth), np.arange(1, len(order))
+    shared[:1] = 0
     for offset in range(0, depth, 8):
-        difference = words[order[matching] + offset] ^ words[order[matching - 1] + offset]
-        shared[matching] += 8 - np.searchsorted(byte_values, difference, "right")
-        matching = matching[difference == 0]
+        difference = words[offset:][order[matching]] ^ words[offset:][order[matching - 1]]
+        parted = np.flatnonzero(difference)
+        shared[matching[parted]] = offset + 8 - np.searchsorted(byte_values, difference[parted], "right")
+        matching = np.delete(matching, parted)
     return np.minimum(np.minimum(shared, depth), len(data) - np.maximum(order, np.roll(order, 1)))
 
 
@@ -63,16 +64,16 @@ def _smaller_than_successor(data: np.ndarray) -> np.ndarray:
 
 def _sort_directly(data: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
     """Radix sort from the left. A key is the number of a suffix's tied group and as many more bytes as fit."""
-    words = eight_bytes_at(data, depth)
+    words = eight_bytes_at(data, depth).astype(np.uint64)
     tied, group, offset = np.arange(len(starts)), np.zeros(len(starts), np.uint64), 0
     while offset < depth and len(tied):
         bits = (64 - int(group[-1]).bit_length()) // 8 * 8
         unsorted = starts[tied]
-        keys = group << bits | words[unsorted + offset] >> (64 - bits)
+        keys = group << bits | words[offset:][unsorted] >> (64 - bits)
         ranking = np.argsort(keys)
         starts[tied] = unsorted[ranking]
         opens = run_starts(keys[ranking])
-        in_company = ~(opens & np.append(opens[1:], True))
-        tied, group = tied[in_company], np.cumsum(opens[in_company], dtype=np.uint64)
+        in_company = np.flatnonzero(~(opens & np.append(opens[1:], True)))
+        tied, group = tied[in_company], opens[in_company].astype(np.uint64).cumsum()
         offset += bits // 8
     return starts
