@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm import corpus
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, plan_of, tuples
 from wardcast.llm import bpe, queries
 from wardcast.llm.vocabulary import SPLIT_PATTERN, Vocabulary
 
@@ -70,7 +70,9 @@ def test_the_query_digests_the_library_s_ids(spark, small_dir, library):
         for doc_id, text in corpus.stored(small_dir, "documents", "doc_id", "text")
         for ids in [library(text)]
     ]
-    assert_same_rows(tuples(queries.token_digests(spark, small_dir)), expected)
+    digests = queries.token_digests(spark, small_dir)
+    assert_same_rows(tuples(digests), expected)
+    assert plan_of(digests).count("ArrowEvalPython") == plan_of(digests).count("encode(") == 1
 
 
 def test_no_documents_give_no_rows(spark, vocabulary):

@@ -36,6 +36,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int =
     """
     if leaf_bytes < 1:
         raise ValueError("leaf_bytes must be positive")
+    batches.limit_batch_bytes(docs.sparkSession)
 
     def encode(texts: pa.Array) -> pa.Array:
         parts = batches.portions(texts, ENCODED_BYTES)

@@ -99,11 +99,21 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes that they decode to."""
     vocabulary = standard_vocabulary()
-    return bpe.encode_documents(read_table(spark, data_dir, "documents"), vocabulary).select(
+
+    # One function reads the ids, so Spark runs it in the worker that made them and they never cross to the JVM.
+    def summarise(token_ids: pa.Array) -> pa.Array:
+        ids, bounds = batches.flat_lists(token_ids)
+        packed = batches.as_binaries(ids.astype("<i4", copy=False).view(np.uint8), 4 * bounds)
+        parts = {"n": np.diff(bounds), "packed": packed, "decoded": bpe.decode_ids(vocabulary, token_ids)}
+        return pa.record_batch(parts).to_struct_array()
+
+    summary = F.arrow_udf(summarise, "struct<n: long, packed: binary, decoded: binary>")("token_ids")
+    encoded = bpe.encode_documents(read_table(spark, data_dir, "documents"), vocabulary)
+    return encoded.select("doc_id", summary.alias("tokens")).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.arrow_udf(_little_endian, "binary")("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.col("tokens.n").alias("n_tokens"),
+        F.sha2("tokens.packed", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -194,8 +204,3 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     model = standard_quality_model(docs, read_table(spark, data_dir, "labels"))
     return model.score(docs).select("doc_id", "score", "keep", "p_junk", "p_toxic")
-
-
-def _little_endian(token_ids: pa.Array) -> pa.Array:
-    ids, bounds = batches.flat_lists(token_ids)
-    return batches.as_binaries(ids.astype("<i4", copy=False).view(np.uint8), 4 * bounds)
