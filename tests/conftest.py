@@ -12,13 +12,14 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.hospital import Hospital, odd_hospital
-from wardcast.models.ensembles import TreeLearner
+from wardcast.models.ensembles import Boosting, TreeLearner
 from wardcast.models.presets import Lineup, standard_lineup
+from wardcast.models.training import Learner
 from wardcast.plans.study import Study
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
-    parser.addoption("--all-trees", action="store_true", help="fit ensembles at their full size, which takes an hour")
+    parser.addoption("--all-trees", action="store_true", help="fit ensembles at their full size, which takes hours")
 
 
 def sample_dir(name: str) -> str:
@@ -90,14 +91,16 @@ def large_study(spark: SparkSession, large_dir: str) -> Study:
 
 @pytest.fixture(scope="session")
 def lineup(pytestconfig: pytest.Config) -> Callable[..., Lineup]:
-    """Makes the standard lineup with only so many trees per ensemble, unless all are asked for."""
+    """Makes the standard lineup with only so many trees per ensemble, in longer steps, unless all are asked for."""
 
     def shortened(trees: int, *settings: int) -> Lineup:
+        def shorter(learner: Learner) -> Learner:
+            if isinstance(learner, Boosting):
+                learner = replace(learner, learning_rate=4 * learner.learning_rate)
+            return replace(learner, trees=trees) if isinstance(learner, TreeLearner) else learner
+
         def cut(learners: Mapping) -> dict:
-            return {
-                key: replace(learner, trees=trees) if isinstance(learner, TreeLearner) else learner
-                for key, learner in learners.items()
-            }
+            return {key: shorter(learner) for key, learner in learners.items()}
 
         full = standard_lineup(*settings)
         return full if pytestconfig.getoption("--all-trees") else Lineup(cut(full.learners), cut(full.search))

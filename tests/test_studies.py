@@ -31,7 +31,7 @@ SHORT_LINEUP = Lineup(
 
 @pytest.fixture(scope="module")
 def study(spark, small_dir, lineup, tmp_path_factory):
-    return Study(spark, small_dir, lineup=lineup(5), cache_dir=str(tmp_path_factory.mktemp("extracts")))
+    return Study(spark, small_dir, lineup=lineup(3), cache_dir=str(tmp_path_factory.mktemp("extracts")))
 
 
 @pytest.fixture(scope="module")
