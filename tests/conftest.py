@@ -91,12 +91,12 @@ def large_study(spark: SparkSession, large_dir: str) -> Study:
 
 @pytest.fixture(scope="session")
 def lineup(pytestconfig: pytest.Config) -> Callable[..., Lineup]:
-    """Makes the standard lineup with only so many trees per ensemble, in longer steps, unless all are asked for."""
+    """Makes the standard lineup with so many trees per ensemble, in ``stride``-fold steps, unless all are wanted."""
 
-    def shortened(trees: int, *settings: int) -> Lineup:
+    def shortened(trees: int, *settings: int, stride: int = 1) -> Lineup:
         def shorter(learner: Learner) -> Learner:
             if isinstance(learner, Boosting):
-                learner = replace(learner, learning_rate=4 * learner.learning_rate)
+                learner = replace(learner, learning_rate=stride * learner.learning_rate)
             return replace(learner, trees=trees) if isinstance(learner, TreeLearner) else learner
 
         def cut(learners: Mapping) -> dict:
