@@ -55,7 +55,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one row, with all its columns, of each group of ``near_duplicates``: one with the smallest id."""
     keepers = _group(docs, shingle_words, max_distance)[1].where("first = keeper").select("keeper")
-    kept = docs.select(document_key().alias("keeper"), packed_row()).join(keepers, "keeper", "left_semi")
+    # With the very same key type on both sides, one shuffle serves the join and the choice among repeated rows.
+    key = document_key().cast(keepers.schema["keeper"].dataType)
+    kept = docs.select(key.alias("keeper"), packed_row()).join(keepers, "keeper", "left_semi")
     return unpack_row(kept.dropDuplicates(["keeper"]), {})
 
 
