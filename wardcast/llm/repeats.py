@@ -118,7 +118,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     emptied = F.col("repeats") == _whole_span("text")
     found = find_repeats(docs.select("doc_id", "text", others), min_bytes).where(~emptied)
     text = F.when(untouched, F.col("text")).otherwise(kept_text())
-    return found.select(*[(text if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns])
+    own = {"doc_id": F.col("doc_id"), "text": text}
+    return found.select(*[own.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
 
 
 def _whole_span(text: str) -> Column:
