@@ -23,6 +23,7 @@ STATED = {
     events.window_sweep_aggregates: events.WINDOW_SWEEP_AGGREGATES_SQL,
     events.stay_timeline: events.STAY_TIMELINE_SQL,
     events.population_band: events.POPULATION_BAND_SQL,
+    events.patient_history: events.PATIENT_HISTORY_SQL,
     events.load_cohort: events.LOAD_COHORT_SQL,
     events.cached_extracts: events.CACHED_EXTRACTS_SQL,
     quality.event_cleaning_audit: quality.EVENT_CLEANING_AUDIT_SQL,

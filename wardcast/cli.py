@@ -15,11 +15,14 @@ from wardcast.models.presets import SEARCH_DRAWS, Lineup, standard_lineup
 from wardcast.operators.cohort import open_stays
 from wardcast.operators.timeline import stay_timeline
 from wardcast.plans.classification import run_classification
+from wardcast.plans.daily import run_remaining_length
 from wardcast.plans.full import run_full_study
 from wardcast.plans.phenotypes import run_phenotypes
+from wardcast.plans.preparation import run_preparation
 from wardcast.plans.regression import run_regression
 from wardcast.plans.scoring import Scorer
 from wardcast.plans.study import Study
+from wardcast.plans.temporal import run_temporal_validation
 from wardcast.queries import available_queries
 from wardcast.runtime import build_session
 from wardcast.sources.catalog import Catalog
@@ -38,6 +41,9 @@ STUDIES = {
     "regression": run_regression,
     "classification": run_classification,
     "phenotypes": run_phenotypes,
+    "prepare": run_preparation,
+    "remaining": run_remaining_length,
+    "temporal": run_temporal_validation,
 }
 SHOWN_ROWS = 40
 
@@ -83,6 +89,13 @@ def score(spark: SparkSession, args: Namespace) -> DataFrame:
     return Scorer.load(spark, f"{args.work_dir}/model").score_stays(catalog, open_stays(catalog["icustays"]))
 
 
+def explain(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the days that each feature adds to the stored model's prediction for each stay that has not ended."""
+    catalog, scorer = Catalog(spark, args.data_dir), Scorer.load(spark, f"{args.work_dir}/model")
+    stays = scorer.features_of(catalog, open_stays(catalog["icustays"]))
+    return scorer.explain(stays.select("icustay_id", "subject_id", "features"))
+
+
 def timeline(spark: SparkSession, args: Namespace) -> DataFrame:
     """List one stay's vital signs in time order."""
     catalog = Catalog(spark, args.data_dir)
@@ -180,6 +193,7 @@ def build_parser() -> ArgumentParser:
 
     add_cohort_options(add(train, "data_dir", "work_dir", returns_rows=False))
     add(score, "data_dir", "work_dir")
+    add(explain, "data_dir", "work_dir")
 
     own = add(timeline, "data_dir")
     own.add_argument("icustay_id", type=int, metavar="ICUSTAY_ID")

@@ -18,8 +18,10 @@ def elapsed_seconds(start: str, end: str) -> Column:
     return F.expr(f"CAST({end} - {start} AS bigint)")
 
 
-def hours_after(start: str, hours: int) -> Column:
+def hours_after(start: str, hours: int | Column) -> Column:
     """The time that lies ``hours`` after ``start``."""
+    if isinstance(hours, Column):
+        return F.expr(start) + F.make_dt_interval(hours=hours)
     return F.expr(f"{start} + INTERVAL '{int(hours)}' HOUR")
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from wardcast.functions.arrays import dot, evaluate_once, softmax
 from wardcast.functions.lengths import CLASS_NAMES
+from wardcast.functions.literals import array_literal
 from wardcast.models.arrays import from_matrix, to_matrix
 from wardcast.models.components import principal_axes
 from wardcast.models.training import ConstantModel, Model, SoloLearner, Task, TrainingData, per_model, solver_input
@@ -58,6 +59,13 @@ class LinearModel(Model):
 
         return rows.withColumn("own", own).withColumn("output", evaluate_once(filled, scores)).drop("own")
 
+    def terms(self, positions: Sequence[int]) -> Column:
+        """What each of the features at ``positions`` adds to the first score; 0 for one that the model leaves out."""
+        coefficients = dict(zip(self.positions, self.scores[0].coefficients))
+        weights = array_literal((coefficients.get(position, 0.0) for position in positions), "double")
+        scaled = self.scaling.standardised(positions)
+        return F.zip_with(scaled, weights, lambda value, weight: F.when(weight != 0, value * weight).otherwise(0.0))
+
     def _unscaled(self) -> dict[str, Sequence]:
         """The same scores over the filled features, so that no row has to be standardised."""
         scales = [self.scaling.scales[position] for position in self.positions]

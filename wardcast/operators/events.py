@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.functions.numeric import has_number
-from wardcast.functions.times import hours_after, start_of_day
+from wardcast.functions.times import SECONDS_PER_DAY, elapsed_seconds, hours_after, start_of_day
 from wardcast.operators.joins import Reach, join_evenly
 from wardcast.sources.concepts import ConceptMap, EventSource
 
+STAY_DAY = ("icustay_id", "day")
+
 
 def not_withdrawn(source: EventSource) -> Column:
     """False for entries flagged as errors. A lab's ``flag`` is a clinical note and withdraws nothing."""
@@ -28,10 +30,11 @@ def is_in_window() -> Column:
     return F.expr("intime <= charttime AND charttime < window_end")
 
 
-def harmonise(events: DataFrame, source: EventSource, concepts: ConceptMap) -> DataFrame:
+def harmonise(events: DataFrame, source: EventSource, concepts: ConceptMap, carry: Sequence[str] = ()) -> DataFrame:
     """Events with a number and a known code that were not withdrawn, with ``concept``, ``lo`` and ``hi``."""
     usable = events.where(concepts.has_code() & has_number("valuenum") & not_withdrawn(source))
-    return usable.select("row_id", source.stay_key, "itemid", "charttime", "valuenum").join(concepts.table, "itemid")
+    columns = dict.fromkeys(("row_id", source.stay_key, "itemid", "charttime", "valuenum", *carry))
+    return usable.select(*columns).join(concepts.table, "itemid")
 
 
 def plausible_events(events: DataFrame, source: EventSource, concepts: ConceptMap) -> DataFrame:
@@ -53,7 +56,7 @@ def keyed_events(events: DataFrame, source: EventSource) -> DataFrame:
     return events.withColumn("day", start_of_day("charttime")) if source.key_is_shared else events
 
 
-def keyed_windows(stays: DataFrame, source: EventSource, hours: int) -> DataFrame:
+def keyed_windows(stays: DataFrame, source: EventSource, hours: int | Column) -> DataFrame:
     """Stays with their ``window_end`` and ``match_keys``; if the day is one, once for each that the window touches."""
     windows = stays.withColumn("window_end", hours_after("intime", hours))
     if not source.key_is_shared:
@@ -62,7 +65,9 @@ def keyed_windows(stays: DataFrame, source: EventSource, hours: int) -> DataFram
     return windows.withColumn("day", F.explode(days.cast("array<timestamp_ntz>")))
 
 
-def join_windows(events: DataFrame, stays: DataFrame, source: EventSource, hours: int, raw: DataFrame) -> DataFrame:
+def join_windows(
+    events: DataFrame, stays: DataFrame, source: EventSource, hours: int | Column, raw: DataFrame
+) -> DataFrame:
     """Pair events with every stay of their key whose first ``hours`` hold them.
 
     Hot keys are looked for in the ``raw`` table that the events came from, of which only the keys need be read.
@@ -87,6 +92,14 @@ def window_events(
     return join_windows(plausible, stays.select(*stay_columns), source, hours, raw=events)
 
 
+def daily_events(events: DataFrame, stays: DataFrame, source: EventSource, concepts: ConceptMap) -> DataFrame:
+    """The clean, plausible events of each stay's full days, with the ``day``, from 1, whose 24 hours hold them."""
+    timed = stays.select(*dict.fromkeys(("icustay_id", source.stay_key, "intime", "los_icu_days")))
+    hours = F.expr("24 * int(los_icu_days)")
+    counted = join_windows(plausible_events(events, source, concepts), timed, source, hours, raw=events)
+    return counted.withColumn("day", (elapsed_seconds("intime", "charttime") / SECONDS_PER_DAY).cast("int") + 1)
+
+
 def first_window_events(
     events: DataFrame, stays: DataFrame, source: EventSource, concepts: ConceptMap, windows: Sequence[int]
 ) -> DataFrame:

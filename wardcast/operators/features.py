@@ -9,7 +9,7 @@ any text.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +20,7 @@ from wardcast.functions.arrays import pick
 from wardcast.functions.lengths import CLASS_EDGES, ClassEdges, length_class
 from wardcast.functions.literals import array_literal, literal_table
 from wardcast.functions.numeric import clip
+from wardcast.operators.events import STAY_DAY
 from wardcast.operators.joins import union_labelled
 from wardcast.operators.layout import (
     CATEGORY_COLUMNS,
@@ -60,10 +61,10 @@ class FeatureMatrix:
         """One row per stay and feature, gaps included."""
         return long_form(self.rows, self.layout, {"value": F.col("features")})
 
-    def wide(self) -> DataFrame:
-        """One row per stay and one column per feature, named by the layout's ``column_names``."""
+    def wide(self, leading: Sequence[str] = STAY_COLUMNS) -> DataFrame:
+        """The ``leading`` columns and one column per feature, named by the layout's ``column_names``."""
         columns = [f"features[{position}] AS `{name}`" for position, name in enumerate(self.layout.column_names)]
-        return self.rows.selectExpr(*STAY_COLUMNS, *columns)
+        return self.rows.selectExpr(*leading, *columns)
 
 
 @dataclass(frozen=True)
@@ -103,8 +104,13 @@ def intensity_totals(source: EventSource) -> dict[str, Column]:
     return dict(zip(INTENSITY_FEATURES, totals))
 
 
-def stay_measurements(aggregates: DataFrame) -> DataFrame:
-    """One row per stay from aggregates labelled by ``source``.
+def value_counts() -> list[Column]:
+    """How many values of each source a record holds, 0 if none."""
+    return [F.zeroifnull(f"{s.name}_n_measurements_total").alias(f"n_{s.name}_values") for s in EVENT_SOURCES]
+
+
+def stay_measurements(aggregates: DataFrame, keys: Sequence[str] = ("icustay_id",)) -> DataFrame:
+    """One row per stay, or per part of it that ``keys`` name, from aggregates labelled by ``source``.
 
     Each source gives its two totals and a map from concept to statistics, no larger than its dictionary.
     The rows are aggregates already and cannot shrink further, so they are shuffled before lists are built.
@@ -115,7 +121,7 @@ def stay_measurements(aggregates: DataFrame) -> DataFrame:
         entries = f"collect_list({entry}) FILTER (WHERE source = '{source.name}')"
         columns.append(F.expr(f"map_from_entries({entries}) AS {source.name}"))
         columns += [total.alias(f"{source.name}_{name}") for name, total in intensity_totals(source).items()]
-    return aggregates.repartition("icustay_id").groupBy("icustay_id").agg(*columns)
+    return aggregates.repartition(*keys).groupBy(*keys).agg(*columns)
 
 
 def pivot_measurements(aggregates: DataFrame, features: Iterable[Feature]) -> DataFrame:
@@ -158,6 +164,12 @@ def stay_records(aggregates: DataFrame, demographics: DataFrame, rules: FeatureR
     return records.withColumn("complete", F.expr(f"subject_id IS NOT NULL AND size({VITALS.name}) > 0"))
 
 
+def daily_records(days: DataFrame, aggregates: DataFrame, demographics: DataFrame, rules: FeatureRules) -> DataFrame:
+    """Everything measured on each of some stays' ``days``, with the demographics. Days without events stay."""
+    measured = days.join(stay_measurements(aggregates, STAY_DAY), list(STAY_DAY), "left")
+    return measured.join(_cap_age(demographics, rules), "icustay_id")
+
+
 def candidate_features(
     cohort: DataFrame,
     aggregates: DataFrame,
@@ -183,6 +195,7 @@ def profile_features(candidates: FeatureMatrix, rules: FeatureRules = FeatureRul
         .groupBy("position")
         .agg(
             F.expr("count(value) AS n_values"),
+            F.expr("count_if(value != 0) AS n_set"),
             F.expr("count_if(complete) AS n_stays"),
             F.expr("count_if(complete AND value IS NULL) AS n_missing"),
         )
@@ -191,7 +204,8 @@ def profile_features(candidates: FeatureMatrix, rules: FeatureRules = FeatureRul
     if not counts or not counts[0].n_stays:
         return FeatureProfile(0, {}, rules)
     counted = dict(zip(candidates.layout.features, counts))
-    seen = {(f.origin, f.item) for f, row in counted.items() if f.is_demographic or (row.n_values and not f.is_flag)}
+    sightings = {f: row.n_set if f.is_flag else row.n_values for f, row in counted.items()}
+    seen = {(f.origin, f.item) for f, n in sightings.items() if n or f.is_demographic}
     n_missing = {f: row.n_missing for f, row in counted.items() if (f.origin, f.item) in seen}
     return FeatureProfile(counts[0].n_stays, n_missing, rules)
 

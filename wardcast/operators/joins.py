@@ -101,6 +101,6 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def union_labelled(column: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+def union_labelled(column: str, tables: Mapping[str | int, DataFrame]) -> DataFrame:
     """All rows of several tables, with a leading column that says which table each came from."""
     return union_all(table.select(F.lit(label).alias(column), "*") for label, table in tables.items())

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardcast.config import FeatureRules
-from wardcast.functions.literals import literal_table
+from wardcast.functions.literals import array_literal, literal_table
 from wardcast.models.linear import LinearModel, LinearScore, Ridge
 from wardcast.models.training import ConstantModel, Task, TrainingData, predict
 from wardcast.operators.aggregates import concept_statistics
 from wardcast.operators.cohort import demographics
 from wardcast.operators.events import window_events
-from wardcast.operators.features import stay_records
+from wardcast.operators.features import stay_records, value_counts
 from wardcast.operators.joins import union_labelled
 from wardcast.operators.layout import FEATURE_FIELDS, MAX_FEATURES, Feature, FeatureLayout
 from wardcast.operators.preprocess import FeatureScale, Scaling
@@ -78,14 +78,14 @@ class Scorer:
 
     def score_aggregates(self, aggregates: DataFrame, described: DataFrame) -> DataFrame:
         """Predict the stays that have demographics and a vital sign, from aggregates labelled by ``source``."""
-        records = stay_records(aggregates, described, FeatureRules(age_cap=self.age_cap))
-        counts = [F.zeroifnull(f"{s.name}_n_measurements_total").alias(f"n_{s.name}_values") for s in EVENT_SOURCES]
-        scorable = records.where(F.col("complete") & F.lit(self.model is not None))
-        stays = scorable.select("icustay_id", "subject_id", *counts, self.layout.values().alias("features"))
-        return predict(stays, [self.model or ConstantModel()], Task.REGRESSION).drop("model_no")
+        return self._predict(self._features(aggregates, described))
 
     def score_stays(self, catalog: Catalog, stays: DataFrame) -> DataFrame:
         """Predict rows of ``icustays`` from the events of their first hours."""
+        return self._predict(self.features_of(catalog, stays))
+
+    def features_of(self, catalog: Catalog, stays: DataFrame) -> DataFrame:
+        """The model's ``features`` of those rows of ``icustays`` that it can predict."""
         aggregates = {
             source.name: concept_statistics(
                 window_events(catalog[source.events_table], stays, source, catalog.concepts(source), self.window_hours)
@@ -93,4 +93,30 @@ class Scorer:
             for source in EVENT_SOURCES
         }
         described = demographics(stays, catalog["admissions"], catalog["patients"])
-        return self.score_aggregates(union_labelled("source", aggregates), described)
+        return self._features(union_labelled("source", aggregates), described)
+
+    def explain(self, stays: DataFrame) -> DataFrame:
+        """One row per stay and ``feature``: its unfilled ``value``, its ``contribution`` in days and its ``rank``.
+
+        ``stays`` has the model's ``features``; its other columns are kept. A contribution is the Shapley value with
+        features taken as independent, so a stay's contributions lead from ``base_days``, the mean training length,
+        to its ``predicted_days``. Ranks go by magnitude and then by name. Nothing is shuffled.
+        """
+        terms = self.model.terms(self.layout.positions()) if self.model else array_literal([], "double")
+        base = F.lit(self.model.scores[0].intercept if self.model else None).cast("double")
+        names = array_literal(self.layout.names, "string")
+        parts = F.arrays_zip(names.alias("feature"), F.col("features").alias("value"), terms.alias("contribution"))
+        ranked = F.sort_array(F.transform(parts, lambda part: F.struct(-F.abs(part.contribution), part.alias("part"))))
+        kept = [name for name in stays.columns if name != "features"]
+        # Predicting before the rows unfold computes each prediction once.
+        unfolded = self._predict(stays.withColumn("ranked", ranked)).select("*", F.posexplode("ranked"))
+        rank = (F.col("pos") + 1).alias("rank")
+        return unfolded.select(*kept, "col.part.*", rank, base.alias("base_days"), "predicted_days")
+
+    def _features(self, aggregates: DataFrame, described: DataFrame) -> DataFrame:
+        records = stay_records(aggregates, described, FeatureRules(age_cap=self.age_cap))
+        scorable = records.where(F.col("complete") & F.lit(self.model is not None))
+        return scorable.select("icustay_id", "subject_id", *value_counts(), self.layout.values().alias("features"))
+
+    def _predict(self, stays: DataFrame) -> DataFrame:
+        return predict(stays, [self.model or ConstantModel()], Task.REGRESSION).drop("model_no")

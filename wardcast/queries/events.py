@@ -11,6 +11,7 @@ from wardcast.operators import timeline
 from wardcast.operators.aggregates import STATISTICS, sweep_windows
 from wardcast.operators.cohort import qualifying_stays
 from wardcast.operators.events import harmonise, is_plausible
+from wardcast.operators.history import HISTORY_STATISTICS, patient_statistics
 from wardcast.operators.joins import union_all, union_labelled
 from wardcast.plans.extracts import Extracts
 from wardcast.queries.cohort import COHORT_DEMOGRAPHICS_SQL, ICU_COHORT_SQL, TIMED_STAYS_SQL
@@ -57,6 +58,29 @@ def lab_window_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_extracts(spark, data_dir).aggregates(LABS)
 
 
+PATIENT_HISTORY_SQL = " UNION ALL ".join(
+    f"""
+    SELECT subject_id, '{source.name}' AS source, concept, count(*) AS n, count(DISTINCT hadm_id) AS n_admissions,
+           avg(valuenum) AS mean, min(valuenum) AS min, max(valuenum) AS max, median(valuenum) AS median,
+           stddev_samp(valuenum) AS std, min(charttime) AS first_charttime, max(charttime) AS last_charttime
+    FROM {source.events_table} JOIN {source.concepts_table} USING (itemid)
+    WHERE valuenum BETWEEN lo AND hi {"AND coalesce(error, 0) = 0" if source.has_error_flag else ""}
+    GROUP BY subject_id, concept
+    """
+    for source in EVENT_SOURCES
+)
+
+
+def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every vital sign and lab test over each patient's whole record, outpatient visits included."""
+    catalog = Catalog(spark, data_dir)
+    by_source = {
+        source.name: patient_statistics(catalog[source.events_table], source, catalog.concepts(source))
+        for source in EVENT_SOURCES
+    }
+    return union_labelled("source", by_source).select("subject_id", "source", "concept", *HISTORY_STATISTICS)
+
+
 HARMONIZED_EVENTS_SQL = " UNION ALL ".join(
     f"""
     SELECT '{source.name}' AS source, row_id, itemid, concept, charttime, valuenum,

@@ -104,3 +104,13 @@ def score_open_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = study.extracts.catalog
     scored = stored_scorer(study).score_stays(catalog, open_stays(catalog["icustays"]))
     return scored.select("icustay_id", "subject_id", "predicted_days")
+
+
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each feature adds to or takes from the average, for every matrix stay and every open one."""
+    study = Study(spark, data_dir)
+    scorer, catalog = stored_scorer(study), study.extracts.catalog
+    ended = study.matrix.rows.selectExpr("icustay_id", "false AS is_open", "features")
+    going_on = scorer.features_of(catalog, open_stays(catalog["icustays"])).selectExpr("icustay_id", "true", "features")
+    columns = ("icustay_id", "feature", "is_open", "value", "contribution", "rank", "base_days", "predicted_days")
+    return scorer.explain(ended.union(going_on)).select(*columns)
