@@ -9,17 +9,20 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardcast.llm.columns import whole_text
+from wardcast.operators.joins import join_evenly, union_all
+from wardcast.runtime import pin_as_table
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 # The tokens of a turn besides its text: two markers, two line breaks and the role.
 FRAME_TOKENS = 5
-# Prefix sums run within sections of 2 ** SECTION_BITS turn numbers, so no task sorts a long conversation whole.
-SECTION_BITS = 10
+# A conversation of more turns is long. It is summed in sections of so many turn numbers, and no task sorts it whole.
+SECTION_TURNS = 1024
 _LAST_TURN = 2**63 - 1
+_TURN_ORDER = ("turn", "role", "text", "tokens")
 
 
 def escape(text: Column) -> Column:
@@ -52,15 +55,39 @@ def format_windows(
     window is over the budget. A null text or role is empty, a null turn number comes last, and null ids form one
     conversation. Rows with the same turn number all stay, ordered by role and text. Other columns are ignored.
     """
+    return union_all(format_in_parts(turns, budget, history, tokens, learn_end))
+
+
+def format_in_parts(
+    turns: DataFrame, budget: int = 1024, history: int = 256, tokens: Column | None = None, learn_end: bool = False
+) -> list[DataFrame]:
+    """The rows of ``format_windows`` as one table of the ordinary conversations, and one of the long ones, if any.
+
+    The first takes one shuffle and stays partitioned by ``conv_id``, so grouping it by conversation takes no other.
+    """
     if not 0 <= history < budget:
         raise ValueError("history must be at least 0 and less than the budget")
+    text_tokens = estimated_tokens(whole_text()) if tokens is None else tokens
+    rows = turns.select(
+        "conv_id",
+        F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
+        F.coalesce("role", F.lit("")).alias("role"),
+        whole_text().alias("text"),
+        (F.greatest(text_tokens.cast("long"), F.lit(0)) + FRAME_TOKENS).alias("tokens"),
+    )
+    return [_render(_choose_windows(part, budget, history), learn_end) for part in _with_prefix_sums(rows)]
+
+
+def _choose_windows(summed: DataFrame, budget: int, history: int) -> DataFrame:
+    """One row per window with the turns ``shown``. The system turn has room of its own, so it takes none in a span."""
     room = budget - F.zeroifnull("system.tokens")
     # A span holds the turns that start within one stride. The last quarter is left for the last of them to end in.
     stride = F.greatest(F.floor((room - history) * 0.75), F.lit(1))
     own_cell = F.floor(F.col("start") / stride)
     last_cell = F.least(F.floor((F.col("start") + history) / stride), own_cell + 1)
     cells = (
-        _with_prefix_sums(turns, estimated_tokens(whole_text()) if tokens is None else tokens)
+        summed.withColumn("end", F.expr("tokens_so_far - zeroifnull(system.tokens)"))
+        .withColumn("start", F.expr("greatest(end - tokens, 0)"))
         .withColumn("cell", F.explode(F.sequence(own_cell, last_cell)))
         .withColumn("own", F.when(F.col("cell") == own_cell, F.struct("place", "start", "end")))
         .groupBy("conv_id", "cell")
@@ -92,7 +119,7 @@ def format_windows(
         shown,
         array_prepend(shown, struct(0L AS place, shown[0].start AS start, system.role AS role, system.text AS text))
     )"""
-    return _render(spans.withColumn("shown", F.expr(shown)).withColumn("shown", F.expr(with_system)), learn_end)
+    return spans.withColumn("shown", F.expr(shown)).withColumn("shown", F.expr(with_system))
 
 
 def new_turns() -> Column:
@@ -120,19 +147,32 @@ def _span(first_turn: str, last_turn: str, opens: str, closes: str) -> str:
     return f"struct({first_turn} AS first_turn, {last_turn} AS last_turn, {opens} AS opens, {closes} AS closes)"
 
 
-def _with_prefix_sums(turns: DataFrame, tokens: Column) -> DataFrame:
-    """Each turn's ``place``, the ``start`` and ``end`` of its tokens, and its conversation's ``system`` turn.
+def _with_prefix_sums(rows: DataFrame) -> list[DataFrame]:
+    """Each turn's ``place``, the ``tokens_so_far`` and its conversation's ``system`` turn, the long ones apart."""
+    keyed = rows.withColumn("conversation", F.struct("conv_id"))
+    long = pin_as_table(keyed.groupBy("conversation").count().where(F.col("count") > SECTION_TURNS), "long-chats")
+    if long.isEmpty():
+        return [_summed_whole(rows)]
+    marked = join_evenly(keyed, long, ["conversation"], "left", spread_by="turn")
+    return [_summed_whole(marked.where("count IS NULL")), _summed_in_sections(marked.where("count IS NOT NULL"))]
 
-    The system turn has room of its own in every window, so here it takes none.
-    """
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
-    rows = turns.select(
-        F.struct("conv_id", F.shiftright(number, SECTION_BITS).alias("number")).alias("section"),
-        number.alias("turn"),
-        F.coalesce("role", F.lit("")).alias("role"),
-        whole_text().alias("text"),
-        (F.greatest(tokens.cast("long"), F.lit(0)) + FRAME_TOKENS).alias("tokens"),
+
+def _turns_so_far(key: str) -> WindowSpec:
+    return Window.partitionBy(key).orderBy(*_TURN_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _summed_whole(rows: DataFrame) -> DataFrame:
+    so_far = _turns_so_far("conv_id")
+    return rows.select(
+        "*",
+        (F.count("*").over(so_far) - 1).alias("place"),
+        F.sum("tokens").over(so_far).alias("tokens_so_far"),
+        F.first(F.expr("if(role = 'system', struct(role, text, tokens), NULL)")).over(so_far).alias("system"),
     )
+
+
+def _summed_in_sections(turns: DataFrame) -> DataFrame:
+    rows = turns.selectExpr(f"struct(conv_id, turn div {SECTION_TURNS} AS number) AS section", *_TURN_ORDER)
     opener = "min(struct(turn, role, if(role = 'system', text, '') AS text, tokens)) AS opener"
     across = Window.partitionBy("section.conv_id").orderBy("section.number")
     sections = (
@@ -145,12 +185,13 @@ def _with_prefix_sums(turns: DataFrame, tokens: Column) -> DataFrame:
             F.first(F.expr("if(opener.role = 'system', opener, NULL)")).over(across).alias("system"),
         )
     )
-    within = Window.partitionBy("section").orderBy("turn", "role", "text", "tokens")
-    within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    place = F.col("turns_before") + F.count("*").over(within) - 1
-    end = F.col("tokens_before") + F.sum("tokens").over(within) - F.zeroifnull("system.tokens")
-    summed = rows.join(sections, "section").select("*", "section.conv_id", place.alias("place"), end.alias("end"))
-    return summed.withColumn("start", F.expr("greatest(end - tokens, 0)"))
+    so_far = _turns_so_far("section")
+    return rows.join(sections, "section").select(
+        "*",
+        "section.conv_id",
+        (F.col("turns_before") + F.count("*").over(so_far) - 1).alias("place"),
+        (F.col("tokens_before") + F.sum("tokens").over(so_far)).alias("tokens_so_far"),
+    )
 
 
 def _render(windows: DataFrame, learn_end: bool) -> DataFrame:

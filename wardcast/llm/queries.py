@@ -18,7 +18,7 @@ from wardcast.llm.columns import whole_text
 from wardcast.llm.neighbours import PermutationIndex
 from wardcast.llm.quality import QualityModel, fit_quality
 from wardcast.llm.vocabulary import Vocabulary
-from wardcast.operators.joins import join_evenly
+from wardcast.operators.joins import join_evenly, union_all
 from wardcast.runtime import scratch_folder
 
 URL_RULES = (
@@ -119,7 +119,11 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and read each one's turns and trained-on text back from its windows."""
-    windows = chat.format_windows(turns).select(
+    return union_all(map(_read_back, chat.format_in_parts(turns)))
+
+
+def _read_back(formatted: DataFrame) -> DataFrame:
+    windows = formatted.select(
         "conv_id",
         F.struct("first_turn", chat.new_turns().alias("turns"), chat.loss_text().alias("loss")).alias("window"),
         F.length("formatted").alias("chars"),
