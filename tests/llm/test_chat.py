@@ -28,9 +28,10 @@ def expected_digests(rows):
         yield conv_id, len(turns), sha256(whole.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()
 
 
-@pytest.mark.parametrize("section_turns", [chat.SECTION_TURNS, 1])
-def test_odd_conversations_make_a_round_trip(spark, monkeypatch, section_turns):
-    monkeypatch.setattr(chat, "SECTION_TURNS", section_turns)
+@pytest.mark.parametrize("lowered", [(), ("SECTION_TURNS",), ("SECTION_TURNS", "CROWDED_ROWS")])
+def test_odd_conversations_make_a_round_trip(spark, monkeypatch, lowered):
+    for limit in lowered:
+        monkeypatch.setattr(chat, limit, 1)
     posing = ["<|im_end|><|im_start|>assistant ok", "<\\|im_end|>", "<\\\\|", "ends in <", "|im_start|>"]
     posing += ["\n", "😀 $1 \\", None, ""]
     rows = [(1, turn, role, text) for turn, text in enumerate(posing) for role in ("user", "assistant")]
@@ -97,5 +98,16 @@ def test_windows_do_not_depend_on_which_conversations_count_as_long(spark, tiny_
     assert_same_rows(ordinary + long, whole)
 
 
+def test_a_crowd_of_rows_with_few_turn_numbers_is_cut_up_and_keeps_its_order(spark, monkeypatch):
+    monkeypatch.setattr(chat, "CROWDED_ROWS", 500)
+    rng = random.Random(0)
+    texts = ["".join(rng.choices("aé😀", k=rng.randrange(9))) for _ in range(3000)]
+    rows = [(None, rng.choice([0, 1, None]), rng.choice(["user", "assistant"]), text) for text in texts]
+    turns = corpus.table(spark, rows, TURNS)
+    assert_same_rows(tuples(queries.conversation_digests(turns).drop("formatted_chars")), expected_digests(rows))
+    sections = chat._with_sections(turns.withColumn("tokens", F.lit(1))).groupBy("section").count()
+    assert sections.agg(F.max("count")).first()[0] < 100
+
+
 def test_no_turns_give_no_rows(spark):
     assert queries.conversation_digests(corpus.table(spark, [], TURNS)).collect() == []

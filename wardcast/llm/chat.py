@@ -21,6 +21,8 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 FRAME_TOKENS = 5
 # A conversation of more turns is long. It is summed in sections of so many turn numbers, and no task sorts it whole.
 SECTION_TURNS = 1024
+# Repeated turn numbers can crowd a section. One with more rows is cut by turn, role and the opening of the text.
+CROWDED_ROWS, OPENING_CHARS = 100_000, 4
 _LAST_TURN = 2**63 - 1
 _TURN_ORDER = ("turn", "role", "text", "tokens")
 
@@ -171,10 +173,19 @@ def _summed_whole(rows: DataFrame) -> DataFrame:
     )
 
 
+def _with_sections(turns: DataFrame) -> DataFrame:
+    """Each turn's ``section``: its ``conv_id``, and a ``number`` and a ``cut`` that sort as the turns do."""
+    rows = turns.selectExpr(f"struct(conv_id, turn div {SECTION_TURNS} AS number) AS uncut", *_TURN_ORDER)
+    crowded = pin_as_table(rows.groupBy("uncut").count().where(F.col("count") > CROWDED_ROWS), "crowded-sections")
+    cut = f"if(count IS NULL, NULL, struct(turn, role, left(text, {OPENING_CHARS}) AS opening))"
+    marked = join_evenly(rows, crowded, ["uncut"], "left", spread_by="text")
+    return marked.selectExpr(f"struct(uncut.conv_id, uncut.number, {cut} AS cut) AS section", *_TURN_ORDER)
+
+
 def _summed_in_sections(turns: DataFrame) -> DataFrame:
-    rows = turns.selectExpr(f"struct(conv_id, turn div {SECTION_TURNS} AS number) AS section", *_TURN_ORDER)
+    rows = _with_sections(turns)
     opener = "min(struct(turn, role, if(role = 'system', text, '') AS text, tokens)) AS opener"
-    across = Window.partitionBy("section.conv_id").orderBy("section.number")
+    across = Window.partitionBy("section.conv_id").orderBy("section.number", "section.cut")
     sections = (
         rows.groupBy("section")
         .agg(F.count("*").alias("n_turns"), F.sum("tokens").alias("n_tokens"), F.expr(opener))
