@@ -101,6 +101,15 @@ def test_a_trained_model_scores_open_stays_in_batch_and_live(spark, wardcast, wa
     assert followed.where("icustay_id = 3").first().predicted_days == pytest.approx(scored.predicted_days)
 
 
+def test_explain_accounts_for_the_whole_prediction_of_each_open_stay(spark, wardcast, ward, tmp_path):
+    wardcast("train", ward, tmp_path)
+    wardcast("explain", ward, tmp_path, "--output", tmp_path / "out")
+    parts = spark.read.parquet(f"{tmp_path}/out").collect()
+    assert {part.icustay_id for part in parts} == {3}
+    assert parts[0].base_days == pytest.approx((1.25 + 3 + 9) / 3)
+    assert parts[0].base_days + sum(part.contribution for part in parts) == pytest.approx(parts[0].predicted_days)
+
+
 def test_merge_skips_a_repeated_delivery(wardcast, ward, tmp_path):
     write_part(tmp_path, "chartevents", [Hospital().vital(1)])
     delivery = tmp_path / "chartevents.parquet"
