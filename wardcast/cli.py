@@ -22,7 +22,7 @@ from wardcast.plans.preparation import run_preparation
 from wardcast.plans.regression import run_regression
 from wardcast.plans.scoring import Scorer
 from wardcast.plans.study import Study
-from wardcast.plans.temporal import run_temporal_validation
+from wardcast.plans.temporal import run_feature_drift, run_temporal_validation
 from wardcast.queries import available_queries
 from wardcast.runtime import build_session
 from wardcast.sources.catalog import Catalog
@@ -44,6 +44,7 @@ STUDIES = {
     "prepare": run_preparation,
     "remaining": run_remaining_length,
     "temporal": run_temporal_validation,
+    "drift": run_feature_drift,
 }
 SHOWN_ROWS = 40
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardcast.models.training import Fit, Task, TrainingData, per_model, predict, train
+from wardcast.operators.drift import drift_by_feature
+from wardcast.operators.features import FeatureMatrix
 from wardcast.operators.joins import join_evenly
 from wardcast.operators.metrics import regression_metrics, with_actuals
 from wardcast.operators.splits import TEST, TRAIN, is_train, require_no_leakage
@@ -41,13 +43,24 @@ def split_at_system_change(stays: DataFrame, icustays: DataFrame, admissions: Da
     return divided
 
 
+def divided_in_time(study: Study) -> DataFrame:
+    """The study's matrix rows, split at the change of system."""
+    catalog = study.extracts.catalog
+    return split_at_system_change(study.matrix.rows, catalog["icustays"], catalog["admissions"])
+
+
+def run_feature_drift(study: Study, reports: Reports) -> DataFrame:
+    """Write and return how each feature differs after the change from what it was before. No model is fitted."""
+    drift = drift_by_feature(FeatureMatrix(divided_in_time(study), study.matrix.layout))
+    return reports.write_all(feature_drift=drift)["feature_drift"]
+
+
 def run_temporal_validation(study: Study, reports: Reports) -> DataFrame:
     """Fit on the stays before the change, predict every stay, and write the scores on those after it.
 
     Returns the predictions, which are null without train stays.
     """
-    catalog = study.extracts.catalog
-    stays = split_at_system_change(study.matrix.rows, catalog["icustays"], catalog["admissions"])
+    stays = divided_in_time(study)
     fits = [Fit(study.lineup.learners[name], study.positions()) for name in PREDICTION_COLUMNS]
     models = [model for model, _ in train(TrainingData(stays.where(is_train())), fits)]
     predicted = predict(stays, models, Task.REGRESSION)
