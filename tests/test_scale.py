@@ -16,6 +16,7 @@ from wardcast.operators.joins import Reach, join_evenly
 from wardcast.operators.metrics import match_forecasts
 from wardcast.operators.timeline import stay_timeline
 from wardcast.queries import events, quality
+from wardcast.sources import store
 from wardcast.sources.catalog import Catalog
 from wardcast.sources.concepts import VITALS
 from wardcast.sources.schemas import schema_of
@@ -187,3 +188,13 @@ def test_concurrent_jobs_keep_their_order_and_raise_a_failure(spark):
     assert runtime.run_concurrently(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         runtime.run_concurrently(spark, lambda size: 1 / size, [1, 0, 2])
+
+
+@pytest.mark.parametrize("broadcast_rows", [10, 1_000_000])
+def test_a_lookup_of_more_keys_takes_more_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(store, "MAX_BROADCAST_ROWS", broadcast_rows)
+    table = store.LatestRows(spark, str(tmp_path), "id")
+    table.upsert(spark.range(300_000).withColumn("value", F.lit(1)), store.Batch("delivery"))
+    found = table.read(spark.range(0, 300_000, 2))
+    assert tuple(found.agg(F.sum("value"), F.max(F.col("id") % 2)).first()) == (150_000, 0)
+    assert largest_share(found) * 150_000 < 11_000
