@@ -4,14 +4,16 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from tests.brute_force import brute_silhouette, standardised
 from tests.hospital import Hospital
 from tests.support import assert_same_rows, by_stay, tuples
 from wardcast.config import ClusterRules, StudyConfig
 from wardcast.functions.literals import literal_table
-from wardcast.models import clusters
+from wardcast.models import clusters, kmeans
 from wardcast.models.components import Points, fit_components
+from wardcast.models.training import solver_input
 from wardcast.plans.phenotypes import run_phenotypes
 from wardcast.plans.study import Study
 from wardcast.queries import exploration
@@ -141,3 +143,18 @@ def test_identical_stays_form_one_cluster(spark, tmp_path, n_stays):
         hospital.vital(stay)
     found = run_phenotypes(Study(spark, hospital.write(tmp_path), FEW_STARTS), Reports(spark, tmp_path / "reports"))
     assert tuples(found.select("pc1", "k", "cluster", "cluster_n")) == [(None, 2, 0, n_stays)] * n_stays
+
+
+def test_all_starts_share_their_scans_and_end_where_mllib_does(odd_study, monkeypatch):
+    points, runs, scans = Points.of(odd_study.matrix), [(2, 42), (5, 42), (5, 43)], []
+    scan = kmeans._cluster_totals
+    monkeypatch.setattr(kmeans, "_cluster_totals", lambda *args: scans.append(len(args[1])) or scan(*args))
+    monkeypatch.setattr(kmeans, "solver_tasks", lambda n_rows: 3)
+    fitted = kmeans.fit_kmeans(points.vectors(), points.count, runs)
+    vectors = solver_input(points.vectors(), 3)
+    models = [KMeans(k=k, seed=seed, maxIter=300, tol=0.01).fit(vectors) for k, seed in runs]
+    for found, model in zip(fitted, models):
+        assert found.centres == pytest.approx(np.array(model.clusterCenters()), abs=1e-9)
+        assert found.cost == pytest.approx(model.summary.trainingCost, rel=1e-9)
+    steps = [model.summary.numIter for model in models]
+    assert (len(scans), sum(scans)) == (max(steps), sum(steps))
