@@ -198,3 +198,12 @@ def test_a_lookup_of_more_keys_takes_more_tasks_and_not_larger_ones(spark, tmp_p
     found = table.read(spark.range(0, 300_000, 2))
     assert tuple(found.agg(F.sum("value"), F.max(F.col("id") % 2)).first()) == (150_000, 0)
     assert largest_share(found) * 150_000 < 11_000
+
+
+def test_sketched_events_are_not_sorted_to_meet_their_stays(spark, hot_dir):
+    expected = tuples(quality.approx_concept_missingness(spark, hot_dir))
+    with session_settings(spark, UNAIDED):
+        result = quality.approx_concept_missingness(spark, hot_dir)
+        assert_same_rows(tuples(result), expected)
+        plan = plan_of(result)
+    assert len(re.findall(r"ShuffledHashJoin \[[^]]*_salt", plan)) == 2 and "SortMergeJoin" not in plan
