@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.hospital import Hospital, file_records, odd_hospital, write_part
-from tests.support import assert_matches_sql, assert_same_rows, tuples
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, session_settings, tuples
 from wardcast.operators.aggregates import STATISTICS
 from wardcast.operators.cohort import started_stays
 from wardcast.plans.scoring import Scorer
@@ -123,3 +123,12 @@ def test_each_file_is_loaded_once_and_a_refused_one_may_be_corrected(spark, tmp_
         ("second", "loaded", 0, 1),
     ]
     assert not [name for name in files.list_folder(spark, shared_folder(spark)).keys() - scratch if "chart" in name]
+
+
+def test_a_batch_is_not_sorted_to_meet_stays_that_are_too_many_to_broadcast(spark, odd_dir, tmp_path):
+    catalog = Catalog(spark, odd_dir)
+    columns = ("if(row_id % 2 = 0, 'vital', 'lab') AS source", "icustay_id AS stay_key", "string(itemid) AS concept")
+    batch = catalog["chartevents"].selectExpr(*columns, "charttime", "valuenum")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(live_intensity(catalog, str(tmp_path)).counted_events(batch))
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan

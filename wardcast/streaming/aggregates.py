@@ -74,7 +74,8 @@ class LiveStatistics(LiveJob):
         def counted(source: EventSource) -> DataFrame:
             events = rows.where(F.col("source") == source.name).withColumnRenamed("stay_key", source.stay_key)
             windows = stays.select(*dict.fromkeys(("icustay_id", source.stay_key, "intime")))
-            return join_windows(events, windows, source, self.hours, raw=events).select(*_KEYS, "charttime", "valuenum")
+            joined = join_windows(events, windows, source, self.hours, raw=events, hashed=True)
+            return joined.select(*_KEYS, "charttime", "valuenum")
 
         return union_all(map(counted, self.sources))
 
