@@ -158,3 +158,10 @@ def test_all_starts_share_their_scans_and_end_where_mllib_does(odd_study, monkey
         assert found.cost == pytest.approx(model.summary.trainingCost, rel=1e-9)
     steps = [model.summary.numIter for model in models]
     assert (len(scans), sum(scans)) == (max(steps), sum(steps))
+
+
+def test_inertia_is_summed_from_batch_totals_around_the_means_and_not_the_fitted_centres(spark):
+    rows = [([1e6, 0.0], 0), ([1e6 + 2, 0.0], 0), ([1e6 + 4, 3.0], 0), ([0.0, 1.0], 2), ([0.0, 5.0], 2)]
+    assigned = literal_table(spark, rows, "point array<double>, cluster_3 int").repartition(3)
+    fitted = kmeans.Clustering(np.array([[1e6 + 1, 0.5], [7.0, 7.0], [0.25, 2.0]]), 0.0)
+    assert_same_rows(tuples(clusters._inertia(assigned, {3: fitted})), [(3, 8.0 + 6.0 + 8.0)], tolerance=1e-12)
