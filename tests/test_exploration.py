@@ -8,12 +8,13 @@ from pyspark.ml.clustering import KMeans
 
 from tests.brute_force import brute_silhouette, standardised
 from tests.hospital import Hospital
-from tests.support import assert_same_rows, by_stay, tuples
+from tests.support import assert_same_rows, by_stay, plan_of, tuples
 from wardcast.config import ClusterRules, StudyConfig
 from wardcast.functions.literals import literal_table
 from wardcast.models import clusters, kmeans
-from wardcast.models.components import Points, fit_components
+from wardcast.models.components import Components, Points, fit_components
 from wardcast.models.training import solver_input
+from wardcast.operators.layout import FeatureLayout
 from wardcast.plans.phenotypes import run_phenotypes
 from wardcast.plans.study import Study
 from wardcast.queries import exploration
@@ -165,3 +166,11 @@ def test_inertia_is_summed_from_batch_totals_around_the_means_and_not_the_fitted
     assigned = literal_table(spark, rows, "point array<double>, cluster_3 int").repartition(3)
     fitted = kmeans.Clustering(np.array([[1e6 + 1, 0.5], [7.0, 7.0], [0.25, 2.0]]), 0.0)
     assert_same_rows(tuples(clusters._inertia(assigned, {3: fitted})), [(3, 8.0 + 6.0 + 8.0)], tolerance=1e-12)
+
+
+def test_points_are_projected_by_the_batch_and_not_element_by_element(spark):
+    rows = literal_table(spark, [(1, [1.0, 2.0]), (2, [-3.0, 0.5])], "icustay_id long, point array<double>")
+    components = Components(Points(rows, 2, FeatureLayout(()), (0, 1)), (1.0, 0.0), (np.array([0.6, 0.8]),))
+    placed = rows.withColumns(components.coordinates()).drop("point")
+    assert "lambdafunction" not in plan_of(placed)
+    assert_same_rows(tuples(placed), [(1, 2.2, None), (2, -1.4, None)], tolerance=1e-12)
