@@ -3,10 +3,16 @@
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 
-from tests.support import by_stay, session_settings
+from tests.brute_force import ridge_days
+from tests.support import by_stay, plan_of, session_settings
+from wardcast.functions.arrays import pick
+from wardcast.models.linear import Ridge
+from wardcast.models.training import Task, TrainingData, predict
 from wardcast.models.vectors import feature_vector
 from wardcast.operators.preprocess import FeatureScale, Scaling
+from wardcast.runtime import pin
 
 
 @pytest.mark.parametrize(("standardise", "padding"), [(False, 0), (False, 3), (True, 0), (True, 1)])
@@ -23,3 +29,28 @@ def test_a_vector_holds_exactly_the_filled_or_standardised_features(spark, stand
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         found = by_stay(rows.withColumns(columns))
     np.testing.assert_array_equal(found["vector"], np.hstack([found["expected"], np.zeros((16, padding))]))
+
+
+def test_ridge_gets_its_vectors_by_the_batch(spark, monkeypatch):
+    plans, solve = [], LinearRegression.fit
+
+    def watched(estimator, examples):
+        plans.append(plan_of(examples))
+        return solve(estimator, examples)
+
+    monkeypatch.setattr(LinearRegression, "fit", watched)
+    features = "array(float(id % 7), if(id % 4 = 0, NULL, float(id % 5))) AS features"
+    rows = spark.range(60).selectExpr("id AS icustay_id", "double(2 + id % 7 + id % 3) AS los_icu_days", features)
+    model = Ridge().fit(TrainingData(rows), (0, 1), None)
+    (plan,) = plans
+    assert "ArrowEvalPython" in plan and "lambdafunction" not in plan
+    given = by_stay(rows)
+    expected = ridge_days(given["features"], given["los_icu_days"], np.ones(60, bool))
+    np.testing.assert_allclose(by_stay(predict(rows, [model], Task.REGRESSION))["predicted_days"], expected, atol=1e-8)
+
+
+def test_features_need_not_be_pinned_after_they_are_picked(spark):
+    features = "array(float(0), float(id % 7)) AS features"
+    rows = pin(spark.range(70).selectExpr("id AS icustay_id", "double(2 + id % 7) AS los_icu_days", features))
+    model = Ridge().fit(TrainingData(rows.withColumn("features", pick(rows.features, [1]))), (0,), None)
+    assert (model.scores[0].intercept, *model.scores[0].coefficients) == pytest.approx((5, 2 * 70 / 71))
